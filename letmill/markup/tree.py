@@ -1,125 +1,171 @@
 """One page as a tree of elements, nested the way a browser nests them.
 
-Spark's own XML functions need well-formed input, which agency pages are not. Pages of one site
-repeat the same tags, so each distinct tag is taken apart once per worker and then looked up.
+Spark's XML functions need well-formed input, which agency pages are not. The standard library
+reads the tags; this module only ends the elements that a page leaves open.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from functools import lru_cache
-from html import unescape
-from html.entities import html5
+from html.parser import HTMLParser
+
+from letmill.functions.text import WHITE_SPACE
 
 # Element groups of the HTML standard.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HEAD_CONTENT = frozenset("base link meta noscript script style title".split())
-BLOCKS = frozenset(
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+HEAD_CONTENT = set("base link meta noscript script style title".split())
+SECTIONS = set(
     "article aside blockquote center dd details dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol pre section summary table ul".split()
 )
-TABLE_SECTIONS = frozenset({"thead", "tbody", "tfoot"})
-CELLS = frozenset({"td", "th"})
-WALLS = CELLS | {"table", "caption", "button"}
+ROW_GROUPS = {"thead", "tbody", "tfoot"}
+CELLS = {"td", "th"}
+TABLE = {"table"}
 
-# What a start tag ends when the page left it open: (elements ended, elements that shield them).
-_OPEN_PARAGRAPH = ({"p"}, WALLS)
+# What a start tag ends if it is still open: (elements ended, elements that shield them).
+_PARAGRAPH = ({"p"}, {"table", "button"})
 ENDS = {
-    **dict.fromkeys(BLOCKS | {"address", "div", "p"}, (_OPEN_PARAGRAPH,)),
-    **dict.fromkeys(("dd", "dt"), (({"dd", "dt"}, BLOCKS | WALLS), _OPEN_PARAGRAPH)),
-    **dict.fromkeys(CELLS, ((CELLS, {"table"}),)),
-    **dict.fromkeys(TABLE_SECTIONS, (({"tr"}, {"table"}), (TABLE_SECTIONS, {"table"}))),
-    "tr": ((CELLS, {"table"}), ({"tr"}, {"table"})),
-    "li": (({"li"}, BLOCKS | WALLS), _OPEN_PARAGRAPH),
-    "option": (({"option"}, {"select"}),),
-    "a": (({"a"}, WALLS),),
+    **dict.fromkeys(SECTIONS | {"address", "div", "p"}, [_PARAGRAPH]),
+    **dict.fromkeys({"dd", "dt"}, [({"dd", "dt"}, SECTIONS), _PARAGRAPH]),
+    **dict.fromkeys(CELLS, [(CELLS, TABLE)]),
+    **dict.fromkeys(ROW_GROUPS, [({"tr"}, TABLE), (ROW_GROUPS, TABLE)]),
+    "tr": [(CELLS, TABLE), ({"tr"}, TABLE)],
+    "li": [({"li"}, SECTIONS), _PARAGRAPH],
+    "option": [({"option"}, {"select"})],
+    "a": [({"a"}, SECTIONS)],
 }
 
-_ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*>?"""
-_TOKEN = re.compile(
-    r"<(?:!--(-?>|.*?(?:--!?>|\Z))"
-    rf"|((script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES})(.*?)(?=</\3[\s/>]|\Z)"
-    rf"|(/?[a-z]{_ATTRIBUTES})"
-    r"|[!?/][^>]*>?)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
-)
-_NAME = re.compile(r"/?[^\s/>]+", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(#[xX]?[0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)")
+# Elements that a visitor does not see, and elements that do not break the line.
+HIDDEN = {"head", "script", "style"}
+INLINE = {"a", "b", "em", "font", "i", "img", "span", "strong", "sub", "sup", "u"}
+_SPACES = re.compile(f"[{WHITE_SPACE}]+")
+
+
+class Comment(str):
+    """Part of the markup, but never text."""
 
 
 class Element:
-    """An element; `children` holds its text nodes and elements in page order."""
+    """An element. It and its descendants are `page.elements[start:end]`."""
 
-    __slots__ = ("tag", "attrs", "classes", "parent", "children", "order", "comments")
+    __slots__ = ("tag", "attrs", "parent", "children", "start", "end")
 
-    def __init__(self, tag: str, attrs: dict, classes: frozenset, parent: Element | None, order: int):
-        self.tag, self.attrs, self.classes, self.parent, self.order = tag, attrs, classes, parent, order
+    def __init__(self, tag: str, attrs: dict[str, str], parent: Element | None, start: int):
+        self.tag, self.attrs, self.parent, self.start, self.end = tag, attrs, parent, start, start + 1
         self.children: list[Element | str] = []
-        self.comments = ""
-
-
-def _decode_attribute(value: str) -> str:
-    """Decode only complete entities, so that `?a=1&copy=2` keeps its second argument."""
-    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
-
-
-@lru_cache(maxsize=2048)
-def _read_tag(token: str) -> tuple[str, dict, frozenset]:
-    name = _NAME.match(token)
-    attrs: dict[str, str] = {}
-    for key, *forms in _ATTRIBUTE.findall(token, name.end()):
-        attrs.setdefault(key.lower(), _decode_attribute("".join(forms)))
-    return name[0].lower(), attrs, frozenset(attrs.get("class", "").split())
-
-
-def _close(current: Element, tags, shields) -> Element:
-    """Where the page continues once the nearest open element among `tags` has ended."""
-    element = current
-    while element.tag not in tags:
-        if element.tag in shields or element.parent is None:
-            return current
-        element = element.parent
-    return element.parent
-
-
-def parse(html: str):
-    root = Element("html", {}, frozenset(), None, 0)
-    head = current = Element("head", {}, frozenset(), root, 1)
-    body = Element("body", {}, frozenset(), root, 2)
-    root.children = [head, body]
-    frame = {"html": root, "head": head, "body": body}
-    by_tag = defaultdict(list, {tag: [element] for tag, element in frame.items()})
-    pieces = iter([None] * 5 + _TOKEN.split(html))
-    for order, (comment, raw_tag, _, raw, token, text) in enumerate(zip(*[pieces] * 6), 3):
-        token = token or raw_tag
-        if token and token[-1] == ">":
-            tag, attrs, classes = _read_tag(token)
-            if tag[0] == "/":
-                tag = tag[1:]
-                if tag not in frame:
-                    current = current.parent if tag == current.tag else _close(current, (tag,), ("table",))
-            elif tag in frame:
-                frame[tag].attrs, frame[tag].classes = attrs, classes
-                if tag == "body" and current is head:
-                    current = body
-            else:
-                if current is head and tag not in HEAD_CONTENT:
-                    current = body
-                for tags, shields in ENDS.get(tag, ()):
-                    current = _close(current, tags, shields)
-                element = Element(tag, attrs, classes, current, order)
-                current.children.append(element)
-                by_tag[tag].append(element)
-                if raw:
-                    element.children.append(raw if tag in ("script", "style") else unescape(raw))
-                if tag not in VOID:
-                    current = element
-        elif comment:
-            current.comments += comment
-        if text:
-            if current is head and text.strip():
-                current = body
-            current.children.append(unescape(text) if "&" in text else text)
-    return by_tag
+
+    def own_text(self) -> list[str]:
+        """The text nodes directly inside this element."""
+        return [child for child in self.children if type(child) is str]
+
+    def deep_text(self) -> list[str]:
+        """All text nodes inside this element, in page order."""
+        texts, pending = [], [self]
+        while pending:
+            node = pending.pop()
+            if type(node) is str:
+                texts.append(node)
+            elif not isinstance(node, str):
+                pending.extend(reversed(node.children))
+        return texts
+
+    def visible_text(self) -> str:
+        """The text that a visitor sees: one line per block, with single spaces and no empty lines."""
+        pieces, pending = [], [self]
+        while pending:
+            node = pending.pop()
+            if node is None:
+                pieces.append("\n")
+            elif type(node) is str:
+                pieces.append(node.replace("\n", " "))
+            elif not isinstance(node, str) and node.tag not in HIDDEN:
+                pending.extend(reversed(node.children if node.tag in INLINE else [None, *node.children, None]))
+        lines = (line.strip(WHITE_SPACE) for line in "".join(pieces).split("\n"))
+        return "\n".join(_SPACES.sub(" ", line) for line in lines if line)
+
+
+class Page(HTMLParser):
+    """A parsed page or fragment: its `root`, and its `elements` in page order, also `by_tag`."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.elements: list[Element] = []
+        self.by_tag: dict[str, list[Element]] = defaultdict(list)
+        self._current = None
+        self.root = self._open("html", {})
+        self._head = self._open("head", {})
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+        self.close()
+        self._leave_head()
+        self._end({"html"}, ())
+
+    def markup_contains(self, element: Element, word: str) -> bool:
+        """Whether `word` stands anywhere in the element: in text, an attribute or a comment."""
+        return any(
+            isinstance(piece, str) and word in piece
+            for inner in self.elements[element.start : element.end]
+            for piece in (*inner.attrs.values(), *inner.children)
+        )
+
+    def handle_starttag(self, tag, attrs):
+        if self._current is self._head and tag not in HEAD_CONTENT and tag not in ("html", "head"):
+            self._leave_head()
+        values = {name: value or "" for name, value in reversed(attrs)}
+        if tag in ("html", "head", "body"):
+            for element in self.by_tag[tag]:
+                element.attrs = values | element.attrs
+            return
+        for tags, shields in ENDS.get(tag, ()):
+            self._end(tags, shields)
+        element = self._open(tag, values)
+        if tag in VOID:
+            self._current = element.parent
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in ENDS and tag not in INLINE:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        if tag == "br":
+            self.handle_starttag(tag, [])
+        elif tag not in ("html", "head", "body") and not self._end((tag,), TABLE) and tag == "p":
+            self._current = self._open(tag, {}).parent
+
+    def handle_data(self, data):
+        if self._current is self._head and data.strip():
+            self._leave_head()
+        children = self._current.children
+        if children and type(children[-1]) is str:
+            children[-1] += data
+        else:
+            children.append(data)
+
+    def handle_comment(self, data):
+        self._current.children.append(Comment(data))
+
+    def _open(self, tag: str, attrs: dict[str, str]) -> Element:
+        element = Element(tag, attrs, self._current, len(self.elements))
+        if self._current:
+            self._current.children.append(element)
+        self.elements.append(element)
+        self.by_tag[tag].append(element)
+        self._current = element
+        return element
+
+    def _end(self, tags, shields) -> bool:
+        """End the nearest open element among `tags`, and all inside it, unless a shield is nearer."""
+        element = self._current
+        while element.tag not in tags:
+            if element.tag in shields or element.parent is None:
+                return False
+            element = element.parent
+        while self._current is not element.parent:
+            self._current.end = len(self.elements)
+            self._current = self._current.parent
+        return True
+
+    def _leave_head(self):
+        if self._end({"head"}, ()):
+            self._open("body", {})
