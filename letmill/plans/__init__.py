@@ -1 +1,4 @@
-"""Jobs."""
+"""The batch jobs. Each is a function of `(spark, data_dir)` that returns a DataFrame.
+
+Jobs that write take an `out_dir` as well; without one they use a new folder in the shared folder.
+"""
