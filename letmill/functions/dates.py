@@ -35,9 +35,9 @@ def parse_available_from(text: Column | str) -> Column:
     return F.struct(wording.alias("availablefromdate"), parse_numeric_date(wording).alias("available_date"))
 
 
-def to_instant(utc_time: Column | str) -> Column:
+def to_instant(utc_time: Column) -> Column:
     """A zoneless UTC time as the instant that watermarks need, whatever the session's time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), utc_time))
+    return F.timestamp_seconds((utc_time - F.expr(_EPOCH)).cast("decimal(18,6)"))
 
 
 def from_instant(instant: Column | str) -> Column:

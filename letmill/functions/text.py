@@ -21,8 +21,8 @@ def trimmed(text: Column | str) -> Column:
 
 
 def null_if_empty(text: Column | str) -> Column:
-    """Null in place of empty text."""
-    return F.nullif(text, F.lit(""))
+    """Null in place of empty text. Inside a conditional, `nullif` would compute the text twice."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def clean_text(text: Column | str, default: str | None = None) -> Column:
@@ -33,7 +33,7 @@ def clean_text(text: Column | str, default: str | None = None) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """Whether there is anything but white space; false for null."""
-    return F.ifnull(F.regexp_like(text, F.lit(r"(?U)\S")), F.lit(False))
+    return F.ifnull(trimmed(text) != "", F.lit(False))
 
 
 def compact(text: Column | str) -> Column:

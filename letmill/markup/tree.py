@@ -1,19 +1,21 @@
 """One page as a tree of elements, nested the way a browser nests them.
 
-Spark's XML functions need well-formed input, which agency pages are not. The standard library
-reads the tags; this module only ends the elements that a page leaves open.
+Spark's XML functions need well-formed input, which agency pages are not. Nor will `html.parser`
+do: depending on the Python release it raises on some markup, shows cut-off tags as text and reads
+`&param=` in a link as an entity.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from html.parser import HTMLParser
+from html import entities, unescape
 
 from letmill.functions.text import WHITE_SPACE
 
 # Element groups of the HTML standard.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+FRAME = {"html", "head", "body"}
 HEAD_CONTENT = set("base link meta noscript script style title".split())
 SECTIONS = set(
     "article aside blockquote center dd details dl dt fieldset figcaption figure footer form "
@@ -41,6 +43,36 @@ HIDDEN = {"head", "script", "style"}
 INLINE = {"a", "b", "em", "font", "i", "img", "span", "strong", "sub", "sup", "u"}
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
+# One piece of markup and the text after it. Markup that is cut off runs to the end of the page.
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
+_MARKUP_THEN_TEXT = re.compile(
+    rf"""(?: </(?P<end>[a-z][^\s/>]*+)[^>]*+>
+           | <(?P<start>(?:(?P<raw_tag>script|style|title|textarea)(?=[\s/>])|[a-z]){_TAG_REST})>
+             (?(raw_tag)(?P<raw>(?:[^<]++|<(?!/(?P=raw_tag)[\s/>]))*+))
+           | (?P<comment><!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?)
+           | <[a-z].*
+           | \A )
+         (?P<text>(?:[^<]++|<(?![a-z!?/]))*+)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)")
+_KNOWN_TAGS: dict[str, tuple[str, dict[str, str]]] = {}
+
+
+def _read_start_tag(source: str) -> tuple[str, dict[str, str]]:
+    """The name and the attributes. A site repeats the same tags on every page, so short ones are remembered."""
+    (name, *_), *pairs = _ATTRIBUTE.findall(source)
+    attrs = {
+        key.lower(): _ENTITY.sub(lambda m: unescape(m[0]) if m[1] in entities.html5 or "#" in m[1] else m[0], "".join(forms))
+        for key, *forms in reversed(pairs)
+    }
+    if len(_KNOWN_TAGS) > 10_000:
+        _KNOWN_TAGS.clear()
+    if len(source) < 200:
+        _KNOWN_TAGS[source] = name.lower(), attrs
+    return name.lower(), attrs
+
 
 class Comment(str):
     """Part of the markup, but never text."""
@@ -85,18 +117,26 @@ class Element:
         return "\n".join(_SPACES.sub(" ", line) for line in lines if line)
 
 
-class Page(HTMLParser):
+class Page:
     """A parsed page or fragment: its `root`, and its `elements` in page order, also `by_tag`."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.elements: list[Element] = []
         self.by_tag: dict[str, list[Element]] = defaultdict(list)
         self._current = None
         self.root = self._open("html", {})
         self._head = self._open("head", {})
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        for end, start, raw_tag, raw, comment, text in _MARKUP_THEN_TEXT.findall(html.removeprefix("\N{BYTE ORDER MARK}")):
+            if start:
+                self._start_tag(*(_KNOWN_TAGS.get(start) or _read_start_tag(start)))
+                if raw:
+                    self._current.children.append(raw if raw_tag.lower() in HIDDEN else unescape(raw))
+            elif end:
+                self._end_tag(end.lower())
+            elif comment:
+                self._current.children.append(Comment(comment))
+            if text:
+                self._text(unescape(text) if "&" in text else text)
         self._leave_head()
         self._end({"html"}, ())
 
@@ -108,42 +148,36 @@ class Page(HTMLParser):
             for piece in (*inner.attrs.values(), *inner.children)
         )
 
-    def handle_starttag(self, tag, attrs):
+    def _start_tag(self, tag: str, attrs: dict[str, str]) -> None:
         if self._current is self._head and tag not in HEAD_CONTENT and tag not in ("html", "head"):
             self._leave_head()
-        values = {name: value or "" for name, value in reversed(attrs)}
-        if tag in ("html", "head", "body"):
+        if tag in FRAME:
             for element in self.by_tag[tag]:
-                element.attrs = values | element.attrs
+                element.attrs = attrs | element.attrs
             return
         for tags, shields in ENDS.get(tag, ()):
             self._end(tags, shields)
-        element = self._open(tag, values)
+        element = self._open(tag, attrs)
         if tag in VOID:
             self._current = element.parent
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in ENDS and tag not in INLINE:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        if tag == "br":
-            self.handle_starttag(tag, [])
-        elif tag not in ("html", "head", "body") and not self._end((tag,), TABLE) and tag == "p":
+    def _end_tag(self, tag: str) -> None:
+        current = self._current
+        if tag in FRAME:
+            return
+        if tag == current.tag:
+            current.end, self._current = len(self.elements), current.parent
+        elif not self._end((tag,), TABLE) and tag in ("p", "br"):
             self._current = self._open(tag, {}).parent
 
-    def handle_data(self, data):
-        if self._current is self._head and data.strip():
+    def _text(self, text: str) -> None:
+        if self._current is self._head and text.strip():
             self._leave_head()
         children = self._current.children
         if children and type(children[-1]) is str:
-            children[-1] += data
+            children[-1] += text
         else:
-            children.append(data)
-
-    def handle_comment(self, data):
-        self._current.children.append(Comment(data))
+            children.append(text)
 
     def _open(self, tag: str, attrs: dict[str, str]) -> Element:
         element = Element(tag, attrs, self._current, len(self.elements))

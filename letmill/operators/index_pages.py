@@ -83,6 +83,6 @@ def read_index_pages(responses: DataFrame, rules: Iterable[Rule], layouts: Colle
     """
     field_rules = rules_by_layout(rules, "index", _INDEX_FIELDS, layouts)
     card_rules = rules_by_layout(rules, "index", ["card"], layouts)
-    found = earliest_pages(extract_card_items(spread(responses), field_rules, card_rules, LET_MARKER))
+    found = extract_card_items(spread(responses), field_rules, card_rules, LET_MARKER)
     found = computed_once(found.withColumn("options", rule_options(field_rules, _INDEX_FIELDS)), "raw", _raw_lists())
-    return found.withColumns(_cards_and_next()).drop("items", "options", "raw")
+    return earliest_pages(found.withColumns(_cards_and_next()).drop("items", "options", "raw"))

@@ -27,6 +27,7 @@ def starting_homes(archive: DataFrame) -> DataFrame:
             "photos": serialize_photos("photos"),
             "available_date": parse_numeric_date("availablefromdate"),
             "action": F.lit("untouched"),
+            "old_price": F.col("price"),
         }
     )
     return conform(homes, KNOWN_HOME)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from letmill.workspace import exists
+from letmill.workspace import exists, setting
 
 DEFAULT_BUCKETS = 16
 
@@ -19,7 +19,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, fmt:
     return reader.load(path if exists(spark, path) else [])
 
 
-def _overwrite_present(rows: DataFrame, path: str, column: str, fmt: str, **options) -> None:
+def overwrite_present(rows: DataFrame, path: str, column: str, fmt: str = "parquet", **options) -> None:
+    """Write the rows from the tasks that hold them, in place of the partitions for which there are rows."""
     writer = rows.write.partitionBy(column).options(partitionOverwriteMode="dynamic", **options)
     writer.mode("overwrite").format(fmt).save(path)
 
@@ -38,11 +39,13 @@ def replace_partitions(
     large for one task is written by several.
     """
     has_earlier_output = covering is not None and exists(rows.sparkSession, path)
-    _overwrite_present(rows.hint("rebalance", column), path, column, fmt, **options)
+    # Creating a file costs more than filling it, so even a small result is written by all cores.
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        overwrite_present(rows.hint("rebalance", column), path, column, fmt, **options)
     if has_earlier_output:
         # A CSV record of one null is a file of zero bytes, which readers of any format pass over.
         emptied = covering.select(column).subtract(rows.select(column))
-        _overwrite_present(emptied.withColumn("nothing", F.lit(None).cast("string")), path, column, "csv")
+        overwrite_present(emptied.withColumn("nothing", F.lit(None).cast("string")), path, column, "csv")
 
 
 def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from letmill.functions.dates import to_instant
 from letmill.operators.rows import last_per_key
-from letmill.sources.partitions import read_or_empty, replace_partitions
+from letmill.sources.partitions import overwrite_present, read_or_empty
+from letmill.workspace import setting
 
-# Rows may arrive up to three days late; the extra hour keeps a row that is exactly that late.
+# Rows may arrive three days late and a crawl may take three days. The extra hour keeps rows that lie
+# exactly on a bound, also where Spark counts days in a zone with daylight saving.
 MAX_LATENESS = timedelta(days=3, hours=1)
-MAX_CRAWL_DURATION = timedelta(days=3)
-
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+MAX_CRAWL_DURATION = timedelta(days=3, hours=1)
 
 
 def first_arrivals(stream: DataFrame, keys: list[str], time: str, name: str = "event_time") -> DataFrame:
@@ -25,27 +25,22 @@ def first_arrivals(stream: DataFrame, keys: list[str], time: str, name: str = "e
     A key is forgotten twice the allowed lateness after its first time. That covers copies that
     are stamped up to a crawl's duration later and then arrive as late as allowed.
     """
-    timed = stream.withColumn(name, to_instant(time)).withWatermark(name, f"{MAX_LATENESS.total_seconds():.0f} seconds")
+    timed = stream.withColumn(name, to_instant(F.col(time))).withWatermark(name, f"{MAX_LATENESS.total_seconds():.0f} seconds")
     return timed.dropDuplicatesWithinWatermark(keys)
 
 
 def run_available(stream: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str, mode: str = "append") -> None:
     """Hand `write` each micro-batch of what has arrived, carrying on from the checkpoint in `out_dir`."""
-    settings = stream.sparkSession.conf
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoint")
     # No output waits for the watermark, so old state can be dropped with the next batch that has rows.
-    before = settings.get(_EMPTY_BATCHES)
-    settings.set(_EMPTY_BATCHES, "false")
-    try:
+    with setting(stream.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         query = writer.foreachBatch(write).trigger(availableNow=True).start()
-    finally:
-        settings.set(_EMPTY_BATCHES, before)
     query.awaitTermination()
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
     """Add a micro-batch to a Parquet table. A batch that is replayed replaces its own partition."""
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, "batch_id")
+    overwrite_present(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, "batch_id")
 
 
 def append_stream(stream: DataFrame, out_dir: str, table: str) -> DataFrame:
