@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letmill.functions.status import LET_MARKER, is_let_marker, means_rented
-from letmill.operators.rows import first_per_key
+from letmill.operators.rows import first_per_key, skew_join
 from letmill.schemas import CRAWL
 
 INDEX_PAGE = [*CRAWL, "page_no"]
@@ -60,13 +60,13 @@ def first_let_cards(cards: DataFrame) -> DataFrame:
 
 def before_exhausted_page(cards: DataFrame) -> DataFrame:
     """The cards on the pages before each crawl's first exhausted one."""
-    joined = cards.where(is_card()).join(first_exhausted_pages(count_statuses(cards)), CRAWL, "left")
+    joined = skew_join(cards.where(is_card()), first_exhausted_pages(count_statuses(cards)), CRAWL, "left")
     return joined.where("stop_page IS NULL OR page_no < stop_page").drop("stop_page")
 
 
 def before_first_let(cards: DataFrame) -> DataFrame:
     """The cards before each crawl's first one with the let marker, across pages."""
-    joined = cards.where(is_card()).join(first_let_cards(cards), CRAWL, "left")
+    joined = skew_join(cards.where(is_card()), first_let_cards(cards), CRAWL, "left")
     return joined.where(F.isnull("stop_place") | (card_place() < F.col("stop_place"))).drop("stop_place")
 
 
@@ -87,7 +87,7 @@ def complete_pages(cards: DataFrame, raw_listings: DataFrame) -> DataFrame:
     """Per index page, how many of its detail pages are read and rented, and the `decision` that follows."""
     details = earliest_details(raw_listings, means_rented("status").alias("is_rented"))
     return (
-        cards.join(details, DETAIL, "left")
+        skew_join(cards, details, DETAIL, "left")
         .groupBy(*INDEX_PAGE)
         .agg(
             F.count("detail_url").alias("expected"),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letmill.operators.responses import PAGE
-from letmill.operators.rows import computed_once
+from letmill.operators.rows import computed_once, skew_join
 from letmill.schemas import CRAWL
-from letmill.workspace import materialize
+from letmill.workspace import store_step
 
 # A crawl with at most this many index pages is walked within one row.
 SHORT_CRAWL_PAGES = 512
@@ -36,12 +36,12 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
     stride = 1
     while True:
         further = reached.join(jumps, PAGE).selectExpr(*CRAWL, "next_url AS url", f"page_no + {stride} AS page_no")
-        reached = materialize(reached.union(further).groupBy(*PAGE).agg(F.min("page_no").alias("page_no")))
+        reached = store_step(reached.union(further).groupBy(*PAGE).agg(F.min("page_no").alias("page_no")))
         stride *= 2
         if reached.where(F.col("page_no") == stride).isEmpty():
             return reached
         onward = jumps.selectExpr(*CRAWL, "url AS next_url", "next_url AS target")
-        jumps = materialize(jumps.join(onward, [*CRAWL, "next_url"]).selectExpr(*PAGE, "target AS next_url"))
+        jumps = store_step(jumps.join(onward, [*CRAWL, "next_url"]).selectExpr(*PAGE, "target AS next_url"))
 
 
 def follow_next_links(pages: DataFrame, short_crawl_pages: int = SHORT_CRAWL_PAGES) -> DataFrame:
@@ -57,6 +57,6 @@ def follow_next_links(pages: DataFrame, short_crawl_pages: int = SHORT_CRAWL_PAG
     if long_crawls.isEmpty():
         reached = _walk_in_row(links)
     else:
-        reached = _walk_in_row(links.join(long_crawls, CRAWL, "left_anti"))
-        reached = reached.union(_walk_by_doubling(materialize(links.join(long_crawls, CRAWL, "left_semi"))))
+        reached = _walk_in_row(skew_join(links, long_crawls, CRAWL, "left_anti"))
+        reached = reached.union(_walk_by_doubling(store_step(skew_join(links, long_crawls, CRAWL, "left_semi"))))
     return pages.join(reached, PAGE)

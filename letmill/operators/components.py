@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letmill.workspace import materialize
+from letmill.operators.rows import skew_join
+from letmill.workspace import store_step
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -19,12 +20,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's higher neighbours to the lowest node that it knows."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return skew_join(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its lower neighbours, to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), "high")
+    joined = skew_join(edges, _lowest_neighbours(edges), ["high"])
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -38,7 +39,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """For each linked `node`, the lowest node of its `component`. That lowest node itself has no row."""
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = materialize(edges.where("high <> low").distinct())
+    edges = store_step(edges.where("high <> low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store_step(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS node", "low AS component")

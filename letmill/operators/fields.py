@@ -24,13 +24,20 @@ from letmill.operators.rows import computed_once
 from letmill.sources.rules import LayoutRules
 from letmill.workspace import spread
 
-_OPTION = "struct<place: int, parser: string, whole: boolean, drop_prefix: string, cut_at: string, keyword: string>"
+# A rule as the parsers see it: the `place` of its items, and whether its column takes `whole` numbers only.
+RULE_TYPE = """struct<place: int, whole: boolean,
+    field: string, parser: string, drop_prefix: string, cut_at: string, keyword: string>"""
 _LIST_TYPE = "array<string>"
 
 
+def constant(value: object, sql_type: str) -> Column:
+    """Plain lists and dicts as one constant of a nested `sql_type`."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def layout_constant(values: Mapping[str, object], sql_type: str) -> Column:
-    """The constant for the row's `layout`, from plain lists and dicts that fit `sql_type`; else null."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(values)), f"map<string, {sql_type}>"), F.col("layout"))
+    """The constant for the row's `layout`, or null if there is none."""
+    return F.try_element_at(constant(values, f"map<string, {sql_type}>"), F.col("layout"))
 
 
 def rule_options(rules: LayoutRules, columns: Mapping[str, str]) -> Column:
@@ -39,29 +46,25 @@ def rule_options(rules: LayoutRules, columns: Mapping[str, str]) -> Column:
     for layout, own_rules in rules.items():
         for place, rule in reversed(list(enumerate(own_rules))):
             if rule.field in columns:
-                option = {name: getattr(rule, name) for name in ("parser", "drop_prefix", "cut_at", "keyword")}
-                options[layout][rule.field].append({"place": place, "whole": columns[rule.field] == "int", **option})
-    return layout_constant(options, f"map<string, array<{_OPTION}>>")
+                option = rule._asdict() | {"place": place, "whole": columns[rule.field] == "int"}
+                options[layout][rule.field].append(option)
+    return layout_constant(options, f"map<string, array<{RULE_TYPE}>>")
 
 
-def winning_rule(options: Column, items: Column, finish: Callable[[Column], Column]) -> Column:
-    """Apply `finish` to the struct of the preferred `rule` that found any text, and its `items`.
-
-    If no rule found text, the items are empty.
-    """
+def winning_rule(options: Column, items: Column, read: Callable[[Column, Column], Column]) -> Column:
+    """Call `read` with the preferred rule that found any text, and its items; with no items if none did."""
 
     def prefer(best: Column, rule: Column) -> Column:
         found = F.get(items, rule["place"])
         return F.when(F.exists(found, has_text), F.struct(rule.alias("rule"), found.alias("items"))).otherwise(best)
 
     nothing = F.struct(F.get(options, 0).alias("rule"), F.array().cast(_LIST_TYPE).alias("items"))
-    return F.aggregate(options, nothing, prefer, finish)
+    return F.aggregate(options, nothing, prefer, lambda winner: read(winner["rule"], winner["items"]))
 
 
-def _single_value(field: Column, winner: Column) -> Column:
-    """The value as text. For a number, empty text means that there was something unreadable."""
-    rule, items = winner["rule"], winner["items"]
-    parser, keyword = rule["parser"], rule["keyword"]
+def parse_value(rule: Column, items: Column) -> Column:
+    """What a rule's parser makes of its items, as text. For a number, empty text means unreadable."""
+    field, parser, keyword = rule["field"], rule["parser"], rule["keyword"]
     item, lines = F.get(items, 0), F.array_join(items, "\n")
     number = F.when(rule["whole"], number_digits(item, whole=True)).otherwise(number_digits(item))
 
@@ -96,18 +99,20 @@ def _single_value(field: Column, winner: Column) -> Column:
     )
 
 
-def _list_value(field: Column, winner: Column) -> Column:
-    items = winner["items"]
-    links = F.when(winner["rule"]["parser"] == "style_urls", F.transform(items, style_url)).otherwise(items)
+def _parse_list(rule: Column, items: Column) -> Column:
+    links = F.when(rule["parser"] == "style_urls", F.transform(items, style_url)).otherwise(items)
     return absolute_urls(links, "final_url")
 
 
 @cache
-def _values(options: str, parse: Callable[[Column, Column], Column]) -> Column:
-    """The map from field to parsed value. It is large and the same for all rules, so it is built once."""
-    return F.transform_values(
-        options, lambda field, rules: winning_rule(rules, F.col("items"), lambda winner: parse(field, winner))
-    )
+def _parsed() -> Column:
+    """Maps from field to parsed value. The expression is large and the same for all rules, so it is built once."""
+
+    def by_field(options: str, parse: Callable[[Column, Column], Column]) -> Column:
+        return F.transform_values(options, lambda _, rules: winning_rule(rules, F.col("items"), parse))
+
+    values, lists = by_field("single_rules", parse_value), by_field("list_rules", _parse_list)
+    return F.struct(values.alias("values"), lists.alias("lists"))
 
 
 def _typed(name: str, sql_type: str) -> str:
@@ -131,15 +136,12 @@ def type_items(rows: DataFrame, rules: LayoutRules, columns: Mapping[str, str])
     rows = render_html_items(rows, rules).withColumns(
         {"single_rules": rule_options(rules, singles), "list_rules": rule_options(rules, lists)}
     )
-    parsed = F.struct(
-        _values("single_rules", _single_value).alias("values"), _values("list_rules", _list_value).alias("lists")
-    )
     unreadable = ", ".join(
         f"if(parsed.values['{name}'] IS NOT NULL AND {_typed(name, sql_type)} IS NULL, '{name}', '')"
         for name, sql_type in singles.items()
         if sql_type != "string"
     )
-    return computed_once(rows, "parsed", parsed).selectExpr(
+    return computed_once(rows, "parsed", _parsed()).selectExpr(
         "* EXCEPT (items, single_rules, list_rules, parsed)",
         *(f"{_typed(name, sql_type)} AS `{name}`" for name, sql_type in columns.items()),
         f"array_remove(cast(array({unreadable}) AS array<string>), '') AS unreadable",

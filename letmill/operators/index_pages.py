@@ -44,8 +44,8 @@ def own_number() -> Column:
 
 
 def _found(field: str, items: Column) -> Column:
-    found = winning_rule(F.col("options")[field], items, lambda winner: winner["items"])
-    return F.transform(found, lambda item: clean_text(item))
+    found = winning_rule(F.col("options")[field], items, lambda _, texts: texts)
+    return F.transform(found, lambda text: clean_text(text))
 
 
 @cache

@@ -13,9 +13,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letmill.operators.rows import top_per_key, union_all
+from letmill.operators.rows import skew_join, top_per_key, union_all
 from letmill.schemas import HOME
-from letmill.workspace import materialize
+from letmill.workspace import materialize, store_step
 
 EARTH_RADIUS_M = 6_371_000
 CROWDED_CELL_SPOTS = 1024
@@ -88,13 +88,13 @@ def nearest_similar_homes(
     for radius in _radii(spots, max_distance_m, crowded):
         found = _search(seekers, spots, radius, wanted, size_percent)
         if radius < max_distance_m:
-            found = materialize(found.where(F.size("nearest") == wanted))
+            found = store_step(found.where(F.size("nearest") == wanted))
             seekers = seekers.join(found, _SPOT, "left_anti")
         settled.append(found)
 
     others = F.filter("nearest", lambda other: (other["source"] != F.col("source")) | (other["id"] != F.col("id")))
     return (
-        homes.join(union_all(settled), _SPOT)
+        skew_join(homes, union_all(settled), _SPOT)
         .select(*HOME, "price", F.posexplode(F.slice(others, 1, count)).alias("before", "other"))
         .selectExpr(
             *HOME,

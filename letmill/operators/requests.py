@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letmill.functions.urls import canonical_url, is_allowed
+from letmill.operators.rows import skew_join
 from letmill.schemas import CRAWL
 
 FINGERPRINT = [*CRAWL, "method", "canonical_url", "request_body"]
@@ -31,10 +32,10 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def allowed_requests(requests: DataFrame, sources: DataFrame) -> DataFrame:
     """The requests of known sources that stay on the source's allowed domain."""
-    joined = requests.join(sources.select("source", "allowed_domain"), "source")
+    joined = skew_join(requests, sources.select("source", "allowed_domain"), ["source"])
     return joined.where(is_allowed("url", "allowed_domain")).drop("allowed_domain")
 
 
 def unanswered_requests(requests: DataFrame, responses: DataFrame, keys: list[str]) -> DataFrame:
     """The requests for which no response agrees in all `keys`."""
-    return requests.join(responses.select(*keys).distinct(), keys, "left_anti")
+    return skew_join(requests, responses.select(*keys).distinct(), keys, "left_anti")

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letmill.functions.urls import url_host
-from letmill.operators.rows import first_per_key
+from letmill.operators.rows import first_per_key, skew_join
 from letmill.schemas import CRAWL
 
 PAGE = [*CRAWL, "url"]
 EARLIEST = ["fetched_at", "response_id"]
+STREAM_SALTS = 16
 
 
 def is_success() -> Column:
@@ -29,11 +30,20 @@ def is_redirected() -> Column:
     return F.ifnull(F.col("final_url") != F.col("url"), F.lit(False))
 
 
+def _with_source(responses: DataFrame, sources: DataFrame) -> DataFrame:
+    if not responses.isStreaming:
+        return skew_join(responses, sources, ["source"])
+    # Streams run without adaptive execution, so a large source is salted by hand.
+    salted = responses.withColumn("salt", F.expr(f"pmod(hash(response_id), {STREAM_SALTS})"))
+    copies = sources.withColumn("salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
+    return salted.join(copies, ["source", "salt"]).drop("salt")
+
+
 def accepted_responses(responses: DataFrame, sources: DataFrame, kind: str | None = None) -> DataFrame:
     """The usable responses, batch or stream, with their source's columns and a filled `final_url`."""
     if kind:
         responses = responses.where(F.col("kind") == kind)
-    accepted = responses.join(sources, "source").where(is_accepted())
+    accepted = _with_source(responses, sources).where(is_accepted())
     return accepted.withColumn("final_url", F.ifnull("final_url", "url")).drop("extra_statuses", "http_status")
 
 
@@ -48,7 +58,7 @@ def earliest_pages(accepted: DataFrame) -> DataFrame:
 
 def fetch_attempts(responses: DataFrame, sources: DataFrame) -> DataFrame:
     """Per crawl, URL and kind: how often it was fetched and accepted, and which response counts."""
-    attempts = responses.join(sources, "source", "left").select(
+    attempts = skew_join(responses, sources, ["source"], "left").select(
         *PAGE, "kind", *EARLIEST, "http_status", is_redirected().alias("redirected"), is_accepted().alias("usable")
     )
     page = F.min(F.when(F.col("usable"), F.struct(*EARLIEST, "http_status", "redirected")))
@@ -66,4 +76,5 @@ def route_by_host(rows: DataFrame, sources: DataFrame) -> DataFrame:
     Of several sources on one host the lowest name counts.
     """
     hosts = sources.select(F.lower("host").alias("host"), F.col("source").alias("routed_source"), "layout")
-    return rows.withColumn("host", url_host("url")).join(first_per_key(hosts, ["host"], ["routed_source"]), "host", "left")
+    routes = first_per_key(hosts, ["host"], ["routed_source"])
+    return skew_join(rows.withColumn("host", url_host("url")), routes, ["host"], "left")

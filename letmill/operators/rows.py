@@ -1,4 +1,4 @@
-"""Picking, numbering and generating rows in ways that hold when one key has most of them."""
+"""Picking, joining, numbering and generating rows in ways that hold when one key has most of them."""
 
 from __future__ import annotations
 
@@ -28,6 +28,17 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, order, F.max_by)
 
 
+def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which one key may hold most of `rows`. Null keys match each other.
+
+    Adaptive execution splits a hot key over many tasks, but not if an aggregation before or after
+    the join shares its partitioning. Joining on the keys packed into one struct rules that out.
+    Spark still broadcasts `other` whenever it measures it to be small.
+    """
+    packed = F.struct(*keys).alias("packed_key")
+    return rows.select("*", packed).join(other.select("*", packed).drop(*keys), "packed_key", how).drop("packed_key")
+
+
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
     """Each key's first `count` rows, numbered as `place`. Spark applies the limit before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

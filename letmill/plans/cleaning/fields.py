@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letmill.functions import addresses, dates, numbers, status, text, urls
+from letmill.operators.rows import skew_join
 from letmill.sources.tables import read_table
 
 
@@ -37,7 +38,7 @@ def split_postcode_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_title_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street, house number and town, for the layout whose titles end in a hyphen and the town."""
     sources = read_table(spark, data_dir, "sources").where("layout = 'price_cell'")
-    records = _records(spark, data_dir, "source", "title").join(sources, "source", "left_semi")
+    records = skew_join(_records(spark, data_dir, "source", "title"), sources, ["source"], "left_semi")
     return _unpacked(records, addresses.split_title_city("title"))
 
 

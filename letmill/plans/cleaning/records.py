@@ -17,7 +17,6 @@ from letmill.operators.archive import has_plausible_rent, is_available
 from letmill.operators.rows import conform
 from letmill.operators.stages import Stage, apply_stages, names_where
 from letmill.schemas import CRAWL, LISTING, NETHERLANDS
-from letmill.sources.exports import write_json
 from letmill.sources.tables import read_table
 from letmill.workspace import materialize, output_folder
 
@@ -80,11 +79,11 @@ def type_raw_listings(raw: DataFrame) -> DataFrame:
 
 
 def clean_raw_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type and validate the raw records. Kept ones go to `listings`, rejected ones to `quarantine`."""
+    """Type and validate the raw records; kept ones go to a new table `listings`, rejected ones to `quarantine`."""
     folder = output_folder(spark, out_dir, "clean_raw_listings")
     records = materialize(type_raw_listings(read_table(spark, data_dir, "raw_listings").distinct()))
-    write_json(conform(records.where("outcome = 'kept'"), LISTING), f"{folder}/listings", sources=records)
-    write_json(records.where("outcome = 'rejected'"), f"{folder}/quarantine", sources=records)
+    conform(records.where("outcome = 'kept'"), LISTING).write.parquet(f"{folder}/listings")
+    records.where("outcome = 'rejected'").write.parquet(f"{folder}/quarantine")
     return records.select(
         "record_id", *CRAWL, "outcome", "errors", "status", "title", "street", "streetnr", "zipcode", "city", *NUMBERS
     )

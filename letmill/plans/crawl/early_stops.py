@@ -9,7 +9,7 @@ from letmill.functions.numbers import parse_amount
 from letmill.functions.status import means_available, normalize_status
 from letmill.functions.text import clean_text
 from letmill.operators import cards
-from letmill.operators.rows import number_rows, union_all
+from letmill.operators.rows import number_rows, skew_join, union_all
 from letmill.schemas import CRAWL
 from letmill.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def follow_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_amount("price").alias("price"),
         normalize_status("status").alias("detail_status"),
     )
-    followed = _read_cards(spark, data_dir).where(means_available("status_raw")).join(details, cards.DETAIL)
+    followed = skew_join(_read_cards(spark, data_dir).where(means_available("status_raw")), details, cards.DETAIL)
     return followed.select(*cards.CARD, "detail_url", "record_id", "title", "price", "detail_status")
 
 
@@ -57,9 +57,10 @@ def early_stop_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = cards.count_statuses(log)
     available = log.where(cards.is_card() & means_available("status_raw"))
     homes = available.groupBy(*cards.DETAIL).agg(F.min(cards.card_place()).alias("first_place"))
+    stops = cards.first_exhausted_pages(pages).join(cards.first_let_cards(log), CRAWL, "full")
+    pages_and_homes = union_all([pages.select(*cards.INDEX_PAGE), homes.select(*CRAWL, "first_place")])
     return (
-        union_all([pages.select(*cards.INDEX_PAGE), homes.select(*CRAWL, "first_place")])
-        .join(cards.first_exhausted_pages(pages).join(cards.first_let_cards(log), CRAWL, "full"), CRAWL, "left")
+        skew_join(pages_and_homes, stops, CRAWL, "left")
         .groupBy(*CRAWL)
         .agg(
             F.count("page_no").alias("page_count"),

@@ -16,9 +16,7 @@ from letmill.operators.rows import number_rows
 from letmill.operators.stages import names_where
 from letmill.plans.inputs import read_accepted
 from letmill.schemas import CRAWL
-from letmill.sources.exports import write_json
 from letmill.sources.rules import read_filter_sets, read_rules, rules_by_layout
-from letmill.sources.tables import read_table
 from letmill.workspace import materialize, output_folder, spread
 
 COMMON_COLUMNS = {
@@ -47,12 +45,11 @@ def _typed_records(
 
 
 def scan_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every record of every feed in common columns. Bodies that are not JSON are listed in `quarantine`."""
+    """Every record of every feed in common columns. A new folder `quarantine` lists the bodies that are not JSON."""
     records = _typed_records(spark, data_dir, {**COMMON_COLUMNS, "photos": "array<string>"})
     records = materialize(records.withColumn("photo_count", F.array_size("photos")).drop("photos", "final_url"))
     broken = records.where("NOT is_json").select("response_id", *CRAWL, "url")
-    quarantine = f"{output_folder(spark, out_dir, 'scan_feed_records')}/quarantine"
-    write_json(broken, quarantine, read_table(spark, data_dir, "sources"))
+    broken.write.json(f"{output_folder(spark, out_dir, 'scan_feed_records')}/quarantine")
     return records.where("pos > 0").select("response_id", "pos", *CRAWL, "layout", *COMMON_COLUMNS, "photo_count")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from letmill.operators.archive import ARRIVAL, is_available, sightings, town
 from letmill.operators.crawls import archive_crawls, in_sequence
+from letmill.operators.rows import skew_join
 from letmill.schemas import CRAWL, HOME
 from letmill.sources.tables import read_table
 
@@ -18,7 +19,7 @@ from letmill.sources.tables import read_table
 def _offers_by_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The available sightings of finished crawls, with their crawl's place in its source's sequence."""
     offers = sightings(read_table(spark, data_dir, "listing_archive"), "status", "price").where(is_available())
-    return offers.join(in_sequence(archive_crawls(read_table(spark, data_dir, "crawls"))), CRAWL)
+    return skew_join(offers, in_sequence(archive_crawls(read_table(spark, data_dir, "crawls"))), CRAWL)
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:

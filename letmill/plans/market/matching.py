@@ -9,7 +9,7 @@ from letmill.functions.addresses import address_part_key, name_key
 from letmill.functions.text import has_text, null_if_empty
 from letmill.operators.archive import latest_rows, town
 from letmill.operators.components import connected_components
-from letmill.operators.rows import top_per_key
+from letmill.operators.rows import skew_join, top_per_key
 from letmill.schemas import HOME
 from letmill.sources.tables import read_table
 from letmill.workspace import materialize
@@ -55,7 +55,7 @@ def _near_in_price(seekers: DataFrame, offers: DataFrame, keys: list[str], toler
     width = 2 * tolerance + 1
     bands = F.sequence(F.floor((F.col("price") - tolerance) / width), F.floor((F.col("price") + tolerance) / width))
     offers = offers.withColumn("band", F.floor(F.col("offer_price") / width))
-    pairs = seekers.withColumn("band", F.explode(bands)).join(offers, [*keys, "band"])
+    pairs = skew_join(seekers.withColumn("band", F.explode(bands)), offers, [*keys, "band"])
     return pairs.withColumn("difference", F.abs(F.col("price") - F.col("offer_price"))).where(f"difference <= {tolerance}")
 
 
@@ -121,9 +121,8 @@ def home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     homes = latest_rows(read_table(spark, data_dir, "listing_archive"), *_address_keys(), "photos")
     # All homes at one address start as one node, named after the lowest row among them.
     addresses = homes.dropna(subset=ADDRESS).groupBy(*ADDRESS).agg(F.min("row_id").alias("lowest"))
-    # Homes without an address get a key of their own, or they would all meet in one task.
-    apart = homes.withColumn("zipcode", F.ifnull("zipcode", F.concat(F.lit("-"), "row_id")))
-    nodes = materialize(apart.join(addresses, ADDRESS, "left").selectExpr(*HOME, "photos", "ifnull(lowest, row_id) AS node"))
+    nodes = skew_join(homes, addresses, ADDRESS, "left")
+    nodes = materialize(nodes.selectExpr(*HOME, "photos", "ifnull(lowest, row_id) AS node"))
 
     shown = nodes.select("node", F.explode(F.array_distinct("photos")).alias("photo")).where(has_text("photo"))
     shared = (
@@ -131,10 +130,10 @@ def home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("homes"), F.min("node").alias("lowest"), F.max("node").alias("highest"))
         .where((F.col("homes") <= MAX_HOMES_PER_PHOTO) & (F.col("lowest") < F.col("highest")))
     )
-    components = connected_components(shown.join(shared, "photo"), "node", "lowest")
+    components = connected_components(skew_join(shown, shared, ["photo"]), "node", "lowest")
 
-    members = nodes.join(components, "node", "left").selectExpr(*HOME, "ifnull(component, node) AS cluster_id")
+    members = skew_join(nodes, components, ["node"], "left").selectExpr(*HOME, "ifnull(component, node) AS cluster_id")
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.count_distinct("source").alias("source_count")
     )
-    return members.join(sizes, "cluster_id").select(*HOME, "cluster_id", "cluster_size", "source_count")
+    return skew_join(members, sizes, ["cluster_id"])

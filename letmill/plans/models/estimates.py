@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from letmill.functions.addresses import name_key
 from letmill.operators.archive import MAX_RENT, MIN_RENT, has_plausible_rent, latest_rows, town
+from letmill.operators.rows import skew_join
 from letmill.schemas import HOME
 from letmill.sources.tables import read_table
 from letmill.workspace import materialize
@@ -70,7 +71,7 @@ def rent_estimate(spark: SparkSession, data_dir: str, learn_before: date = LEARN
     level = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + TOWN_PRIOR_HOMES)
     towns = scored.where("label IS NOT NULL").groupBy("town").agg(level.alias("level"))
     estimate = f"least(greatest(round(exp(prediction + ifnull(level, 0))), {MIN_RENT}), {MAX_RENT}) AS estimated_rent"
-    return scored.where("NOT is_earlier").join(towns, "town", "left").selectExpr(*HOME, "price", estimate)
+    return skew_join(scored.where("NOT is_earlier"), towns, ["town"], "left").selectExpr(*HOME, "price", estimate)
 
 
 def _type_features(homes: DataFrame) -> DataFrame:

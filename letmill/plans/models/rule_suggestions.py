@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letmill.functions.addresses import split_postcode_city, split_street, split_title_city
-from letmill.functions.numbers import parse_amount, parse_bedrooms, parse_build_year, parse_count, parse_number
-from letmill.functions.text import compact
+from letmill.functions.numbers import parse_number
+from letmill.functions.text import WHITE_SPACE, compact, null_if_empty
 from letmill.operators.archive import ARRIVAL
+from letmill.operators.fields import RULE_TYPE, constant, parse_value
 from letmill.operators.html import extract_places
 from letmill.operators.responses import EARLIEST
-from letmill.operators.rows import computed_once, first_per_key, last_per_key
+from letmill.operators.rows import computed_once, first_per_key, last_per_key, skew_join
 from letmill.plans.inputs import read_accepted
 from letmill.sources.tables import read_table
 from letmill.workspace import materialize, spread
@@ -34,39 +34,35 @@ PARSERS = {
     "construction_year": ["year"],
     **dict.fromkeys(["lat", "lon"], ["number"]),
 }
-_WITH_PARTS = ("street", "address", "title_city")
-_RULE = ["locator", "label_is", "take", "parser"]
-
-
-def _comparable(value: Column) -> Column:
-    return F.lower(compact(value))
-
-
-def _parsed_every_way(item: str) -> Column:
-    readers = {
-        "text": F.col,
-        "compact": F.col,
-        "street": split_street,
-        "address": split_postcode_city,
-        "title_city": split_title_city,
-        "amount": parse_amount,
-        "count": parse_count,
-        "bedrooms": parse_bedrooms,
-        "year": parse_build_year,
-        "number": parse_number,
-    }
-    return F.struct(*(read(item).alias(parser) for parser, read in readers.items()))
-
-
-def _readings() -> Column:
-    """Each field and parser worth trying, with the `value` that it makes of the `parsed` item."""
-    entries = (
-        f"struct('{field}' AS field, '{parser}' AS parser, {effort} AS effort, "
-        f"cast(parsed.{parser}{f'.{field}' if parser in _WITH_PARTS else ''} AS string) AS value)"
-        for field, parsers in PARSERS.items()
-        for effort, parser in enumerate(parsers)
+_HOME = ["source", "final_url"]
+_PLACE = ["locator", "label_is", "take"]
+
+
+def _squeezed(text: Column | str) -> Column:
+    return F.lower(F.translate(text, WHITE_SPACE + ".,", ""))
+
+
+def _known_values(archive: DataFrame) -> DataFrame:
+    """Per source and URL, the list of `known` fields with their last value."""
+    homes = last_per_key(archive.selectExpr("source", "url AS final_url", *ARRIVAL, *PARSERS), _HOME, ARRIVAL)
+    values = ", ".join(f"struct('{field}' AS field, cast({field} AS string) AS value)" for field in PARSERS)
+    known = F.transform(
+        F.expr(f"array({values})"), lambda entry: entry.withField("trace", null_if_empty(_squeezed(entry["value"])))
     )
-    return F.expr(f"array({', '.join(entries)})")
+    return homes.select(*_HOME, F.filter(known, lambda entry: entry["trace"].isNotNull()).alias("known"))
+
+
+def _right_readings(pages: DataFrame) -> DataFrame:
+    """One row per page, place and parser that gives a known value. Only items that show its trace are parsed."""
+    places = computed_once(pages.select(*_HOME, "known", F.inline("places")), "text", _squeezed("item"))
+    shown = F.filter("known", lambda entry: F.col("text").contains(entry["trace"]))
+    rules = {field: [{"field": field, "parser": parser} for parser in parsers] for field, parsers in PARSERS.items()}
+    trials = places.select(*_HOME, *_PLACE, "item", F.inline(shown)).select(
+        "*", F.posexplode(constant(rules, f"map<string, array<{RULE_TYPE}>>")[F.col("field")]).alias("effort", "rule")
+    )
+    trials = computed_once(trials, "read", parse_value(F.col("rule"), F.array("item")))
+    same_text = F.lower(compact("read")) == F.lower(compact("value"))
+    return trials.where(same_text | (parse_number("read") == parse_number("value"))).select("*", "rule.parser")
 
 
 def suggest_rules(details: DataFrame, archive: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFrame:
@@ -75,27 +71,23 @@ def suggest_rules(details: DataFrame, archive: DataFrame, min_accuracy: float =
     A rule must be right on `min_accuracy` of the homes with a known value, and for at least two
     different values, which rules out fixed text such as a town in the footer.
     """
-    home = ["source", "final_url"]
-    values = F.expr("map(" + ", ".join(f"'{field}', cast({field} AS string)" for field in PARSERS) + ")")
-    known = last_per_key(archive.selectExpr("source", "url AS final_url", *ARRIVAL, *PARSERS), home, ARRIVAL)
-    known = known.select(*home, F.transform_values(values, lambda _, value: _comparable(value)).alias("known"))
-    newest = last_per_key(details.select(*home, *EARLIEST, "body"), home, EARLIEST)
-    pages = materialize(extract_places(spread(newest.join(known, home).select("source", "known", "body"))))
-
-    homes = pages.select("source", F.explode("known").alias("field", "value")).groupBy("source", "field")
-    places = computed_once(pages.select("source", "known", F.inline("places")), "parsed", _parsed_every_way("item"))
-    right = F.filter(_readings(), lambda reading: _comparable(reading["value"]) == F.col("known")[reading["field"]])
+    newest = last_per_key(details.select(*_HOME, *EARLIEST, "body"), _HOME, EARLIEST)
+    pages = newest.join(_known_values(archive), _HOME).select(*_HOME, "known", "body")
+    pages = materialize(extract_places(spread(pages)))
+
+    homes = pages.select("source", F.inline("known")).groupBy("source", "field").agg(F.count("*").alias("homes"))
+    hits = (
+        _right_readings(pages)
+        .groupBy("source", "field", *_PLACE, "parser", "effort")
+        .agg(F.count("*").alias("hits"), F.expr("min(xxhash64(trace)) < max(xxhash64(trace))").alias("varies"))
+    )
     rules = (
-        places.select("source", "locator", "label_is", "take", F.inline(right))
-        .groupBy("source", "field", *_RULE, "effort")
-        .agg(F.count("*").alias("hits"), (F.min(_comparable(F.col("value"))) < F.max(_comparable(F.col("value")))).alias("varies"))
-        .where("varies")
-        .join(homes.agg(F.count("value").alias("homes")), ["source", "field"])
+        skew_join(hits, homes, ["source", "field"])
         .selectExpr("*", "hits / homes AS accuracy", "homes - hits AS misses", "label_is IS NULL AS by_position")
-        .where(F.col("accuracy") >= min_accuracy)
+        .where(F.col("varies") & (F.col("accuracy") >= min_accuracy))
     )
-    best = first_per_key(rules, ["source", "field"], ["misses", "effort", "by_position", *_RULE])
-    return best.select("source", "field", *_RULE, "homes", "hits", "accuracy")
+    best = first_per_key(rules, ["source", "field"], ["misses", "effort", "by_position", *_PLACE])
+    return best.select("source", "field", *_PLACE, "parser", "homes", "hits", "accuracy")
 
 
 def suggest_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:

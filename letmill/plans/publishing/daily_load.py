@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from letmill.functions.status import AVAILABLE
 from letmill.operators.crawls import finished_crawls
+from letmill.operators.rows import skew_join
 from letmill.plans.sites.harvest import Harvest
 from letmill.schemas import CRAWL, LISTING, ddl
 from letmill.sources.partitions import read_or_empty, replace_partitions
@@ -47,7 +48,7 @@ class DailyLoad:
         """Write these days and record them as complete. Returns whether they had any listings."""
         chosen = F.col("crawl_day").isin(days)
         crawls, entries = self._crawls.where(chosen), self._days.where(chosen)
-        listings = Harvest.of_tables(self._spark, self._data_dir, crawls=crawls).listings.join(crawls, CRAWL)
+        listings = skew_join(Harvest.of_tables(self._spark, self._data_dir, crawls=crawls).listings, crawls, CRAWL)
         replace_partitions(listings, f"{self._out_dir}/listings", "crawl_day", covering=entries)
         entries.write.mode("append").parquet(f"{self._out_dir}/loaded_days")
         return not loaded_listings(self._spark, self._out_dir).where(chosen).isEmpty()

@@ -9,7 +9,7 @@ from letmill.functions.dates import parse_numeric_date
 from letmill.functions.urls import serialize_photos
 from letmill.operators.archive import latest_rows
 from letmill.operators.crawls import current_crawls
-from letmill.operators.rows import conform
+from letmill.operators.rows import conform, skew_join
 from letmill.plans.sites.harvest import Harvest
 from letmill.schemas import ARCHIVED_FIELDS, HOME, LISTING, ddl
 from letmill.sources.partitions import DEFAULT_BUCKETS, read_or_empty, replace_partitions, rewrite_sources, with_bucket
@@ -40,7 +40,8 @@ def merge_homes(stored: DataFrame, listings: DataFrame, crawls: DataFrame) -> Da
     """
     old = stored.selectExpr(*HOME, "struct(*) AS old")
     new = listings.selectExpr(*HOME, "struct(*) AS new")
-    pairs = old.join(new, HOME, "full").join(crawls.selectExpr("source", "crawl_id AS merging"), "source", "left")
+    merging = crawls.selectExpr("source", "crawl_id AS merging")
+    pairs = skew_join(old.join(new, HOME, "full"), merging, ["source"], "left")
 
     stays = "old IS NOT NULL AND (merging IS NULL OR merging <=> old.merged_crawl_id)"
     action = """CASE WHEN stays THEN old.action

@@ -117,6 +117,12 @@ def record_candidates(records: DataFrame) -> DataFrame:
     return _conformed(records, status=F.lit(AVAILABLE), faults=faults)
 
 
+def unequal_candidates(index_pages: DataFrame) -> DataFrame:
+    """The index pages whose links and badges cannot be paired, as candidates without listing fields."""
+    unequal = index_pages.where("unequal").withColumnRenamed("url", "page_url")
+    return unequal.selectExpr(*ORIGIN, "0 AS pos", f"array('{UNEQUAL_LISTS}') AS faults")
+
+
 def split_rejects(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The candidates without faults, and one reject per fault of the others."""
     rejects = candidates.selectExpr("response_id", "pos", "explode(faults) AS reason", *CRAWL, "page_url AS url")

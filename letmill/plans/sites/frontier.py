@@ -5,26 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from letmill.operators.responses import PAGE, fetch_attempts
+from letmill.operators.rows import skew_join
 from letmill.plans.sites.harvest import Harvest
 from letmill.schemas import CRAWL
-from letmill.sources.exports import write_json
 from letmill.sources.tables import read_table
 from letmill.workspace import materialize, output_folder
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The pages that a site job looks for and does not find; also written to `frontier` for a fetcher.
+    """The pages that a site job looks for and does not find; also written to a new folder `frontier`.
 
     `attempts` counts the failed fetches so far, and `stopped` says that the crawl never finished.
     """
     harvest = Harvest.of_tables(spark, data_dir)
     crawls = read_table(spark, data_dir, "crawls").selectExpr(*CRAWL, "finished_at IS NULL AS stopped")
-    frontier = materialize(
-        harvest.wanted_pages.join(fetch_attempts(harvest.responses, harvest.sources), [*PAGE, "kind"], "left")
-        .where("response_id IS NULL")
-        .join(crawls, CRAWL, "left")
-        .select(*PAGE, "kind", "attempts", "stopped")
-        .fillna({"attempts": 0, "stopped": False})
-    )
-    write_json(frontier, f"{output_folder(spark, out_dir, 'crawl_frontier')}/frontier", harvest.sources)
+    attempts = fetch_attempts(harvest.responses, harvest.sources)
+    missing = harvest.wanted_pages.join(attempts, [*PAGE, "kind"], "left").where("response_id IS NULL")
+    frontier = skew_join(missing, crawls, CRAWL, "left").select(*PAGE, "kind", "attempts", "stopped")
+    frontier = materialize(frontier.fillna({"attempts": 0, "stopped": False}))
+    frontier.write.json(f"{output_folder(spark, out_dir, 'crawl_frontier')}/frontier")
     return frontier

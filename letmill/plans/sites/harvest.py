@@ -12,18 +12,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letmill.functions.status import RENTED
-from letmill.functions.urls import is_allowed
-from letmill.operators.chains import follow_next_links
-from letmill.operators.index_pages import numbered_url, own_number, read_index_pages, total_pages
 from letmill.operators.responses import EARLIEST, PAGE, accepted_responses, earliest_pages
-from letmill.operators.rows import first_per_key, switch, union_all
-from letmill.plans.sites import candidates
-from letmill.plans.sites.layouts import LAYOUTS, FeedLayout, Layout, PageLayout, Paging, has_layout, names
+from letmill.operators.rows import first_per_key, skew_join, union_all
+from letmill.plans.sites import candidates, walk
+from letmill.plans.sites.layouts import LAYOUTS, FeedLayout, Layout, PageLayout, has_layout
 from letmill.schemas import CRAWL, LISTING
 from letmill.sources.rules import FeedFilter, Rule, read_filter_sets, read_rules
 from letmill.sources.tables import read_table
-from letmill.workspace import materialize, spread
+from letmill.workspace import materialize, side_by_side, spread
+
+_DETAIL_PAGE = [*CRAWL, "page_url"]
 
 
 class Harvest:
@@ -44,7 +42,7 @@ class Harvest:
         self._paged = [layout for layout in self.layouts if isinstance(layout, PageLayout)]
         self._feeds = [layout for layout in self.layouts if isinstance(layout, FeedLayout)]
         self._enriched = [layout for layout in self._feeds if layout.has_details]
-        self._stop_on_details = [layout for layout in self._paged if layout.stops_on_details]
+        self._deciding = [layout for layout in self._paged if layout.stops_on_details]
 
     @classmethod
     def of_tables(
@@ -63,7 +61,7 @@ class Harvest:
             if sources.isEmpty():
                 raise ValueError(f"Unknown source: {source!r}")
         if crawls is not None:
-            responses = responses.join(crawls.select(*CRAWL), CRAWL, "left_semi")
+            responses = skew_join(responses, crawls, CRAWL, "left_semi")
         is_filtered = any(isinstance(layout, FeedLayout) and layout.filter_set for layout in layouts)
         filter_sets = read_filter_sets(spark, data_dir) if is_filtered else {}
         return cls(responses, sources, read_rules(spark, data_dir), filter_sets, layouts)
@@ -88,116 +86,51 @@ class Harvest:
         wanted = [crawls.select(*CRAWL, F.col("start_url").alias("url"), first_kind)]
         if self._paged:
             wanted.append(self._reached.selectExpr(*CRAWL, "next_url AS url", "'index' AS kind"))
-            wanted.append(self._followed_links.withColumn("kind", F.lit("detail")))
+            wanted.append(walk.followed_links(self._reached, self._paged).withColumn("kind", F.lit("detail")))
         if self._enriched:
-            wanted.append(self._records(self._enriched).selectExpr(*PAGE, "'detail' AS kind"))
+            records = self._records(self._enriched, candidates.RECORD_HELPERS)
+            wanted.append(records.selectExpr(*PAGE, "'detail' AS kind"))
         return union_all(wanted).where("url IS NOT NULL").distinct()
 
     @cached_property
     def _judged(self) -> tuple[DataFrame, DataFrame]:
-        parts = []
-        if self._paged:
-            followed = self._followed_links.withColumnRenamed("url", "page_url")
-            details = self._details(self._paged).join(followed, [*CRAWL, "page_url"], "left_semi")
-            parts.append(candidates.page_candidates(details, self._paged))
-            unequal = self._reached.where("unequal").withColumnRenamed("url", "page_url")
-            faults = f"array('{candidates.UNEQUAL_LISTS}') AS faults"
-            parts.append(unequal.selectExpr(*candidates.ORIGIN, "0 AS pos", faults))
-        if self._feeds:
-            parts.append(candidates.record_candidates(self._completed(self._records(self._feeds))))
-        return candidates.split_rejects(materialize(union_all(parts)))
-
-    def _read_details(self, layouts: list[Layout]) -> DataFrame:
-        return candidates.typed_details(self._accepted, self.rules, layouts)
+        """Feeds do not wait for the walk along index pages, whose steps are too small to fill a cluster."""
+        work = [(self._paged, self._page_candidates), (self._feeds, self._record_candidates)]
+        parts = side_by_side(self.responses.sparkSession, [judge for layouts, judge in work if layouts])
+        return candidates.split_rejects(union_all(parts))
+
+    def _page_candidates(self) -> DataFrame:
+        followed = walk.followed_links(self._reached, self._paged).withColumnRenamed("url", "page_url")
+        details = self._details(self._paged).join(followed, _DETAIL_PAGE, "left_semi")
+        found = [candidates.page_candidates(details, self._paged), candidates.unequal_candidates(self._reached)]
+        return materialize(union_all(found))
+
+    def _record_candidates(self) -> DataFrame:
+        records = self._records(self._feeds, candidates.RECORD_COLUMNS)
+        if self._enriched:
+            records = skew_join(records, candidates.as_detail(self._details(self._enriched)), PAGE, "left")
+            leads_nowhere = has_layout(self._enriched) & F.isnotnull("url") & F.isnull("detail")
+            records = candidates.completed_by_detail(records.where(~leads_nowhere))
+        return materialize(candidates.record_candidates(records))
+
+    @cached_property
+    def _reached(self) -> DataFrame:
+        return walk.reached_pages(self._accepted, self.rules, self._paged, self._deciding_details)
 
     @cached_property
-    def _deciding_details(self) -> DataFrame:
-        """Detail pages that decide where a crawl stops; they are needed again as listings."""
-        return materialize(self._read_details(self._stop_on_details))
+    def _deciding_details(self) -> DataFrame | None:
+        """The detail responses that decide where a crawl stops. They are needed again as listings."""
+        if not self._deciding:
+            return None
+        return materialize(candidates.typed_details(self._accepted, self.rules, self._deciding))
 
     def _details(self, layouts: list[Layout]) -> DataFrame:
-        others = [layout for layout in layouts if layout not in self._stop_on_details]
-        parts = [self._read_details(others)] if others else []
-        if others != layouts:
+        unread = [layout for layout in layouts if layout not in self._deciding]
+        parts = [candidates.typed_details(self._accepted, self.rules, unread)] if unread else []
+        if unread != layouts:
             parts.append(self._deciding_details)
-        return first_per_key(union_all(parts), [*CRAWL, "page_url"], EARLIEST)
+        return first_per_key(union_all(parts), _DETAIL_PAGE, EARLIEST)
 
-    def _records(self, layouts: list[FeedLayout]) -> DataFrame:
+    def _records(self, layouts: list[FeedLayout], columns: Mapping[str, str]) -> DataFrame:
         pages = spread(earliest_pages(self._accepted.where((F.col("kind") == "feed") & has_layout(layouts))))
-        return candidates.wanted_records(pages, self.rules, layouts, self.filter_sets)
-
-    def _completed(self, records: DataFrame) -> DataFrame:
-        """Add detail pages where a layout needs them; a record whose URL leads nowhere is dropped."""
-        if not self._enriched:
-            return records
-        joined = records.join(candidates.as_detail(self._details(self._enriched)), PAGE, "left")
-        is_lost = has_layout(self._enriched) & F.col("url").isNotNull() & F.col("detail").isNull()
-        return candidates.completed_by_detail(joined.where(~is_lost))
-
-    @property
-    def _followed_links(self) -> DataFrame:
-        cards = self._reached.select(*CRAWL, "layout", F.inline("cards"))
-        follows = {layout.name: layout.follows(F.col("badge")) for layout in self._paged if layout.follows}
-        return cards.where(switch("layout", follows, F.lit(True))).selectExpr(*CRAWL, "link AS url").distinct()
-
-    @cached_property
-    def _reached(self) -> DataFrame:
-        """The index pages that each crawl reaches. One that ends its crawl has no cards and no next link."""
-        numbered = [layout for layout in self._paged if layout.paging is Paging.NUMBERED]
-        single = [layout for layout in self._paged if layout.paging is Paging.SINGLE_PAGE]
-        responses = self._accepted.where((F.col("kind") == "index") & has_layout(self._paged))
-        responses = responses.withColumn("is_start", F.col("url") == F.col("start_url")).drop("kind", "host")
-        pages = read_index_pages(responses, self.rules, names(self._paged))
-
-        by_badges = {
-            layout.name: ~F.col("unequal") & F.forall("cards.badge", layout.stops_if_all)
-            for layout in self._paged
-            if layout.stops_if_all
-        }
-        pages = pages.withColumn("stops", switch("layout", by_badges, F.lit(False)))
-        if self._stop_on_details:
-            pages = self._stopped_by_details(pages)
-        if numbered:
-            pages = self._linked_by_number(pages, responses, numbered)
-
-        goes_on = ~F.col("stops")
-        pages = pages.select(
-            *PAGE,
-            *EARLIEST,
-            "layout",
-            "is_start",
-            "unequal",
-            F.when(goes_on, F.col("cards")).alias("cards"),
-            F.when(goes_on & ~has_layout(single), F.col("next_url")).alias("next_url"),
-        )
-        pages = materialize(pages)
-        return pages.where("is_start") if single == self._paged else follow_next_links(pages)
-
-    def _stopped_by_details(self, pages: DataFrame) -> DataFrame:
-        """Drop cards that leave the site, and stop at a page with no card left that may be available."""
-        applies = has_layout(self._stop_on_details)
-        allowed = F.filter("cards", lambda card: is_allowed(card["link"], "allowed_domain"))
-        pages = materialize(pages.withColumn("cards", F.when(applies, allowed).otherwise(F.col("cards"))))
-
-        statuses = self._deciding_details.selectExpr(*CRAWL, "page_url AS link", *EARLIEST, "status")
-        rented = first_per_key(statuses, [*CRAWL, "link"], EARLIEST).where(F.col("status") == RENTED)
-        links = pages.where(applies).select(*PAGE, F.explode("cards.link").alias("link"))
-        hopeful = links.join(rented, [*CRAWL, "link"], "left_anti").selectExpr(*PAGE, "true AS hopeful").distinct()
-        stops = F.col("stops") | (applies & F.col("hopeful").isNull())
-        return pages.join(hopeful, PAGE, "left").withColumn("stops", stops)
-
-    @staticmethod
-    def _linked_by_number(pages: DataFrame, responses: DataFrame, layouts: list[PageLayout]) -> DataFrame:
-        """Chain the start page, which only announces the page count, to pages 1, 2 and so on."""
-        applies = has_layout(layouts)
-        announces = applies & F.col("is_start")
-        totals = responses.where(announces).select(*PAGE, *EARLIEST, total_pages("body").alias("total"))
-        following = own_number() + 1
-        next_url = F.when(following <= F.col("total"), numbered_url(following))
-        return pages.join(earliest_pages(totals).select(*CRAWL, "total"), CRAWL, "left").withColumns(
-            {
-                "next_url": F.when(applies, next_url).otherwise(F.col("next_url")),
-                "cards": F.when(~announces, F.col("cards")),
-                "stops": F.col("stops") & ~announces,
-            }
-        )
+        return candidates.wanted_records(pages, self.rules, layouts, self.filter_sets, columns)

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # One agency can hold a third of the rows: split its join partitions even at the cost of a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A feed that repeats a key within an object is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",

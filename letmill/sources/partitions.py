@@ -25,6 +25,13 @@ def overwrite_present(rows: DataFrame, path: str, column: str, fmt: str = "parqu
     writer.mode("overwrite").format(fmt).save(path)
 
 
+def empty_partitions(listed: DataFrame, path: str, column: str) -> None:
+    """Replace each partition that `listed` names by a file of zero bytes, which readers of any format pass over."""
+    # Spark replaces only partitions that it writes to, and writes a CSV record of one null as nothing.
+    markers = listed.select(column).distinct().withColumn("nothing", F.lit(None).cast("string"))
+    overwrite_present(markers, path, column, "csv")
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,
@@ -43,9 +50,7 @@ def replace_partitions(
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
         overwrite_present(rows.hint("rebalance", column), path, column, fmt, **options)
     if has_earlier_output:
-        # A CSV record of one null is a file of zero bytes, which readers of any format pass over.
-        emptied = covering.select(column).subtract(rows.select(column))
-        overwrite_present(emptied.withColumn("nothing", F.lit(None).cast("string")), path, column, "csv")
+        empty_partitions(covering.select(column).subtract(rows.select(column).distinct()), path, column)
 
 
 def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:

@@ -9,7 +9,7 @@ from letmill.functions.dates import from_instant
 from letmill.operators.requests import FINGERPRINT, with_fingerprint
 from letmill.operators.responses import is_success
 from letmill.sources.tables import read_arrivals
-from letmill.streaming.runs import append_stream, first_arrivals, revise_stream
+from letmill.streaming.runs import append_batch, append_stream, first_arrivals, last_revisions, run_available
 
 # Too Many Requests and Service Unavailable.
 THROTTLING_STATUSES = (429, 503)
@@ -42,4 +42,6 @@ def update_fetch_health(
         )
         .withColumn("hour_start", from_instant("hour_start.start"))
     )
-    return revise_stream(hours, ["source", "hour_start"], out_dir, "hours", "update")
+    path = f"{out_dir}/hours"
+    run_available(hours, lambda rows, batch_id: append_batch(rows, batch_id, path), out_dir, "update")
+    return last_revisions(spark, path, hours.schema.toDDL(), ["source", "hour_start"])

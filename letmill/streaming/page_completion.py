@@ -1,89 +1,69 @@
-"""Decide whether a crawl goes on, as the cards of an index page and their detail pages arrive."""
+"""Decide whether a crawl goes on, as the cards of an index page and their detail pages arrive.
+
+A card waits for its detail by URL, but a decision is per page, and Spark allows no second
+aggregation on a stream that revises its output. So the few columns that matter are kept in a table
+of open rows, divided by day, and each micro-batch decides anew for the crawls that it touches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from letmill.functions.status import means_rented
-from letmill.operators.cards import CARD, INDEX_PAGE, page_decision
-from letmill.operators.rows import union_all
-from letmill.schemas import ddl
+from letmill.operators.cards import CARD, INDEX_PAGE, complete_pages
+from letmill.operators.rows import skew_join, union_all
+from letmill.schemas import CRAWL
+from letmill.sources.partitions import empty_partitions, read_or_empty
 from letmill.sources.tables import read_arrivals
-from letmill.streaming.runs import MAX_CRAWL_DURATION, first_arrivals, revise_stream
-
-_COUNTS = {
-    "source": "string",
-    "crawl_id": "bigint",
-    "page_no": "int",
-    **dict.fromkeys(["expected", "processed", "rented"], "bigint"),
-}
-# The positions of one page's cards, and for each card its earliest detail: pos, time, record id, rented.
-_STATE = "cards array<int>, details array<array<bigint>>"
-_EVENT = ["pos", "is_card", "has_detail", "seen_ms", "scraped_us", "record_id", "is_rented"]
-_CRAWL_MS = int(MAX_CRAWL_DURATION.total_seconds() * 1000)
-
-
-def _track_page(page: tuple, events: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    known_cards, known_details = state.getOption or ([], [])
-    cards, details = set(known_cards), {pos: detail for pos, *detail in known_details}
-    latest_ms = state.getCurrentWatermarkMs()
-    for frame in events:
-        for pos, is_card, has_detail, seen_ms, *detail in zip(*(frame[name].tolist() for name in _EVENT)):
-            latest_ms = max(latest_ms, seen_ms)
-            if is_card:
-                cards.add(pos)
-            if has_detail:
-                details[pos] = min(detail, details.get(pos, detail))
-    state.update((sorted(cards), [[pos, *detail] for pos, detail in details.items()]))
-    state.setTimeoutTimestamp(latest_ms + _CRAWL_MS)
-    rented = sum(is_rented for *_, is_rented in details.values())
-    yield pd.DataFrame([(*page, len(cards), len(details), rented)], columns=list(_COUNTS), dtype=object)
-
-
-def page_counts(cards: DataFrame, raw_listings: DataFrame) -> DataFrame:
-    """A stream with a page's counts and `decision` each time one of its cards or details arrives.
-
-    State is held per URL and per index page, and is dropped once the crawl must have ended.
+from letmill.streaming import runs
+from letmill.workspace import materialize, setting
+
+DECISION = "source string, crawl_id long, page_no int, expected long, processed long, rented long, decision string"
+
+
+def _forget_before(open_rows: DataFrame, path: str, day: date) -> None:
+    closed = open_rows.where(F.col("day") < day)
+    if not closed.isEmpty():
+        empty_partitions(closed, path, "day")
+
+
+def _decide(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """A replay adds its rows a second time, which changes nothing, since repeated rows count once."""
+    path = f"{out_dir}/open_rows"
+    oldest_card, oldest_detail = batch.agg(F.min("seen_at"), F.min("scraped_at")).first()
+    batch.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+
+    open_rows = read_or_empty(batch.sparkSession, path, batch.schema)
+    touched = skew_join(open_rows, batch.select(*CRAWL).distinct(), CRAWL, "left_semi")
+    cards = touched.where("seen_at IS NOT NULL").select(*CARD, "detail_url").distinct()
+    runs.append_batch(complete_pages(cards, touched.drop("detail_url")), batch_id, f"{out_dir}/decisions")
+
+    if oldest_card and oldest_detail:
+        horizon = min(oldest_card, oldest_detail) - runs.MAX_LATENESS - runs.MAX_CRAWL_DURATION
+        _forget_before(open_rows, path, horizon.date())
+
+
+def update_page_decisions(
+    spark: SparkSession, arrivals_dir: str, out_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Log every revision of a page's decision to `decisions`; return the last one of each complete page.
+
+    Once both logs have moved on so far that a page can no longer change, its rows are forgotten.
     """
-    cards = first_arrivals(cards.drop("status_raw"), CARD, "seen_at", "card_time")
-    details = raw_listings.select(
-        F.col("source").alias("of_source"),
-        F.col("crawl_id").alias("of_crawl"),
-        "url",
-        "record_id",
-        "scraped_at",
-        means_rented("status").cast("int").alias("is_rented"),
-    )
-    details = first_arrivals(details, ["record_id"], "scraped_at", "detail_time")
-
-    card_time = F.col("card_time")
-    same_crawl = F.col("detail_time").between(card_time - MAX_CRAWL_DURATION, card_time + MAX_CRAWL_DURATION)
-    pairs = cards.join(details, F.expr("source = of_source AND crawl_id = of_crawl AND detail_url = url") & same_crawl)
-    pairs = pairs.selectExpr(*cards.columns, "unix_micros(detail_time) AS scraped_us", "record_id", "is_rented")
-    events = union_all([cards, pairs]).selectExpr(
-        *CARD,
-        "card_time",
-        "detail_url IS NOT NULL AS is_card",
-        "record_id IS NOT NULL AS has_detail",
-        "unix_millis(card_time) AS seen_ms",
-        *(f"ifnull({name}, 0) AS {name}" for name in ("scraped_us", "record_id", "is_rented")),
-    )
-    counts = events.groupBy(*INDEX_PAGE).applyInPandasWithState(
-        _track_page, ddl(_COUNTS), _STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return counts.withColumn("decision", page_decision())
-
-
-def update_page_decisions(spark: SparkSession, arrivals_dir: str, out_dir: str) -> DataFrame:
-    """Log every revision of a page's decision to `decisions`; return the last one of each complete page."""
-    cards, raw_listings = (read_arrivals(spark, arrivals_dir, name) for name in ("cards", "raw_listings"))
-    decisions = revise_stream(page_counts(cards, raw_listings), INDEX_PAGE, out_dir, "decisions", "append")
+    cards, details = (read_arrivals(spark, arrivals_dir, name, files_per_batch) for name in ("cards", "raw_listings"))
+    cards = runs.first_arrivals(cards.select(*CARD, "detail_url", "seen_at"), CARD, "seen_at")
+    details = details.select(*CRAWL, "url", "record_id", "scraped_at", "status")
+    details = runs.first_arrivals(details, ["record_id"], "scraped_at")
+    rows = union_all([cards, details]).withColumn("day", F.coalesce("seen_at", "scraped_at").cast("date"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stream with state; a stored batch no longer has any.
+        stored = materialize(batch)
+        with setting(stored.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            _decide(stored, batch_id, out_dir)
+
+    runs.run_available(rows.drop("event_time"), write, out_dir)
+    decisions = runs.last_revisions(spark, f"{out_dir}/decisions", DECISION, INDEX_PAGE)
     return decisions.where("processed = expected").drop("processed")

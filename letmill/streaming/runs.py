@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letmill.functions.dates import to_instant
@@ -50,9 +50,6 @@ def append_stream(stream: DataFrame, out_dir: str, table: str) -> DataFrame:
     return read_or_empty(stream.sparkSession, path, stream.schema).drop("batch_id")
 
 
-def revise_stream(stream: DataFrame, keys: list[str], out_dir: str, table: str, mode: str) -> DataFrame:
-    """Log each revision of a key's row to a table, and return the last revision per key."""
-    path = f"{out_dir}/{table}"
-    run_available(stream, lambda rows, batch_id: append_batch(rows, batch_id, path), out_dir, mode)
-    schema = stream.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-    return last_per_key(read_or_empty(stream.sparkSession, path, schema), keys, ["batch_id"]).drop("batch_id")
+def last_revisions(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """From a table to which batches append revised rows, each key's row of the last batch that had one."""
+    return last_per_key(read_or_empty(spark, path, f"{schema}, batch_id bigint"), keys, ["batch_id"]).drop("batch_id")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,14 +37,38 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+def _prepare_checkpoints(spark: SparkSession) -> None:
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, so that it outlives the executors that made it."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    _prepare_checkpoints(df.sparkSession)
     return df.checkpoint()
 
 
+def store_step(df: DataFrame) -> DataFrame:
+    """Like `materialize`, as a Parquet table, for the steps of a loop.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies, until after a dozen
+    steps Spark is busy with that number alone. A written table starts from its measured size.
+    """
+    path = output_folder(df.sparkSession, None, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Run independent steps at the same time, so that their Spark jobs share the cluster."""
+    if len(steps) < 2:
+        return [step() for step in steps]
+    _prepare_checkpoints(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the queries that start inside the block."""

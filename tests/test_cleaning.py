@@ -53,8 +53,8 @@ def test_raw_listings_are_typed_and_divided(spark, data_dir, tmp_path):
 
     kept = [{"id": row["url"], "countryid": 1} for row, typed in zip(raw, expected) if typed["outcome"] == "kept"]
     rejected = [{"record_id": row["record_id"], "errors": row["errors"]} for row in expected if row["outcome"] == "rejected"]
-    assert_same_rows(spark.read.json(str(tmp_path / "listings")).select("id", "countryid"), kept)
-    assert_same_rows(spark.read.json(str(tmp_path / "quarantine")).select("record_id", "errors"), rejected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "listings")).select("id", "countryid"), kept)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("record_id", "errors"), rejected)
 
 
 def test_photo_links(spark, data_dir):

@@ -2,6 +2,7 @@
 
 import math
 import random
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from letmill.operators.components import connected_components
 from letmill.operators.feeds import flatten_records, passes, unpack_records
 from letmill.operators.fields import extract_fields
 from letmill.operators.neighbours import nearest_similar_homes
-from letmill.operators.rows import count_up, number_rows
+from letmill.operators.rows import count_up, number_rows, skew_join
 from letmill.operators.stages import Stage, apply_stages, flat_map_pages
 from letmill.sources.rules import FeedFilter, Rule, rules_by_layout
+from letmill.workspace import setting
 from tests.support import rows_of, tuples_of
 
 
@@ -48,6 +50,29 @@ def test_components_of_long_chains_and_hubs(spark):
     assert tuples_of(found, "node", "component") == sorted(expected, key=repr)
 
 
+def test_a_chain_that_takes_many_steps_still_ends(spark):
+    chain = spark.range(40_000).selectExpr("id AS a", "id + 1 AS b")
+    assert connected_components(chain, "a", "b").where("component = 0").count() == 40_000
+
+
+def test_a_hot_key_is_split_even_between_two_aggregations(spark, capsys):
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "hash(id) AS value")
+    highest = rows.groupBy("key").agg(F.max("value").alias("highest"))
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with ExitStack() as settings:
+        for name, value in small_cluster.items():
+            settings.enter_context(setting(spark, name, value))
+        below = skew_join(rows, highest, ["key"]).groupBy("key").agg(F.count_if(F.expr("value <= highest")))
+        assert sum(count for _, count in below.collect()) == 90_000
+    below.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def metres(one, other):
     def point(lat, lon):
         lat, lon = math.radians(lat), math.radians(lon)
