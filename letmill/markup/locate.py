@@ -5,13 +5,10 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from operator import attrgetter
-from typing import TYPE_CHECKING
+from typing import NamedTuple
 
 from letmill.markup.tree import Element, Page
 
-if TYPE_CHECKING:
-    from letmill.sources.rules import Rule
-
 _CONDITION = r'([.#])([\w-]+)|\[([\w:-]+)(\*?=)"([^"]*)"\]|:(?:nth-of-type\((\d+)\)|last-of-type)'
 _STEP = re.compile(rf"\s*(>?)\s*([\w-]*)((?:{_CONDITION})*)(?<![\s>])(?=[\s>]|\Z)")
 _START = attrgetter("start")
@@ -20,6 +17,16 @@ _START = attrgetter("start")
 Step = tuple[bool, str, list[tuple[str, ...]]]
 
 
+class Place(NamedTuple):
+    """The part of a site rule that says where to look on a page, and what to take there."""
+
+    locator: str
+    take: str = "text"
+    label_is: str | None = None
+    label_has: str | None = None
+    nth: int | None = None
+
+
 def locator_steps(locator: str) -> list[Step]:
     """Split a locator such as `div.gallery > a[rel="photo"]` into steps, or raise ValueError."""
     text = locator.strip()
@@ -75,16 +82,17 @@ def select(page: Page, locator: str | list[Step]) -> list[Element]:
     return matches
 
 
-def narrow(matches: list[Element], rule: Rule, card: Element | None = None) -> list[Element]:
-    """Keep the matches at or inside `card` that carry the rule's label, and then only its nth."""
+def narrow(matches: list[Element], place: Place, card: Element | None = None) -> list[Element]:
+    """Keep the matches at or inside `card` that carry the place's label, and then only its nth."""
+    _, _, label_is, label_has, nth = place
     if card is not None:
         matches = _between(matches, card.start, card.end)
-    if rule.label_is is not None:
-        matches = [e for e in matches if rule.label_is in e.children and e.own_text()[:1] == [rule.label_is]]
-    if rule.label_has is not None:
-        matches = [e for e in matches if (texts := e.own_text()) and rule.label_has in texts[0]]
-    if rule.nth is not None:
-        matches = matches[rule.nth - 1 : rule.nth] if rule.nth > 0 else []
+    if label_is is not None:
+        matches = [e for e in matches if label_is in e.children and e.own_text()[:1] == [label_is]]
+    if label_has is not None:
+        matches = [e for e in matches if (texts := e.own_text()) and label_has in texts[0]]
+    if nth is not None:
+        matches = matches[nth - 1 : nth] if nth > 0 else []
     return matches
 
 

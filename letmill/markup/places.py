@@ -5,13 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from letmill.markup.tree import Element, Page
+from letmill.markup.locate import Place
+from letmill.markup.tree import HIDDEN, Element, Page
 
 _NAME = re.compile(r"[\w-]+")
 
-# A locator, the exact label to look for or None, and what to take.
-Place = tuple[str, str | None, str]
-
 
 def _step(element: Element) -> str:
     classes = filter(_NAME.fullmatch, element.attrs.get("class", "").split())
@@ -25,10 +23,10 @@ def possible_places(page: Page) -> set[Place]:
         parent = element.parent
         seen[parent, element.tag] += 1
         if element.tag == "meta" and _NAME.fullmatch(name := element.attrs.get("itemprop", "")):
-            places.add((f'meta[itemprop="{name}"]', None, "@content"))
-        texts = element.own_text()
-        if texts and texts[0].strip() and element.tag not in ("script", "style") and _NAME.fullmatch(parent.tag + element.tag):
+            places.add(Place(f'meta[itemprop="{name}"]', "@content"))
+        text = "".join(element.own_text()[:1])
+        if text.strip() and element.tag not in HIDDEN and _NAME.fullmatch(parent.tag + element.tag):
             outer, inner = _step(parent), _step(element)
-            places.add((f"{outer} > {inner}:nth-of-type({seen[parent, element.tag]})", None, "text"))
-            places.update((inner, texts[0], what) for what in ("sibling", "parent"))
+            places.add(Place(f"{outer} > {inner}:nth-of-type({seen[parent, element.tag]})"))
+            places.update(Place(inner, neighbour, label_is=text) for neighbour in ("sibling", "parent"))
     return places

@@ -57,16 +57,19 @@ _MARKUP_THEN_TEXT = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)")
+_NO_CHARACTER = re.compile(r"&#[0-9]{100,}")  # too many digits for Python to read as a number
 _KNOWN_TAGS: dict[str, tuple[str, dict[str, str]]] = {}
 
 
+def _in_attribute(entity: re.Match) -> str:
+    """Only a complete entity counts in an attribute, so that `?a=1&copy=2` keeps its second argument."""
+    return unescape(entity[0]) if entity[1] in entities.html5 or entity[1][0] == "#" else entity[0]
+
+
 def _read_start_tag(source: str) -> tuple[str, dict[str, str]]:
     """The name and the attributes. A site repeats the same tags on every page, so short ones are remembered."""
     (name, *_), *pairs = _ATTRIBUTE.findall(source)
-    attrs = {
-        key.lower(): _ENTITY.sub(lambda m: unescape(m[0]) if m[1] in entities.html5 or "#" in m[1] else m[0], "".join(forms))
-        for key, *forms in reversed(pairs)
-    }
+    attrs = {key.lower(): _ENTITY.sub(_in_attribute, "".join(forms)) for key, *forms in reversed(pairs)}
     if len(_KNOWN_TAGS) > 10_000:
         _KNOWN_TAGS.clear()
     if len(source) < 200:
@@ -126,7 +129,8 @@ class Page:
         self._current = None
         self.root = self._open("html", {})
         self._head = self._open("head", {})
-        for end, start, raw_tag, raw, comment, text in _MARKUP_THEN_TEXT.findall(html.removeprefix("\N{BYTE ORDER MARK}")):
+        html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n")
+        for end, start, raw_tag, raw, comment, text in _MARKUP_THEN_TEXT.findall(_NO_CHARACTER.sub("&#0", html)):
             if start:
                 self._start_tag(*(_KNOWN_TAGS.get(start) or _read_start_tag(start)))
                 if raw:

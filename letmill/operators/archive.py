@@ -24,11 +24,9 @@ def sightings(archive: DataFrame, *columns: str | Column) -> DataFrame:
 
 def latest_rows(archive: DataFrame, *columns: str | Column, seen: str = "scraped_at") -> DataFrame:
     """Each home's last row of all, with only these `columns`, and the lowest `seen` as `first_seen`."""
-    return (
-        archive.groupBy(*HOME)
-        .agg(F.max_by(F.struct(*ARRIVAL, *columns), F.struct(*ARRIVAL)).alias("latest"), F.min(seen).alias("first_seen"))
-        .select(*HOME, "latest.*", "first_seen")
-    )
+    latest = F.max_by(F.struct(*ARRIVAL, *columns), F.struct(*ARRIVAL))
+    homes = archive.groupBy(*HOME).agg(latest.alias("latest"), F.min(seen).alias("first_seen"))
+    return homes.select(*HOME, "latest.*", "first_seen")
 
 
 def town() -> Column:

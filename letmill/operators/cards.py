@@ -76,16 +76,14 @@ def earliest_details(raw_listings: DataFrame, *columns: str | Column) -> DataFra
     return first_per_key(details.select(*DETAIL, *DETAIL_ORDER, *columns), DETAIL, DETAIL_ORDER)
 
 
-def page_decision() -> Column:
-    """From a page's `expected`, `processed` and `rented` counts: incomplete, stop or continue."""
-    return F.expr(
-        "CASE WHEN processed < expected THEN 'incomplete' WHEN rented = expected THEN 'stop' ELSE 'continue' END"
-    )
-
-
 def complete_pages(cards: DataFrame, raw_listings: DataFrame) -> DataFrame:
     """Per index page, how many of its detail pages are read and rented, and the `decision` that follows."""
     details = earliest_details(raw_listings, means_rented("status").alias("is_rented"))
+    decision = (
+        F.when(F.col("processed") < F.col("expected"), "incomplete")
+        .when(F.col("rented") == F.col("expected"), "stop")
+        .otherwise("continue")
+    )
     return (
         skew_join(cards, details, DETAIL, "left")
         .groupBy(*INDEX_PAGE)
@@ -94,5 +92,5 @@ def complete_pages(cards: DataFrame, raw_listings: DataFrame) -> DataFrame:
             F.count("record_id").alias("processed"),
             F.count_if("is_rented").alias("rented"),
         )
-        .withColumn("decision", page_decision())
+        .withColumn("decision", decision)
     )

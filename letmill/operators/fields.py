@@ -14,18 +14,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from letmill.functions import numbers
 from letmill.functions.addresses import split_postcode_city, split_street, split_title_city
-from letmill.functions.numbers import amount_digits, count_digits, number_digits, parse_bedrooms, year_digits
 from letmill.functions.status import furnished_state, normalize_status
-from letmill.functions.text import clean_text, compact, cut_text, has_text
+from letmill.functions.text import clean_text, compact, cut_text, has_text, null_if_empty
 from letmill.functions.urls import absolute_url, absolute_urls, style_url
 from letmill.operators.html import extract_items, render_html_items
-from letmill.operators.rows import computed_once
+from letmill.operators.rows import computed_once, names_where
 from letmill.sources.rules import LayoutRules
 from letmill.workspace import spread
 
-# A rule as the parsers see it: the `place` of its items, and whether its column takes `whole` numbers only.
-RULE_TYPE = """struct<place: int, whole: boolean,
+# A rule as the parsers see it: the `slot` of its items, and whether its column takes `whole` numbers only.
+RULE_TYPE = """struct<slot: int, whole: boolean,
     field: string, parser: string, drop_prefix: string, cut_at: string, keyword: string>"""
 _LIST_TYPE = "array<string>"
 
@@ -44,9 +44,9 @@ def rule_options(rules: LayoutRules, columns: Mapping[str, str]) -> Column:
     """For the row's `layout`, a map from each of `columns` to its rules, last resort first."""
     options = defaultdict(lambda: defaultdict(list))
     for layout, own_rules in rules.items():
-        for place, rule in reversed(list(enumerate(own_rules))):
+        for slot, rule in reversed(list(enumerate(own_rules))):
             if rule.field in columns:
-                option = rule._asdict() | {"place": place, "whole": columns[rule.field] == "int"}
+                option = rule._asdict() | {"slot": slot, "whole": columns[rule.field] == "int"}
                 options[layout][rule.field].append(option)
     return layout_constant(options, f"map<string, array<{RULE_TYPE}>>")
 
@@ -55,7 +55,7 @@ def winning_rule(options: Column, items: Column, read: Callable[[Column, Column]
     """Call `read` with the preferred rule that found any text, and its items; with no items if none did."""
 
     def prefer(best: Column, rule: Column) -> Column:
-        found = F.get(items, rule["place"])
+        found = F.get(items, rule["slot"])
         return F.when(F.exists(found, has_text), F.struct(rule.alias("rule"), found.alias("items"))).otherwise(best)
 
     nothing = F.struct(F.get(options, 0).alias("rule"), F.array().cast(_LIST_TYPE).alias("items"))
@@ -66,7 +66,7 @@ def parse_value(rule: Column, items: Column) -> Column:
     """What a rule's parser makes of its items, as text. For a number, empty text means unreadable."""
     field, parser, keyword = rule["field"], rule["parser"], rule["keyword"]
     item, lines = F.get(items, 0), F.array_join(items, "\n")
-    number = F.when(rule["whole"], number_digits(item, whole=True)).otherwise(number_digits(item))
+    number = F.when(rule["whole"], numbers.number_digits(item, whole=True)).otherwise(numbers.number_digits(item))
 
     def part(address: Column, default: str, *others: str) -> Column:
         value = address[default]
@@ -82,12 +82,12 @@ def parse_value(rule: Column, items: Column) -> Column:
     )
     return (
         F.when(parser.isin("text", "lines", "html"), text)
-        .when(parser == "amount", amount_digits(item))
-        .when(parser == "count", count_digits(item))
+        .when(parser == "amount", numbers.amount_digits(item))
+        .when(parser == "count", numbers.count_digits(item))
         .when(parser == "number", number)
         .when(parser == "nonzero", F.when(~number.rlike(r"\A-?[0.]+\z"), number))
-        .when(parser == "year", year_digits(item))
-        .when(parser == "bedrooms", parse_bedrooms(item).cast("string"))
+        .when(parser == "year", numbers.year_digits(item))
+        .when(parser == "bedrooms", numbers.parse_bedrooms(item).cast("string"))
         .when(parser == "compact", compact(item))
         .when(parser == "status", normalize_status(item))
         .when(parser == "street", part(split_street(item), "street", "streetnr"))
@@ -115,14 +115,18 @@ def _parsed() -> Column:
     return F.struct(values.alias("values"), lists.alias("lists"))
 
 
-def _typed(name: str, sql_type: str) -> str:
+@cache
+def _typed(name: str, sql_type: str) -> Column:
     if sql_type == _LIST_TYPE:
-        return f"parsed.lists['{name}']"
-    value = f"parsed.values['{name}']"
-    if sql_type == "string":
-        return f"nullif({value}, '')"
-    number = f"try_cast({value} AS {sql_type})"
-    return f"if(abs({number}) < double('inf'), {number}, null)" if sql_type == "double" else number
+        return F.expr(f"parsed.lists['{name}']")
+    value = F.expr(f"parsed.values['{name}']")
+    return null_if_empty(value) if sql_type == "string" else numbers.cast_digits(value, sql_type)
+
+
+@cache
+def _unreadable(*columns: tuple[str, str]) -> Column:
+    had_text = {name: F.expr(f"parsed.values['{name}'] IS NOT NULL") for name, _ in columns}
+    return names_where({name: had_text[name] & F.isnull(_typed(name, sql_type)) for name, sql_type in columns})
 
 
 def type_items(rows: DataFrame, rules: LayoutRules, columns: Mapping[str, str]) -> DataFrame:
@@ -136,16 +140,10 @@ def type_items(rows: DataFrame, rules: LayoutRules, columns: Mapping[str, str])
     rows = render_html_items(rows, rules).withColumns(
         {"single_rules": rule_options(rules, singles), "list_rules": rule_options(rules, lists)}
     )
-    unreadable = ", ".join(
-        f"if(parsed.values['{name}'] IS NOT NULL AND {_typed(name, sql_type)} IS NULL, '{name}', '')"
-        for name, sql_type in singles.items()
-        if sql_type != "string"
-    )
-    return computed_once(rows, "parsed", _parsed()).selectExpr(
-        "* EXCEPT (items, single_rules, list_rules, parsed)",
-        *(f"{_typed(name, sql_type)} AS `{name}`" for name, sql_type in columns.items()),
-        f"array_remove(cast(array({unreadable}) AS array<string>), '') AS unreadable",
-    )
+    typed = {name: _typed(name, sql_type) for name, sql_type in columns.items()}
+    typed["unreadable"] = _unreadable(*(column for column in singles.items() if column[1] != "string"))
+    rows = computed_once(rows, "parsed", _parsed()).drop("items", "single_rules", "list_rules")
+    return rows.withColumns(typed).drop("parsed")
 
 
 def extract_fields(responses: DataFrame, rules: LayoutRules, columns: Mapping[str, str]) -> DataFrame:

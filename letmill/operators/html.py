@@ -11,14 +11,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from letmill.markup import Element, Page
-from letmill.markup.locate import Step, locator_steps, narrow, select, take
+from letmill.markup.locate import Place, Step, locator_steps, narrow, select, take
 from letmill.markup.places import possible_places
-from letmill.sources.rules import LayoutRules, Rule
+from letmill.sources.rules import LayoutRules
 
 # Pages are turned into Python objects a few at a time, whatever the size of an Arrow batch.
 ROWS_PER_SLICE = 512
@@ -43,27 +42,34 @@ def map_pages(
     return df.mapInArrow(read_batches, StructType(kept + outputs.fields))
 
 
-def compile_locators(*rule_sets: LayoutRules) -> dict[str, list[Step]]:
-    """The steps of every locator in use. A locator that is not understood fails before any task starts."""
-    locators = {rule.locator for rules in rule_sets for layout in rules.values() for rule in layout}
-    return {locator: locator_steps(locator) for locator in locators}
+def _places(rules: LayoutRules) -> dict[str, list[Place]]:
+    return {
+        layout: [Place(rule.locator, rule.take, rule.label_is, rule.label_has, rule.nth) for rule in own]
+        for layout, own in rules.items()
+    }
+
 
+def _steps(*groups: Iterable[Place]) -> dict[str, list[Step]]:
+    """The steps of every locator in use. A rule that is not understood thus fails before any task starts."""
+    return {locator: locator_steps(locator) for locator in {place.locator for group in groups for place in group}}
 
-def _matches(page: Page, rules: Iterable[Rule], steps: Mapping[str, list[Step]]) -> dict[str, list[Element]]:
-    return {locator: select(page, steps[locator]) for locator in {rule.locator for rule in rules}}
 
+def _matches(page: Page, places: Iterable[Place], steps: Mapping[str, list[Step]]) -> dict[str, list[Element]]:
+    return {locator: select(page, steps[locator]) for locator in {place.locator for place in places}}
 
-def _items(page: Page, rules: list[Rule], matches: Mapping, card: Element | None = None) -> list[list[str]]:
-    return [take(page, narrow(matches[rule.locator], rule, card), rule.take) for rule in rules]
+
+def _items(page: Page, places: Iterable[Place], matches: Mapping, card: Element | None = None) -> list[list[str]]:
+    return [take(page, narrow(matches[place.locator], place, card), place.take) for place in places]
 
 
 def extract_items(pages: DataFrame, rules: LayoutRules) -> DataFrame:
     """Replace `body` by `items`: for each rule of the page's `layout`, in order, the text it finds."""
-    steps = compile_locators(rules)
+    places = _places(rules)
+    steps = _steps(*places.values())
 
     def read(body: str, layout: str) -> tuple:
-        page, own_rules = Page(body), rules.get(layout, [])
-        return (_items(page, own_rules, _matches(page, own_rules, steps)),)
+        page, own = Page(body), places.get(layout, [])
+        return (_items(page, own, _matches(page, own, steps)),)
 
     return map_pages(pages, ["body", "layout"], read, "items array<array<string>>")
 
@@ -73,54 +79,54 @@ def extract_card_items(pages: DataFrame, rules: LayoutRules, card_rules: LayoutR
 
     A card is `marked` if `marker` stands anywhere in its markup. Without a card rule `cards` is null.
     """
-    steps = compile_locators(rules, card_rules)
+    places, card_places = _places(rules), _places(card_rules)
+    steps = _steps(*places.values(), *card_places.values())
 
     def read(body: str, layout: str) -> tuple:
-        page, own_rules, cards = Page(body), rules.get(layout, []), None
-        matches = _matches(page, own_rules, steps)
-        for rule in card_rules.get(layout, []):
+        page, own, cards = Page(body), places.get(layout, []), None
+        matches = _matches(page, own, steps)
+        for place in card_places.get(layout, []):
             cards = cards or [
-                (_items(page, own_rules, matches, card), page.markup_contains(card, marker))
-                for card in narrow(select(page, steps[rule.locator]), rule)
+                (_items(page, own, matches, card), page.markup_contains(card, marker))
+                for card in narrow(select(page, steps[place.locator]), place)
             ]
-        return _items(page, own_rules, matches), cards
+        return _items(page, own, matches), cards
 
     outputs = "items array<array<string>>, cards array<struct<items: array<array<string>>, marked: boolean>>"
     return map_pages(pages, ["body", "layout"], read, outputs)
 
 
-def extract_features(pages: DataFrame, rules: LayoutRules) -> DataFrame:
-    """Replace `body` by `features`: each label, with its items, at the places where label rules look."""
+def extract_features(pages: DataFrame, label_rules: LayoutRules) -> DataFrame:
+    """Replace `body` by `features`: every label, with its items, where these rules look for their own."""
     places = {
-        layout: sorted({(r.locator, r.take) for r in own if r.label_is is not None or r.label_has is not None})
-        for layout, own in rules.items()
+        layout: sorted({Place(rule.locator, rule.take) for rule in own}) for layout, own in label_rules.items()
     }
-    steps = compile_locators(rules)
+    steps = _steps(*places.values())
 
     def read(body: str, layout: str) -> tuple:
         page = Page(body)
         features = [
-            (label, take(page, [element], what))
-            for locator, what in places[layout]
-            for element in select(page, steps[locator])
+            (label, take(page, [element], place.take))
+            for place in places.get(layout, [])
+            for element in select(page, steps[place.locator])
             for label in element.own_text()[:1]
         ]
         return (features,)
 
-    with_labels = pages.where(F.col("layout").isin([layout for layout in places if places[layout]]))
-    return map_pages(with_labels, ["body", "layout"], read, "features array<struct<label: string, items: array<string>>>")
+    return map_pages(pages, ["body", "layout"], read, "features array<struct<label: string, items: array<string>>>")
 
 
 def extract_places(pages: DataFrame) -> DataFrame:
-    """Replace `body` by `places`: each rule that could be written for the page, with its first `item`."""
+    """Replace `body` by `places`: each place at which a rule could look, with the first `item` it would find."""
 
     def read(body: str) -> tuple:
         page = Page(body)
-        rules = [Rule(0, "", "detail", "", 1, locator, label, take=what) for locator, label, what in possible_places(page)]
-        found = _items(page, rules, _matches(page, rules, compile_locators({"": rules})))
-        return ([(rule.locator, rule.label_is, rule.take, items[0]) for rule, items in zip(rules, found) if items],)
+        places = possible_places(page)
+        found = zip(places, _items(page, places, _matches(page, places, _steps(places))))
+        return ([(place.locator, place.label_is, place.take, items[0]) for place, items in found if items],)
 
-    return map_pages(pages, ["body"], read, "places array<struct<locator: string, label_is: string, take: string, item: string>>")
+    outputs = "places array<struct<locator: string, label_is: string, take: string, item: string>>"
+    return map_pages(pages, ["body"], read, outputs)
 
 
 def extract_attributes(pages: DataFrame, markup: str, locator: str, attribute: str) -> DataFrame:
@@ -146,14 +152,14 @@ def extract_text(pages: DataFrame, markup: str) -> DataFrame:
 
 def render_html_items(rows: DataFrame, rules: LayoutRules) -> DataFrame:
     """Where a rule says that its `items` are themselves HTML, replace them by their visible text."""
-    places = {layout: [n for n, rule in enumerate(own) if rule.parser == "html"] for layout, own in rules.items()}
+    slots = {layout: [n for n, rule in enumerate(own) if rule.parser == "html"] for layout, own in rules.items()}
 
     def read(items: list[list[str] | None], layout: str) -> tuple:
-        for place in places.get(layout, ()):
-            items[place] = [Page(item).root.visible_text() for item in items[place] or ()]
+        for slot in slots.get(layout, ()):
+            items[slot] = [Page(item).root.visible_text() for item in items[slot] or ()]
         return (items,)
 
-    return map_pages(rows, ["items", "layout"], read, "items array<array<string>>") if any(places.values()) else rows
+    return map_pages(rows, ["items", "layout"], read, "items array<array<string>>") if any(slots.values()) else rows
 
 
 def apply_page_function(

@@ -50,6 +50,8 @@ def _found(field: str, items: Column) -> Column:
 
 @cache
 def _raw_lists() -> Column:
+    """The trimmed links, badges and next links of the whole page, and the first link and badge of each card."""
+
     def card(found: Column) -> Column:
         link, badge = (F.get(_found(field, found["items"]), 0).alias(field) for field in ("link", "badge"))
         return F.struct(link, badge, found["marked"].alias("marked"))
@@ -62,11 +64,11 @@ def _raw_lists() -> Column:
 def _cards_and_next() -> dict[str, Column]:
     links, badges, boxed = F.col("raw.link"), F.col("raw.badge"), F.col("raw.cards")
     unequal = boxed.isNull() & F.ifnull(F.array_size(links) != F.array_size(badges), F.lit(False))
-    paired = F.transform(
-        links,
-        lambda link, place: F.struct(link.alias("link"), F.get(badges, place).alias("badge"), F.lit(False).alias("marked")),
-    )
-    cards = F.coalesce(boxed, F.when(~unequal, paired), F.array())
+
+    def paired(link: Column, place: Column) -> Column:
+        return F.struct(link.alias("link"), F.get(badges, place).alias("badge"), F.lit(False).alias("marked"))
+
+    cards = F.coalesce(boxed, F.when(~unequal, F.transform(links, paired)), F.array())
     return {
         "cards": F.transform(cards, lambda card: card.withField("link", absolute_url(card["link"], "final_url"))),
         "unequal": unequal,

@@ -50,8 +50,12 @@ def _cell(radius: int, shifts: tuple[float, ...] = (0, 0, 0)) -> list[str]:
 
 
 def _radii(spots: DataFrame, max_distance_m: int, crowded: int) -> list[int]:
+    """The radii to search, in rising order, from the widest at which no cell is crowded."""
     radii = [max_distance_m]
-    while radii[0] and not spots.selectExpr(*_cell(radii[0])).groupBy(*_CELL).count().where(f"count > {crowded}").isEmpty():
+    while radii[0] > 0:
+        cells = spots.selectExpr(*_cell(radii[0])).groupBy(*_CELL).count()
+        if cells.where(F.col("count") > crowded).isEmpty():
+            break
         radii.insert(0, radii[0] // RADIUS_STEP)
     return radii
 
@@ -71,7 +75,8 @@ def _search(seekers: DataFrame, spots: DataFrame, radius: int, wanted: int, size
         .select(*_SPOT, "distance_m", F.inline("homes"))
     )
     nearest = top_per_key(pairs, _SPOT, ["distance_m", *HOME], wanted).where(F.col("distance_m") <= radius)
-    return nearest.groupBy(*_SPOT).agg(F.sort_array(F.collect_list(F.struct("distance_m", *HOME, "price"))).alias("nearest"))
+    in_order = F.sort_array(F.collect_list(F.struct("distance_m", *HOME, "price")))
+    return nearest.groupBy(*_SPOT).agg(in_order.alias("nearest"))
 
 
 def nearest_similar_homes(

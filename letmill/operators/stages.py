@@ -1,11 +1,11 @@
-"""Hooks for a user's own steps, and validation that sets rows aside instead of failing."""
+"""Hooks for a user's own page functions and listing steps."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,9 +41,3 @@ def flat_map_pages(
     rows = results.select(*kept, F.posexplode("rows").alias("place", "row"))
     failures = results.where("error IS NOT NULL").drop("rows")
     return rows.select(*kept, (F.col("place") + 1).alias("pos"), "row.*"), failures
-
-
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names of the conditions that hold for a row, in alphabetical order."""
-    names = F.array(*(F.when(conditions[name], name) for name in sorted(conditions)))
-    return F.array_except(names.cast("array<string>"), F.expr("array(cast(null AS string))"))

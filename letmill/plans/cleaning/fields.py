@@ -51,11 +51,11 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Room, bedroom, bathroom and storey counts and the building year. Bedrooms may stand with the rooms."""
-    bedrooms = F.when(text.has_text("bedrooms"), numbers.parse_count("bedrooms")).otherwise(numbers.parse_bedrooms("rooms"))
+    stated, among_rooms = numbers.parse_count("bedrooms"), numbers.parse_bedrooms("rooms")
     return _records(spark, data_dir, "rooms", "bedrooms", "bathrooms", "totalfloors", "construction_year").withColumns(
         {
             **{name: numbers.parse_count(name) for name in ("rooms", "bathrooms", "totalfloors")},
-            "bedrooms": bedrooms,
+            "bedrooms": F.when(text.has_text("bedrooms"), stated).otherwise(among_rooms),
             "construction_year": numbers.parse_build_year("construction_year"),
         }
     )
@@ -80,5 +80,5 @@ def clean_description(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_photo_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's photo links, made absolute and joined in page order."""
     links = F.ifnull(urls.absolute_urls("photos", "url"), F.array())
-    records = _records(spark, data_dir, "url", "photos").select("record_id", links.alias("links"))
-    return records.select("record_id", urls.serialize_photos("links").alias("photos"), F.size("links").alias("photo_count"))
+    records = _records(spark, data_dir, "url", "photos").select("record_id", links.alias("photos"))
+    return records.withColumns({"photos": urls.serialize_photos("photos"), "photo_count": F.size("photos")})

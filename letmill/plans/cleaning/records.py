@@ -14,8 +14,8 @@ from letmill.functions.status import RENTED, furnished_state, normalize_status,
 from letmill.functions.text import clean_description, clean_text, first_present, has_text
 from letmill.functions.urls import absolute_urls, serialize_photos
 from letmill.operators.archive import has_plausible_rent, is_available
-from letmill.operators.rows import conform
-from letmill.operators.stages import Stage, apply_stages, names_where
+from letmill.operators.rows import conform, names_where
+from letmill.operators.stages import Stage, apply_stages
 from letmill.schemas import CRAWL, LISTING, NETHERLANDS
 from letmill.sources.tables import read_table
 from letmill.workspace import materialize, output_folder

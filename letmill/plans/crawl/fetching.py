@@ -38,7 +38,8 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested URLs that no stored response of the same source answers, in any crawl."""
     keys = ["source", "url"]
-    pending = unanswered_requests(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "responses"), keys)
+    requests, responses = (read_table(spark, data_dir, name) for name in ("requests", "responses"))
+    pending = unanswered_requests(requests, responses, keys)
     return pending.groupBy(*keys).agg(
         F.count_distinct("request_id").alias("request_count"),
         F.count_distinct("crawl_id").alias("crawl_count"),

@@ -25,8 +25,9 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = requests.groupBy(*CRAWL).agg(F.count_distinct("request_id").alias("request_count"))
     open_urls = unanswered_requests(requests.select(*PAGE).distinct(), responses, PAGE)
     unanswered = open_urls.groupBy(*CRAWL).agg(F.count("*").alias("unanswered"))
+    moved, size = is_redirected().alias("moved"), F.octet_length("body").alias("size")
     answered = (
-        responses.select(*CRAWL, *EARLIEST, "http_status", is_redirected().alias("moved"), F.octet_length("body").alias("size"))
+        responses.select(*CRAWL, *EARLIEST, "http_status", moved, size)
         .distinct()
         .groupBy(*CRAWL)
         .agg(

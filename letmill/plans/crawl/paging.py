@@ -12,7 +12,7 @@ from letmill.operators.feeds import FEED_PAGE_PARAMETER
 from letmill.operators.index_pages import PAGE_PARAMETER, numbered_url, read_index_pages, total_pages
 from letmill.operators.responses import EARLIEST, PAGE, earliest_pages
 from letmill.operators.rows import count_up
-from letmill.plans.inputs import read_accepted
+from letmill.plans.inputs import read_accepted, read_next_links
 from letmill.schemas import CRAWL
 from letmill.sources.rules import read_rules
 from letmill.workspace import materialize
@@ -30,21 +30,23 @@ def walk_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
 
     On a chain's last page, `ending` says why it ends there: `end`, `cycle` or `missing`.
     """
-    rules = [rule for rule in read_rules(spark, data_dir) if (rule.kind, rule.field) == ("index", "next")]
-    pages = read_index_pages(read_accepted(spark, data_dir, "index", [rule.layout for rule in rules]), rules)
+    pages = read_next_links(spark, data_dir)
     pages = materialize(pages.selectExpr(*PAGE, "response_id", "next_url", "url = start_url AS is_start"))
     reached = follow_next_links(pages)
     targets = reached.selectExpr(*CRAWL, "url AS next_url", "page_no AS next_no")
-    ending = "CASE WHEN next_url IS NULL THEN 'end' WHEN next_no IS NULL THEN 'missing' WHEN next_no <= page_no THEN 'cycle' END"
-    return reached.join(targets, [*CRAWL, "next_url"], "left").selectExpr(
-        *CRAWL, "page_no", "url", "response_id", "next_url", f"{ending} AS ending"
+    ending = (
+        F.when(F.isnull("next_url"), "end")
+        .when(F.isnull("next_no"), "missing")
+        .when(F.col("next_no") <= F.col("page_no"), "cycle")
     )
+    linked = reached.join(targets, [*CRAWL, "next_url"], "left")
+    return linked.select(*CRAWL, "page_no", "url", "response_id", "next_url", ending.alias("ending"))
 
 
 def expand_page_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL of every index page that a start page's script announces, and whether it is stored."""
     accepted = read_accepted(spark, data_dir, "index", ["script_pager"])
-    starts = accepted.where("url = start_url").select(*PAGE, *EARLIEST, "start_url", total_pages("body").alias("total_pages"))
+    starts = accepted.where("url = start_url").withColumn("total_pages", total_pages("body")).drop("body")
     pages = count_up(earliest_pages(starts), F.col("total_pages"), "page_no")
     pages = _with_is_stored(pages.withColumn("url", numbered_url(F.col("page_no"))), accepted)
     return pages.select(*CRAWL, "page_no", "total_pages", "url", "is_stored")
@@ -54,12 +56,13 @@ def next_page_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each numbered index page: `empty`, `rented` if it shows a let home, or `next` and that page's URL."""
     accepted = read_accepted(spark, data_dir, "index", ["script_pager"])
     card_rules = [rule for rule in read_rules(spark, data_dir) if rule.field == "card"]
-    decision = "CASE WHEN size(cards) = 0 THEN 'empty' WHEN array_contains(cards.marked, true) THEN 'rented' ELSE 'next' END"
+    is_empty, shows_let_home = F.size("cards") == 0, F.array_contains("cards.marked", True)
+    decision = F.when(is_empty, "empty").when(shows_let_home, "rented").otherwise("next")
     number = page_number("final_url", PAGE_PARAMETER)
     next_url = F.when(F.col("decision") == "next", with_page_number("final_url", PAGE_PARAMETER, number + 1))
     return (
         read_index_pages(accepted, card_rules, ["script_pager"])
-        .withColumns({"page_no": number.try_cast("int"), "decision": F.expr(decision)})
+        .withColumns({"page_no": number.try_cast("int"), "decision": decision})
         .where("page_no IS NOT NULL")
         .select("response_id", *CRAWL, "page_no", "decision", next_url.alias("next_url"))
     )

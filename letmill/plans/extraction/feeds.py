@@ -12,8 +12,7 @@ from letmill.functions.text import clean_text
 from letmill.functions.urls import page_number
 from letmill.operators.feeds import FEED_PAGE_PARAMETER, flatten_records, passes, record_paths, unpack_records
 from letmill.operators.responses import earliest_pages
-from letmill.operators.rows import number_rows
-from letmill.operators.stages import names_where
+from letmill.operators.rows import names_where, number_rows
 from letmill.plans.inputs import read_accepted
 from letmill.schemas import CRAWL
 from letmill.sources.rules import read_filter_sets, read_rules, rules_by_layout

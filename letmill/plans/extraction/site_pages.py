@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letmill.functions.text import clean_text, has_text, null_if_empty, trimmed
@@ -10,42 +10,43 @@ from letmill.operators.fields import layout_constant
 from letmill.operators.html import extract_features, extract_items
 from letmill.operators.index_pages import read_index_pages
 from letmill.operators.responses import EARLIEST, PAGE, earliest_pages
-from letmill.plans.inputs import read_accepted
+from letmill.plans.inputs import read_accepted, read_next_links
 from letmill.schemas import CRAWL
 from letmill.sources.rules import LayoutRules, read_rules, rules_by_layout
 from letmill.workspace import spread
 
 
-def _detail_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LayoutRules]:
-    rules = rules_by_layout(read_rules(spark, data_dir), "detail")
-    responses = read_accepted(spark, data_dir, "detail", list(rules))
-    return spread(responses.select(*PAGE, *EARLIEST, "layout", "body")), rules
+def _detail_responses(spark: SparkSession, data_dir: str, rules: LayoutRules) -> DataFrame:
+    return spread(read_accepted(spark, data_dir, "detail", list(rules)).select(*PAGE, *EARLIEST, "layout", "body"))
+
+
+def _own_rules(rules: LayoutRules, columns: str) -> Column:
+    """These columns of each rule of the row's layout, in order."""
+    listed = {layout: [rule._asdict() for rule in own] for layout, own in rules.items()}
+    return layout_constant(listed, f"array<struct<{columns}>>")
 
 
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of every index page, in page order. A page without cards keeps one row, with `pos` 0."""
     pages = read_index_pages(read_accepted(spark, data_dir, "index"), read_rules(spark, data_dir))
-    return pages.select("response_id", *PAGE, "unequal", F.posexplode_outer("cards").alias("place", "card")).selectExpr(
-        "response_id", "ifnull(place + 1, 0) AS pos", *PAGE, "card.link AS detail_url", "card.badge AS status_raw", "unequal"
-    )
+    cards = pages.select("*", F.posexplode_outer("cards").alias("place", "card"))
+    card = ["card.link AS detail_url", "card.badge AS status_raw"]
+    return cards.selectExpr("response_id", "ifnull(place + 1, 0) AS pos", *PAGE, *card, "unequal")
 
 
 def extract_next_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first next link of every index page that has one, made absolute."""
-    rules = [rule for rule in read_rules(spark, data_dir) if (rule.kind, rule.field) == ("index", "next")]
-    pages = read_index_pages(read_accepted(spark, data_dir, "index", [rule.layout for rule in rules]), rules)
-    return pages.where("next_url IS NOT NULL").select("response_id", *PAGE, "next_url")
+    return read_next_links(spark, data_dir).where("next_url IS NOT NULL").select("response_id", *PAGE, "next_url")
 
 
 def _rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per detail page and rule of its layout, with the trimmed, non-blank `texts` that it finds."""
-    responses, rules = _detail_input(spark, data_dir)
+    rules = rules_by_layout(read_rules(spark, data_dir), "detail")
+    responses = _detail_responses(spark, data_dir, rules)
     texts = F.transform("items", lambda items: F.array_remove(F.transform(items, trimmed), ""))
     pages = earliest_pages(extract_items(responses, rules).withColumn("items", texts))
-    names = {layout: [{"rule_id": rule.rule_id, "field": rule.field} for rule in own] for layout, own in rules.items()}
-    own_rules = layout_constant(names, "array<struct<rule_id: bigint, field: string>>")
-    results = F.inline(F.arrays_zip(own_rules, "items")).alias("rule", "texts")
-    return pages.select("response_id", *CRAWL, "layout", results)
+    results = F.inline(F.arrays_zip(_own_rules(rules, "rule_id: bigint, field: string"), "items"))
+    return pages.select("response_id", *CRAWL, "layout", results.alias("rule", "texts"))
 
 
 def extract_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +74,14 @@ def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_labeled_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label and value in the feature lists of the detail pages, and whether a rule reads it."""
-    responses, rules = _detail_input(spark, data_dir)
-    pages = earliest_pages(extract_features(responses, rules))
+    labelled = [rule for rule in read_rules(spark, data_dir) if (rule.label_is, rule.label_has) != (None, None)]
+    rules = rules_by_layout(labelled, "detail")
+    pages = earliest_pages(extract_features(_detail_responses(spark, data_dir, rules), rules))
     features = F.filter("features", lambda feature: has_text(feature["label"]) & F.exists(feature["items"], has_text))
-    labels = {layout: [{"exact": rule.label_is, "part": rule.label_has} for rule in own] for layout, own in rules.items()}
     label = F.col("feature.label")
     is_mapped = F.exists(
-        layout_constant(labels, "array<struct<exact: string, part: string>>"),
-        lambda rule: F.ifnull((label == rule["exact"]) | label.contains(rule["part"]), F.lit(False)),
+        _own_rules(rules, "label_is: string, label_has: string"),
+        lambda rule: F.ifnull((label == rule["label_is"]) | label.contains(rule["label_has"]), F.lit(False)),
     )
     return pages.select("response_id", *CRAWL, "layout", F.posexplode(features).alias("place", "feature")).select(
         "response_id",

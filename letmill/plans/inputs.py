@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from letmill.operators.index_pages import read_index_pages
 from letmill.operators.responses import accepted_responses
+from letmill.sources.rules import read_rules
 from letmill.sources.tables import read_table
 
 
@@ -17,3 +19,9 @@ def read_accepted(
     if layouts is not None:
         sources = sources.where(F.col("layout").isin(layouts))
     return accepted_responses(read_table(spark, data_dir, "responses"), sources, kind)
+
+
+def read_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index pages of the layouts that have a next rule, each with its `next_url` or null."""
+    rules = [rule for rule in read_rules(spark, data_dir) if (rule.kind, rule.field) == ("index", "next")]
+    return read_index_pages(read_accepted(spark, data_dir, "index", [rule.layout for rule in rules]), rules)

@@ -46,7 +46,7 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's asking rents as numbered periods of validity."""
     in_time = Window.partitionBy(*HOME).orderBy(*ARRIVAL)
-    by_version = Window.partitionBy(*HOME).orderBy("version")
+    valid_to = F.lead("valid_from").over(Window.partitionBy(*HOME).orderBy("version"))
     return (
         sightings(read_table(spark, data_dir, "listing_archive"), "price")
         .where("price IS NOT NULL")
@@ -54,7 +54,7 @@ def rent_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("version", F.count_if("changed").over(in_time).cast("int"))
         .groupBy(*HOME, "version", "price")
         .agg(F.min("scraped_at").alias("valid_from"), F.count("*").alias("sightings"))
-        .select(*HOME, "version", "price", "valid_from", F.lead("valid_from").over(by_version).alias("valid_to"), "sightings")
+        .select(*HOME, "version", "price", "valid_from", valid_to.alias("valid_to"), "sightings")
     )
 
 

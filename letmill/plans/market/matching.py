@@ -56,7 +56,8 @@ def _near_in_price(seekers: DataFrame, offers: DataFrame, keys: list[str], toler
     bands = F.sequence(F.floor((F.col("price") - tolerance) / width), F.floor((F.col("price") + tolerance) / width))
     offers = offers.withColumn("band", F.floor(F.col("offer_price") / width))
     pairs = skew_join(seekers.withColumn("band", F.explode(bands)), offers, [*keys, "band"])
-    return pairs.withColumn("difference", F.abs(F.col("price") - F.col("offer_price"))).where(f"difference <= {tolerance}")
+    difference = F.abs(F.col("price") - F.col("offer_price"))
+    return pairs.where(difference <= tolerance).withColumn("difference", difference)
 
 
 def complete_addresses(homes: DataFrame, tolerance: int = MAX_RENT_DIFFERENCE) -> DataFrame:

@@ -26,7 +26,7 @@ def city_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The median is exact. Spark keeps a count per distinct price, and plausible prices are few, so
     even the overall group stays small.
     """
-    has_area = F.col("livingsurface") > 0
+    rent, area = (F.sum(F.when(F.col("livingsurface") > 0, F.col(name))) for name in ("price", "livingsurface"))
     return (
         _current_offers(spark, data_dir, town(), "bedrooms")
         .where("town IS NOT NULL")
@@ -38,7 +38,7 @@ def city_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("price").alias("max_rent"),
             F.avg("price").alias("mean_rent"),
             F.median("price").alias("median_rent"),
-            (F.sum(F.when(has_area, F.col("price"))) / F.sum(F.when(has_area, F.col("livingsurface")))).alias("rent_per_m2"),
+            (rent / area).alias("rent_per_m2"),
         )
         .selectExpr("grain", "* EXCEPT (grain)")
     )
@@ -66,9 +66,10 @@ def comparable_homes(
 def approx_rent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 10th, 50th and 90th percentile of the rents seen per town and month."""
     offers = sightings(read_table(spark, data_dir, "listing_archive"), "status", "price", town())
+    quantiles = F.percentile_approx("price", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     return (
         offers.where(is_available() & has_plausible_rent() & F.isnotnull("town"))
         .groupBy("town", F.trunc(F.col("scraped_at").cast("date"), "month").alias("month_start"))
-        .agg(F.count("*").alias("sightings"), F.percentile_approx("price", [0.1, 0.5, 0.9], QUANTILE_ACCURACY).alias("rents"))
+        .agg(F.count("*").alias("sightings"), quantiles.alias("rents"))
         .selectExpr("town", "month_start", "sightings", "rents[0] AS p10", "rents[1] AS p50", "rents[2] AS p90")
     )

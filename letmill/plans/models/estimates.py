@@ -89,7 +89,8 @@ def property_type_fill(spark: SparkSession, data_dir: str, learn_before: date =
     A multinomial logistic regression chooses among the commonest kinds of the earlier homes.
     """
     homes = _type_features(_homes(spark, data_dir, learn_before, "description"))
-    homes = materialize(homes.selectExpr(*HOME, "known_type", "features", "is_earlier AND known_type IS NOT NULL AS teaches"))
+    teaches = F.col("is_earlier") & F.isnotnull("known_type")
+    homes = materialize(homes.select(*HOME, "known_type", "features", teaches.alias("teaches")))
     examples, others = homes.where("teaches"), homes.where("NOT teaches")
 
     commonest = examples.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").take(MAX_KINDS)

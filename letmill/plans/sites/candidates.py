@@ -17,8 +17,7 @@ from letmill.functions.urls import serialize_photos
 from letmill.operators.feeds import flatten_records, passes, record_paths, unpack_records
 from letmill.operators.fields import extract_fields
 from letmill.operators.responses import EARLIEST
-from letmill.operators.rows import switch
-from letmill.operators.stages import names_where
+from letmill.operators.rows import names_where, switch
 from letmill.plans.sites.layouts import FeedLayout, Layout, PageLayout, has_layout, is_kept, names
 from letmill.schemas import CRAWL, LISTING, LISTING_FIELDS, NETHERLANDS
 from letmill.sources.rules import FeedFilter, Rule, rules_by_layout
@@ -86,7 +85,8 @@ def completed_by_detail(records: DataFrame) -> DataFrame:
     """Fill what each record lacks from its `detail` struct, whose unreadable numbers become the record's."""
     shared = [name for name in records.schema["detail"].dataType.names if name in HOME_COLUMNS]
     filled = {name: F.expr(f"coalesce(`{name}`, detail.`{name}`)") for name in shared}
-    return records.withColumns({**filled, "unreadable": F.expr("array_union(unreadable, ifnull(detail.unreadable, array()))")})
+    filled["unreadable"] = F.array_union("unreadable", F.ifnull("detail.unreadable", F.array()))
+    return records.withColumns(filled)
 
 
 def _faults(*required: str) -> Column:

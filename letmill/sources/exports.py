@@ -39,8 +39,9 @@ def write_json(rows: DataFrame, path: str, sources: DataFrame | None = None) ->
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_json` wrote."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **EXACT_TIMES).json(path).select(schema.names)
+    """Read what `write_json` wrote. The folder of a source with an empty name reads as null, so that is undone."""
+    rows = spark.read.schema(schema).options(mode="FAILFAST", **EXACT_TIMES).json(path)
+    return rows.select(schema.names).fillna({"source": ""})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -41,7 +41,7 @@ def update_listings(
     rules, accepted = read_rules(spark, data_dir), _accepted(spark, data_dir, arrivals_dir, files_per_batch)
     pages = candidates.page_candidates(candidates.typed_details(accepted, rules, PAGE_LAYOUTS), PAGE_LAYOUTS)
     records = candidates.wanted_records(accepted, rules, FEED_LAYOUTS, read_filter_sets(spark, data_dir))
-    judged = first_arrivals(pages.unionByName(candidates.record_candidates(records)), ["response_id", "pos"], "fetched_at")
+    judged = pages.unionByName(candidates.record_candidates(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         listings, rejects = candidates.split_rejects(batch.persist())
@@ -51,7 +51,7 @@ def update_listings(
         finally:
             batch.unpersist()
 
-    run_available(judged, write, out_dir)
+    run_available(first_arrivals(judged, ["response_id", "pos"], "fetched_at"), write, out_dir)
     return read_or_empty(spark, f"{out_dir}/listings", ddl(STREAMED_LISTING)).drop("batch_id")
 
 
@@ -63,10 +63,13 @@ def update_enriched_records(
     Either may arrive first. Both are forgotten once the watermark shows that no partner can come.
     """
     rules, accepted = read_rules(spark, data_dir), _accepted(spark, data_dir, arrivals_dir, files_per_batch)
-    records = candidates.wanted_records(accepted, rules, ENRICHED_LAYOUTS, {}, ENRICHED_FIELDS | candidates.RECORD_HELPERS)
+    columns = ENRICHED_FIELDS | candidates.RECORD_HELPERS
+    records = candidates.wanted_records(accepted, rules, ENRICHED_LAYOUTS, {}, columns)
     records = first_arrivals(records, ["response_id", "pos"], "fetched_at", "feed_time")
+
     details = candidates.as_detail(candidates.typed_details(accepted, rules, ENRICHED_LAYOUTS, ENRICHED_FIELDS))
-    details = details.selectExpr(*(f"{key} AS detail_{key}" for key in PAGE), "detail.response_id AS detail_response_id", "detail")
+    details = details.withColumnsRenamed({key: f"detail_{key}" for key in PAGE})
+    details = details.withColumn("detail_response_id", F.col("detail.response_id"))
     details = first_arrivals(details, ["detail_response_id"], "detail.fetched_at", "detail_time")
 
     in_time = F.col("detail_time").between(F.col("feed_time"), F.col("feed_time") + MAX_DETAIL_DELAY)

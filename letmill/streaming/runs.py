@@ -25,11 +25,13 @@ def first_arrivals(stream: DataFrame, keys: list[str], time: str, name: str = "e
     A key is forgotten twice the allowed lateness after its first time. That covers copies that
     are stamped up to a crawl's duration later and then arrive as late as allowed.
     """
-    timed = stream.withColumn(name, to_instant(F.col(time))).withWatermark(name, f"{MAX_LATENESS.total_seconds():.0f} seconds")
-    return timed.dropDuplicatesWithinWatermark(keys)
+    timed = stream.withColumn(name, to_instant(F.col(time)))
+    return timed.withWatermark(name, f"{MAX_LATENESS.total_seconds():.0f} seconds").dropDuplicatesWithinWatermark(keys)
 
 
-def run_available(stream: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str, mode: str = "append") -> None:
+def run_available(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str, mode: str = "append"
+) -> None:
     """Hand `write` each micro-batch of what has arrived, carrying on from the checkpoint in `out_dir`."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoint")
     # No output waits for the watermark, so old state can be dropped with the next batch that has rows.

@@ -106,7 +106,7 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
+    files = df._jdf.inputFiles()  # stays in the JVM, since a large input lists millions
     if 0 < len(files) <= cores and sum(_file_bytes(spark, file) for file in files) < cores * FULL_SPLIT_BYTES:
         return df.repartition(cores)
     return df

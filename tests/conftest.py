@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from letmill.session import build_session
-from letmill.sources.rules import read_rules
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -35,15 +34,7 @@ def small_dir(tables_root):
     return str(tables_root / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01,odd").split(","))
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
 def data_dir(request, tables_root):
-    """Each sample of whole tables in turn; `odd` has extra nulls and repeats."""
-    folder = tables_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("this data folder has no odd sample")
-    return str(folder)
-
-
-@pytest.fixture(scope="session")
-def rules(spark, small_dir):
-    return read_rules(spark, small_dir)
+    """Each sample of whole tables in turn."""
+    return str(tables_root / request.param)

@@ -13,6 +13,7 @@ from tests.plain.values import UNREADABLE, clean, readable, status
 from tests.support import table_rows
 
 NOT_JSON = object()
+ADDRESS_FIELDS = {"street", "house_number", "zipcode", "place"}
 
 
 def load_json(body):
@@ -66,7 +67,8 @@ class Store:
         for row in sorted(self.responses, key=lambda row: (row["fetched_at"], row["response_id"])):
             if site := self.sources.get(row["source"]):
                 crawl = self.crawls.setdefault((row["source"], row["crawl_id"]), Crawl(self, site, row["crawl_id"]))
-                if row["body"] is not None and row["http_status"] in [*range(200, 300), *(site["extra_statuses"] or [])]:
+                statuses = [*range(200, 300), *(site["extra_statuses"] or [])]
+                if row["body"] is not None and row["http_status"] in statuses:
                     self.accepted.append(row | {"final_url": row["final_url"] or row["url"], "layout": site["layout"]})
                     crawl.pages.setdefault((row["url"], row["kind"]), self.accepted[-1])
         for crawl in self.crawls.values():
@@ -232,7 +234,9 @@ class Crawl:
     def read_details(self, links):
         for page in (page for page in self.pages.values() if page["kind"] == "detail" and page["url"] in links):
             fields = self.store.fields(page) | dict.fromkeys(["id", "url"], page["final_url"])
-            if self.layout == "badge_list" or (fields.get("status") != "rented" and fields.get("badge") != "- verhuurd -"):
+            if self.layout == "badge_list" or (
+                fields.get("status") != "rented" and fields.get("badge") != "- verhuurd -"
+            ):
                 self.offer(page, 0, fields, ["title"])
 
     def read_sheets(self):
@@ -241,7 +245,7 @@ class Crawl:
         for link, _, _ in takewhile(lambda card: "Verhuurd" not in card[2], cards):
             if self.allowed(link) and (page := self.pages.get((link, "detail"))):
                 fields = self.store.fields(page | {"layout": "property_sheet"})
-                gaps = {name for name, value in fields.items() if value is None} - {"street", "house_number", "zipcode", "place"}
+                gaps = {name for name, value in fields.items() if value is None} - ADDRESS_FIELDS
                 self.sheets[link] = self.key | {"url": link} | fields | dict.fromkeys(gaps, "N/A")
 
 

@@ -11,7 +11,13 @@ _ids = count(1)
 
 def source(name, layout, **extra):
     host = f"{name}.example"
-    return {"source": name, "layout": layout, "host": host, "start_url": f"https://{host}/", "allowed_domain": host} | extra
+    return {
+        "source": name,
+        "layout": layout,
+        "host": host,
+        "start_url": f"https://{host}/",
+        "allowed_domain": host,
+    } | extra
 
 
 def response(name, kind, path, body, **extra):
@@ -45,13 +51,17 @@ def paged_site(name, pages, total=None):
     rows = []
     if total is not None:
         data = json.dumps({"preload_data": {"settings": {"pager": {"total_pages": total}}}})
-        rows.append(response(name, "index", "", f"<script>window.FWP_JSON = {data};</script>{card('/0-1', 'Verhuurd')}"))
+        rows.append(
+            response(name, "index", "", f"<script>window.FWP_JSON = {data};</script>{card('/0-1', 'Verhuurd')}")
+        )
     for number, letters in enumerate(pages, 1):
         if letters is not None:
             badges = {f"{number}-{pos}": BADGES.get(letter) for pos, letter in enumerate(letters, 1)}
             cards = "".join(card(f"/{home}", badge) for home, badge in badges.items())
             path = "" if number == 1 and total is None else f"?_paged={number}"
-            rows.append(response(name, "index", path, f'{cards}<a class="next page-numbers" href="?_paged={number + 1}">'))
+            rows.append(
+                response(name, "index", path, f'{cards}<a class="next page-numbers" href="?_paged={number + 1}">')
+            )
             rows += [response(name, "detail", home, detail_page(status=badge)) for home, badge in badges.items()]
     return rows
 
@@ -65,7 +75,13 @@ def flat_feed(name, *records, path="", **extra):
 
 
 def finished(name, crawl_id, days=0):
-    return {"source": name, "crawl_id": crawl_id, "kept": "pages", "started_at": at(days=days), "finished_at": at(days=days)}
+    return {
+        "source": name,
+        "crawl_id": crawl_id,
+        "kept": "pages",
+        "started_at": at(days=days),
+        "finished_at": at(days=days),
+    }
 
 
 def site_tables(folder, small_dir, **tables):

@@ -137,7 +137,9 @@ def test_cards_and_next_links(spark, data_dir, store):
     for page in store.pages("index"):
         (cards, next_url), known = store.index(page), origin(page) | pick(page, "url")
         for pos, (link, badge, _) in enumerate(cards, 1) if cards else [(0, (None, None, None))]:
-            expected_cards.append(known | {"pos": pos, "detail_url": link, "status_raw": badge, "unequal": cards is None})
+            expected_cards.append(
+                known | {"pos": pos, "detail_url": link, "status_raw": badge, "unequal": cards is None}
+            )
         if next_url:
             expected_links.append(known | {"next_url": next_url})
     assert_same_rows(site_pages.extract_cards(spark, data_dir), expected_cards)
@@ -154,7 +156,9 @@ def test_pagination(spark, data_dir, store):
             next_url = store.index(page)[1]
             following = crawl.pages.get((next_url, "index"))
             ending = "end" if not next_url else "cycle" if next_url in seen else None if following else "missing"
-            expected.append(origin(page) | {"page_no": len(seen), "url": seen[-1], "next_url": next_url, "ending": ending})
+            expected.append(
+                origin(page) | {"page_no": len(seen), "url": seen[-1], "next_url": next_url, "ending": ending}
+            )
             page = not ending and following
     assert_same_rows(paging.walk_pagination(spark, data_dir), expected)
 
@@ -196,7 +200,9 @@ def test_feature_labels(spark, data_dir, store):
                 label, texts = "".join(own_text(element)[:1]), list(filter(clean, document.take(element, what)))
                 if clean(label) and texts:
                     mapped = any(label == rule["label_is"] or (rule["label_has"] or "\0") in label for rule in rules)
-                    features.append(origin(page) | {"label": clean(label), "value": clean(texts[0]), "is_mapped": mapped})
+                    features.append(
+                        origin(page) | {"label": clean(label), "value": clean(texts[0]), "is_mapped": mapped}
+                    )
                     if not mapped:
                         pages[page["layout"], clean(label)].add((page["source"], page["response_id"]))
     assert_same_rows(site_pages.extract_labeled_values(spark, data_dir).drop("pos", "layout"), features)
@@ -214,7 +220,9 @@ def test_arbitrary_pages(spark, data_dir):
         for pos, href in enumerate(document.items({"locator": "a", "take": "@href"}), 1):
             url = resolve(href.strip(), page["url"])
             links.append(key | {"pos": pos, "href": href.strip(), "link_url": url, "host": host(url)})
-        text, title = visible_text(document.root), "".join(document.items({"locator": "title", "take": "deep", "nth": 1}))
+        text, title = visible_text(document.root), "".join(
+            document.items({"locator": "title", "take": "deep", "nth": 1})
+        )
         texts.append(key | {"title": clean(title), "visible_text": text or None, "line_count": len(text.splitlines())})
         inside = [e for article in document.root.iter("article") for e in article.iter() if e.tag in ("h1", "p")]
         for pos, element in enumerate(filter(visible_text, inside), 1):

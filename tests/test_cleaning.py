@@ -52,7 +52,9 @@ def test_raw_listings_are_typed_and_divided(spark, data_dir, tmp_path):
     assert_same_rows(clean_raw_listings(spark, data_dir, str(tmp_path)), expected)
 
     kept = [{"id": row["url"], "countryid": 1} for row, typed in zip(raw, expected) if typed["outcome"] == "kept"]
-    rejected = [{"record_id": row["record_id"], "errors": row["errors"]} for row in expected if row["outcome"] == "rejected"]
+    rejected = [
+        {"record_id": row["record_id"], "errors": row["errors"]} for row in expected if row["outcome"] == "rejected"
+    ]
     assert_same_rows(spark.read.parquet(str(tmp_path / "listings")).select("id", "countryid"), kept)
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("record_id", "errors"), rejected)
 
@@ -110,7 +112,9 @@ def check_sheets(spark, data_dir, out_dir):
     for name, file in {file["source"]: file for file in files if file["csv_text"] is not None}.items():
         for record in {tuple(record) for record in sheet_records(file) if len(record) == len(SHEET_FIELDS)}:
             for field in ("bathroom_amenities", "garden", "insulation", "location", "specifically"):
-                for piece in {piece.strip().lower() for piece in record[SHEET_FIELDS.index(field)].split(",")} - {"", "n/a"}:
+                for piece in {
+                    piece.strip().lower() for piece in record[SHEET_FIELDS.index(field)].split(",")
+                } - {"", "n/a"}:
                     named[field, piece].append(name)
     counts = [(*key, len(names), len(set(names))) for key, names in named.items()]
     assert tuples_of(details_amenity_counts(spark, data_dir), "*") == sorted(counts, key=repr)

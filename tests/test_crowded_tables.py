@@ -47,13 +47,20 @@ def crowded_dir(spark, tmp_path_factory):
             "bedrooms": pick([None, 1, 2]),
             "lat": pick([None, 0.0, 0.001, 0.003, 91.0]),
             "lon": pick([0.0, 0.002, -0.002]),
-            "photos": pick([None, [], [" ", None], ["none.jpg"] * 2, [f"{pick(range(40))}.jpg", f"{pick(range(40))}.jpg"]]),
+            "photos": pick(
+                [None, [], [" ", None], ["none.jpg"] * 2, [f"{pick(range(40))}.jpg", f"{pick(range(40))}.jpg"]]
+            ),
         }
 
     def response(number):
         choices = {"kind": ["index", "detail"], "http_status": [None, 200, 299, 404, 500], "body": [None, "", "é", "b"]}
         fields = {name: pick(options) for name, options in choices.items()}
-        return crawl() | fields | {"response_id": number, "url": url(), "final_url": pick([None, url()]), "fetched_at": time()}
+        return crawl() | fields | {
+            "response_id": number,
+            "url": url(),
+            "final_url": pick([None, url()]),
+            "fetched_at": time(),
+        }
 
     def request(number):
         fields = {"method": pick(["GET", "POST"]), "request_body": pick([None, "", "x"])}

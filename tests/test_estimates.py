@@ -33,7 +33,10 @@ def homes_of(data_dir):
     for row in in_order(data_dir):
         key = row["source"], row["id"]
         kind = clean((row["propertytype"] or "").split(",")[0].lower())
-        homes[key] = row | {"kind": kind, "earlier": homes[key]["earlier"] if key in homes else row["scraped_at"] < CUT_OFF}
+        homes[key] = row | {
+            "kind": kind,
+            "earlier": homes[key]["earlier"] if key in homes else row["scraped_at"] < CUT_OFF,
+        }
     return homes
 
 
@@ -44,7 +47,9 @@ def plausible(row):
 def test_distinct_url_estimates(spark, data_dir):
     exact = defaultdict(set)
     for row in table_rows(data_dir, "requests"):
-        for key in (("day", row["source"], row["requested_at"].date()), ("source", row["source"], None), ("all", None, None)):
+        for key in (
+            ("day", row["source"], row["requested_at"].date()), ("source", row["source"], None), ("all", None, None)
+        ):
             exact[key].add(row["url"].partition("#")[0])
     estimates = {tuple(key): urls for *key, urls in tuples_of(approx_distinct_urls(spark, data_dir), "*")}
     assert estimates.keys() == exact.keys()
@@ -74,7 +79,8 @@ def test_rents_of_later_homes(spark, data_dir, record_property):
 
     guess = median(home["price"] for home in homes.values() if home["earlier"] and plausible(home))
     priced = list(filter(plausible, estimates))
-    share = mean(abs(row["price"] - row["estimated_rent"]) for row in priced) / mean(abs(row["price"] - guess) for row in priced)
+    error = mean(abs(row["price"] - row["estimated_rent"]) for row in priced)
+    share = error / mean(abs(row["price"] - guess) for row in priced)
     record_property("share_of_naive_error", share)
     assert share <= 0.6
 
@@ -87,7 +93,8 @@ def test_kinds_of_later_homes(spark, data_dir, record_property):
     assert {row["predicted_type"] for row in predictions} <= set(taught)
 
     known, commonest = [row for row in predictions if row["known_type"]], taught.most_common(1)[0][0]
-    share = sum(row["known_type"] != row["predicted_type"] for row in known) / sum(row["known_type"] != commonest for row in known)
+    wrong = sum(row["known_type"] != row["predicted_type"] for row in known)
+    share = wrong / sum(row["known_type"] != commonest for row in known)
     record_property("share_of_naive_error", share)
     assert share <= 0.5
 
@@ -108,7 +115,10 @@ def test_models_with_next_to_nothing_to_learn_from(spark, tmp_path):
     bare = {"source": "a", "crawl_id": 1, "scraped_at": datetime(2024, 1, 1)}
     later = bare | {"row_id": 9, "id": "later", "scraped_at": CUT_OFF, "livingsurface": 2**31 - 1, "rooms": -1}
     for count, kinds in enumerate([{None}, {"studio"}, {"studio", "villa"}]):
-        earlier = [bare | {"row_id": n, "id": str(n), "price": 900 + n, "propertytype": ["Studio", "Villa"][n]} for n in range(count)]
+        earlier = [
+            bare | {"row_id": n, "id": str(n), "price": 900 + n, "propertytype": ["Studio", "Villa"][n]}
+            for n in range(count)
+        ]
         data_dir = write_tables(tmp_path / str(count), listing_archive=[*earlier, later])
         ((rent,),) = tuples_of(rent_estimate(spark, data_dir), "estimated_rent")
         ((kind,),) = tuples_of(property_type_fill(spark, data_dir), "predicted_type")
@@ -119,14 +129,28 @@ def test_suggested_rules_read_held_out_pages(spark, data_dir, record_property):
     details, archive = read_accepted(spark, data_dir, "detail"), read_table(spark, data_dir, "listing_archive")
     suggested = rows_of(suggest_rules(details, archive.where(F.crc32("url") % 4 > 0)))
     rules = [
-        Rule(n, row["source"], "detail", row["field"], 1, row["locator"], row["label_is"], take=row["take"], parser=row["parser"])
+        Rule(
+            n,
+            row["source"],
+            "detail",
+            row["field"],
+            1,
+            row["locator"],
+            row["label_is"],
+            take=row["take"],
+            parser=row["parser"],
+        )
         for n, row in enumerate(suggested)
     ]
     assert {"title", "street", "city", "zipcode", "price", "livingsurface", "rooms"} <= {rule.field for rule in rules}
 
     by_source = rules_by_layout(rules, "detail")
-    read = extract_fields(details.withColumn("layout", F.col("source")), by_source, {name: LISTING[name] for name in PARSERS})
-    held_out = {(row["source"], row["url"]): row for row in in_order(data_dir) if zlib.crc32(row["url"].encode()) % 4 == 0}
+    read = extract_fields(
+        details.withColumn("layout", F.col("source")), by_source, {name: LISTING[name] for name in PARSERS}
+    )
+    held_out = {
+        (row["source"], row["url"]): row for row in in_order(data_dir) if zlib.crc32(row["url"].encode()) % 4 == 0
+    }
     right = [
         "".join(str(page[rule.field]).lower().split()) == "".join(str(known[rule.field]).lower().split())
         for page in rows_of(read)

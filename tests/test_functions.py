@@ -231,7 +231,9 @@ PHRASES = st.lists(st.sampled_from(PIECES), max_size=9).map("".join)
 
 def every_parser(value):
     parsers = (numbers.parse_amount, numbers.parse_count, numbers.parse_build_year, numbers.parse_number)
-    splitters = (numbers.parse_bedrooms, addresses.split_street, addresses.split_postcode_city, addresses.split_title_city)
+    splitters = (
+        numbers.parse_bedrooms, addresses.split_street, addresses.split_postcode_city, addresses.split_title_city
+    )
     return F.struct(*(parse(value).alias(parse.__name__) for parse in parsers + splitters))
 
 
@@ -240,7 +242,11 @@ def every_parser(value):
 def test_parsers_agree_with_plain_python(spark, phrases):
     for phrase, (*parsed, street, address, title) in zip(phrases, evaluate(spark, every_parser, phrases)):
         whole = [values.readable(values.number(parser, phrase, "rooms")) for parser in ("amount", "count", "year")]
-        assert parsed == [*whole, values.readable(values.number("number", phrase, "lat")), values.bedrooms(phrase)], phrase
+        assert parsed == [
+            *whole,
+            values.readable(values.number("number", phrase, "lat")),
+            values.bedrooms(phrase),
+        ], phrase
         assert street.asDict() == values.street(phrase), phrase
         assert address.asDict() == values.address(phrase), phrase
         assert title.asDict() == values.title_city(phrase), phrase

@@ -5,13 +5,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from letmill.markup import Page, select
-from letmill.markup.locate import locator_steps, narrow, take
-from letmill.sources.rules import Rule
+from letmill.markup.locate import Place, locator_steps, narrow, take
 
 
 def items(html, locator, what="text", **options):
-    page, rule = Page(html), Rule(1, "layout", "detail", "field", 1, locator, **options)
-    return take(page, narrow(select(page, locator), rule), what)
+    page = Page(html)
+    return take(page, narrow(select(page, locator), Place(locator, what, **options)), what)
 
 
 @pytest.mark.parametrize(
@@ -26,6 +25,7 @@ def items(html, locator, what="text", **options):
         ("<p>a &amp; b < c<!-- x -->d<i>e</i></u>f", "p", "text", ["a & b < c", "d", "f"]),
         ('<!-- <p>a</p> --><script>"<p>b</p>"</script><title><p>c</title><p>d', "p", "text", ["d"]),
         ('<a href="?a=1&param=2&copy=3&amp;b=&#233;" href=x title="a>b">', "a", "@href", ["?a=1&param=2&copy=3&b=é"]),
+        ("<p>a\r\nb&#" + "9" * 5000 + ";", "p", "text", ["a\nb\N{REPLACEMENT CHARACTER}"]),
         ("<a href>a</a><a>b</a>", "a", "@href", [""]),
         ('<p>a<a href="cut > off', "p", "deep", ["a"]),
         ("<p>a<![odd]>b<!-- open <p>c", "p", "text", ["a", "b"]),
@@ -38,6 +38,7 @@ def items(html, locator, what="text", **options):
         ("<li><span>Bouwjaar</span>1930", "li > span", "parent", ["1930"]),
         ("<p><b>a</b></p><p>b</p>", "b", "sibling", []),
     ],
+    ids=lambda value: str(value)[:30],
 )
 def test_items(html, locator, what, expected):
     assert items(html, locator, what) == expected

@@ -56,7 +56,9 @@ def test_a_chain_that_takes_many_steps_still_ends(spark):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, capsys):
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "hash(id) AS value")
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 5000) AS key", "hash(id) AS value"
+    )
     highest = rows.groupBy("key").agg(F.max("value").alias("highest"))
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -88,7 +90,9 @@ def test_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, crowde
     for reach in (0.000004, 0.0002, 0.008):
         places += [(52 + chance.uniform(-reach, reach), 4 + chance.uniform(-reach, reach)) for _ in range(90)]
     places += [(90 - chance.uniform(0, 0.004), chance.uniform(-180, 180)) for _ in range(20)]
-    places += [(chance.uniform(-0.002, 0.002), chance.choice([-1, 1]) * chance.uniform(179.997, 180)) for _ in range(20)]
+    places += [
+        (chance.uniform(-0.002, 0.002), chance.choice([-1, 1]) * chance.uniform(179.997, 180)) for _ in range(20)
+    ]
     homes = [(f"s{n % 3}", str(n), n, chance.choice([40, 80, 96, 100, 120, 121]), *at) for n, at in enumerate(places)]
 
     expected = []
@@ -97,7 +101,9 @@ def test_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, crowde
         nearest = sorted((metres(home[4:], other[4:]), *other[:2]) for other in similar)[:5]
         expected += [(home[1], place, far, other) for place, (far, _, other) in enumerate(nearest, 1) if far <= 500]
 
-    frame = spark.createDataFrame(homes, "source string, id string, price int, livingsurface int, lat double, lon double")
+    frame = spark.createDataFrame(
+        homes, "source string, id string, price int, livingsurface int, lat double, lon double"
+    )
     found = nearest_similar_homes(frame, 5, 500, 20, crowded)
     assert tuples_of(found, "id", "place", "distance_m", "other_id") == sorted(expected, key=repr)
 
@@ -141,7 +147,13 @@ def test_a_fallback_rule_brings_its_own_parser(spark):
         Rule(2, "site", "detail", "bedrooms", 1, "b", parser="count"),
         Rule(3, "site", "detail", "plan", 1, "a", take="@href", parser="url"),
     ]
-    bodies = ["<b>1</b><i>2 slaapkamers", "<b> </b><i>3 (2 slaapkamers)</i><a href=../p>", "<b>veel", "<b> </b><b>4", ""]
+    bodies = [
+        "<b>1</b><i>2 slaapkamers",
+        "<b> </b><i>3 (2 slaapkamers)</i><a href=../p>",
+        "<b>veel",
+        "<b> </b><b>4",
+        "",
+    ]
     pages = spark.createDataFrame(enumerate(bodies), "n int, body string")
     pages = pages.selectExpr("*", "'site' AS layout", "'https://a.example/x/y' AS final_url")
     typed = extract_fields(pages, rules_by_layout(rules, "detail"), {"bedrooms": "int", "plan": "string"})
@@ -155,7 +167,9 @@ def test_a_fallback_rule_brings_its_own_parser(spark):
 
 
 def feed(spark, body):
-    feeds = spark.createDataFrame([(body, "site", "https://a.example/feed")], "body string, layout string, final_url string")
+    feeds = spark.createDataFrame(
+        [(body, "site", "https://a.example/feed")], "body string, layout string, final_url string"
+    )
     return unpack_records(feeds, {"site": ["homes[*]", "[*]"]})
 
 

@@ -39,7 +39,9 @@ def plan_of(spark, data_dir, job, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", ["extract_cards", "extract_raw_fields", "accepted_pages", "page_change_rates", "crawl_health"])
+@pytest.mark.parametrize(
+    "job", ["extract_cards", "extract_raw_fields", "accepted_pages", "page_change_rates", "crawl_health"]
+)
 def test_bodies_of_a_large_input_are_never_shuffled(spark, small_dir, capsys, monkeypatch, job):
     monkeypatch.setattr(workspace, "FULL_SPLIT_BYTES", 1)
     plan = plan_of(spark, small_dir, job, capsys)

@@ -123,8 +123,13 @@ def test_sheets_stop_at_the_first_let_card(spark, sites_dir, tmp_path):
 
 def test_a_rerun_replaces_only_the_sources_it_ran(spark, small_dir, tmp_path):
     sources, out = [source("a", "flat_feed"), source("b", "flat_feed")], tmp_path / "out"
-    responses = [flat_feed("a", flat_record(1), flat_record(None)), flat_feed("b", flat_record(2, city="Zoë"), crawl_id=2)]
-    listings_flat_feed(spark, site_tables(tmp_path / "first", small_dir, sources=sources, responses=responses), str(out))
+    responses = [
+        flat_feed("a", flat_record(1), flat_record(None)),
+        flat_feed("b", flat_record(2, city="Zoë"), crawl_id=2),
+    ]
+    listings_flat_feed(
+        spark, site_tables(tmp_path / "first", small_dir, sources=sources, responses=responses), str(out)
+    )
     (line,) = lines(out / "listings" / "source=b")
     assert '"url":"https://b.example/woning?Zoë/Lange-Laan/2"' in line and '"title":null' in line
     assert sorted(json.loads(line)["reason"] for line in lines(out / "quarantine" / "source=a")) == ["id", "url"]
@@ -150,7 +155,8 @@ def test_load_replaces_a_half_written_day_and_skips_complete_ones(spark, small_d
     assert tuples_of(loaded_listings(spark, out), "crawl_id", "id") == [(1, "0")]
     complete_day = files(f"{out}/listings")
 
-    spark.sql("SELECT 2L AS crawl_id, 'left by a stop' AS id").write.parquet(f"{out}/listings/crawl_day={at(days=2).date()}")
+    leftover = spark.sql("SELECT 2L AS crawl_id, 'left by a stop' AS id")
+    leftover.write.parquet(f"{out}/listings/crawl_day={at(days=2).date()}")
     DailyLoad(spark, data_dir, out).run()
     assert tuples_of(loaded_listings(spark, out), "crawl_id", "id") == [(1, "0"), (2, "0"), (2, "1")]
     assert set(complete_day) < set(files(out))
@@ -163,11 +169,23 @@ def test_load_replaces_a_half_written_day_and_skips_complete_ones(spark, small_d
 def test_merging_the_same_crawls_again_changes_nothing(spark, small_dir, tmp_path):
     known = [("a", "same", 900), ("a", "dearer", None), ("a", "gone", 700), ("b", "quiet", 600)]
     archive = [
-        {"row_id": n, "source": name, "id": home, "price": price, "crawl_id": 0, "scraped_at": at(), "status": "available"}
+        {
+            "row_id": n,
+            "source": name,
+            "id": home,
+            "price": price,
+            "crawl_id": 0,
+            "scraped_at": at(),
+            "status": "available",
+        }
         for n, (name, home, price) in enumerate(known)
     ]
     records = [flat_record("same", price=900), flat_record("dearer", price=850), flat_record("new", price=500)]
-    tables = {"sources": [source("a", "flat_feed")], "responses": [flat_feed("a", *records)], "crawls": [finished("a", 1)]}
+    tables = {
+        "sources": [source("a", "flat_feed")],
+        "responses": [flat_feed("a", *records)],
+        "crawls": [finished("a", 1)],
+    }
     data_dir = site_tables(tmp_path / "tables", small_dir, listing_archive=archive, **tables)
     for _ in range(2):
         merged = merge_new_listings(spark, data_dir, str(tmp_path / "out"), buckets=1)

@@ -13,7 +13,21 @@ from letmill.sources.response_files import read_response_files
 from tests.support import arrow_table, assert_same_rows, at, table_rows, tuples_of, write_tables
 
 # Made-up texts that each trouble one of the formats.
-AWKWARD = [None, "", "  ", " a ", "a\r\nb\r", "\n", '"a", "" \\"', "\\", "<b>&amp;]]>", "€ é 🏡", "null", "#x", "a\x00\x0bb"]
+AWKWARD = [
+    None,
+    "",
+    "  ",
+    " a ",
+    "a\r\nb\r",
+    "\n",
+    '"a", "" \\"',
+    "\\",
+    "<b>&amp;]]>",
+    "€ é 🏡",
+    "null",
+    "#x",
+    "a\x00\x0bb",
+]
 
 
 def as_exported(rows, form):
@@ -29,7 +43,13 @@ def as_exported(rows, form):
 def test_awkward_values_survive_an_export(spark, tmp_path, form):
     fixed = {"scraped_at": at(hours=1, microseconds=123456), "lat": 0.1 + 0.2, "servicecosts": Decimal("10.50")}
     rows = [
-        fixed | {"row_id": n, "source": ["007", "a/b=é"][n % 2], "availablefromdate": text, "zipcode": text, "photos": [text, "b"]}
+        fixed | {
+            "row_id": n,
+            "source": ["007", "a/b=é"][n % 2],
+            "availablefromdate": text,
+            "zipcode": text,
+            "photos": [text, "b"],
+        }
         for n, text in enumerate(AWKWARD)
     ]
     job = getattr(exports, f"export_listings_{form}")

@@ -39,7 +39,9 @@ def test_requests_pass_once_and_are_forgotten_later(spark, tmp_path):
 
     feed(requests=[request(1, "/a?x&y", 0), request(2, "/b", 6, crawl_id=2)])
     feed(requests=[request(3, "/a?x&y", 6, crawl_id=2)])
-    feed(requests=[request(4, "/a?y&x#z", 3, request_body=""), request(5, "/late", 3), request(6, "/c", 30, crawl_id=3)])
+    feed(
+        requests=[request(4, "/a?y&x#z", 3, request_body=""), request(5, "/late", 3), request(6, "/c", 30, crawl_id=3)]
+    )
     assert tuples_of(feed.replay_last_batch(), "request_id") == [(1,), (2,), (3,), (5,), (6,)]
     feed(requests=[request(7, "/c", 30, crawl_id=3)])
     assert feed.state(0).count() == 1
@@ -72,8 +74,12 @@ def test_listings_and_rejects_are_appended_once(spark, small_dir, tmp_path):
     data_dir = site_tables(tmp_path, small_dir, sources=[source("a", "span_list"), source("b", "flat_feed")])
     feed = Feeder(spark, tmp_path, streaming.update_listings, data_dir=data_dir)
     page = response("a", "detail", "1", detail_page())
-    feed(responses=[page, response("a", "detail", "2", detail_page(status="Verhuurd")), response("b", "feed", "", "<p>")])
-    feed(responses=[page, response("a", "detail", "1", detail_page(" ")), flat_feed("b", flat_record(7), flat_record(7))])
+    feed(
+        responses=[page, response("a", "detail", "2", detail_page(status="Verhuurd")), response("b", "feed", "", "<p>")]
+    )
+    feed(
+        responses=[page, response("a", "detail", "1", detail_page(" ")), flat_feed("b", flat_record(7), flat_record(7))]
+    )
     assert tuples_of(feed.replay_last_batch(), "id", "pos") == [("7", 1), ("7", 2), ("https://a.example/1", 0)]
     assert tuples_of(spark.read.parquet(f"{feed.out}/quarantine"), "reason") == [("not_json",), ("title",)]
 
@@ -116,5 +122,7 @@ def test_page_decisions_are_revised_and_then_forgotten(spark, tmp_path):
 
     for days in (30, 31):
         other = {"crawl_id": 2}
-        assert decided(cards=[card(1, 1, "/x", days) | other], raw_listings=[detail(days, "/y", None, days) | other]) == revised
+        assert decided(
+            cards=[card(1, 1, "/x", days) | other], raw_listings=[detail(days, "/y", None, days) | other]
+        ) == revised
     assert tuples_of(feed.state(0), "key.crawl_id") == [(2,)]
