@@ -21,7 +21,7 @@ from letmill.sources.tables import read_table
 from letmill.workspace import materialize, output_folder
 
 DAYS_PER_PASS = 31
-_LEDGER = "crawl_day date, crawls bigint"
+_LEDGER = "crawl_day date, responses bigint"
 
 
 def loaded_listings(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -34,13 +34,14 @@ class DailyLoad:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
         self._spark, self._data_dir, self._out_dir = spark, data_dir, out_dir
-        stored = read_table(spark, data_dir, "responses").select(*CRAWL).distinct()
-        crawls = finished_crawls(read_table(spark, data_dir, "crawls")).join(stored, CRAWL, "left_semi")
-        self._crawls = materialize(crawls.selectExpr(*CRAWL, "cast(started_at AS date) AS crawl_day"))
-        self._days = self._crawls.groupBy("crawl_day").agg(F.count("*").alias("crawls"))
+        stored = read_table(spark, data_dir, "responses").groupBy(*CRAWL).count()
+        crawls = finished_crawls(read_table(spark, data_dir, "crawls")).join(stored, CRAWL)
+        crawls = materialize(crawls.withColumn("crawl_day", F.col("started_at").cast("date")))
+        self._crawls = crawls.select(*CRAWL, "crawl_day")
+        self._days = crawls.groupBy("crawl_day").agg(F.sum("count").alias("responses"))
 
     def pending_days(self) -> list[date]:
-        """The days to load, in order. A loaded day is due again once another of its crawls finishes."""
+        """The days to load, in order. A loaded day is due again when a crawl finishes or a response comes late."""
         ledger = read_or_empty(self._spark, f"{self._out_dir}/loaded_days", _LEDGER)
         return sorted(row.crawl_day for row in self._days.join(ledger, ledger.columns, "left_anti").collect())
 

@@ -1,21 +1,22 @@
 """Decide whether a crawl goes on, as the cards of an index page and their detail pages arrive.
 
-A card waits for its detail by URL, but a decision is per page, and Spark allows no second
-aggregation on a stream that revises its output. So the few columns that matter are kept in a table
-of open rows, divided by day, and each micro-batch decides anew for the crawls that it touches.
+A card meets its detail by URL, but a decision is per page, and Spark allows no second aggregation
+on a stream that revises its output. So the few columns that matter are logged by day, and each
+micro-batch decides anew, with the batch logic, for the crawls that it touches.
+
+Pages that can no longer change are forgotten: the watermark turns away their rows and drops their
+keys from the state, and their days of the log are never read again.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letmill.operators.cards import CARD, INDEX_PAGE, complete_pages
 from letmill.operators.rows import skew_join, union_all
 from letmill.schemas import CRAWL
-from letmill.sources.partitions import empty_partitions, read_or_empty
+from letmill.sources.partitions import read_or_empty
 from letmill.sources.tables import read_arrivals
 from letmill.streaming import runs
 from letmill.workspace import materialize, setting
@@ -23,35 +24,25 @@ from letmill.workspace import materialize, setting
 DECISION = "source string, crawl_id long, page_no int, expected long, processed long, rented long, decision string"
 
 
-def _forget_before(open_rows: DataFrame, path: str, day: date) -> None:
-    closed = open_rows.where(F.col("day") < day)
-    if not closed.isEmpty():
-        empty_partitions(closed, path, "day")
-
-
 def _decide(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """A replay adds its rows a second time, which changes nothing, since repeated rows count once."""
-    path = f"{out_dir}/open_rows"
-    oldest_card, oldest_detail = batch.agg(F.min("seen_at"), F.min("scraped_at")).first()
+    """A replay logs its rows a second time, which changes nothing, since repeated rows count once."""
+    (oldest,) = batch.agg(F.min(F.coalesce("seen_at", "scraped_at"))).first()
+    if oldest is None:
+        return
+    path = f"{out_dir}/log"
     batch.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
-    open_rows = read_or_empty(batch.sparkSession, path, batch.schema)
-    touched = skew_join(open_rows, batch.select(*CRAWL).distinct(), CRAWL, "left_semi")
+    first_open_day = (oldest - runs.MAX_CRAWL_DURATION).date()
+    still_open = read_or_empty(batch.sparkSession, path, batch.schema).where(F.col("day") >= first_open_day)
+    touched = skew_join(still_open, batch.select(*CRAWL).distinct(), CRAWL, "left_semi")
     cards = touched.where("seen_at IS NOT NULL").select(*CARD, "detail_url").distinct()
     runs.append_batch(complete_pages(cards, touched.drop("detail_url")), batch_id, f"{out_dir}/decisions")
 
-    if oldest_card and oldest_detail:
-        horizon = min(oldest_card, oldest_detail) - runs.MAX_LATENESS - runs.MAX_CRAWL_DURATION
-        _forget_before(open_rows, path, horizon.date())
-
 
 def update_page_decisions(
     spark: SparkSession, arrivals_dir: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Log every revision of a page's decision to `decisions`; return the last one of each complete page.
-
-    Once both logs have moved on so far that a page can no longer change, its rows are forgotten.
-    """
+    """Log every revision of a page's decision to `decisions`; return the last one of each complete page."""
     cards, details = (read_arrivals(spark, arrivals_dir, name, files_per_batch) for name in ("cards", "raw_listings"))
     cards = runs.first_arrivals(cards.select(*CARD, "detail_url", "seen_at"), CARD, "seen_at")
     details = details.select(*CRAWL, "url", "record_id", "scraped_at", "status")

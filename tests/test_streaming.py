@@ -125,4 +125,6 @@ def test_page_decisions_are_revised_and_then_forgotten(spark, tmp_path):
         assert decided(
             cards=[card(1, 1, "/x", days) | other], raw_listings=[detail(days, "/y", None, days) | other]
         ) == revised
-    assert tuples_of(feed.state(0), "key.crawl_id") == [(2,)]
+    assert sorted(feed.state(operator).count() for operator in (0, 1)) == [1, 2]
+    assert tuples_of(feed.replay_last_batch(), "page_no", "expected", "rented", "decision") == revised
+    assert decided(cards=[card(1, 2, "/too-late")], raw_listings=[]) == revised
