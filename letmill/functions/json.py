@@ -36,14 +36,15 @@ def _variant_path(path: str) -> str:
 
 
 def json_nodes(node: Column, path: str) -> Column:
-    """The variants at a path such as `values[*].data` or `type[0]`; null or empty if there are none."""
+    """The variants at a path such as `values[*].data` or `type[0]`, in order. Where it leads nowhere there are only nulls."""
     head, every, rest = path.partition("[*]")
     if not every:
         return F.array_repeat(F.try_variant_get(node, _variant_path(head), "variant"), 1)
     elements = F.try_variant_get(node, _variant_path(head), "array<variant>")
     if not rest:
         return elements
-    return F.flatten(F.filter(F.transform(elements, lambda element: json_nodes(element, rest)), F.isnotnull))
+    found = F.filter(F.transform(elements, lambda element: json_nodes(element, rest)), F.isnotnull)
+    return F.filter(F.flatten(found), F.isnotnull)
 
 
 def scalar_text(node: Column) -> Column:

@@ -34,9 +34,17 @@ def at_path(node, path):
     return nodes
 
 
+def as_text(value):
+    return json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+
+
+def key_text(record, key):
+    return as_text(record.get(key)) if isinstance(record, dict) else None
+
+
 def scalars(record, rule):
     flat = [x for node in at_path(record, rule["locator"]) for x in (node if isinstance(node, list) else [node])]
-    return [json.dumps(x) if isinstance(x, bool) else x for x in flat if isinstance(x, str | bool)]
+    return [text for text in map(as_text, flat) if text is not None]
 
 
 def host(url):
@@ -45,7 +53,7 @@ def host(url):
 
 
 def holds(condition, record):
-    value, op = record.get(condition["field"]), condition["op"].upper()
+    value, op = key_text(record, condition["field"]), condition["op"].upper()
     if op == "GTE":
         amount = readable(values.number("number", value, "lat"))
         return amount is not None and amount >= float(condition["operands"][0])
@@ -67,7 +75,7 @@ class Store:
         for row in sorted(self.responses, key=lambda row: (row["fetched_at"], row["response_id"])):
             if site := self.sources.get(row["source"]):
                 crawl = self.crawls.setdefault((row["source"], row["crawl_id"]), Crawl(self, site, row["crawl_id"]))
-                statuses = [*range(200, 300), *(site["extra_statuses"] or [])]
+                statuses = [*range(200, 300), *filter(None, site["extra_statuses"] or [])]
                 if row["body"] is not None and row["http_status"] in statuses:
                     self.accepted.append(row | {"final_url": row["final_url"] or row["url"], "layout": site["layout"]})
                     crawl.pages.setdefault((row["url"], row["kind"]), self.accepted[-1])

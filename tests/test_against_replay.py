@@ -15,7 +15,7 @@ from letmill.plans.sites.frontier import crawl_frontier
 from letmill.plans.sites.layouts import LAYOUTS
 from letmill.plans.sites.property_sheets import property_details
 from tests.plain.pages import Document, own_text, visible_text
-from tests.plain.sites import current_crawls, host, replayed
+from tests.plain.sites import current_crawls, host, key_text, replayed
 from tests.plain.values import clean, readable, resolve
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -109,7 +109,7 @@ def test_feed_records(spark, data_dir, store):
 
 def test_stored_filter_sets(spark, data_dir, store):
     expected = [
-        origin(page) | {"filter_set": name, "pos": pos, "id": clean(record["id"])}
+        origin(page) | {"filter_set": name, "pos": pos, "id": clean(key_text(record, "id"))}
         for page in store.pages("feed")
         if page["layout"] == "nested_feed"
         for pos, record in store.records(page)

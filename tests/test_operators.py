@@ -170,7 +170,12 @@ def feed(spark, body):
     feeds = spark.createDataFrame(
         [(body, "site", "https://a.example/feed")], "body string, layout string, final_url string"
     )
-    return unpack_records(feeds, {"site": ["homes[*]", "[*]"]})
+    return unpack_records(feeds, {"site": ["homes[*].data", "[*]"]})
+
+
+def test_an_element_without_the_record_path_is_no_record(spark):
+    records = feed(spark, '{"homes": [{"data": {"n": 1}}, {}, 7, {"data": {"n": 2}}]}')
+    assert tuples_of(records, "pos", F.to_json("record")) == [(1, '{"n":"1"}'), (2, '{"n":"2"}')]
 
 
 def test_feed_numbers_in_either_form(spark):
