@@ -36,7 +36,7 @@ def _variant_path(path: str) -> str:
 
 
 def json_nodes(node: Column, path: str) -> Column:
-    """The variants at a path such as `values[*].data` or `type[0]`, in order. Where it leads nowhere there are only nulls."""
+    """The variants at a path such as `values[*].data` or `type[0]`; only nulls where it leads nowhere."""
     head, every, rest = path.partition("[*]")
     if not every:
         return F.array_repeat(F.try_variant_get(node, _variant_path(head), "variant"), 1)

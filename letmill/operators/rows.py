@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 PAGES_PER_BLOCK = 256
 NUMBERS_PER_BLOCK = 10_000
 
+# The longest top list that Spark, by default, cuts down in every task before the shuffle.
+MAX_TOP_ROWS = 1000
+
 
 def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     rest = ", ".join(f"`{name}`" for name in df.columns if name not in keys)
@@ -40,7 +43,7 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
-    """Each key's first `count` rows, numbered as `place`. Spark applies the limit before the shuffle."""
+    """Each key's first `count` rows, numbered as `place`. Safe for hot keys up to `MAX_TOP_ROWS`."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= count)
 

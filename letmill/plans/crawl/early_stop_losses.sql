@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH badged AS (
     SELECT DISTINCT source, crawl_id, page_no, pos, detail_url, status_raw,
         regexp_replace(status_raw, '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g') AS badge,
         coalesce(lower(badge), '')
@@ -10,7 +10,7 @@ flagged AS (
         bool_and(offer IS NULL) OVER (PARTITION BY source, crawl_id, page_no) AS exhausted,
         bool_or(detail_url IS NOT NULL AND contains(coalesce(status_raw, ''), 'Verhuurd'))
             OVER (PARTITION BY source, crawl_id ORDER BY page_no, pos) AS after_let
-    FROM judged
+    FROM badged
 ),
 stopped AS (SELECT *, min(page_no) FILTER (exhausted) OVER (PARTITION BY source, crawl_id) AS stop_page FROM flagged)
 SELECT source, crawl_id, count(DISTINCT page_no) AS page_count, count(DISTINCT offer) AS available_homes, stop_page,

@@ -12,7 +12,7 @@ from letmill.functions.text import clean_text
 from letmill.functions.urls import page_number
 from letmill.operators.feeds import FEED_PAGE_PARAMETER, flatten_records, passes, record_paths, unpack_records
 from letmill.operators.responses import earliest_pages
-from letmill.operators.rows import names_where, number_rows
+from letmill.operators.rows import MAX_TOP_ROWS, names_where, number_rows, top_per_key
 from letmill.plans.inputs import read_accepted
 from letmill.schemas import CRAWL
 from letmill.sources.rules import read_filter_sets, read_rules, rules_by_layout
@@ -70,7 +70,10 @@ def slice_feed(spark: SparkSession, data_dir: str, offset: int = 0, size: int =
     """The `size` records after `offset` of each crawl's feed, in feed order, as a paged request gives them."""
     records = _typed_records(spark, data_dir, {"id": "string"}, PAGED_LAYOUTS).where("pos > 0")
     page = F.ifnull(page_number("url", FEED_PAGE_PARAMETER), F.lit(0)).alias("page")
-    records = materialize(records.select(*CRAWL, page, "response_id", "pos", "id"))
-    numbered = number_rows(records, CRAWL, ["page", "response_id", "pos"], "record_no")
-    in_slice = numbered.where(F.col("record_no").between(offset + 1, offset + size))
-    return in_slice.select(*CRAWL, F.col("record_no").cast("int"), "response_id", "pos", "id")
+    records, order = records.select(*CRAWL, page, "response_id", "pos", "id"), ["page", "response_id", "pos"]
+    if offset + size <= MAX_TOP_ROWS:
+        numbered = top_per_key(records, CRAWL, order, offset + size)
+    else:
+        numbered = number_rows(materialize(records), CRAWL, order, "place")
+    in_slice = numbered.where(F.col("place").between(offset + 1, offset + size))
+    return in_slice.select(*CRAWL, F.col("place").cast("int").alias("record_no"), "response_id", "pos", "id")

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letmill.functions.text import clean_text, has_text, null_if_empty, trimmed
+from letmill.functions.urls import serialize_photos
 from letmill.operators.fields import layout_constant
 from letmill.operators.html import extract_features, extract_items
 from letmill.operators.index_pages import read_index_pages
 from letmill.operators.responses import EARLIEST, PAGE, earliest_pages
 from letmill.plans.inputs import read_accepted, read_next_links
+from letmill.plans.sites.candidates import DETAIL_COLUMNS, typed_details
+from letmill.plans.sites.layouts import LAYOUTS
 from letmill.schemas import CRAWL
 from letmill.sources.rules import LayoutRules, read_rules, rules_by_layout
 from letmill.workspace import spread
@@ -61,6 +64,14 @@ def extract_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed fields of every detail page, rented and unlinked ones too, and which numbers are `unreadable`."""
+    details = typed_details(read_accepted(spark, data_dir), read_rules(spark, data_dir), list(LAYOUTS.values()))
+    pages = earliest_pages(details.withColumnRenamed("page_url", "url"))
+    texts = {"photos": serialize_photos("photos"), "unreadable": F.array_join("unreadable", ",")}
+    return pages.withColumns(texts).select("response_id", *PAGE, "layout", *DETAIL_COLUMNS, "unreadable")
+
+
 def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and detail rule, the share of pages on which it finds text: shows which rule a redesign broke."""
     return (

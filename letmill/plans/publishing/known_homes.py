@@ -11,8 +11,8 @@ from letmill.operators.archive import latest_rows
 from letmill.operators.crawls import current_crawls
 from letmill.operators.rows import conform, skew_join
 from letmill.plans.sites.harvest import Harvest
-from letmill.schemas import ARCHIVED_FIELDS, HOME, LISTING, ddl
-from letmill.sources.partitions import DEFAULT_BUCKETS, read_or_empty, replace_partitions, rewrite_sources, with_bucket
+from letmill.schemas import ARCHIVED_FIELDS, HOME, LISTING
+from letmill.sources.home_table import DEFAULT_BUCKETS, HomeTable
 from letmill.sources.tables import read_table
 from letmill.workspace import output_folder
 
@@ -64,12 +64,11 @@ def merge_new_listings(
 
     Returns the stored table's `action` per home: inserted, updated, unchanged, withdrawn or untouched.
     """
-    path, schema = f"{output_folder(spark, out_dir, 'merge_new_listings')}/homes", ddl(KNOWN_HOME)
-    if read_or_empty(spark, path, schema).isEmpty():
-        homes = starting_homes(read_table(spark, data_dir, "listing_archive"))
-        replace_partitions(with_bucket(homes, buckets), path, "bucket")
+    table = HomeTable(spark, f"{output_folder(spark, out_dir, 'merge_new_listings')}/homes", KNOWN_HOME, buckets)
+    if table.read().isEmpty():
+        table.write(starting_homes(read_table(spark, data_dir, "listing_archive")))
 
     crawls = current_crawls(read_table(spark, data_dir, "crawls"))
     listings = Harvest.of_tables(spark, data_dir, crawls=crawls).listings
-    rewrite_sources(path, schema, crawls, lambda stored: merge_homes(stored, listings, crawls), buckets)
-    return read_or_empty(spark, path, schema).select(*HOME, "action", "crawl_id", "status", "price", "old_price")
+    table.update(crawls, lambda stored: merge_homes(stored, listings, crawls))
+    return table.read().select(*HOME, "action", "crawl_id", "status", "price", "old_price")

@@ -1,4 +1,4 @@
-"""Judge single responses: type their fields, apply the layout's filters and list their faults.
+"""Assess single responses: type their fields, apply the layout's filters and list their faults.
 
 Nothing here looks at more than one response, so batch jobs and streams share it. A candidate is a
 would-be listing with the `response_id`, `page_url` and `pos` it came from, and its `faults`.

@@ -69,13 +69,13 @@ class Harvest:
     @property
     def listings(self) -> DataFrame:
         """One listing per crawl and id: the earliest that was not rejected."""
-        sound, _ = self._judged
+        sound, _ = self._assessed
         return first_per_key(sound, [*CRAWL, "id"], [*EARLIEST, "pos"]).selectExpr(*LISTING)
 
     @property
     def rejects(self) -> DataFrame:
         """One row per lost page or record and `reason`."""
-        _, rejects = self._judged
+        _, rejects = self._assessed
         return rejects
 
     @property
@@ -93,10 +93,10 @@ class Harvest:
         return union_all(wanted).where("url IS NOT NULL").distinct()
 
     @cached_property
-    def _judged(self) -> tuple[DataFrame, DataFrame]:
+    def _assessed(self) -> tuple[DataFrame, DataFrame]:
         """Feeds do not wait for the walk along index pages, whose steps are too small to fill a cluster."""
         work = [(self._paged, self._page_candidates), (self._feeds, self._record_candidates)]
-        parts = side_by_side(self.responses.sparkSession, [judge for layouts, judge in work if layouts])
+        parts = side_by_side(self.responses.sparkSession, [step for layouts, step in work if layouts])
         return candidates.split_rejects(union_all(parts))
 
     def _page_candidates(self) -> DataFrame:

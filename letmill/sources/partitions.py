@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from letmill.workspace import exists, setting
 
-DEFAULT_BUCKETS = 16
-
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
     """A stored table, or no rows if nothing has been written yet."""
@@ -25,7 +21,7 @@ def overwrite_present(rows: DataFrame, path: str, column: str, fmt: str = "parqu
     writer.mode("overwrite").format(fmt).save(path)
 
 
-def empty_partitions(listed: DataFrame, path: str, column: str) -> None:
+def _empty_partitions(listed: DataFrame, path: str, column: str) -> None:
     """Replace each partition that `listed` names by a file of zero bytes, which readers of any format pass over."""
     # Spark replaces only partitions that it writes to, and writes a CSV record of one null as nothing.
     markers = listed.select(column).distinct().withColumn("nothing", F.lit(None).cast("string"))
@@ -50,23 +46,4 @@ def replace_partitions(
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
         overwrite_present(rows.hint("rebalance", column), path, column, fmt, **options)
     if has_earlier_output:
-        empty_partitions(covering.select(column).subtract(rows.select(column).distinct()), path, column)
-
-
-def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """Add the `bucket` of each row's source: the partition in which a table of homes keeps it."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("source"), F.lit(buckets)).cast("int"))
-
-
-def rewrite_sources(
-    path: str, schema: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], buckets: int
-) -> None:
-    """Update a table of homes: `merge` gets the stored rows of the buckets that `changes` touches.
-
-    What it returns replaces those buckets. A table must always be given the same number of buckets.
-    """
-    touched = [row.bucket for row in with_bucket(changes, buckets).select("bucket").distinct().collect()]
-    if touched:
-        stored = read_or_empty(changes.sparkSession, path, f"{schema}, bucket int")
-        merged = merge(stored.where(F.col("bucket").isin(touched)).drop("bucket"))
-        replace_partitions(with_bucket(merged, buckets), path, "bucket")
+        _empty_partitions(covering.select(column).subtract(rows.select(column).distinct()), path, column)

@@ -13,6 +13,12 @@ from letmill.sources.tables import read_table
 # Configuration becomes part of the query plan. A larger table is refused, never cut short.
 MAX_CONFIGURATION_ROWS = 20_000
 
+TAKES = set("text deep visible sibling parent json node".split())
+PARSERS = set(
+    "text lines html compact status amount count year number nonzero bedrooms street address title_city "
+    "url urls style_urls present equals contains furnished none".split()
+)
+
 
 class Rule(NamedTuple):
     """Where one layout keeps one field on one kind of page, and how to read it."""
@@ -68,8 +74,12 @@ def _configuration(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
-    """All rules in the `site_rules` table."""
-    return [Rule(**row.asDict()) for row in _configuration(spark, data_dir, "site_rules")]
+    """All rules in the `site_rules` table. A misspelt one is refused, since it would only ever give nulls."""
+    rules = [Rule(**row.asDict()) for row in _configuration(spark, data_dir, "site_rules")]
+    for rule in rules:
+        if rule.parser not in PARSERS or not (rule.take in TAKES or rule.take.startswith("@")):
+            raise ValueError(f"Rule {rule.rule_id} has an unknown take or parser: {rule.take!r}, {rule.parser!r}")
+    return rules
 
 
 def read_filter_sets(spark: SparkSession, data_dir: str) -> dict[str, list[FeedFilter]]:

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from letmill.operators.archive import latest_rows
 from letmill.schemas import HOME
-from letmill.sources.partitions import DEFAULT_BUCKETS, read_or_empty, rewrite_sources
+from letmill.sources.home_table import DEFAULT_BUCKETS, HomeTable
 from letmill.sources.tables import read_arrivals
 from letmill.streaming.runs import run_available
 
-CURRENT_LISTING = """source string, id string, row_id bigint, crawl_id bigint, status string, price int,
-    url string, first_seen timestamp_ntz, last_seen timestamp_ntz"""
-_VALUES = ("crawl_id", "status", "price", "url")
+_VALUES = {"crawl_id": "bigint", "status": "string", "price": "int", "url": "string"}
+CURRENT_LISTING = {
+    "source": "string",
+    "id": "string",
+    "row_id": "bigint",
+    **_VALUES,
+    "first_seen": "timestamp_ntz",
+    "last_seen": "timestamp_ntz",
+}
 
 
-def upsert_listings(rows: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_listings(table: HomeTable, rows: DataFrame) -> None:
     """Merge archive rows into the table. It keeps only extremes, so order and repeats change nothing."""
     arrived = rows.selectExpr(*HOME, "row_id", *_VALUES, "scraped_at AS first_seen", "scraped_at")
 
@@ -23,7 +29,7 @@ def upsert_listings(rows: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS)
         both = stored.withColumnRenamed("last_seen", "scraped_at").unionByName(arrived)
         return latest_rows(both, *_VALUES, seen="first_seen").withColumnRenamed("scraped_at", "last_seen")
 
-    rewrite_sources(path, CURRENT_LISTING, arrived, merge, buckets)
+    table.update(arrived, merge)
 
 
 def update_current_listings(
@@ -34,8 +40,8 @@ def update_current_listings(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Upsert arriving listings into `homes`. No row is too late, and an older row never replaces a newer."""
-    path = f"{out_dir}/homes"
+    table = HomeTable(spark, f"{out_dir}/homes", CURRENT_LISTING, buckets)
     listings = read_arrivals(spark, arrivals_dir, "listing_archive", files_per_batch)
     listings = listings.select(*HOME, "row_id", "scraped_at", *_VALUES)
-    run_available(listings, lambda rows, _: upsert_listings(rows, path, buckets), out_dir)
-    return read_or_empty(spark, path, CURRENT_LISTING).drop("bucket")
+    run_available(listings, lambda rows, _: upsert_listings(table, rows), out_dir)
+    return table.read()

@@ -34,14 +34,14 @@ def _accepted(spark: SparkSession, data_dir: str, arrivals_dir: str, files_per_b
 def update_listings(
     spark: SparkSession, arrivals_dir: str, out_dir: str, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Judge each arriving response alone; append its listings to `listings` and its rejects to `quarantine`.
+    """Assess each arriving response alone; append its listings to `listings` and its rejects to `quarantine`.
 
     Sources, rules and filters come from `data_dir`. Second fetches and repeated ids stay.
     """
     rules, accepted = read_rules(spark, data_dir), _accepted(spark, data_dir, arrivals_dir, files_per_batch)
     pages = candidates.page_candidates(candidates.typed_details(accepted, rules, PAGE_LAYOUTS), PAGE_LAYOUTS)
     records = candidates.wanted_records(accepted, rules, FEED_LAYOUTS, read_filter_sets(spark, data_dir))
-    judged = pages.unionByName(candidates.record_candidates(records))
+    found = pages.unionByName(candidates.record_candidates(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         listings, rejects = candidates.split_rejects(batch.persist())
@@ -51,7 +51,7 @@ def update_listings(
         finally:
             batch.unpersist()
 
-    run_available(first_arrivals(judged, ["response_id", "pos"], "fetched_at"), write, out_dir)
+    run_available(first_arrivals(found, ["response_id", "pos"], "fetched_at"), write, out_dir)
     return read_or_empty(spark, f"{out_dir}/listings", ddl(STREAMED_LISTING)).drop("batch_id")
 
 

@@ -11,12 +11,13 @@ from letmill.plans.extraction import feeds, site_pages, web_pages
 from letmill.plans.publishing.daily_load import resume_listing_load
 from letmill.plans.publishing.known_homes import merge_new_listings
 from letmill.plans.sites import listings
+from letmill.plans.sites.candidates import DETAIL_COLUMNS
 from letmill.plans.sites.frontier import crawl_frontier
 from letmill.plans.sites.layouts import LAYOUTS
 from letmill.plans.sites.property_sheets import property_details
 from tests.plain.pages import Document, own_text, visible_text
 from tests.plain.sites import current_crawls, host, key_text, replayed
-from tests.plain.values import clean, readable, resolve
+from tests.plain.values import UNREADABLE, clean, readable, resolve
 from tests.support import assert_same_rows, rows_of, table_rows
 
 
@@ -119,7 +120,7 @@ def test_stored_filter_sets(spark, data_dir, store):
     assert_same_rows(feeds.filter_feed_by_spec(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("offset", "size"), [(0, 100), (3, 4)])
+@pytest.mark.parametrize(("offset", "size"), [(0, 100), (3, 4), (5, 2000)])
 def test_feed_slice(spark, data_dir, store, offset, size):
     by_crawl = defaultdict(list)
     pages = [page for page in store.pages("feed") if page["layout"] in ("nested_feed", "flat_feed")]
@@ -190,6 +191,17 @@ def test_raw_fields_and_hit_rates(spark, data_dir, store):
     assert_same_rows(rates, [dict(zip(rates.columns, row)) for row in totals])
 
 
+def test_typed_fields_of_all_detail_pages(spark, data_dir, store):
+    expected = []
+    for page in store.pages("detail"):
+        fields = store.fields(page)
+        typed = {name: readable(fields.get(name)) for name in DETAIL_COLUMNS}
+        unreadable = ",".join(sorted(name for name, value in fields.items() if value is UNREADABLE))
+        texts = {"photos": ";".join(typed["photos"] or []), "unreadable": unreadable}
+        expected.append(origin(page) | pick(page, "url", "layout") | typed | texts)
+    assert_same_rows(site_pages.extract_fields(spark, data_dir), expected)
+
+
 def test_feature_labels(spark, data_dir, store):
     features, pages = [], defaultdict(set)
     for page in store.pages("detail"):

@@ -24,6 +24,7 @@ def items_at(path):
     return lambda body: json.json_items(json.json_nodes(json.parse_document(body), path))
 
 
+# All inputs are made up for the test, including the login in a URL and the broken JSON.
 EXAMPLES = {
     "status": (
         status.normalize_status,

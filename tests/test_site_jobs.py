@@ -1,4 +1,4 @@
-"""Paging, rejects and reruns, on small invented sites."""
+"""Paging, rejects and reruns, on small sites that are made up for the tests, damage included."""
 
 import csv
 import json

@@ -6,9 +6,11 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from letmill.plans.publishing import exports
 from letmill.sources import rules
+from letmill.sources.home_table import HomeTable
 from letmill.sources.response_files import read_response_files
 from tests.support import arrow_table, assert_same_rows, at, table_rows, tuples_of, write_tables
 
@@ -83,6 +85,7 @@ def test_publishing_a_snapshot_again_changes_nothing(spark, small_dir, tmp_path)
 
 
 def test_response_files(spark, tmp_path):
+    # A made-up log, with two damaged body files and two unreadable lines.
     body = "\N{BYTE ORDER MARK}é\r\n".encode()
     entries = [
         {"body": "inline"},
@@ -110,3 +113,23 @@ def test_oversized_configuration_is_refused(spark, small_dir, monkeypatch):
     monkeypatch.setattr(rules, "MAX_CONFIGURATION_ROWS", 10)
     with pytest.raises(ValueError, match="more than 10 rows"):
         rules.read_rules(spark, small_dir)
+
+
+def test_a_misspelt_rule_is_refused(spark, small_dir, tmp_path):
+    rule = table_rows(small_dir, "site_rules")[0] | {"parser": "amuont"}
+    with pytest.raises(ValueError, match="amuont"):
+        rules.read_rules(spark, write_tables(tmp_path, site_rules=[rule]))
+
+
+def test_an_update_rewrites_only_its_own_buckets(spark, tmp_path):
+    columns = {"source": "string", "price": "bigint"}
+    table = HomeTable(spark, str(tmp_path / "homes"), columns, buckets=4)
+    table.write(spark.range(40).selectExpr("string(id) AS source", "id AS price"))
+    before = set(tmp_path.rglob("part-*"))
+
+    dearer = F.when(F.col("source") == "7", 700).otherwise(F.col("price"))
+    table.update(spark.sql("SELECT '7' AS source"), lambda stored: stored.withColumn("price", dearer))
+    assert dict(tuples_of(table.read(), "*")) == {str(n): n for n in range(40)} | {"7": 700}
+    assert len(before) == 4 and len(before - set(tmp_path.rglob("part-*"))) == 1
+    with pytest.raises(ValueError, match="not into 8 buckets"):
+        HomeTable(spark, table.path, columns, buckets=8).read()
