@@ -8,25 +8,34 @@ from collections import Counter
 from letmill.markup.locate import Place
 from letmill.markup.tree import HIDDEN, Element, Page
 
+# The attributes in which sites keep links to photos.
+LINK_ATTRIBUTES = {"href", "src", "data-src", "data-srcset", "style"}
+
 _NAME = re.compile(r"[\w-]+")
 
 
 def _step(element: Element) -> str:
-    classes = filter(_NAME.fullmatch, element.attrs.get("class", "").split())
-    return ".".join([element.tag, *classes])
+    return ".".join([element.tag, *filter(_NAME.fullmatch, element.attrs.get("class", "").split())])
 
 
 def possible_places(page: Page) -> set[Place]:
-    """Each text by its own classes and its parent's, each text as a label for its neighbours, and meta tags."""
-    places, seen = set(), Counter()
+    """Texts and links by their nearest container with a class, texts by position and as labels, and meta tags."""
+    places, seen, container = set(), Counter(), {page.root: "html"}
     for element in page.elements[1:]:
-        parent = element.parent
+        parent, step = element.parent, _step(element)
         seen[parent, element.tag] += 1
+        can_be_named = _NAME.fullmatch(parent.tag + element.tag)
+        container[element] = step if can_be_named and "." in step else container[parent]
+        if not can_be_named or element.tag in HIDDEN:
+            continue
+        contained = f"{container[parent]} {step}"
+        places.update(Place(contained, f"@{name}") for name in LINK_ATTRIBUTES & element.attrs.keys())
         if element.tag == "meta" and _NAME.fullmatch(name := element.attrs.get("itemprop", "")):
             places.add(Place(f'meta[itemprop="{name}"]', "@content"))
-        text = "".join(element.own_text()[:1])
-        if text.strip() and element.tag not in HIDDEN and _NAME.fullmatch(parent.tag + element.tag):
-            outer, inner = _step(parent), _step(element)
-            places.add(Place(f"{outer} > {inner}:nth-of-type({seen[parent, element.tag]})"))
-            places.update(Place(inner, neighbour, label_is=text) for neighbour in ("sibling", "parent"))
+        if (text := "".join(element.own_text()[:1])).strip():
+            places.add(Place(f"{_step(parent)} > {step}:nth-of-type({seen[parent, element.tag]})"))
+            if element.tag == "p":
+                places.update(Place(contained, what) for what in ("text", "deep", "visible"))
+            else:
+                places.update(Place(step, what, label_is=text) for what in ("sibling", "parent"))
     return places

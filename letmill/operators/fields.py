@@ -99,7 +99,8 @@ def parse_value(rule: Column, items: Column) -> Column:
     )
 
 
-def _parse_list(rule: Column, items: Column) -> Column:
+def parse_links(rule: Column, items: Column) -> Column:
+    """The links among a rule's items, resolved against the row's `final_url`."""
     links = F.when(rule["parser"] == "style_urls", F.transform(items, style_url)).otherwise(items)
     return absolute_urls(links, "final_url")
 
@@ -111,7 +112,7 @@ def _parsed() -> Column:
     def by_field(options: str, parse: Callable[[Column, Column], Column]) -> Column:
         return F.transform_values(options, lambda _, rules: winning_rule(rules, F.col("items"), parse))
 
-    values, lists = by_field("single_rules", parse_value), by_field("list_rules", _parse_list)
+    values, lists = by_field("single_rules", parse_value), by_field("list_rules", parse_links)
     return F.struct(values.alias("values"), lists.alias("lists"))
 
 

@@ -117,15 +117,15 @@ def extract_features(pages: DataFrame, label_rules: LayoutRules) -> DataFrame:
 
 
 def extract_places(pages: DataFrame) -> DataFrame:
-    """Replace `body` by `places`: each place at which a rule could look, with the first `item` it would find."""
+    """Replace `body` by `places`: each place at which a rule could look, with the `items` that it would find."""
 
     def read(body: str) -> tuple:
         page = Page(body)
         places = possible_places(page)
         found = zip(places, _items(page, places, _matches(page, places, _steps(places))))
-        return ([(place.locator, place.label_is, place.take, items[0]) for place, items in found if items],)
+        return ([(place.locator, place.label_is, place.take, items) for place, items in found if items],)
 
-    outputs = "places array<struct<locator: string, label_is: string, take: string, item: string>>"
+    outputs = "places array<struct<locator: string, label_is: string, take: string, items: array<string>>>"
     return map_pages(pages, ["body"], read, outputs)
 
 

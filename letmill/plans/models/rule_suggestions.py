@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from letmill.functions.numbers import parse_number
 from letmill.functions.text import WHITE_SPACE, compact, null_if_empty
+from letmill.functions.urls import serialize_photos
 from letmill.operators.archive import ARRIVAL
-from letmill.operators.fields import RULE_TYPE, constant, parse_value
+from letmill.operators.fields import RULE_TYPE, constant, parse_links, parse_value
 from letmill.operators.html import extract_places
 from letmill.operators.responses import EARLIEST
 from letmill.operators.rows import computed_once, first_per_key, last_per_key, skew_join
@@ -25,10 +26,13 @@ MIN_ACCURACY = 0.6
 # The parsers worth trying for each field, simplest first.
 PARSERS = {
     **dict.fromkeys(["title", "propertytype", "construction_type", "energylabel"], ["text"]),
+    **dict.fromkeys(["furnishedstate", "availablefromdate"], ["text"]),
+    "description": ["lines"],
+    "photos": ["urls", "style_urls"],
     **dict.fromkeys(["street", "streetnr"], ["text", "street", "title_city"]),
     "zipcode": ["compact", "address"],
     "city": ["text", "address", "title_city"],
-    **dict.fromkeys(["price", "deposit", "livingsurface", "totalvolume"], ["amount"]),
+    **dict.fromkeys(["price", "deposit", "servicecosts", "livingsurface", "totalvolume"], ["amount"]),
     **dict.fromkeys(["rooms", "bathrooms", "totalfloors"], ["count"]),
     "bedrooms": ["count", "bedrooms"],
     "construction_year": ["year"],
@@ -42,25 +46,33 @@ def _squeezed(text: Column | str) -> Column:
     return F.lower(F.translate(text, WHITE_SPACE + ".,", ""))
 
 
+def _trace(value: Column) -> Column:
+    """What a page must show to hold this value: no zero decimals, and of a link only the end."""
+    return null_if_empty(_squeezed(F.regexp_replace(F.substring_index(value, "/", -1), r"\.0+\z", "")))
+
+
 def _known_values(archive: DataFrame) -> DataFrame:
     """Per source and URL, the list of `known` fields with their last value."""
     homes = last_per_key(archive.selectExpr("source", "url AS final_url", *ARRIVAL, *PARSERS), _HOME, ARRIVAL)
     values = ", ".join(f"struct('{field}' AS field, cast({field} AS string) AS value)" for field in PARSERS)
-    known = F.transform(
-        F.expr(f"array({values})"), lambda entry: entry.withField("trace", null_if_empty(_squeezed(entry["value"])))
-    )
-    return homes.select(*_HOME, F.filter(known, lambda entry: entry["trace"].isNotNull()).alias("known"))
+    known = F.transform(F.expr(f"array({values})"), lambda entry: entry.withField("trace", _trace(entry["value"])))
+    known = F.filter(known, lambda entry: entry["trace"].isNotNull())
+    return homes.withColumn("photos", serialize_photos("photos")).select(*_HOME, known.alias("known"))
 
 
 def _right_readings(pages: DataFrame) -> DataFrame:
-    """One row per page, place and parser that gives a known value. Only items that show its trace are parsed."""
-    places = computed_once(pages.select(*_HOME, "known", F.inline("places")), "text", _squeezed("item"))
+    """One row per page, place and parser that gives a known value. Only places that show its trace are parsed."""
+    places = pages.select(*_HOME, "known", F.inline("places"))
+    places = computed_once(places, "text", _squeezed(F.array_join("items", "")))
     shown = F.filter("known", lambda entry: F.col("text").contains(entry["trace"]))
     rules = {field: [{"field": field, "parser": parser} for parser in parsers] for field, parsers in PARSERS.items()}
-    trials = places.select(*_HOME, *_PLACE, "item", F.inline(shown)).select(
+    trials = places.select(*_HOME, *_PLACE, "items", F.inline(shown)).select(
         "*", F.posexplode(constant(rules, f"map<string, array<{RULE_TYPE}>>")[F.col("field")]).alias("effort", "rule")
     )
-    trials = computed_once(trials, "read", parse_value(F.col("rule"), F.array("item")))
+
+    rule, items = F.col("rule"), F.col("items")
+    links = F.when(F.col("field") == "photos", serialize_photos(parse_links(rule, items)))
+    trials = computed_once(trials, "read", links.otherwise(parse_value(rule, items)))
     same_text = F.lower(compact("read")) == F.lower(compact("value"))
     return trials.where(same_text | (parse_number("read") == parse_number("value"))).select("*", "rule.parser")
 

@@ -15,7 +15,7 @@ from letmill.plans.inputs import read_accepted
 from letmill.plans.market.rents import approx_rent_quantiles
 from letmill.plans.models.estimates import property_type_fill, rent_estimate
 from letmill.plans.models.rule_suggestions import PARSERS, suggest_rules
-from letmill.schemas import LISTING
+from letmill.schemas import LISTING_FIELDS
 from letmill.sources.rules import Rule, rules_by_layout
 from letmill.sources.tables import read_table
 from tests.plain.values import clean
@@ -142,11 +142,12 @@ def test_suggested_rules_read_held_out_pages(spark, data_dir, record_property):
         )
         for n, row in enumerate(suggested)
     ]
-    assert {"title", "street", "city", "zipcode", "price", "livingsurface", "rooms"} <= {rule.field for rule in rules}
+    fields = {rule.field for rule in rules}
+    assert fields >= {"title", "street", "city", "zipcode", "price", "livingsurface", "rooms", "description", "photos"}
 
     by_source = rules_by_layout(rules, "detail")
     read = extract_fields(
-        details.withColumn("layout", F.col("source")), by_source, {name: LISTING[name] for name in PARSERS}
+        details.withColumn("layout", F.col("source")), by_source, {name: LISTING_FIELDS[name] for name in PARSERS}
     )
     held_out = {
         (row["source"], row["url"]): row for row in in_order(data_dir) if zlib.crc32(row["url"].encode()) % 4 == 0
