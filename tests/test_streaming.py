@@ -4,8 +4,11 @@ import json
 from pathlib import Path
 
 from letmill import streaming
+from letmill.operators.requests import FINGERPRINT
+from letmill.plans.crawl.early_stops import page_completion
+from letmill.plans.crawl.fetching import dedupe_requests
 from tests.sites import detail_page, flat_feed, flat_record, response, site_tables, source
-from tests.support import at, deliver, tuples_of
+from tests.support import assert_same_rows, at, deliver, table_rows, tuples_of
 
 CRAWL = {"source": "a", "crawl_id": 1}
 
@@ -128,3 +131,22 @@ def test_page_decisions_are_revised_and_then_forgotten(spark, tmp_path):
     assert sorted(feed.state(operator).count() for operator in (0, 1)) == [1, 2]
     assert tuples_of(feed.replay_last_batch(), "page_no", "expected", "rented", "decision") == revised
     assert decided(cards=[card(1, 2, "/too-late")], raw_listings=[]) == revised
+
+
+def deliver_in_stored_order(arrivals_dir, data_dir, table, files):
+    rows = table_rows(data_dir, table)
+    for part in range(files):
+        deliver(arrivals_dir, **{table: rows[len(rows) * part // files : len(rows) * (part + 1) // files]})
+
+
+def test_page_decisions_equal_the_batch_job_when_the_logs_are_cut_unevenly(spark, data_dir, tmp_path):
+    feed = Feeder(spark, tmp_path, streaming.update_page_decisions, files_per_batch=1)
+    deliver_in_stored_order(feed.arrivals, data_dir, "cards", 3)
+    deliver_in_stored_order(feed.arrivals, data_dir, "raw_listings", 7)
+    assert_same_rows(feed(), page_completion(spark, data_dir).where("decision <> 'incomplete'").drop("processed"))
+
+
+def test_distinct_requests_equal_the_batch_job_over_many_batches(spark, data_dir, tmp_path):
+    feed = Feeder(spark, tmp_path, streaming.update_distinct_requests, files_per_batch=1)
+    deliver_in_stored_order(feed.arrivals, data_dir, "requests", 10)
+    assert_same_rows(feed().select(FINGERPRINT), dedupe_requests(spark, data_dir).select(FINGERPRINT))
