@@ -121,9 +121,10 @@ class Element:
 
 
 class Page:
-    """A parsed page or fragment: its `root`, and its `elements` in page order, also `by_tag`."""
+    """A parsed page or fragment: its `html`, its `root`, and its `elements` in page order, also `by_tag`."""
 
     def __init__(self, html: str):
+        self.html = html
         self.elements: list[Element] = []
         self.by_tag: dict[str, list[Element]] = defaultdict(list)
         self._current = None

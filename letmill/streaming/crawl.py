@@ -20,8 +20,8 @@ def update_distinct_requests(
 ) -> DataFrame:
     """Append each request of a crawl to `requests` the first time it appears."""
     requests = with_fingerprint(read_arrivals(spark, arrivals_dir, "requests", files_per_batch))
-    fresh = first_arrivals(requests, FINGERPRINT, "requested_at").select(*FINGERPRINT, "request_id")
-    return append_stream(fresh, out_dir, "requests")
+    fresh = first_arrivals(requests.drop("url"), FINGERPRINT, "requested_at")
+    return append_stream(fresh.select(*FINGERPRINT, "request_id"), out_dir, "requests")
 
 
 def update_fetch_health(

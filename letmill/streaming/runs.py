@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,20 @@ from letmill.workspace import setting
 MAX_LATENESS = timedelta(days=3, hours=1)
 MAX_CRAWL_DURATION = timedelta(days=3, hours=1)
 
+_log = logging.getLogger(__name__)
+
+
+def _thinned(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key and Arrow batch. On a stream, Spark would send every copy of a hot key to one task."""
+
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(keep_first, stream.schema)
+
 
 def first_arrivals(stream: DataFrame, keys: list[str], time: str, name: str = "event_time") -> DataFrame:
     """Pass on each key once, and add `time` as the watermarked column `name`.
@@ -25,7 +42,7 @@ def first_arrivals(stream: DataFrame, keys: list[str], time: str, name: str = "e
     A key is forgotten twice the allowed lateness after its first time. That covers copies that
     are stamped up to a crawl's duration later and then arrive as late as allowed.
     """
-    timed = stream.withColumn(name, to_instant(F.col(time)))
+    timed = _thinned(stream, keys).withColumn(name, to_instant(F.col(time)))
     return timed.withWatermark(name, f"{MAX_LATENESS.total_seconds():.0f} seconds").dropDuplicatesWithinWatermark(keys)
 
 
@@ -38,6 +55,9 @@ def run_available(
     with setting(stream.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         query = writer.foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()
+    too_late = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
+    if too_late:
+        _log.warning("%s lacks %d rows that arrived more than %s late", out_dir, too_late, MAX_LATENESS)
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:

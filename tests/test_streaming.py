@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from letmill import streaming
 from letmill.operators.requests import FINGERPRINT
 from letmill.plans.crawl.early_stops import page_completion
@@ -34,7 +36,7 @@ class Feeder:
         return self.spark.read.format("statestore").option("operatorId", operator).load(f"{self.out}/checkpoint")
 
 
-def test_requests_pass_once_and_are_forgotten_later(spark, tmp_path):
+def test_requests_pass_once_and_are_forgotten_later(spark, tmp_path, caplog):
     feed = Feeder(spark, tmp_path, streaming.update_distinct_requests)
 
     def request(number, url, days, **extra):
@@ -46,8 +48,10 @@ def test_requests_pass_once_and_are_forgotten_later(spark, tmp_path):
         requests=[request(4, "/a?y&x#z", 3, request_body=""), request(5, "/late", 3), request(6, "/c", 30, crawl_id=3)]
     )
     assert tuples_of(feed.replay_last_batch(), "request_id") == [(1,), (2,), (3,), (5,), (6,)]
-    feed(requests=[request(7, "/c", 30, crawl_id=3)])
+    assert "late" not in caplog.text
+    feed(requests=[request(7, "/c", 30, crawl_id=3), request(8, "/too-late", 0)])
     assert feed.state(0).count() == 1
+    assert "lacks 1 rows that arrived more than 3 days" in caplog.text
 
 
 def test_late_responses_revise_their_hour(spark, tmp_path):
@@ -133,20 +137,26 @@ def test_page_decisions_are_revised_and_then_forgotten(spark, tmp_path):
     assert decided(cards=[card(1, 2, "/too-late")], raw_listings=[]) == revised
 
 
+@pytest.fixture
+def ordered_dir(tables_root):
+    """A sample whose logs are stored in order of arrival, so that no row in them is too late."""
+    return str(tables_root / "sf0.01")
+
+
 def deliver_in_stored_order(arrivals_dir, data_dir, table, files):
     rows = table_rows(data_dir, table)
     for part in range(files):
         deliver(arrivals_dir, **{table: rows[len(rows) * part // files : len(rows) * (part + 1) // files]})
 
 
-def test_page_decisions_equal_the_batch_job_when_the_logs_are_cut_unevenly(spark, data_dir, tmp_path):
+def test_page_decisions_equal_the_batch_job_when_the_logs_are_cut_unevenly(spark, ordered_dir, tmp_path):
     feed = Feeder(spark, tmp_path, streaming.update_page_decisions, files_per_batch=1)
-    deliver_in_stored_order(feed.arrivals, data_dir, "cards", 3)
-    deliver_in_stored_order(feed.arrivals, data_dir, "raw_listings", 7)
-    assert_same_rows(feed(), page_completion(spark, data_dir).where("decision <> 'incomplete'").drop("processed"))
+    deliver_in_stored_order(feed.arrivals, ordered_dir, "cards", 3)
+    deliver_in_stored_order(feed.arrivals, ordered_dir, "raw_listings", 7)
+    assert_same_rows(feed(), page_completion(spark, ordered_dir).where("decision <> 'incomplete'").drop("processed"))
 
 
-def test_distinct_requests_equal_the_batch_job_over_many_batches(spark, data_dir, tmp_path):
+def test_distinct_requests_equal_the_batch_job_over_many_batches(spark, ordered_dir, tmp_path):
     feed = Feeder(spark, tmp_path, streaming.update_distinct_requests, files_per_batch=1)
-    deliver_in_stored_order(feed.arrivals, data_dir, "requests", 10)
-    assert_same_rows(feed().select(FINGERPRINT), dedupe_requests(spark, data_dir).select(FINGERPRINT))
+    deliver_in_stored_order(feed.arrivals, ordered_dir, "requests", 10)
+    assert_same_rows(feed().select(FINGERPRINT), dedupe_requests(spark, ordered_dir).select(FINGERPRINT))
