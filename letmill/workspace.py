@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +14,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-FULL_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 @cache
@@ -97,16 +97,17 @@ def _file_bytes(spark: SparkSession, uri: str) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows out over all cores if the input files are too few and small to do so.
+    """Deal the rows out over all cores if their scan has fewer splits than there are cores.
 
-    Reading a page costs far more than moving it, so this pays on small inputs. A large input
-    already has a split for every core and is never shuffled.
+    Spark shrinks its splits until every core has one, but not below the cost of opening a file, 4 MB
+    by default. Only an input under that much per core is shuffled, which costs far less than reading it.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    least_split = max(1, spark._jsparkSession.sessionState().conf().filesOpenCostInBytes())
     files = df._jdf.inputFiles()  # stays in the JVM, since a large input lists millions
-    if 0 < len(files) <= cores and sum(_file_bytes(spark, file) for file in files) < cores * FULL_SPLIT_BYTES:
+    if 0 < len(files) < cores and sum(math.ceil(_file_bytes(spark, file) / least_split) for file in files) < cores:
         return df.repartition(cores)
     return df

@@ -42,9 +42,9 @@ def plan_of(spark, data_dir, job, capsys):
 @pytest.mark.parametrize(
     "job", ["extract_cards", "extract_raw_fields", "accepted_pages", "page_change_rates", "crawl_health"]
 )
-def test_bodies_of_a_large_input_are_never_shuffled(spark, small_dir, capsys, monkeypatch, job):
-    monkeypatch.setattr(workspace, "FULL_SPLIT_BYTES", 1)
-    plan = plan_of(spark, small_dir, job, capsys)
+def test_bodies_of_a_large_input_are_never_shuffled(spark, small_dir, capsys, job):
+    with workspace.setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        plan = plan_of(spark, small_dir, job, capsys)
     shuffled = re.findall(r"\(\d+\) \w*Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled and not any("body#" in columns for columns in shuffled)
     assert len(re.findall(r"\(\d+\) MapInArrow", plan)) <= 1
