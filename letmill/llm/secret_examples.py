@@ -65,6 +65,7 @@ ANNOUNCEMENTS = (
 # Values that are no secrets, the places where they stand, and talk about secrets that gives none away.
 HARMLESS = (
     "{word}",
+    "{word}{word}{word}",
     "{word}{d1-4}",
     "{word}_{word}",
     "{d1-16}",

@@ -66,9 +66,10 @@ def _features(words: Words) -> list[crf.Features]:
         return np.searchsorted((0.1, 0.3), marked / np.maximum(np.diff(bounds), 1))
 
     name, punctuation = (lowered.suffixes(3), lowered.suffixes(6)), (between.prefixes(1), between.suffixes(4))
+    jumbled = [(alternation > 0) & (own.lengths >= least) for least in (8, 16, 24, 32)]
     word_before = previous(places, len(vocabulary))
     return [
-        crf.Features.of(0, places, kinds, length, shape, length << 4 | alternation, own.prefixes(4)),
+        crf.Features.of(0, places, kinds, length, shape, length << 4 | alternation, *jumbled, own.prefixes(4)),
         crf.Features.of(1, word_before, *name, shape),
         crf.Features.of(2, previous(word_before, len(vocabulary)), name[1]),
         crf.Features.of(3, following(places, len(vocabulary)), name[1], shape),
