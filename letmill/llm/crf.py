@@ -31,7 +31,8 @@ class Features(NamedTuple):
         """Each kind is an integer per thing, or (integers, their owners). Families have separate weights."""
         kinds = [kind if isinstance(kind, tuple) else (kind, np.arange(len(kind))) for kind in kinds]
         hashes = np.concatenate([mix(values, family << 8 | number) for number, (values, _) in enumerate(kinds)])
-        return cls((hashes >> (64 - SLOT_BITS)).astype(np.intp), np.concatenate([owners for _, owners in kinds]), things)
+        slots = (hashes >> (64 - SLOT_BITS)).astype(np.intp)
+        return cls(slots, np.concatenate([owners for _, owners in kinds]), things)
 
     def count(self) -> int:
         """The number of things."""

@@ -130,7 +130,8 @@ def find_contamination(
     split into parts of about that size, with one scan each and the same result. See the package for
     the rules on odd rows.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(whole_text, fields))).alias("text"))
+    text = F.explode(F.array(*map(whole_text, fields))).alias("text")
+    items = benchmark.select(F.col("item_id").cast("string"), text)
     items = add_batched(items, F.col("text"), partial(_windows, window=window), "windows array<binary>")
     windows = store_step(items.select("item_id", F.explode("windows").alias("window")))
     parts = math.ceil((windows.agg(F.sum(F.length("window"))).first()[0] or 0) / max_automaton_bytes)

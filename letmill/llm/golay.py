@@ -33,7 +33,7 @@ _BIT_SYNDROMES = [_remainder(1 << bit) for bit in range(WORD_BITS)]
 
 def _syndrome(word: Column) -> Column:
     """The remainder of `word` by the generator, as eleven parity checks."""
-    masks = [sum((value >> check & 1) << bit for bit, value in enumerate(_BIT_SYNDROMES)) for check in range(CHECK_BITS)]
+    masks = [sum((own >> check & 1) << bit for bit, own in enumerate(_BIT_SYNDROMES)) for check in range(CHECK_BITS)]
     parities = (F.bit_count(word.bitwiseAND(mask)).bitwiseAND(1) for mask in masks)
     return reduce(add, (F.shiftleft(parity, check) for check, parity in enumerate(parities)))
 

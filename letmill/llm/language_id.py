@@ -118,7 +118,8 @@ def train_language_model(
     labels = label_of_text[owners_of(words.bounds())]
     lexicon, (order, starts) = _lexicon(vocabulary, places, labels), _spliced(words.bounds())
     features = _features(vocabulary, places[order], lexicon)
-    return LanguageModel(languages.tolist(), lexicon, crf.fit(features, starts, labels[order], len(languages), TRAINING_PASSES))
+    chain = crf.fit(features, starts, labels[order], len(languages), TRAINING_PASSES)
+    return LanguageModel(languages.tolist(), lexicon, chain)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -51,7 +51,8 @@ def _tokens(line: Column) -> Column:
 
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The place of each line whose leaf has enough texts for a template to recur, with hashes of both."""
-    lines = docs.select(document_key().alias("key"), "text").select("key", F.posexplode(_lines()).alias("line_no", "raw"))
+    texts = docs.select(document_key().alias("key"), "text")
+    lines = texts.select("key", F.posexplode(_lines()).alias("line_no", "raw"))
     lines = computed_once(lines, "tokens", _tokens(F.col("raw"))).where(F.size("tokens") > 0)
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
     lines = store_step(lines.select("key", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("line")))

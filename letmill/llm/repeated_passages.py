@@ -55,7 +55,8 @@ def _windows(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     def read(found: Column) -> dict[str, Column]:
         def with_contents(words: Column, stretch: Column) -> Column:
             starts = F.sequence(stretch["start"], stretch["end"] - window)
-            return stretch.withField("contents", F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, window))))
+            contents = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, window)))
+            return stretch.withField("contents", contents)
 
         hashes = F.transform(words_of(whole_text()), lambda word: F.xxhash64(word))
         filled = bind(hashes, lambda words: F.transform(found["stretches"], lambda it: with_contents(words, it)))
@@ -114,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         removed = F.coalesce(found["spans"], F.array())
         return {
             "removed_spans": removed,
-            "n_removed": F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, it: total + it["end"] - it["start"]),
+            "n_removed": F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, it: n + it["end"] - it["start"]),
             "text": F.when(found.isNull(), F.col("text")).otherwise(_without(F.col("text"), found["spans"])),
         }
 

@@ -80,7 +80,17 @@ HARMLESS = (
     "/{word}/{word}/{word}_{d1-2}",
     "get{Word}{Word}{Word}By{Word}",
 )
-PLACES = ("%s", "%s", "id=%s", "name: %s", 'user = "%s"', '"version": "%s"', "HOST='%s'", "the number is %s", "--out %s")
+PLACES = (
+    "%s",
+    "%s",
+    "id=%s",
+    "name: %s",
+    'user = "%s"',
+    '"version": "%s"',
+    "HOST='%s'",
+    "the number is %s",
+    "--out %s",
+)
 MENTIONS = ("the password is {word}", "a token of {word}", "secret {word}", "password {word}", "key: {word}")
 
 

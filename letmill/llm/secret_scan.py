@@ -44,7 +44,8 @@ def _shapes(spellings: Spellings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     changes = (broad != np.roll(broad, 1)) & (spellings.owners == np.roll(spellings.owners, 1))
     changes[:1] = False
     kinds = np.bitwise_or.reduceat(bits, spellings.bounds[:-1]).astype(np.int64)
-    return kinds, np.searchsorted(_LENGTH_STEPS, spellings.lengths, "right"), 5 * spellings.totals(changes) // spellings.lengths
+    length = np.searchsorted(_LENGTH_STEPS, spellings.lengths, "right")
+    return kinds, length, 5 * spellings.totals(changes) // spellings.lengths
 
 
 def _features(words: Words) -> list[crf.Features]:

@@ -52,7 +52,8 @@ def _signatures(texts: pa.Array, samples: int) -> np.ndarray:
     words = Words.of(texts)
     spellings, spelling_of_word = distinct(words.strings())
     terms, term_of_spelling = distinct(pc.utf8_lower(spellings))
-    pairs, weights = np.unique((owners_of(words.bounds()) << 32) | term_of_spelling[spelling_of_word], return_counts=True)
+    occurrences = (owners_of(words.bounds()) << 32) | term_of_spelling[spelling_of_word]
+    pairs, weights = np.unique(occurrences, return_counts=True)
     weighted, bid_of_pair = distinct(pa.array((weights << 32) | (pairs & 0xFFFFFFFF)))
     weighted = weighted.to_numpy()
     hashes, log_weights = hash_strings(terms)[weighted & 0xFFFFFFFF], np.log(weighted >> 32).astype(np.float32)

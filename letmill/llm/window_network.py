@@ -32,7 +32,7 @@ def contexts_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn each column of `logits` into exponentials in place. Gives their sums, and the log-probability of `chosen`."""
+    """Turn `logits` into exponentials in place. Gives each column's sum, and its log-probability of `chosen`."""
     logits -= logits.max(axis=0)
     picked = logits[chosen, np.arange(len(chosen))]
     sums = np.exp(logits, out=logits).sum(axis=0)

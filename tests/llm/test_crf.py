@@ -25,7 +25,8 @@ def test_matches_enumerating_all_paths(monkeypatch, block):
         paths = np.array(list(product(range(3), repeat=len(places))))
         odds = np.exp(scores[paths, places].sum(axis=1) + model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
         assert best[places].tolist() == paths[odds.argmax()].tolist()
-        assert np.allclose(marginals[:, places], [odds @ (paths == label) / odds.sum() for label in range(3)], atol=1e-5)
+        expected = [odds @ (paths == label) / odds.sum() for label in range(3)]
+        assert np.allclose(marginals[:, places], expected, atol=1e-5)
 
 
 def test_a_long_sequence_with_a_long_memory():
@@ -40,7 +41,7 @@ def test_a_long_sequence_with_a_long_memory():
     expected, starts = (left * own * right).T, crf.sequence_starts(bounds)
     assert np.allclose(model.marginals(scores, starts), expected / expected.sum(axis=0), atol=1e-3)
     path = model.best_path(scores, starts)
-    total = scores[path, np.arange(len(path))].sum(dtype=float) + model.transitions[path[:-1], path[1:]].sum(dtype=float)
+    total = np.append(scores[path, np.arange(len(path))], model.transitions[path[:-1], path[1:]]).sum(dtype=float)
     assert total == pytest.approx(reached.max(), abs=1e-2)
 
 

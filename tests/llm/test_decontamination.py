@@ -55,7 +55,8 @@ def test_hits_point_into_the_original_text(spark, quiz, max_automaton_bytes):
     found = rows_of(find_contamination(documents(spark, rows, 1), quiz, ["question", "answer"], 4, max_automaton_bytes))
     assert len(found) == len(rows) and [row["doc_id"] for row in found if row["contaminated"]] == [1, 1]
     row = next(row for row in found if row["contaminated"])
-    assert [text[hit["start"] : hit["end"]] for hit in row["hits"]] == ["What_is the façade made of", "RED, brick", "Nameless"]
+    quoted = [text[hit["start"] : hit["end"]] for hit in row["hits"]]
+    assert quoted == ["What_is the façade made of", "RED, brick", "Nameless"]
     assert (row["item_ids"], row["n_hit"], row["n_words"]) == (["10", "2"], 9, 17)
 
 

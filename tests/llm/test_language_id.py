@@ -11,7 +11,11 @@ from tests.llm.corpus import documents, prose
 from tests.support import rows_of, table_rows, tuples_of
 
 # Three made-up languages, of which the first two share some syllables.
-LANGUAGES = {"aa": ["ka", "lo", "mi", "de", "en"], "bb": ["sch", "ung", "ber", "de", "en"], "cc": ["да", "не", "ст", "ов"]}
+LANGUAGES = {
+    "aa": ["ka", "lo", "mi", "de", "en"],
+    "bb": ["sch", "ung", "ber", "de", "en"],
+    "cc": ["да", "не", "ст", "ов"],
+}
 
 
 def test_held_out_accuracy(spark, corpus_dir):
@@ -36,7 +40,8 @@ def test_words_are_labelled_where_the_language_switches(spark, labelled):
     model = train_language_model(labelled, rows_per_language=40)
     parts = ["Kalo de en miloka lomi kami de loka", "schung de en berung ungber", "дане стов"]
     (row,) = rows_of(identify_languages(documents(spark, [(1, "« " + ", 42 ".join(parts))]), model))
-    assert [(span["lang"], row["text"][span["start"] : span["end"]]) for span in row["lang_spans"]] == list(zip(LANGUAGES, parts))
+    spans = [(span["lang"], row["text"][span["start"] : span["end"]]) for span in row["lang_spans"]]
+    assert spans == list(zip(LANGUAGES, parts))
     assert model.languages == list(LANGUAGES) and row["lang_pred"] == "aa"
     assert row["score"] == pytest.approx(8 / 15, abs=0.08)
 

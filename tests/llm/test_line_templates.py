@@ -43,7 +43,7 @@ def test_matches_a_sequential_version(spark, corpus_dir, corpus):
 
 def pages(count):
     return [
-        (n, f"Page {n} of 9{n}\r\n{prose(n, 12)}\n\nThis post was written by {prose(n, 1)}{'x' * n} for us\n{n} 1{n} 2{n}")
+        (n, f"Page {n} of 9{n}\r\n{prose(n, 12)}\n\nThis post was written by A{'n' * n}a for us\n{n} 1{n} 2{n}")
         for n in range(count)
     ]
 
@@ -54,7 +54,7 @@ def test_variable_fields_are_generalised(spark):
 
 
 def test_the_first_text_and_its_copies_can_keep_a_template(spark):
-    rows = [*pages(6), (7, pages(1)[0][1]), (None, "Page 1 of 2"), *((n, "often copied\nas a whole") for n in range(10, 30))]
+    rows = [*pages(6), (7, pages(1)[0][1]), (None, "Page 1 of 2"), *((n, "copied\nas a whole") for n in range(10, 30))]
     result = dict(tuples_of(drop_recurring_lines(documents(spark, rows), keep_first=True), "doc_id", "text"))
     assert result == dict(rows) | {None: ""} | {n: f"{prose(n, 12)}\n\n{n} 1{n} 2{n}" for n in range(1, 6)}
 

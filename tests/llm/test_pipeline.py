@@ -22,8 +22,10 @@ def test_every_stage_takes_effect(spark, corpus_dir):
     _, clear, trimmed, single, clean, encoded = results
     assert all(docs.dtypes == stored.dtypes for docs in (clear, trimmed, single, clean))
     lettered = ids_of(stored.where(r"text RLIKE '\\p{L}'"))
-    assert ids_of(clear) <= lettered and len(ids_of(clear)) > 0.99 * len(lettered) and not ids_of(clear.where("lang IS NULL"))
-    licensed = [docs.where("text LIKE '%\nAll rights reserved.'").select("text").distinct() for docs in (clear, trimmed)]
+    assert ids_of(clear) <= lettered and len(ids_of(clear)) > 0.99 * len(lettered)
+    assert not ids_of(clear.where("lang IS NULL"))
+    notice = "text LIKE '%\nAll rights reserved.'"
+    licensed = [docs.where(notice).select("text").distinct() for docs in (clear, trimmed)]
     assert licensed[0].count() > 1 >= licensed[1].count() and not ids_of(trimmed.where("n_chars <> length(text)"))
     groups = {row["component_id"] for row in rows_of(near_duplicate_groups(trimmed))}
     assert ids_of(single) == groups and single.count() == single.select("text").distinct().count() < trimmed.count()

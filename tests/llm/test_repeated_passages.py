@@ -33,7 +33,8 @@ def brute_force(corpus, window):
 
 def test_matches_brute_force(spark, corpus_dir, corpus):
     expected = [
-        {"doc_id": doc_id, "n_words": len(own), "n_removed": len(own) - len(kept), "kept_sha256": sha256(" ".join(kept))}
+        {"doc_id": doc_id, "n_words": len(own), "n_removed": len(own) - len(kept)}
+        | {"kept_sha256": sha256(" ".join(kept))}
         for doc_id, own, kept in brute_force(corpus, 50)
     ]
     assert any(0 < row["n_removed"] < row["n_words"] for row in expected)
@@ -51,7 +52,8 @@ def test_runs_periods_and_cut_passages(spark, window):
 
     rows = [(n, " ".join(word for _ in range(dice.randint(1, 4)) for word in piece())) for n in range(300)]
     result = rows_of(remove_repeated_passages(documents(spark, rows), window))
-    assert {row["doc_id"]: words(row["text"]) for row in result} == {n: kept for n, _, kept in brute_force(rows, window)}
+    expected = {doc_id: kept for doc_id, _, kept in brute_force(rows, window)}
+    assert {row["doc_id"]: words(row["text"]) for row in result} == expected
 
 
 def test_spans_and_layout_of_the_rest(spark):

@@ -53,12 +53,13 @@ def test_no_pair_is_lost_in_any_bucket(spark, max_distance, crowded):
     values = {centre ^ sum(1 << bit for bit in dice.sample(range(64), dice.randint(0, 3))) for centre in picks}
     rows = spark.createDataFrame([(value - (value >> 63 << 64),) for value in values], "fingerprint bigint")
     found = {frozenset(value % 2**64 for value in pair) for pair in near_pairs(rows, max_distance, crowded).collect()}
-    assert found == {frozenset(pair) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance}
+    near = [(one, other) for one, other in combinations(values, 2) if (one ^ other).bit_count() <= max_distance]
+    assert found == set(map(frozenset, near))
 
 
 def test_one_row_of_each_group_stays(spark):
     long = prose(1, 5000)
-    rows = [(5, long), (3, long + " more"), (None, long), (7, "twice"), (7, "twice"), (None, "alone"), (8, None), (9, "")]
+    rows = [(5, long), (3, long + " more"), (None, long), (7, "two"), (7, "two"), (None, "alone"), (8, None), (9, "")]
     docs = documents(spark, rows).select(F.create_map(F.lit("a"), F.lit(1)).alias("rest"), "text", "doc_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and tuples_of(kept, "doc_id") == [(3,), (7,), (8,), (None,)]
