@@ -5,15 +5,14 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letmill.functions.addresses import name_key
 from letmill.operators.archive import MAX_RENT, MIN_RENT, has_plausible_rent, latest_rows, town
-from letmill.operators.rows import skew_join
+from letmill.operators.rows import last_per_key, skew_join
 from letmill.schemas import HOME
 from letmill.sources.tables import read_table
 from letmill.workspace import materialize
@@ -21,10 +20,11 @@ from letmill.workspace import materialize
 LEARN_BEFORE = date(2024, 2, 5)
 SIZES = ("livingsurface", "totalvolume", "rooms", "bedrooms", "bathrooms", "totalfloors")
 
-# Features are hashed and kinds are limited, so neither model grows with the data.
+# Features are hashed, so the rent model does not grow with the data.
 RENT_FEATURES = 512
-TYPE_FEATURES = 2**13
-MAX_KINDS = 50
+
+# A clue counts as if this many more homes had contradicted it, so one that few homes share weighs less.
+CLUE_PRIOR_HOMES = 1
 
 # A town's rent level is pulled towards the overall level as if it had this many average homes more.
 TOWN_PRIOR_HOMES = 1
@@ -74,31 +74,28 @@ def rent_estimate(spark: SparkSession, data_dir: str, learn_before: date = LEARN
     return skew_join(scored.where("NOT is_earlier"), towns, ["town"], "left").selectExpr(*HOME, "price", estimate)
 
 
-def _type_features(homes: DataFrame) -> DataFrame:
-    """The words of the whole description, and each size in a coarse and a fine logarithmic band."""
-    words = F.regexp_extract_all(F.lower(F.ifnull("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    bands = (f"concat_ws(':', '{size}', {steps}, floor({steps} * ln({size})))" for size in SIZES for steps in (2, 5))
-    terms = F.concat(words, F.expr(f"array({', '.join(bands)})"))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=TYPE_FEATURES, binary=True)
-    return hasher.transform(homes.withColumn("terms", terms))
+def _clues() -> Column:
+    """The words of the whole description, each size's logarithmic band, and an empty clue that all homes share."""
+    words = F.regexp_extract_all(F.lower(F.ifnull("description", F.lit(""))), F.lit(r"\p{L}[\p{L}\p{N}_]*|\p{N}+"), 0)
+    bands = (F.expr(f"concat_ws(':', '{size}', floor(2 * ln({size})), '')") for size in SIZES)
+    return F.array_union(words, F.array(F.lit(""), *bands))
 
 
 def property_type_fill(spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE) -> DataFrame:
     """A predicted kind for every home that is newer than `learn_before` or whose site names no kind.
 
-    A multinomial logistic regression chooses among the commonest kinds of the earlier homes.
+    The model is a decision list: every clue points to the kind that it most often came with, and a
+    home follows its most reliable clue. It is a table with a row per clue, so it holds any number of kinds.
     """
-    homes = _type_features(_homes(spark, data_dir, learn_before, "description"))
-    teaches = F.col("is_earlier") & F.isnotnull("known_type")
-    homes = materialize(homes.select(*HOME, "known_type", "features", teaches.alias("teaches")))
-    examples, others = homes.where("teaches"), homes.where("NOT teaches")
-
-    commonest = examples.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").take(MAX_KINDS)
-    kinds = F.lit([row.known_type for row in commonest]).cast("array<string>")
-    if len(commonest) < 2:
-        scored = others.withColumn("prediction", F.lit(0))
-    else:
-        labelled = examples.withColumn("label", F.array_position(kinds, F.col("known_type")) - 1).where("label >= 0")
-        learner = LogisticRegression(family="multinomial", maxIter=20, regParam=1e-3, standardization=False)
-        scored = learner.fit(labelled).transform(others)
-    return scored.select(*HOME, "known_type", F.get(kinds, F.col("prediction").cast("int")).alias("predicted_type"))
+    teaches = (F.col("is_earlier") & F.isnotnull("known_type")).alias("teaches")
+    homes = _homes(spark, data_dir, learn_before, "description")
+    homes = materialize(homes.select(*HOME, "known_type", teaches, _clues().alias("clues")))
+    clues = homes.select(*HOME, "known_type", "teaches", F.explode("clues").alias("clue"))
+
+    counts = clues.where("teaches").groupBy("clue", "known_type").count()
+    decisions = counts.groupBy("clue").agg(
+        F.max(F.struct("count", "known_type"))["known_type"].alias("predicted_type"),
+        (F.max("count") / (F.sum("count") + CLUE_PRIOR_HOMES)).alias("reliability"),
+    )
+    followed = skew_join(clues.where("NOT teaches"), decisions, ["clue"], "left")
+    return last_per_key(followed, HOME, ["reliability", "predicted_type"]).select(*HOME, "known_type", "predicted_type")
