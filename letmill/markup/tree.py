@@ -24,6 +24,16 @@ SECTIONS = set(
 ROW_GROUPS = {"thead", "tbody", "tfoot"}
 CELLS = {"td", "th"}
 TABLE = {"table"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+BLOCKS = SECTIONS | ROW_GROUPS | CELLS | {"address", "button", "caption", "div", "noscript", "p", "select", "tr"}
+FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
+
+# The elements that a browser puts between an open one and a start tag.
+IMPLIED = {
+    ("table", "tr"): ["tbody"],
+    **{("table", cell): ["tbody", "tr"] for cell in CELLS},
+    **{(group, cell): ["tr"] for group in ROW_GROUPS for cell in CELLS},
+}
 
 # What a start tag ends if it is still open: (elements ended, elements that shield them).
 _PARAGRAPH = ({"p"}, {"table", "button"})
@@ -38,6 +48,9 @@ ENDS = {
     "a": [({"a"}, SECTIONS)],
 }
 
+# For pages whose authors never close a paragraph: it runs on through other blocks, up to the next one.
+_LONG_PARAGRAPH_ENDS = {tag: [end for end in ends if end is not _PARAGRAPH or tag == "p"] for tag, ends in ENDS.items()}
+
 # Elements that a visitor does not see, and elements that do not break the line.
 HIDDEN = {"head", "script", "style"}
 INLINE = {"a", "b", "em", "font", "i", "img", "span", "strong", "sub", "sup", "u"}
@@ -123,10 +136,13 @@ class Element:
 class Page:
     """A parsed page or fragment: its `html`, its `root`, and its `elements` in page order, also `by_tag`."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, long_paragraphs: bool = False):
         self.html = html
         self.elements: list[Element] = []
         self.by_tag: dict[str, list[Element]] = defaultdict(list)
+        self._ends = _LONG_PARAGRAPH_ENDS if long_paragraphs else ENDS
+        self._open_by_tag: dict[str, list[Element]] = defaultdict(list)
+        self._overdue: set[Element] = set()
         self._current = None
         self.root = self._open("html", {})
         self._head = self._open("head", {})
@@ -160,20 +176,24 @@ class Page:
             for element in self.by_tag[tag]:
                 element.attrs = attrs | element.attrs
             return
-        for tags, shields in ENDS.get(tag, ()):
+        for tags, shields in self._ends.get(tag, ()):
             self._end(tags, shields)
+        for implied in IMPLIED.get((self._current.tag, tag), ()):
+            self._open(implied, {})
         element = self._open(tag, attrs)
         if tag in VOID:
-            self._current = element.parent
+            self._close(element)
 
     def _end_tag(self, tag: str) -> None:
-        current = self._current
         if tag in FRAME:
             return
-        if tag == current.tag:
-            current.end, self._current = len(self.elements), current.parent
-        elif not self._end((tag,), TABLE) and tag in ("p", "br"):
-            self._current = self._open(tag, {}).parent
+        if tag == self._current.tag:
+            self._close(self._current)
+        elif not self._end(HEADINGS if tag in HEADINGS else (tag,), TABLE if tag in BLOCKS else BLOCKS):
+            if tag in ("p", "br"):
+                self._close(self._open(tag, {}))
+            elif tag in FORMATTING:
+                self._overdue.update(self._open_by_tag[tag][-1:])
 
     def _text(self, text: str) -> None:
         if self._current is self._head and text.strip():
@@ -190,19 +210,32 @@ class Page:
             self._current.children.append(element)
         self.elements.append(element)
         self.by_tag[tag].append(element)
+        self._open_by_tag[tag].append(element)
         self._current = element
         return element
 
+    def _close(self, element: Element) -> None:
+        """End an element and all inside it, and then any formatting whose end tag had to wait for a block."""
+        current = self._current
+        while current and (current.start >= element.start or current in self._overdue):
+            self._open_by_tag[current.tag].pop()
+            current.end, current = len(self.elements), current.parent
+        self._current = current
+
+    def _innermost(self, tags) -> int:
+        """The start of the nearest open element among `tags`, or -1."""
+        nearest = -1
+        for tag in tags:
+            if (stack := self._open_by_tag.get(tag)) and stack[-1].start > nearest:
+                nearest = stack[-1].start
+        return nearest
+
     def _end(self, tags, shields) -> bool:
-        """End the nearest open element among `tags`, and all inside it, unless a shield is nearer."""
-        element = self._current
-        while element.tag not in tags:
-            if element.tag in shields or element.parent is None:
-                return False
-            element = element.parent
-        while self._current is not element.parent:
-            self._current.end = len(self.elements)
-            self._current = self._current.parent
+        """End the nearest open element among `tags`, unless a shield is nearer."""
+        start = self._innermost(tags)
+        if start < 0 or (start < self._current.start and start < self._innermost(shields)):
+            return False
+        self._close(self.elements[start])
         return True
 
     def _leave_head(self):
