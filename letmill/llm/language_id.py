@@ -92,7 +92,9 @@ class LanguageModel:
         bounds, names = words.bounds(), pa.array([*self.languages, UNDETERMINED])
         starts, owners, sizes = crf.sequence_starts(bounds), owners_of(bounds), np.diff(bounds)
         chances = self.chain.marginals(self.chain.scores(_features(vocabulary, places, self.lexicon)), starts)
-        shares = np.stack([np.bincount(owners, row, count) for row in chances]) / np.maximum(sizes, 1)
+        _, repeats = distinct(pa.array((owners << 32) | places))
+        votes = np.stack([np.bincount(owners, row, count) for row in chances / np.bincount(repeats)[repeats]])
+        shares = votes / np.where(sizes > 0, votes.sum(axis=0), 1)
         best = np.where(sizes > 0, shares.argmax(axis=0), len(self.languages))
         labels = chances.argmax(axis=0)
         switches = starts | (labels != np.roll(labels, 1))
@@ -114,6 +116,9 @@ def train_language_model(
     words, vocabulary, places = _read(pa.array([row.text for row in sample], pa.string()))
     if not len(words):
         return LanguageModel()
+    # A phrase that comes back, as boilerplate does under any label, teaches only the first time.
+    _, fresh = np.unique((np.roll(places, 1) << 32) | places, return_index=True)
+    words, places = words.only(np.sort(fresh)), places[np.sort(fresh)]
     languages, label_of_text = np.unique([row.label for row in sample], return_inverse=True)
     labels = label_of_text[owners_of(words.bounds())]
     lexicon, (order, starts) = _lexicon(vocabulary, places, labels), _spliced(words.bounds())
@@ -126,9 +131,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its `score`, and `lang_spans`: the stretches in one language, by code point.
 
     Forward-backward gives every word a probability for each language, from `text` alone. `lang_pred`
-    has the highest mean, which is the `score`; a tie goes to the first in alphabetical order. A text
-    that is null or has no letter is `und` with score 0, as is any text if no language was learned.
-    See the package for the rules on odd rows.
+    has the highest mean over the text's different words, which is the `score`, so a repeated phrase
+    cannot outvote the rest. A tie goes to the first in alphabetical order. A text that is null or has
+    no letter is `und` with score 0, as is any text if no language was learned. See the package for the
+    rules on odd rows.
     """
     # The arrays of a slice have a row per language, so slices shrink as languages are added.
     max_bytes = SLICE_BYTES * 4 // max(4, len(model.languages))

@@ -102,7 +102,7 @@ class Words:
         return np.searchsorted(self.starts, self.text_bounds)
 
     def only(self, kept: np.ndarray) -> Words:
-        """The words that `kept` marks."""
+        """The words that `kept` marks or numbers."""
         return replace(self, starts=self.starts[kept], ends=self.ends[kept])
 
     def _every_other(self, first: int) -> pa.Array:

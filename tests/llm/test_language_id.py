@@ -43,7 +43,12 @@ def test_words_are_labelled_where_the_language_switches(spark, labelled):
     spans = [(span["lang"], row["text"][span["start"] : span["end"]]) for span in row["lang_spans"]]
     assert spans == list(zip(LANGUAGES, parts))
     assert model.languages == list(LANGUAGES) and row["lang_pred"] == "aa"
-    assert row["score"] == pytest.approx(8 / 15, abs=0.08)
+    assert row["score"] == pytest.approx(7 / 13, abs=0.08)
+
+
+def test_a_repeated_phrase_neither_teaches_nor_outvotes(spark, labelled):
+    padded = labelled.where("lang IN ('aa', 'bb')").withColumn("text", F.concat("text", F.lit(" Kalo mi." * 200)))
+    assert identify_languages(padded, train_language_model(padded)).where("lang_pred <> lang").isEmpty()
 
 
 def test_the_model_does_not_depend_on_partitioning(labelled):
