@@ -93,7 +93,8 @@ class LanguageModel:
         starts, owners, sizes = crf.sequence_starts(bounds), owners_of(bounds), np.diff(bounds)
         chances = self.chain.marginals(self.chain.scores(_features(vocabulary, places, self.lexicon)), starts)
         _, repeats = distinct(pa.array((owners << 32) | places))
-        votes = np.stack([np.bincount(owners, row, count) for row in chances / np.bincount(repeats)[repeats]])
+        weights = (np.bincount(repeats) ** -0.5)[repeats]
+        votes = np.stack([np.bincount(owners, row * weights, count) for row in chances])
         shares = votes / np.where(sizes > 0, votes.sum(axis=0), 1)
         best = np.where(sizes > 0, shares.argmax(axis=0), len(self.languages))
         labels = chances.argmax(axis=0)
@@ -131,10 +132,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its `score`, and `lang_spans`: the stretches in one language, by code point.
 
     Forward-backward gives every word a probability for each language, from `text` alone. `lang_pred`
-    has the highest mean over the text's different words, which is the `score`, so a repeated phrase
-    cannot outvote the rest. A tie goes to the first in alphabetical order. A text that is null or has
-    no letter is `und` with score 0, as is any text if no language was learned. See the package for the
-    rules on odd rows.
+    has the highest mean, which is the `score`. A word that occurs n times weighs the root of n, so a
+    repeated phrase hardly outvotes the rest. A tie goes to the first in alphabetical order. A text that
+    is null or has no letter is `und` with score 0, as is any text if no language was learned. See the
+    package for the rules on odd rows.
     """
     # The arrays of a slice have a row per language, so slices shrink as languages are added.
     max_bytes = SLICE_BYTES * 4 // max(4, len(model.languages))
