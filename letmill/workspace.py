@@ -1,10 +1,11 @@
-"""Where jobs keep intermediate results, and how they make sure that every core has work."""
+"""Where jobs keep their results, and how they make sure that every core has work."""
 
 from __future__ import annotations
 
 import math
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
+        if folder.startswith("file:") and not context.master.startswith("local"):
+            warnings.warn(f"{folder} must be the same mounted folder on every machine of the cluster.", stacklevel=1)
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
@@ -91,9 +94,49 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _file_bytes(spark: SparkSession, uri: str) -> int:
-    file_system, location = _on_file_system(spark, spark._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(location).getLen()
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as Spark reads it, with the scheme and host of its file system."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of a small folder; none if it does not exist."""
+    file_system, location = _on_file_system(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)] if exists(spark, folder) else []
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which every file system does in one step."""
+    file_system, location = _on_file_system(spark, path)
+    file_system.create(location, False).close()
+
+
+def vacated(spark: SparkSession, path: str) -> str:
+    """`path`, free for a job to write to. What an earlier run left there is kept in `_replaced` beside it."""
+    file_system, location = _on_file_system(spark, qualified(spark, path))
+    if file_system.exists(location):
+        _, aside = _on_file_system(spark, f"{location.getParent()}/_replaced/{location.getName()}-{uuid.uuid4().hex}")
+        if not (file_system.mkdirs(aside.getParent()) and file_system.rename(location, aside)):
+            raise OSError(f"The earlier output in {path} could not be set aside.")
+    return path
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session deals a shuffle."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of `df` is within the session's limit for broadcasts."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -108,6 +151,5 @@ def spread(df: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     least_split = max(1, spark._jsparkSession.sessionState().conf().filesOpenCostInBytes())
     files = df._jdf.inputFiles()  # stays in the JVM, since a large input lists millions
-    if 0 < len(files) < cores and sum(math.ceil(_file_bytes(spark, file) / least_split) for file in files) < cores:
-        return df.repartition(cores)
-    return df
+    splits = (math.ceil(stored_bytes(spark, spark._jvm.java.net.URI(file)) / least_split) for file in files)
+    return df.repartition(cores) if 0 < len(files) < cores and sum(splits) < cores else df
