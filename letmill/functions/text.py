@@ -11,7 +11,7 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 )
 
 # The fixed headings above a description, and the markers that announce its translation.
-DESCRIPTION_HEADING = r"\AOmschrijving(?:\n|\z)(?:English translation below(?:\n|\z))?"
+DESCRIPTION_HEADING = r"\AOmschrijving(?:\r?\n|\z)(?:English translation below(?:\r?\n|\z))?"
 TRANSLATION_MARKER = r"\*English\*|(?<![^\n])--"
 
 

@@ -51,18 +51,19 @@ def _without_dot_segments(url: Column) -> Column:
     return F.concat(origin, F.array_join(kept, "/"), rest)
 
 
-def absolute_url(link: Column, base: Column | str) -> Column:
-    """Resolve a link against its page by RFC 3986. A link with a scheme stays as it is."""
+def absolute_url(link: Column, base: Column | str, keep_absolute: bool = False) -> Column:
+    """Resolve a link against its page by RFC 3986. With `keep_absolute`, one with a scheme keeps its dot segments."""
     origin = F.regexp_extract(base, _PARTS, 1)
     folder = F.regexp_replace(F.regexp_extract(base, _PARTS, 2), r"/[^/]*\z|\A\z", "/")
     prefix = (
-        F.when(link.startswith("//"), F.regexp_extract(base, _SCHEME, 0))
+        F.when(link.rlike(_SCHEME), "")
+        .when(link.startswith("//"), F.regexp_extract(base, _SCHEME, 0))
         .when(link.startswith("/"), origin)
         .otherwise(F.concat(origin, folder))
     )
     joined = F.concat(prefix, link)
     return (
-        F.when(link.rlike(_SCHEME), link)
+        F.when(F.lit(keep_absolute) & link.rlike(_SCHEME), link)
         .when(link.rlike(r"\A(?:#|\z)"), F.concat(without_fragment(base), link))
         .when(link.startswith("?"), F.concat(F.regexp_extract(base, r"\A[^?#]*", 0), link))
         .when(joined.contains("/."), _without_dot_segments(joined))
@@ -70,10 +71,10 @@ def absolute_url(link: Column, base: Column | str) -> Column:
     )
 
 
-def absolute_urls(links: Column | str, base: Column | str) -> Column:
+def absolute_urls(links: Column | str, base: Column | str, keep_absolute: bool = False) -> Column:
     """The non-blank links of a list, with JSON-escaped slashes undone, resolved and in order."""
     cleaned = F.transform(links, lambda link: F.replace(clean_text(link), F.lit("\\/"), F.lit("/")))
-    return F.filter(F.transform(cleaned, lambda link: absolute_url(link, base)), F.isnotnull)
+    return F.filter(F.transform(cleaned, lambda link: absolute_url(link, base, keep_absolute)), F.isnotnull)
 
 
 def style_url(style: Column | str) -> Column:

@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT DISTINCT record_id,
         string_split(regexp_replace(description, '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g'), chr(10)) AS lines,
-        CASE WHEN lines[1] <> 'Omschrijving' THEN 1 WHEN lines[2] = 'English translation below' THEN 3 ELSE 2 END AS first_line,
+        CASE WHEN NOT regexp_full_match(lines[1], 'Omschrijving\r?') THEN 1
+            WHEN regexp_full_match(lines[2], 'English translation below\r?') THEN 3 ELSE 2 END AS first_line,
         chr(10) || array_to_string(lines[first_line:], chr(10)) AS rest,
         split_part(split_part(rest, '*English*', 1), chr(10) || '--', 1) AS kept
     FROM raw_listings

@@ -79,6 +79,6 @@ def clean_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_photo_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's photo links, made absolute and joined in page order."""
-    links = F.ifnull(urls.absolute_urls("photos", "url"), F.array())
+    links = F.ifnull(urls.absolute_urls("photos", "url", keep_absolute=True), F.array())
     records = _records(spark, data_dir, "url", "photos").select("record_id", links.alias("photos"))
     return records.withColumns({"photos": urls.serialize_photos("photos"), "photo_count": F.size("photos")})

@@ -78,14 +78,15 @@ def numeric_date(text):
         return None
 
 
-def resolve(link, base):
+def resolve(link, base, keep_absolute=False):
     if link is None or re.match("[A-Za-z][A-Za-z0-9+.-]*:", link):
-        return link
+        parts = not keep_absolute and re.fullmatch(r"([^/]*//[^/?#]*)(?=/)(.*/\..*)", link or "")
+        return urljoin(*parts.groups()) if parts else link
     return base and urljoin(base, link)
 
 
-def urls(links, base):
-    resolved = (resolve(link.strip().replace("\\/", "/"), base) for link in links or [] if clean(link))
+def urls(links, base, keep_absolute=False):
+    resolved = (resolve(link.strip().replace("\\/", "/"), base, keep_absolute) for link in links or [] if clean(link))
     return [link for link in resolved if link]
 
 

@@ -62,7 +62,7 @@ def test_raw_listings_are_typed_and_divided(spark, data_dir, tmp_path):
 def test_photo_links(spark, data_dir):
     expected = []
     for row in distinct_rows(data_dir, "raw_listings", "record_id"):
-        links = values.urls(row["photos"], row["url"])
+        links = values.urls(row["photos"], row["url"], keep_absolute=True)
         expected.append({"record_id": row["record_id"], "photos": ";".join(links), "photo_count": len(links)})
     assert_same_rows(resolve_photo_urls(spark, data_dir), expected)
 

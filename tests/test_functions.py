@@ -127,6 +127,7 @@ EXAMPLES = {
             "Mooi huis.\n*English*\nNice house.": ("Mooi huis.", True),
             "Omschrijving\nEnglish translation below\nMooi -- huis\n-- Nice": ("Mooi -- huis", True),
             "Omschrijving\n--": (None, True),
+            "Omschrijving\r\nEnglish translation below\r\nMooi\r\nhuis\r\n--": ("Mooi\r\nhuis", True),
             "Omschrijving van het huis": ("Omschrijving van het huis", False),
             None: (None, False),
         },
@@ -149,6 +150,7 @@ EXAMPLES = {
         lambda link: urls.absolute_url(link, F.lit(BASE)),
         {
             "g:h": "g:h",
+            "https://g/x/./../y?/../": "https://g/y?/../",
             "g": "http://a/b/c/g",
             "./g": "http://a/b/c/g",
             "/g": "http://a/g",
@@ -169,6 +171,10 @@ EXAMPLES = {
             None: None,
         },
     ),
+    "kept links": (
+        lambda link: urls.absolute_url(link, F.lit(BASE), keep_absolute=True),
+        {"https://g/x/../y": "https://g/x/../y", "/x/../y": "http://a/y"},
+    ),
     "bases": (
         lambda base: urls.absolute_url(F.lit("g"), base),
         {"http://a": "http://a/g", "http://a?x=/y": "http://a/g", "http://a/b/#c/d": "http://a/b/g", None: None},
