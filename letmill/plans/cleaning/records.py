@@ -18,7 +18,7 @@ from letmill.operators.rows import conform, names_where
 from letmill.operators.stages import Stage, apply_stages
 from letmill.schemas import CRAWL, LISTING, NETHERLANDS
 from letmill.sources.tables import read_table
-from letmill.workspace import materialize, output_folder
+from letmill.workspace import materialize, output_folder, vacated
 
 NUMBERS = (
     "price",
@@ -67,7 +67,7 @@ def type_raw_listings(raw: DataFrame) -> DataFrame:
             "id": F.col("url"),
             "status": normalize_status("status"),
             "description": clean_description("description")["description"],
-            "photos": serialize_photos(absolute_urls("photos", "url")),
+            "photos": serialize_photos(absolute_urls("photos", "url", keep_absolute=True)),
             "parking": parking_flag("parking"),
             "furnishedstate": furnished_state("description"),
             "countryid": F.lit(NETHERLANDS),
@@ -79,11 +79,11 @@ def type_raw_listings(raw: DataFrame) -> DataFrame:
 
 
 def clean_raw_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type and validate the raw records; kept ones go to a new table `listings`, rejected ones to `quarantine`."""
+    """Type and validate the raw records; kept ones go to the table `listings`, rejected ones to `quarantine`."""
     folder = output_folder(spark, out_dir, "clean_raw_listings")
     records = materialize(type_raw_listings(read_table(spark, data_dir, "raw_listings").distinct()))
-    conform(records.where("outcome = 'kept'"), LISTING).write.parquet(f"{folder}/listings")
-    records.where("outcome = 'rejected'").write.parquet(f"{folder}/quarantine")
+    conform(records.where("outcome = 'kept'"), LISTING).write.parquet(vacated(spark, f"{folder}/listings"))
+    records.where("outcome = 'rejected'").write.parquet(vacated(spark, f"{folder}/quarantine"))
     return records.select(
         "record_id", *CRAWL, "outcome", "errors", "status", "title", "street", "streetnr", "zipcode", "city", *NUMBERS
     )

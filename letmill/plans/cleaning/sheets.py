@@ -12,7 +12,7 @@ from letmill.operators.rows import last_per_key
 from letmill.schemas import SHEET_FIELDS
 from letmill.sources.sheets import MISSING, sheet_records
 from letmill.sources.tables import read_table
-from letmill.workspace import materialize, output_folder
+from letmill.workspace import materialize, output_folder, vacated
 
 AMENITY_FIELDS = ["bathroom_amenities", "garden", "insulation", "location", "specifically"]
 
@@ -29,12 +29,12 @@ def _pieces(comma_list: Column) -> Column:
 def load_details_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sheets' records with typed prices, sizes, counts and dates.
 
-    Records with a wrong number of fields go to a new folder `quarantine`.
+    Records with a wrong number of fields go to `quarantine`.
     """
     files = read_table(spark, data_dir, "sheet_files").select("file_id", "source", "csv_text")
     records = materialize(sheet_records(files.distinct()))
     malformed = records.where("NOT is_complete").select("file_id", "record_no", "source", "field_count", "record")
-    malformed.write.json(f"{output_folder(spark, out_dir, 'load_details_csv')}/quarantine")
+    malformed.write.json(vacated(spark, f"{output_folder(spark, out_dir, 'load_details_csv')}/quarantine"))
 
     move_in = trimmed(F.split_part("acceptance", F.lit(MOVE_IN_PREFIX), F.lit(2)))
     return records.where("is_complete").select(

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from letmill.functions.text import null_if_empty
 from letmill.sources.partitions import replace_partitions
+from letmill.workspace import vacated
 
 # Spark's default pattern would cut times down to milliseconds.
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -45,8 +46,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV to a new folder, with a header in each file and columns in alphabetical order."""
-    rows.select(sorted(rows.columns)).write.options(**_CSV).csv(path)
+    """Write CSV in place of an earlier export, with a header in each file and columns in alphabetical order."""
+    rows.select(sorted(rows.columns)).write.options(**_CSV).csv(vacated(rows.sparkSession, path))
 
 
 def write_csv_by_source(rows: DataFrame, path: str, sources: DataFrame | None = None) -> None:
@@ -62,9 +63,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_xml(rows: DataFrame, path: str) -> None:
-    """Write XML to a new folder: one `item` per row, without the characters that XML 1.0 forbids."""
+    """Write XML in place of an earlier export: one `item` per row, without the characters that XML 1.0 forbids."""
     legal = {name: null_if_empty(F.regexp_replace(name, _FORBIDDEN_IN_XML, "")) for name in _text_columns(rows)}
-    rows.withColumns(legal).write.options(**_XML).format("xml").save(path)
+    rows.withColumns(legal).write.options(**_XML).format("xml").save(vacated(rows.sparkSession, path))
 
 
 def read_xml(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from letmill.schemas import TABLES
 from letmill.sources.partitions import read_or_empty
-from letmill.workspace import materialize
+from letmill.workspace import materialize, vacated
 
 LOG_LINE = TABLES["responses"] + ", body_file string, body_bytes bigint"
 REQUIRED = ("response_id", "source", "crawl_id", "url", "kind", "fetched_at")
@@ -23,7 +23,7 @@ def read_response_files(spark: SparkSession, log_dir: str, bodies_dir: str, quar
     """Read a fetcher's files into rows of the `responses` table.
 
     Lines that cannot be read, and lines whose body file is missing or has the wrong length, are
-    added to `quarantine_dir` instead. A line that the fetcher logged twice comes twice.
+    written to `quarantine_dir` instead. A line that the fetcher logged twice comes twice.
     """
     reader = spark.read.schema(LOG_LINE + ", line string").option("columnNameOfCorruptRecord", "line")
     lines = materialize(reader.json(log_dir))
@@ -40,7 +40,7 @@ def read_response_files(spark: SparkSession, log_dir: str, bodies_dir: str, quar
 
     lost = lines.where(~readable).withColumn("reason", F.lit("unreadable_line"))
     lost = lost.unionByName(completed.where(~intact).withColumn("reason", F.lit("damaged_body_file")))
-    lost.write.mode("append").json(quarantine_dir)
+    lost.write.json(vacated(spark, quarantine_dir))
 
     responses = lines.where(readable & ~in_file).unionByName(completed.where(intact))
     return responses.drop("body_file", "body_bytes", "line")
