@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)'
@@ -12,6 +12,11 @@ _COMMENT_OR_SCRIPT = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>(.*?)(?:</script|\z
 _PATH_STEP = re.compile(r"(\[\d+\])|([^.\[]+)")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """An object that repeats a key is still JSON, and the last value counts. Spark sets that per session only."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(body: Column | str) -> Column:
     """The body as a variant, or null unless all of it is JSON.
 

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letmill.functions.json import json_items, json_nodes, json_value, parse_document
+from letmill.functions.json import allow_repeated_keys, json_items, json_nodes, json_value, parse_document
 from letmill.functions.numbers import parse_number
 from letmill.operators.fields import type_items
 from letmill.operators.rows import computed_once, switch
@@ -34,6 +34,7 @@ def unpack_records(feeds: DataFrame, paths: Mapping[str, list[str]]) -> DataFram
 
     A body without records gives one row with `pos` 0, on which `is_json` tells why.
     """
+    allow_repeated_keys(feeds.sparkSession)
     document = F.col("document")
     by_layout = {layout: _first_with_records(document, own) for layout, own in paths.items()}
     records = switch("layout", by_layout, F.lit(None).cast("array<variant>"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letmill.functions.urls import url_host
 from letmill.operators.rows import first_per_key, skew_join
 from letmill.schemas import CRAWL
+from letmill.workspace import fits_broadcast, shuffle_partitions
 
 PAGE = [*CRAWL, "url"]
 EARLIEST = ["fetched_at", "response_id"]
-STREAM_SALTS = 16
 
 
 def is_success() -> Column:
@@ -31,16 +33,28 @@ def is_redirected() -> Column:
 
 
 def _with_source(responses: DataFrame, sources: DataFrame) -> DataFrame:
+    keys = [key for key in CRAWL if key in sources.columns]
     if not responses.isStreaming:
-        return skew_join(responses, sources, ["source"])
-    # Streams run without adaptive execution, so a large source is salted by hand.
-    salted = responses.withColumn("salt", F.expr(f"pmod(hash(response_id), {STREAM_SALTS})"))
-    copies = sources.withColumn("salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
-    return salted.join(copies, ["source", "salt"]).drop("salt")
+        return skew_join(responses, sources, keys)
+    if fits_broadcast(sources):
+        return responses.join(F.broadcast(sources), keys)
+    # Streams run without adaptive execution. This salt spreads a third of the rows over a third of the tasks.
+    salts = math.ceil(shuffle_partitions(responses.sparkSession) / 3)
+    salted = responses.withColumn("salt", F.expr(f"pmod(hash(response_id), {salts})"))
+    copies = sources.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
+
+
+def summarised(responses: DataFrame, summary: Column) -> DataFrame:
+    """Replace each body by a small `summary` of it at the scan, so that no join moves it. Null stays null."""
+    return responses.withColumn("body", F.when(F.isnotnull("body"), summary))
 
 
 def accepted_responses(responses: DataFrame, sources: DataFrame, kind: str | None = None) -> DataFrame:
-    """The usable responses, batch or stream, with their source's columns and a filled `final_url`."""
+    """The usable responses, batch or stream, with their source's columns and a filled `final_url`.
+
+    If `sources` has a `crawl_id`, the same join also keeps only those crawls.
+    """
     if kind:
         responses = responses.where(F.col("kind") == kind)
     accepted = _with_source(responses, sources).where(is_accepted())
@@ -56,9 +70,15 @@ def earliest_pages(accepted: DataFrame) -> DataFrame:
     return first_per_key(accepted, PAGE, EARLIEST)
 
 
+def earliest_records(records: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Of records that were read from all `accepted` feed responses, those of the earliest per URL, once each."""
+    pages = earliest_pages(accepted.select(*PAGE, *EARLIEST)).select("response_id")
+    return first_per_key(records.join(pages, "response_id", "left_semi"), ["response_id", "pos"], ["pos"])
+
+
 def fetch_attempts(responses: DataFrame, sources: DataFrame) -> DataFrame:
     """Per crawl, URL and kind: how often it was fetched and accepted, and which response counts."""
-    attempts = skew_join(responses, sources, ["source"], "left").select(
+    attempts = skew_join(summarised(responses, F.lit(True)), sources, ["source"], "left").select(
         *PAGE, "kind", *EARLIEST, "http_status", is_redirected().alias("redirected"), is_accepted().alias("usable")
     )
     page = F.min(F.when(F.col("usable"), F.struct(*EARLIEST, "http_status", "redirected")))

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from letmill.workspace import shuffle_partitions
+
 PAGES_PER_BLOCK = 256
 NUMBERS_PER_BLOCK = 10_000
 
@@ -63,11 +65,11 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
 
 def count_up(df: DataFrame, last: Column, name: str) -> DataFrame:
-    """Repeat each row for the numbers 1 to `last`, never building one long array. None below 1."""
+    """Repeat each row for the numbers 1 to `last`, in blocks that are dealt over all tasks. None below 1."""
     last = last.cast("bigint")
     first = F.explode(F.sequence(F.lit(1), last, F.lit(NUMBERS_PER_BLOCK)))
     numbers = F.sequence("block_start", F.least(F.col("block_start") + (NUMBERS_PER_BLOCK - 1), last))
-    blocks = df.where(last >= 1).withColumn("block_start", first)
+    blocks = df.where(last >= 1).withColumn("block_start", first).repartition(shuffle_partitions(df.sparkSession))
     return blocks.withColumn(name, F.explode(numbers.cast("array<int>"))).drop("block_start")
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from letmill.functions.urls import without_fragment
 from letmill.operators.requests import unanswered_requests
-from letmill.operators.responses import EARLIEST, PAGE, is_redirected, is_success
+from letmill.operators.responses import EARLIEST, PAGE, accepted_responses, is_redirected, is_success, summarised
 from letmill.operators.rows import first_per_key, union_all
-from letmill.plans.inputs import read_accepted
 from letmill.schemas import CRAWL
 from letmill.sources.partitions import read_or_empty, replace_partitions
 from letmill.sources.tables import read_table
@@ -57,9 +56,9 @@ def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bodies are compared by SHA-256 and never shuffled. A URL's window has one row per crawl.
     """
-    digests = read_accepted(spark, data_dir).select(
-        *PAGE, "kind", *EARLIEST, F.sha2("body", 256).alias("digest"), F.octet_length("body").alias("size")
-    )
+    summary = F.struct(F.sha2("body", 256).alias("digest"), F.octet_length("body").alias("size"))
+    responses, sources = (read_table(spark, data_dir, name) for name in ("responses", "sources"))
+    digests = accepted_responses(summarised(responses, summary), sources).select(*PAGE, "kind", *EARLIEST, "body.*")
     history = Window.partitionBy("source", "kind", "url").orderBy(*EARLIEST)
     return (
         first_per_key(digests, [*PAGE, "kind"], EARLIEST)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letmill.functions.json import json_integer, parse_document
+from letmill.functions.json import allow_repeated_keys, json_integer, parse_document
 from letmill.functions.urls import page_number, with_page_number
 from letmill.operators.chains import follow_next_links
 from letmill.operators.feeds import FEED_PAGE_PARAMETER
@@ -45,6 +45,7 @@ def walk_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_page_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL of every index page that a start page's script announces, and whether it is stored."""
+    allow_repeated_keys(spark)
     accepted = read_accepted(spark, data_dir, "index", ["script_pager"])
     starts = accepted.where("url = start_url").withColumn("total_pages", total_pages("body")).drop("body")
     pages = count_up(earliest_pages(starts), F.col("total_pages"), "page_no")
@@ -70,6 +71,7 @@ def next_page_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_feed_pages(spark: SparkSession, data_dir: str, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
     """The further pages that a paged feed's record total calls for, and whether they are stored."""
+    allow_repeated_keys(spark)
     accepted = read_accepted(spark, data_dir, "feed", ["nested_feed"])
     total = F.when(parse_document("body").isNotNull(), json_integer(F.try_parse_json("body"), "page.totalItems"))
     firsts = earliest_pages(accepted.where("url = start_url").select(*PAGE, *EARLIEST, total.alias("total_items")))

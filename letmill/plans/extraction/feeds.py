@@ -11,12 +11,12 @@ from letmill.functions.json import json_value
 from letmill.functions.text import clean_text
 from letmill.functions.urls import page_number
 from letmill.operators.feeds import FEED_PAGE_PARAMETER, flatten_records, passes, record_paths, unpack_records
-from letmill.operators.responses import earliest_pages
+from letmill.operators.responses import earliest_records
 from letmill.operators.rows import MAX_TOP_ROWS, names_where, number_rows, top_per_key
 from letmill.plans.inputs import read_accepted
 from letmill.schemas import CRAWL
 from letmill.sources.rules import read_filter_sets, read_rules, rules_by_layout
-from letmill.workspace import materialize, output_folder, spread
+from letmill.workspace import materialize, output_folder, spread, vacated
 
 COMMON_COLUMNS = {
     **dict.fromkeys(["id", "badge", "offer", "title", "city"], "string"),
@@ -29,26 +29,24 @@ NESTED_RECORDS = {"nested_feed": ["values[*].data"]}
 PAGED_LAYOUTS = ["nested_feed", "flat_feed"]
 
 
-def _feed_pages(spark: SparkSession, data_dir: str, layouts: list[str] | None) -> DataFrame:
-    pages = earliest_pages(read_accepted(spark, data_dir, "feed", layouts))
-    return spread(pages.select("response_id", *CRAWL, "layout", "url", "final_url", "body"))
+def _unpacked(feeds: DataFrame, paths: Mapping[str, list[str]]) -> DataFrame:
+    return unpack_records(spread(feeds.select("response_id", *CRAWL, "layout", "url", "final_url", "body")), paths)
 
 
 def _typed_records(
     spark: SparkSession, data_dir: str, columns: Mapping[str, str], layouts: list[str] | None = None
 ) -> DataFrame:
-    rules = read_rules(spark, data_dir)
-    paths = record_paths(rules_by_layout(rules, "feed", ["record"], layouts))
-    records = unpack_records(_feed_pages(spark, data_dir, layouts), paths)
-    return flatten_records(records, rules_by_layout(rules, "feed", columns, layouts), columns)
+    rules, feeds = read_rules(spark, data_dir), read_accepted(spark, data_dir, "feed", layouts)
+    records = _unpacked(feeds, record_paths(rules_by_layout(rules, "feed", ["record"], layouts)))
+    return earliest_records(flatten_records(records, rules_by_layout(rules, "feed", columns, layouts), columns), feeds)
 
 
 def scan_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every record of every feed in common columns. A new folder `quarantine` lists the bodies that are not JSON."""
+    """Every record of every feed in common columns. The folder `quarantine` lists the bodies that are not JSON."""
     records = _typed_records(spark, data_dir, {**COMMON_COLUMNS, "photos": "array<string>"})
     records = materialize(records.withColumn("photo_count", F.array_size("photos")).drop("photos", "final_url"))
     broken = records.where("NOT is_json").select("response_id", *CRAWL, "url")
-    broken.write.json(f"{output_folder(spark, out_dir, 'scan_feed_records')}/quarantine")
+    broken.write.json(vacated(spark, f"{output_folder(spark, out_dir, 'scan_feed_records')}/quarantine"))
     return records.where("pos > 0").select("response_id", "pos", *CRAWL, "layout", *COMMON_COLUMNS, "photo_count")
 
 
@@ -56,14 +54,11 @@ def filter_feed_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of nested feeds that pass each stored filter set, from one pass over the feeds."""
     record = F.col("record")
     passed = names_where({name: passes(record, filters) for name, filters in read_filter_sets(spark, data_dir).items()})
-    records = unpack_records(_feed_pages(spark, data_dir, list(NESTED_RECORDS)), NESTED_RECORDS).where("pos > 0")
-    return records.select(
-        F.explode(passed).alias("filter_set"),
-        "response_id",
-        "pos",
-        *CRAWL,
-        clean_text(json_value(record, "id")).alias("id"),
-    )
+    feeds = read_accepted(spark, data_dir, "feed", list(NESTED_RECORDS))
+    records = _unpacked(feeds, NESTED_RECORDS).where("pos > 0")
+    known = ["response_id", "pos", *CRAWL]
+    judged = records.select(*known, clean_text(json_value(record, "id")).alias("id"), passed.alias("passed"))
+    return earliest_records(judged, feeds).select(F.explode("passed").alias("filter_set"), *known, "id")
 
 
 def slice_feed(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 100) -> DataFrame:

@@ -1,7 +1,8 @@
 """Replay stored crawls as tables: which pages each one reaches, and the listings on them.
 
-All chosen layouts run together, so every body is read once however many layouts there are. Joins
-are on crawl and URL, which spreads even the largest source over all tasks.
+All chosen layouts run together, in one pass per kind of page. A body meets a single join, which
+gives it its layout, and is then reduced to a few fields. Later joins are on crawl and URL, which
+spreads even the largest source over all tasks.
 """
 
 from __future__ import annotations
@@ -12,20 +13,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letmill.operators.responses import EARLIEST, PAGE, accepted_responses, earliest_pages
+from letmill.operators.responses import EARLIEST, PAGE, accepted_responses, earliest_records
 from letmill.operators.rows import first_per_key, skew_join, union_all
 from letmill.plans.sites import candidates, walk
-from letmill.plans.sites.layouts import LAYOUTS, FeedLayout, Layout, PageLayout, has_layout
+from letmill.plans.sites.layouts import LAYOUTS, FeedLayout, Layout, PageLayout, has_layout, start_kind
 from letmill.schemas import CRAWL, LISTING
 from letmill.sources.rules import FeedFilter, Rule, read_filter_sets, read_rules
-from letmill.sources.tables import read_table
+from letmill.sources.tables import read_responses_and_sources
 from letmill.workspace import materialize, side_by_side, spread
 
 _DETAIL_PAGE = [*CRAWL, "page_url"]
 
 
 class Harvest:
-    """The crawls in `responses`, read by the rules of their source's layout."""
+    """The crawls in `responses`, or only the given `crawls`, read by the rules of their source's layout."""
 
     def __init__(
         self,
@@ -34,15 +35,16 @@ class Harvest:
         rules: list[Rule],
         filter_sets: Mapping[str, list[FeedFilter]],
         layouts: Iterable[Layout] = LAYOUTS.values(),
+        crawls: DataFrame | None = None,
     ):
         self.responses, self.rules, self.filter_sets = responses, rules, filter_sets
         self.layouts = list(layouts)
         self.sources = sources.where(has_layout(self.layouts))
-        self._accepted = accepted_responses(responses, self.sources)
+        self._chosen = self.sources if crawls is None else self.sources.join(crawls.select(*CRAWL), "source")
+        self._accepted = accepted_responses(responses, self._chosen)
         self._paged = [layout for layout in self.layouts if isinstance(layout, PageLayout)]
         self._feeds = [layout for layout in self.layouts if isinstance(layout, FeedLayout)]
         self._enriched = [layout for layout in self._feeds if layout.has_details]
-        self._deciding = [layout for layout in self._paged if layout.stops_on_details]
 
     @classmethod
     def of_tables(
@@ -52,19 +54,14 @@ class Harvest:
         layouts: Iterable[Layout] = LAYOUTS.values(),
         crawls: DataFrame | None = None,
         source: str | None = None,
+        rules: list[Rule] | None = None,
     ) -> Harvest:
-        """A harvest of the tables in `data_dir`, optionally of some `crawls` or one `source` only."""
+        """A harvest of the tables in `data_dir`, optionally of some `crawls`, of one `source` or by other `rules`."""
         layouts = list(layouts)
-        responses, sources = (read_table(spark, data_dir, name) for name in ("responses", "sources"))
-        if source is not None:
-            responses, sources = (table.where(F.col("source") == source) for table in (responses, sources))
-            if sources.isEmpty():
-                raise ValueError(f"Unknown source: {source!r}")
-        if crawls is not None:
-            responses = skew_join(responses, crawls, CRAWL, "left_semi")
         is_filtered = any(isinstance(layout, FeedLayout) and layout.filter_set for layout in layouts)
         filter_sets = read_filter_sets(spark, data_dir) if is_filtered else {}
-        return cls(responses, sources, read_rules(spark, data_dir), filter_sets, layouts)
+        rules = read_rules(spark, data_dir) if rules is None else rules
+        return cls(*read_responses_and_sources(spark, data_dir, source), rules, filter_sets, layouts, crawls)
 
     @property
     def listings(self) -> DataFrame:
@@ -81,56 +78,51 @@ class Harvest:
     @property
     def wanted_pages(self) -> DataFrame:
         """The `url` and `kind` of each page that the crawls look for, whether it is stored or not."""
-        crawls = self.responses.select(*CRAWL).distinct().join(self.sources, "source")
-        first_kind = F.when(has_layout(self._feeds), "feed").otherwise("index").alias("kind")
-        wanted = [crawls.select(*CRAWL, F.col("start_url").alias("url"), first_kind)]
+        deciding = [layout for layout in self._paged if layout.stops_on_details]
+        index, details, records = self._read(deciding, self._enriched, candidates.RECORD_HELPERS)
+        keys = [key for key in CRAWL if key in self._chosen.columns]
+        crawls = self.responses.select(*CRAWL).distinct().join(self._chosen, keys)
+        wanted = [crawls.select(*CRAWL, F.col("start_url").alias("url"), start_kind().alias("kind"))]
         if self._paged:
-            wanted.append(self._reached.selectExpr(*CRAWL, "next_url AS url", "'index' AS kind"))
-            wanted.append(walk.followed_links(self._reached, self._paged).withColumn("kind", F.lit("detail")))
+            reached = walk.reached_pages(index, self._paged, details)
+            wanted.append(reached.selectExpr(*CRAWL, "next_url AS url", "'index' AS kind"))
+            wanted.append(walk.followed_links(reached, self._paged).withColumn("kind", F.lit("detail")))
         if self._enriched:
-            records = self._records(self._enriched, candidates.RECORD_HELPERS)
             wanted.append(records.selectExpr(*PAGE, "'detail' AS kind"))
         return union_all(wanted).where("url IS NOT NULL").distinct()
 
+    def _read(self, detailed: list[Layout], feeds: list[FeedLayout], columns: Mapping[str, str]) -> list:
+        """The index pages, typed detail responses and feed records, each stored by one pass, or None if not needed."""
+
+        def records() -> DataFrame:
+            responses = self._accepted.where((F.col("kind") == "feed") & has_layout(feeds))
+            found = candidates.wanted_records(spread(responses), self.rules, feeds, self.filter_sets, columns)
+            return earliest_records(found, responses)
+
+        passes = [
+            lambda: materialize(walk.index_pages(self._accepted, self.rules, self._paged)) if self._paged else None,
+            lambda: materialize(candidates.typed_details(self._accepted, self.rules, detailed)) if detailed else None,
+            lambda: materialize(records()) if feeds else None,
+        ]
+        return side_by_side(self.responses.sparkSession, passes)
+
     @cached_property
     def _assessed(self) -> tuple[DataFrame, DataFrame]:
-        """Feeds do not wait for the walk along index pages, whose steps are too small to fill a cluster."""
-        work = [(self._paged, self._page_candidates), (self._feeds, self._record_candidates)]
-        parts = side_by_side(self.responses.sparkSession, [step for layouts, step in work if layouts])
-        return candidates.split_rejects(union_all(parts))
-
-    def _page_candidates(self) -> DataFrame:
-        followed = walk.followed_links(self._reached, self._paged).withColumnRenamed("url", "page_url")
-        details = self._details(self._paged).join(followed, _DETAIL_PAGE, "left_semi")
-        found = [candidates.page_candidates(details, self._paged), candidates.unequal_candidates(self._reached)]
-        return materialize(union_all(found))
-
-    def _record_candidates(self) -> DataFrame:
-        records = self._records(self._feeds, candidates.RECORD_COLUMNS)
+        index, details, records = self._read([*self._paged, *self._enriched], self._feeds, candidates.RECORD_COLUMNS)
+
+        def detail_pages(layouts: list[Layout]) -> DataFrame:
+            return first_per_key(details.where(has_layout(layouts)), _DETAIL_PAGE, EARLIEST)
+
+        found = []
+        if self._paged:
+            reached = walk.reached_pages(index, self._paged, details)
+            followed = walk.followed_links(reached, self._paged).withColumnRenamed("url", "page_url")
+            pages = detail_pages(self._paged).join(followed, _DETAIL_PAGE, "left_semi")
+            found += [candidates.page_candidates(pages, self._paged), candidates.unequal_candidates(reached)]
         if self._enriched:
-            records = skew_join(records, candidates.as_detail(self._details(self._enriched)), PAGE, "left")
+            records = skew_join(records, candidates.as_detail(detail_pages(self._enriched)), PAGE, "left")
             leads_nowhere = has_layout(self._enriched) & F.isnotnull("url") & F.isnull("detail")
             records = candidates.completed_by_detail(records.where(~leads_nowhere))
-        return materialize(candidates.record_candidates(records))
-
-    @cached_property
-    def _reached(self) -> DataFrame:
-        return walk.reached_pages(self._accepted, self.rules, self._paged, self._deciding_details)
-
-    @cached_property
-    def _deciding_details(self) -> DataFrame | None:
-        """The detail responses that decide where a crawl stops. They are needed again as listings."""
-        if not self._deciding:
-            return None
-        return materialize(candidates.typed_details(self._accepted, self.rules, self._deciding))
-
-    def _details(self, layouts: list[Layout]) -> DataFrame:
-        unread = [layout for layout in layouts if layout not in self._deciding]
-        parts = [candidates.typed_details(self._accepted, self.rules, unread)] if unread else []
-        if unread != layouts:
-            parts.append(self._deciding_details)
-        return first_per_key(union_all(parts), _DETAIL_PAGE, EARLIEST)
-
-    def _records(self, layouts: list[FeedLayout], columns: Mapping[str, str]) -> DataFrame:
-        pages = spread(earliest_pages(self._accepted.where((F.col("kind") == "feed") & has_layout(layouts))))
-        return candidates.wanted_records(pages, self.rules, layouts, self.filter_sets, columns)
+        if self._feeds:
+            found.append(candidates.record_candidates(records))
+        return candidates.split_rejects(materialize(union_all(found)))

@@ -51,6 +51,7 @@ class FeedLayout:
     filter_set: the stored filter set that a record must pass as well.
     builds_url: the listing's URL, for feeds that give none.
     has_details: a record is complete only with the detail page that its URL leads to.
+    posts_form: the feed is asked for by posting a form to the start URL.
     """
 
     name: str
@@ -58,6 +59,7 @@ class FeedLayout:
     filter_set: str | None = None
     builds_url: Callable[[], Column] | None = None
     has_details: bool = False
+    posts_form: bool = False
 
 
 Layout = PageLayout | FeedLayout
@@ -96,6 +98,7 @@ LAYOUTS: dict[str, Layout] = {
             builds_url=lambda: F.expr(
                 "concat('https://', host, '/woning?', city, '/', replace(street, ' ', '-'), '/', id)"
             ),
+            posts_form=True,
         ),
     )
 }
@@ -111,6 +114,12 @@ def has_layout(layouts: Iterable[Layout]) -> Column:
     return F.col("layout").isin(names(layouts))
 
 
+def start_kind() -> Column:
+    """The kind of the page at which the row's `layout` starts."""
+    feeds = [layout for layout in LAYOUTS.values() if isinstance(layout, FeedLayout)]
+    return F.when(has_layout(feeds), "feed").otherwise("index")
+
+
 def is_kept(layouts: Iterable[Layout]) -> Column:
     """Whether the layout of a typed detail page or feed record takes it for a listing."""
     return switch("layout", {layout.name: layout.keeps() for layout in layouts if layout.keeps}, F.lit(True))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from letmill.functions.json import allow_repeated_keys
 from letmill.functions.status import RENTED
 from letmill.functions.urls import is_allowed
 from letmill.operators.chains import follow_next_links
@@ -40,7 +41,8 @@ def _stopped_by_details(pages: DataFrame, layouts: Sequence[PageLayout], details
     pages = pages.withColumn("cards", F.when(applies, allowed).otherwise(F.col("cards")))
 
     link = [*CRAWL, "page_url"]
-    rented = first_per_key(details.select(*link, *EARLIEST, "status"), link, EARLIEST).where(F.col("status") == RENTED)
+    statuses = details.where(applies).select(*link, *EARLIEST, "status")
+    rented = first_per_key(statuses, link, EARLIEST).where(F.col("status") == RENTED)
     links = pages.where(applies).select(*PAGE, F.explode("cards.link").alias("page_url"))
     hopeful = skew_join(links, rented, link, "left_anti").selectExpr(*PAGE, "true AS hopeful").distinct()
     return pages.join(hopeful, PAGE, "left").withColumn("stops", F.col("stops") | (applies & F.isnull("hopeful")))
@@ -62,28 +64,29 @@ def _linked_by_number(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFr
     )
 
 
-def reached_pages(
-    accepted: DataFrame, rules: list[Rule], layouts: Sequence[PageLayout], deciding_details: DataFrame | None
-) -> DataFrame:
-    """The index pages that each crawl reaches. One that ends its crawl has no `cards` and no `next_url`.
-
-    `deciding_details` are the typed detail responses of the layouts that stop on details, if any do.
-    """
+def index_pages(accepted: DataFrame, rules: list[Rule], layouts: Sequence[PageLayout]) -> DataFrame:
+    """Every index page of these layouts with its cards and next link, and whether its badges end the crawl."""
     numbered = [layout for layout in layouts if layout.paging is Paging.NUMBERED]
-    single = [layout for layout in layouts if layout.paging is Paging.SINGLE_PAGE]
-    by_details = [layout for layout in layouts if layout.stops_on_details]
-
     responses = accepted.where((F.col("kind") == "index") & has_layout(layouts))
     responses = responses.withColumn("is_start", F.col("url") == F.col("start_url")).drop("kind", "host")
     if numbered:
+        allow_repeated_keys(accepted.sparkSession)
         announced = F.when(has_layout(numbered) & F.col("is_start"), total_pages("body"))
         responses = responses.withColumn("announced", announced)
-    pages = _stopped_by_badges(read_index_pages(responses, rules, names(layouts)), layouts)
-    pages = materialize(pages.drop("final_url"))
+    return _stopped_by_badges(read_index_pages(responses, rules, names(layouts)), layouts).drop("final_url")
+
 
+def reached_pages(pages: DataFrame, layouts: Sequence[PageLayout], details: DataFrame | None) -> DataFrame:
+    """Of the stored `index_pages`, those that a crawl reaches. One that ends it has no `cards` and no `next_url`.
+
+    `details` are the typed detail responses, which only layouts that stop on details need.
+    """
+    numbered = [layout for layout in layouts if layout.paging is Paging.NUMBERED]
+    single = [layout for layout in layouts if layout.paging is Paging.SINGLE_PAGE]
+    by_details = [layout for layout in layouts if layout.stops_on_details]
     if numbered or by_details:
         pages = _linked_by_number(pages, numbered) if numbered else pages
-        pages = materialize(_stopped_by_details(pages, by_details, deciding_details) if by_details else pages)
+        pages = materialize(_stopped_by_details(pages, by_details, details) if by_details else pages)
 
     goes_on = ~F.col("stops")
     pages = pages.withColumns(

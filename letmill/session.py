@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # A feed that repeats a key within an object is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A page can be a few hundred kB, so fewer rows than usual are decoded at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Streams remember days of keys, which do not fit on the heap.

@@ -12,6 +12,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_responses_and_sources(spark: SparkSession, data_dir: str, source: str | None) -> tuple[DataFrame, DataFrame]:
+    """Both tables whole, or their rows of one `source`, which must exist."""
+    responses, sources = (read_table(spark, data_dir, name) for name in ("responses", "sources"))
+    if source is None:
+        return responses, sources
+    responses, sources = (table.where(table["source"] == source) for table in (responses, sources))
+    if sources.isEmpty():
+        raise ValueError(f"Unknown source: {source!r}")
+    return responses, sources
+
+
 def read_arrivals(spark: SparkSession, arrivals_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that arrive in `<arrivals_dir>/<name>` as a stream with that table's schema."""
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
