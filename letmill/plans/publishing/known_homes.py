@@ -12,7 +12,7 @@ from letmill.operators.crawls import current_crawls
 from letmill.operators.rows import conform, skew_join
 from letmill.plans.sites.harvest import Harvest
 from letmill.schemas import ARCHIVED_FIELDS, HOME, LISTING
-from letmill.sources.home_table import DEFAULT_BUCKETS, HomeTable
+from letmill.sources.home_table import HomeTable
 from letmill.sources.tables import read_table
 from letmill.workspace import output_folder
 
@@ -33,42 +33,35 @@ def starting_homes(archive: DataFrame) -> DataFrame:
     return conform(homes, KNOWN_HOME)
 
 
-def merge_homes(stored: DataFrame, listings: DataFrame, crawls: DataFrame) -> DataFrame:
-    """Upsert the `listings` of one crawl per source, and mark the homes that those `crawls` no longer show.
+def changed_homes(stored: DataFrame, listings: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The rows to upsert for the `listings` of one crawl per source, and for the homes that those `crawls` lack.
 
-    A home into which the same crawl was merged before stays as it is.
+    A home into which the same crawl was merged before gives no row, nor does one of another source.
     """
-    old = stored.selectExpr(*HOME, "struct(*) AS old")
-    new = listings.selectExpr(*HOME, "struct(*) AS new")
-    merging = crawls.selectExpr("source", "crawl_id AS merging")
-    pairs = skew_join(old.join(new, HOME, "full"), merging, ["source"], "left")
-
-    stays = "old IS NOT NULL AND (merging IS NULL OR merging <=> old.merged_crawl_id)"
-    action = """CASE WHEN stays THEN old.action
-        WHEN old IS NULL THEN 'inserted'
+    merging = crawls.selectExpr("source", "crawl_id AS merged_crawl_id")
+    old = stored.join(merging, "source", "left_semi").selectExpr(*HOME, "struct(*) AS old")
+    pairs = skew_join(old.join(listings.selectExpr(*HOME, "struct(*) AS new"), HOME, "full"), merging, ["source"])
+    action = """CASE WHEN old IS NULL THEN 'inserted'
         WHEN new IS NULL THEN 'withdrawn'
         WHEN new.price <=> old.price AND new.status <=> old.status THEN 'unchanged'
         ELSE 'updated' END"""
-    return pairs.withColumn("stays", F.expr(stays)).selectExpr(
-        *(f"if(stays OR new IS NULL, old.{name}, new.{name}) AS {name}" for name in LISTING),
+    return pairs.where("NOT merged_crawl_id <=> old.merged_crawl_id").selectExpr(
+        *(f"if(new IS NULL, old.{name}, new.{name}) AS {name}" for name in LISTING),
         f"{action} AS action",
-        "if(stays, old.old_price, old.price) AS old_price",
-        "if(stays, old.merged_crawl_id, merging) AS merged_crawl_id",
+        "old.price AS old_price",
+        "merged_crawl_id",
     )
 
 
-def merge_new_listings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_new_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each source's current crawl into the `homes` table, which starts from the archive.
 
     Returns the stored table's `action` per home: inserted, updated, unchanged, withdrawn or untouched.
     """
-    table = HomeTable(spark, f"{output_folder(spark, out_dir, 'merge_new_listings')}/homes", KNOWN_HOME, buckets)
-    if table.read().isEmpty():
-        table.write(starting_homes(read_table(spark, data_dir, "listing_archive")))
+    table = HomeTable(spark, f"{output_folder(spark, out_dir, 'merge_new_listings')}/homes", KNOWN_HOME)
+    if not table.parts():
+        table.upsert(starting_homes(read_table(spark, data_dir, "listing_archive")))
 
     crawls = current_crawls(read_table(spark, data_dir, "crawls"))
-    listings = Harvest.of_tables(spark, data_dir, crawls=crawls).listings
-    table.update(crawls, lambda stored: merge_homes(stored, listings, crawls))
+    table.upsert(changed_homes(table.read(), Harvest.of_tables(spark, data_dir, crawls=crawls).listings, crawls))
     return table.read().select(*HOME, "action", "crawl_id", "status", "price", "old_price")

@@ -1,51 +1,90 @@
-"""A stored Parquet table of homes that can be updated without rewriting all of it."""
+"""A stored table of homes in which an upsert costs what its rows cost.
+
+Every upsert writes a new Parquet folder and then a marker that names it, so a stop at any moment
+leaves the table as it was. Reading resolves the rows of all current parts. When parts pile up, the
+newer ones are merged into one, which rewrites each row only a logarithmic number of times.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letmill.schemas import ddl
-from letmill.sources.partitions import read_or_empty, replace_partitions
+from letmill.operators.rows import last_per_key
+from letmill.schemas import HOME, ddl
+from letmill.workspace import create_marker, names_in, stored_bytes
+
+MAX_PARTS = 8
+
+
+class Part(NamedTuple):
+    """A folder with one row per home, which holds the upserts `first` to `last`."""
+
+    first: int
+    last: int
+    name: str
+
 
-DEFAULT_BUCKETS = 16
+def newest_version(rows: DataFrame) -> DataFrame:
+    """Each home's row from the last upsert that had one."""
+    return last_per_key(rows, HOME, ["version"])
 
 
 @dataclass(frozen=True)
 class HomeTable:
-    """Rows are partitioned by a hash of their source. The partition column's name records the bucket count."""
+    """`resolve` reduces rows, with the `version` of their part, to one per home. There may be one writer at a time."""
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
-    buckets: int = DEFAULT_BUCKETS
+    resolve: Callable[[DataFrame], DataFrame] = newest_version
+
+    def parts(self) -> list[Part]:
+        """The marked parts that no merged part covers, oldest first."""
+        marked = [Part(*map(int, name.split("-")[:2]), name) for name in names_in(self.spark, f"{self.path}/markers")]
+        current = []
+        for part in sorted(marked, key=lambda part: (part.first, -part.last)):
+            if not current or part.first > current[-1].last:
+                current.append(part)
+        return current
+
+    def superseded(self) -> list[str]:
+        """The folders and markers that no reader needs any more. They stay until someone expires them."""
+        current = {part.name for part in self.parts()}
+        folders = (f"{self.path}/markers", f"{self.path}/parts")
+        return [f"{at}/{name}" for at in folders for name in names_in(self.spark, at) if name not in current]
 
     def read(self) -> DataFrame:
-        """The table as it stands; empty before the first write."""
-        return self._stored().drop(self._bucket)
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the buckets in which `rows` fall."""
-        replace_partitions(self._with_bucket(rows), self.path, self._bucket)
-
-    def update(self, sources: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets of these `sources` by what `merge` makes of their stored rows."""
-        touched = [bucket for (bucket,) in self._with_bucket(sources).select(self._bucket).distinct().collect()]
-        if touched:
-            self.write(merge(self._stored().where(F.col(self._bucket).isin(touched)).drop(self._bucket)))
-
-    @property
-    def _bucket(self) -> str:
-        return f"bucket_of_{self.buckets}"
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._bucket, F.pmod(F.hash("source"), F.lit(self.buckets)))
-
-    def _stored(self) -> DataFrame:
-        stored = read_or_empty(self.spark, self.path, ddl({**self.columns, self._bucket: "int"}))
-        if stored.columns[-1] != self._bucket:
-            raise ValueError(f"{self.path} is divided by {stored.columns[-1]}, not into {self.buckets} buckets")
-        return stored
+        """The table as it stands; empty before the first upsert."""
+        return self._resolved(self.parts())
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add `rows`, at most one per home. No stored file is changed."""
+        parts = self.parts()
+        version = parts[-1].last + 1 if parts else 0
+        parts += self._write(rows, version, version)
+        if len(parts) > MAX_PARTS:
+            sizes = [stored_bytes(self.spark, self._folder(part)) for part in parts]
+            outgrown = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), None)
+            if outgrown is not None:
+                self._write(self._resolved(parts[outgrown:]), parts[outgrown].first, parts[-1].last)
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.path}/parts/{part.name}"
+
+    def _resolved(self, parts: Sequence[Part]) -> DataFrame:
+        rows = self.spark.read.schema(ddl({**self.columns, "version": "bigint"})).parquet(*map(self._folder, parts))
+        return (self.resolve(rows) if len(parts) > 1 else rows).select(*self.columns)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> list[Part]:
+        part = Part(first, last, f"{first}-{last}-{uuid.uuid4().hex}")
+        rows.select(*self.columns, F.lit(last).cast("bigint").alias("version")).write.parquet(self._folder(part))
+        if self._resolved([part]).isEmpty():
+            return []
+        create_marker(self.spark, f"{self.path}/markers/{part.name}")
+        return [part]

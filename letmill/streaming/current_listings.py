@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from letmill.operators.archive import latest_rows
 from letmill.schemas import HOME
-from letmill.sources.home_table import DEFAULT_BUCKETS, HomeTable
+from letmill.sources.home_table import HomeTable
 from letmill.sources.tables import read_arrivals
 from letmill.streaming.runs import run_available
 
@@ -21,27 +21,18 @@ CURRENT_LISTING = {
 }
 
 
-def upsert_listings(table: HomeTable, rows: DataFrame) -> None:
-    """Merge archive rows into the table. It keeps only extremes, so order and repeats change nothing."""
-    arrived = rows.selectExpr(*HOME, "row_id", *_VALUES, "scraped_at AS first_seen", "scraped_at")
-
-    def merge(stored: DataFrame) -> DataFrame:
-        both = stored.withColumnRenamed("last_seen", "scraped_at").unionByName(arrived)
-        return latest_rows(both, *_VALUES, seen="first_seen").withColumnRenamed("scraped_at", "last_seen")
-
-    table.update(arrived, merge)
+def _newest(rows: DataFrame) -> DataFrame:
+    """One row per home. Only extremes are kept, so order and repeats change nothing."""
+    latest = latest_rows(rows.withColumnRenamed("last_seen", "scraped_at"), *_VALUES, seen="first_seen")
+    return latest.withColumnRenamed("scraped_at", "last_seen")
 
 
 def update_current_listings(
-    spark: SparkSession,
-    arrivals_dir: str,
-    out_dir: str,
-    files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, arrivals_dir: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Upsert arriving listings into `homes`. No row is too late, and an older row never replaces a newer."""
-    table = HomeTable(spark, f"{out_dir}/homes", CURRENT_LISTING, buckets)
+    table = HomeTable(spark, f"{out_dir}/homes", CURRENT_LISTING, _newest)
     listings = read_arrivals(spark, arrivals_dir, "listing_archive", files_per_batch)
-    listings = listings.select(*HOME, "row_id", "scraped_at", *_VALUES)
-    run_available(listings, lambda rows, _: upsert_listings(table, rows), out_dir)
+    listings = listings.selectExpr(*HOME, "row_id", *_VALUES, "scraped_at AS first_seen", "scraped_at AS last_seen")
+    run_available(listings, lambda rows, _: table.upsert(_newest(rows)), out_dir)
     return table.read()

@@ -6,10 +6,9 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 import pytest
-from pyspark.sql import functions as F
 
 from letmill.plans.publishing import exports
-from letmill.sources import rules
+from letmill.sources import home_table, rules
 from letmill.sources.home_table import HomeTable
 from letmill.sources.response_files import read_response_files
 from tests.support import arrow_table, assert_same_rows, at, table_rows, tuples_of, write_tables
@@ -102,7 +101,8 @@ def test_response_files(spark, tmp_path):
     (tmp_path / "bodies" / "a b.json").write_bytes(body)
     (tmp_path / "bodies" / "empty").touch()
 
-    responses = read_response_files(spark, *(str(tmp_path / name) for name in ("log.jsonl", "bodies", "quarantine")))
+    paths = [str(tmp_path / name) for name in ("log.jsonl", "bodies", "quarantine")]
+    _, responses = (read_response_files(spark, *paths) for _ in range(2))
     assert tuples_of(responses, "response_id", "body") == [(0, "inline"), (1, None), (2, body.decode()), (3, "")]
     assert set(tuples_of(responses, "fetched_at")) == {(at(hours=1, microseconds=1),)}
     reasons = tuples_of(spark.read.json(str(tmp_path / "quarantine")), "reason")
@@ -121,15 +121,27 @@ def test_a_misspelt_rule_is_refused(spark, small_dir, tmp_path):
         rules.read_rules(spark, write_tables(tmp_path, site_rules=[rule]))
 
 
-def test_an_update_rewrites_only_its_own_buckets(spark, tmp_path):
-    columns = {"source": "string", "price": "bigint"}
-    table = HomeTable(spark, str(tmp_path / "homes"), columns, buckets=4)
-    table.write(spark.range(40).selectExpr("string(id) AS source", "id AS price"))
-    before = set(tmp_path.rglob("part-*"))
+def priced(spark, count, price):
+    return spark.range(count, numPartitions=1).selectExpr("string(id) AS source", "'x' AS id", f"{price} AS price")
 
-    dearer = F.when(F.col("source") == "7", 700).otherwise(F.col("price"))
-    table.update(spark.sql("SELECT '7' AS source"), lambda stored: stored.withColumn("price", dearer))
-    assert dict(tuples_of(table.read(), "*")) == {str(n): n for n in range(40)} | {"7": 700}
-    assert len(before) == 4 and len(before - set(tmp_path.rglob("part-*"))) == 1
-    with pytest.raises(ValueError, match="not into 8 buckets"):
-        HomeTable(spark, table.path, columns, buckets=8).read()
+
+def test_upserts_leave_stored_files_alone_and_merge_only_the_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(home_table, "MAX_PARTS", 3)
+    table = HomeTable(spark, str(tmp_path), {"source": "string", "id": "string", "price": "int"})
+    table.upsert(priced(spark, 20_000, 0))
+    first_part, files = table.parts()[0], {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*")}
+    for price in range(1, 6):
+        table.upsert(priced(spark, 6 - price, price))
+    assert tuples_of(table.read().groupBy("price").count(), "*") == [(0, 19_995), *((n, 1) for n in range(1, 6))]
+    assert table.parts()[0] == first_part and len(table.parts()) <= 3 and table.superseded()
+    assert all(file.stat().st_mtime_ns == written for file, written in files.items())
+
+
+def test_a_stop_during_an_upsert_changes_nothing(spark, tmp_path, monkeypatch):
+    table = HomeTable(spark, str(tmp_path), {"source": "string", "id": "string", "price": "int"})
+    table.upsert(priced(spark, 2, 700))
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(home_table, "create_marker", lambda *_: 1 / 0)
+        table.upsert(priced(spark, 3, 800))
+    table.upsert(priced(spark, 1, 900))
+    assert tuples_of(table.read(), "source", "price") == [("0", 900), ("1", 700)]
