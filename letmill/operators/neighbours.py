@@ -1,29 +1,35 @@
 """Exact nearest neighbours of similar size, without comparing all pairs in a crowded area.
 
-Homes that agree in position and size form one spot, of which only the first few can be anyone's
-neighbour. Spots meet on a grid in space, which has no trouble at the poles or the date line. The
-search starts with a radius at which no cell is crowded. Only spots that have too few neighbours go
-on to a wider radius, and such spots lie far apart, so every step is linear in the number of homes.
+Homes fall into boxes: a cell of a grid in space, which has no trouble at the poles or the date line,
+and a band of sizes. A box lists only its first few homes by source and id, and passes the rest on to
+smaller boxes inside it. Distances are whole metres and ties go by source and id, so a box's extent
+and its last listed home bound all that it passed on. A search opens only the boxes whose bound can
+still beat what it has found. Where no box overflows, that takes a single round.
 """
 
 from __future__ import annotations
 
-from itertools import product
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letmill.operators.rows import skew_join, top_per_key, union_all
+from letmill.operators.rows import computed_once, skew_join, top_per_key, union_all
 from letmill.schemas import HOME
-from letmill.workspace import materialize, store_step
+from letmill.workspace import spread, store_step
 
 EARTH_RADIUS_M = 6_371_000
-CROWDED_CELL_SPOTS = 1024
-RADIUS_STEP = 4
+LISTED_HOMES = 32
 
+# Each level divides a cell by `CELL_STEP` along every axis, and halves a band of sizes.
+CELL_STEP = 4
+BANDS_PER_E_FOLD = 5
+
+# More than the rounding error of a position, in metres.
+_SLACK = 1e-7
 _SPOT = ["lat", "lon", "livingsurface"]
 _AXES = ("x", "y", "z")
-_CELL = [f"cell_{axis}" for axis in _AXES]
+_NEAREST = "array<struct<distance_m: int, source: string, id: string, price: int>>"
 
 
 def distance_m(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -33,73 +39,98 @@ def distance_m(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -
     return F.floor(2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) + 0.5).cast("int")
 
 
-def _spots(homes: DataFrame, wanted: int) -> DataFrame:
-    first_homes = top_per_key(homes, _SPOT, HOME, wanted)
-    spots = first_homes.groupBy(*_SPOT).agg(F.collect_list(F.struct(*HOME, "price")).alias("homes"))
-    return spots.selectExpr(
-        "*",
+def _in_space(homes: DataFrame) -> DataFrame:
+    return homes.selectExpr(
+        *HOME,
+        "price",
+        *_SPOT,
         f"{EARTH_RADIUS_M} * cos(radians(lat)) * cos(radians(lon)) AS x",
         f"{EARTH_RADIUS_M} * cos(radians(lat)) * sin(radians(lon)) AS y",
         f"{EARTH_RADIUS_M} * sin(radians(lat)) AS z",
     )
 
 
-def _cell(radius: int, shifts: tuple[float, ...] = (0, 0, 0)) -> list[str]:
-    """Cells are twice as wide as the search reaches, so a search touches two along each axis."""
-    return [f"floor({axis} / {2 * (radius + 1)} + {shift}) AS cell_{axis}" for axis, shift in zip(_AXES, shifts)]
+def _cell(width: float, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
+    return F.xxhash64(*(F.floor(F.col(axis) / width + shift) for axis, shift in zip(_AXES, shifts)))
+
+
+def _boxes(homes: DataFrame, listed: int) -> DataFrame:
+    """Per `box`: its `parent`, its extent, its first `homes`, and the `last` of those if it has more."""
+    extent = [F.expr(f"{end}({name}) AS {end}_{name}") for name in (*_AXES, "livingsurface") for end in ("min", "max")]
+    sizes = homes.groupBy("parent", "box").agg(F.count("*").alias("total"), *extent)
+    firsts = top_per_key(homes, ["parent", "box"], HOME, listed).groupBy("parent", "box")
+    listing = F.collect_list(F.struct(*HOME, "price", *_SPOT))
+    firsts = firsts.agg(listing.alias("homes"), F.max(F.struct(*HOME)).alias("last"))
+    return firsts.join(sizes, ["parent", "box"]).withColumn("last", F.when(F.col("total") > listed, F.col("last")))
 
 
-def _radii(spots: DataFrame, max_distance_m: int, crowded: int) -> list[int]:
-    """The radii to search, in rising order, from the widest at which no cell is crowded."""
-    radii = [max_distance_m]
-    while radii[0] > 0:
-        cells = spots.selectExpr(*_cell(radii[0])).groupBy(*_CELL).count()
-        if cells.where(F.col("count") > crowded).isEmpty():
-            break
-        radii.insert(0, radii[0] // RADIUS_STEP)
-    return radii
+def _visit(probes: DataFrame, boxes: DataFrame, wanted: int, max_distance_m: int, size_percent: int) -> DataFrame:
+    """Per seeking spot, its `nearest` homes so far, and the `open` boxes that may hold nearer ones."""
+    size = F.col("livingsurface").cast("bigint")
 
+    def size_fits(lowest: Column, highest: Column) -> Column:
+        return F.greatest(lowest - size, size - highest) * 100 <= size * size_percent
 
-def _search(seekers: DataFrame, spots: DataFrame, radius: int, wanted: int, size_percent: int) -> DataFrame:
-    """Per seeking spot, the `nearest` homes within the radius, in order and its own included."""
-    touched = ", ".join(f"struct({', '.join(_cell(radius, shifts))})" for shifts in product((-0.5, 0.5), repeat=3))
-    probes = seekers.selectExpr(*_SPOT, *_AXES, f"inline(array({touched}))")
-    others = spots.selectExpr("homes", *_cell(radius), *(f"{name} AS other_{name}" for name in (*_SPOT, *_AXES)))
+    def measured(home: Column) -> Column:
+        distance = distance_m(F.col("lat"), F.col("lon"), home["lat"], home["lon"]).alias("distance_m")
+        return F.struct(distance, *(home[name].alias(name) for name in (*HOME, "price")))
 
-    size, other_size = F.col("livingsurface").cast("bigint"), F.col("other_livingsurface").cast("bigint")
-    squared_chord = F.expr(" + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in _AXES))
-    pairs = (
-        probes.join(others, _CELL)
-        .where((F.abs(other_size - size) * 100 <= size * size_percent) & (squared_chord <= (radius + 1) ** 2))
-        .withColumn("distance_m", distance_m(*map(F.col, ("lat", "lon", "other_lat", "other_lon"))))
-        .select(*_SPOT, "distance_m", F.inline("homes"))
+    def best(homes: Column) -> Column:
+        return F.slice(F.sort_array(F.filter(homes, lambda home: home["distance_m"] <= max_distance_m)), 1, wanted)
+
+    gaps = (F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)") for axis in _AXES)
+    least_distance = F.floor(F.sqrt(sum(gap * gap for gap in gaps)) + (0.5 - _SLACK)).cast("int")
+    similar = F.filter("homes", lambda home: size_fits(home["livingsurface"], home["livingsurface"]))
+    bound = F.struct(least_distance.alias("distance_m"), "last.source", "last.id").alias("bound")
+    visits = skew_join(probes, boxes, ["parent"], "left")
+    in_reach = (least_distance <= max_distance_m) & size_fits(F.col("min_livingsurface"), F.col("max_livingsurface"))
+    spots = visits.groupBy(*_SPOT, *_AXES).agg(
+        F.first("nearest").alias("earlier"),
+        F.collect_list(F.when(in_reach, best(F.transform(similar, measured)))).alias("found"),
+        F.collect_list(F.when(in_reach & F.isnotnull("last"), F.struct(bound, "box"))).alias("overflowing"),
     )
-    nearest = top_per_key(pairs, _SPOT, ["distance_m", *HOME], wanted).where(F.col("distance_m") <= radius)
-    in_order = F.sort_array(F.collect_list(F.struct("distance_m", *HOME, "price")))
-    return nearest.groupBy(*_SPOT).agg(in_order.alias("nearest"))
+    spots = computed_once(spots, "nearest", best(F.array_union("earlier", F.flatten("found"))))
+    to_beat = F.get("nearest", wanted - 1).dropFields("price")
+    still_open = F.filter("overflowing", lambda box: to_beat.isNull() | (box["bound"] < to_beat))
+    return spots.select(*_SPOT, *_AXES, "nearest", still_open["box"].alias("open"))
+
+
+def _nearest_per_spot(homes: DataFrame, wanted: int, max_distance_m: int, size_percent: int, listed: int) -> DataFrame:
+    """The `nearest` homes of each position and size, its own included. Only its first few can be anyone's."""
+    remaining = top_per_key(homes, _SPOT, HOME, wanted)
+    # The widest cells are twice as wide as the search reaches, so a search touches two along each axis.
+    width, settled = 2 * (max_distance_m + 1), []
+    touched = F.array(*(_cell(width, shifts) for shifts in itertools.product((-0.5, 0.5), repeat=3)))
+    seekers = remaining.where("place = 1").withColumns({"nearest": F.array().cast(_NEAREST), "open": touched})
+    remaining = remaining.drop("place").withColumn("parent", _cell(width))
+    for level in itertools.count():
+        band = F.floor(F.ln("livingsurface") * BANDS_PER_E_FOLD * 2.0**level)
+        remaining = remaining.withColumn("box", F.xxhash64("parent", _cell(width / CELL_STEP**level), band))
+        boxes = _boxes(remaining, listed)
+        probes = seekers.select(*_SPOT, *_AXES, "nearest", F.explode("open").alias("parent"))
+        visited = store_step(_visit(spread(probes), boxes, wanted, max_distance_m, size_percent))
+        settled.append(visited.where("size(open) = 0").select(*_SPOT, "nearest"))
+        seekers = visited.where("size(open) > 0")
+        if seekers.isEmpty():
+            return union_all(settled)
+        opened = boxes.select("box", "last").join(seekers.select(F.explode("open").alias("box")).distinct(), "box")
+        passed_on = skew_join(remaining, opened, ["box"]).where(F.struct(*HOME) > F.col("last"))
+        remaining = store_step(passed_on.drop("parent", "last").withColumnRenamed("box", "parent"))
 
 
 def nearest_similar_homes(
-    homes: DataFrame, count: int, max_distance_m: int, size_percent: int, crowded: int = CROWDED_CELL_SPOTS
+    homes: DataFrame, count: int, max_distance_m: int, size_percent: int, listed: int = LISTED_HOMES
 ) -> DataFrame:
     """For each home, the `count` nearest others whose size differs from its own by at most `size_percent`.
 
     `homes` has `source`, `id`, `price`, `lat`, `lon` and a positive `livingsurface`. Equal distances
-    are ordered by source and id.
+    are ordered by source and id. How many homes a box has `listed` changes only the number of rounds.
     """
-    homes, wanted = materialize(homes), count + 1
-    seekers = spots = materialize(_spots(homes, wanted))
-    settled = []
-    for radius in _radii(spots, max_distance_m, crowded):
-        found = _search(seekers, spots, radius, wanted, size_percent)
-        if radius < max_distance_m:
-            found = store_step(found.where(F.size("nearest") == wanted))
-            seekers = seekers.join(found, _SPOT, "left_anti")
-        settled.append(found)
-
+    homes = store_step(_in_space(homes))
+    nearest = _nearest_per_spot(homes, count + 1, max_distance_m, size_percent, listed)
     others = F.filter("nearest", lambda other: (other["source"] != F.col("source")) | (other["id"] != F.col("id")))
     return (
-        skew_join(homes, union_all(settled), _SPOT)
+        skew_join(homes, nearest, _SPOT)
         .select(*HOME, "price", F.posexplode(F.slice(others, 1, count)).alias("before", "other"))
         .selectExpr(
             *HOME,
