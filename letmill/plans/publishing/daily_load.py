@@ -1,14 +1,15 @@
 """Load finished crawls into one listings table, divided by crawl day, and carry on after a stop.
 
-A day's rows are written first and entered in the ledger after. A day that a stop left half written
-is therefore not in the ledger, and the next run replaces it.
+One pass extracts all pending days into the table `extracted`, which a restart finds again. Each day
+is then published and recorded by itself. Rows are always written first and entered in a ledger
+after, so a day that a stop left half written is not in the ledger, and the next run replaces it.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from letmill.functions.status import AVAILABLE
@@ -20,13 +21,14 @@ from letmill.sources.partitions import read_or_empty, replace_partitions
 from letmill.sources.tables import read_table
 from letmill.workspace import materialize, output_folder
 
-DAYS_PER_PASS = 31
-_LEDGER = "crawl_day date, responses bigint"
+_DAY_STATE = ["crawl_day", "responses"]
+_LEDGER = "crawl_day date, responses bigint, listings bigint"
+_LISTINGS = ddl({**LISTING, "crawl_day": "date"})
 
 
 def loaded_listings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The listings table as it stands."""
-    return read_or_empty(spark, f"{out_dir}/listings", ddl({**LISTING, "crawl_day": "date"}))
+    return read_or_empty(spark, f"{out_dir}/listings", _LISTINGS)
 
 
 class DailyLoad:
@@ -34,38 +36,55 @@ class DailyLoad:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
         self._spark, self._data_dir, self._out_dir = spark, data_dir, out_dir
-        stored = read_table(spark, data_dir, "responses").groupBy(*CRAWL).count()
+        responses = read_table(spark, data_dir, "responses")
+        stored = responses.groupBy(*CRAWL).agg(F.count_distinct("response_id").alias("responses"))
         crawls = finished_crawls(read_table(spark, data_dir, "crawls")).join(stored, CRAWL)
-        crawls = materialize(crawls.withColumn("crawl_day", F.col("started_at").cast("date")))
-        self._crawls = crawls.select(*CRAWL, "crawl_day")
-        self._days = crawls.groupBy("crawl_day").agg(F.sum("count").alias("responses"))
+        self._crawls = materialize(crawls.withColumn("crawl_day", F.col("started_at").cast("date")))
+        self._days = self._crawls.groupBy("crawl_day").agg(F.sum("responses").alias("responses"))
 
     def pending_days(self) -> list[date]:
-        """The days to load, in order. A loaded day is due again when a crawl finishes or a response comes late."""
-        ledger = read_or_empty(self._spark, f"{self._out_dir}/loaded_days", _LEDGER)
-        return sorted(row.crawl_day for row in self._days.join(ledger, ledger.columns, "left_anti").collect())
-
-    def load(self, days: list[date]) -> bool:
-        """Write these days and record them as complete. Returns whether they had any listings."""
-        chosen = F.col("crawl_day").isin(days)
-        crawls, entries = self._crawls.where(chosen), self._days.where(chosen)
-        listings = skew_join(Harvest.of_tables(self._spark, self._data_dir, crawls=crawls).listings, crawls, CRAWL)
-        replace_partitions(listings, f"{self._out_dir}/listings", "crawl_day", covering=entries)
-        entries.write.mode("append").parquet(f"{self._out_dir}/loaded_days")
-        return not loaded_listings(self._spark, self._out_dir).where(chosen).isEmpty()
-
-    def run(self, days_per_pass: int = DAYS_PER_PASS) -> None:
-        """Load all pending days. Days that are loaded together share one pass over the responses."""
-        pending = self.pending_days()
-        for first in range(0, len(pending), days_per_pass):
-            self.load(pending[first : first + days_per_pass])
+        """The days to load, in order. A loaded day is due again when a crawl finishes or a new response comes late."""
+        return sorted(row.crawl_day for row in self._pending().collect())
+
+    def run(self) -> None:
+        """Load all pending days."""
+        for day in self._extracted_days():
+            self._publish(day)
 
     def run_first_day(self) -> None:
         """Stop after the earliest pending day that has listings, as a trial before the full load."""
-        for day in self.pending_days():
-            if self.load([day]):
+        for day in self._extracted_days():
+            self._publish(day)
+            if day.listings:
                 return
 
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        return read_or_empty(self._spark, f"{self._out_dir}/{name}", schema)
+
+    def _pending(self) -> DataFrame:
+        return self._days.join(self._stored("loaded_days", _LEDGER), _DAY_STATE, "left_anti")
+
+    def _extracted_days(self) -> list[Row]:
+        """Extract the pending days that no earlier run has, and give the ledger entries of all pending days."""
+        due = self._pending().join(self._stored("extracted_days", _LEDGER), _DAY_STATE, "left_anti").collect()
+        if due:
+            chosen = F.col("crawl_day").isin([day.crawl_day for day in due])
+            crawls, days = self._crawls.where(chosen).select(*CRAWL, "crawl_day"), self._days.where(chosen)
+            listings = skew_join(Harvest.of_tables(self._spark, self._data_dir, crawls=crawls).listings, crawls, CRAWL)
+            replace_partitions(listings, f"{self._out_dir}/extracted", "crawl_day", covering=days)
+            counts = self._stored("extracted", _LISTINGS).where(chosen).groupBy("crawl_day").count()
+            entries = days.join(counts, "crawl_day", "left").selectExpr(*_DAY_STATE, "ifnull(count, 0) AS listings")
+            entries.write.mode("append").parquet(f"{self._out_dir}/extracted_days")
+        return sorted(self._pending().join(self._stored("extracted_days", _LEDGER), _DAY_STATE).collect())
+
+    def _publish(self, day: Row) -> None:
+        values = (f"DATE '{day.crawl_day}'", f"{day.responses}L", f"{day.listings}L")
+        entry = self._spark.range(1, numPartitions=1).selectExpr(*values).toDF(*_DAY_STATE, "listings")
+        rows = self._stored(f"extracted/crawl_day={day.crawl_day}", ddl(LISTING))
+        rows, emptied = rows.withColumn("crawl_day", F.lit(day.crawl_day)), None if day.listings else entry
+        replace_partitions(rows, f"{self._out_dir}/listings", "crawl_day", covering=emptied)
+        entry.write.mode("append").parquet(f"{self._out_dir}/loaded_days")
+
 
 def resume_listing_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a first day, restart for the rest, restart for stragglers, and report per crawl what is stored."""
