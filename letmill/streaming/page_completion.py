@@ -1,8 +1,9 @@
 """Decide whether a crawl goes on, as the cards of an index page and their detail pages arrive.
 
 A card meets its detail by URL, but a decision is per page, and Spark allows no second aggregation
-on a stream that revises its output. So the few columns that matter are logged by day, and each
-micro-batch decides anew, with the batch logic, for the crawls that it touches.
+on a stream that revises its output. So the few columns that matter are logged by day. Each
+micro-batch looks up the pages that its rows belong to, decides those with the batch logic, and
+writes only the decisions that it changes.
 
 Pages that can no longer change are forgotten: the watermark turns away their rows and drops their
 keys from the state, and their days of the log are never read again.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letmill.operators.cards import CARD, INDEX_PAGE, complete_pages
+from letmill.operators.cards import CARD, DETAIL, INDEX_PAGE, complete_pages
 from letmill.operators.rows import skew_join, union_all
 from letmill.schemas import CRAWL
 from letmill.sources.partitions import read_or_empty
@@ -24,25 +25,44 @@ from letmill.workspace import materialize, setting
 DECISION = "source string, crawl_id long, page_no int, expected long, processed long, rented long, decision string"
 
 
+def _affected(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The logged cards and details of the pages on which `batch` brings a card or the detail of one."""
+    cards, details = log.where("seen_at IS NOT NULL"), log.where("url IS NOT NULL")
+    read_now = batch.where("url IS NOT NULL").selectExpr(*CRAWL, "url AS detail_url").distinct()
+    pages = union_all([batch.where("seen_at IS NOT NULL"), skew_join(cards, read_now, DETAIL, "left_semi")])
+    cards = cards.join(pages.select(*INDEX_PAGE).distinct(), INDEX_PAGE, "left_semi")
+    links = cards.selectExpr(*CRAWL, "detail_url AS url").distinct()
+    return cards.unionByName(skew_join(details, links, [*CRAWL, "url"], "left_semi"))
+
+
+def _decisions(rows: DataFrame) -> DataFrame:
+    cards = rows.where("seen_at IS NOT NULL").select(*CARD, "detail_url").distinct()
+    return complete_pages(cards, rows.drop("detail_url"))
+
+
 def _decide(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """A replay logs its rows a second time, which changes nothing, since repeated rows count once."""
-    (oldest,) = batch.agg(F.min(F.coalesce("seen_at", "scraped_at"))).first()
+    time = F.coalesce("seen_at", "scraped_at")
+    oldest, lowest, highest = batch.agg(F.min(time), F.min("crawl_id"), F.max("crawl_id")).first()
     if oldest is None:
         return
-    path = f"{out_dir}/log"
-    batch.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+    path, logged = f"{out_dir}/log", batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    in_order = logged.hint("rebalance", "day").sortWithinPartitions("day", "crawl_id")
+    in_order.write.mode("append").partitionBy("day").parquet(path)
 
-    first_open_day = (oldest - runs.MAX_CRAWL_DURATION).date()
-    still_open = read_or_empty(batch.sparkSession, path, batch.schema).where(F.col("day") >= first_open_day)
-    touched = skew_join(still_open, batch.select(*CRAWL).distinct(), CRAWL, "left_semi")
-    cards = touched.where("seen_at IS NOT NULL").select(*CARD, "detail_url").distinct()
-    runs.append_batch(complete_pages(cards, touched.drop("detail_url")), batch_id, f"{out_dir}/decisions")
+    # The day prunes folders, and the range of crawls prunes row groups within the sorted files.
+    is_open = (F.col("day") >= (oldest - runs.MAX_CRAWL_DURATION).date()) & F.col("crawl_id").between(lowest, highest)
+    rows = materialize(_affected(read_or_empty(batch.sparkSession, path, logged.schema).where(is_open), batch))
+    outcome = F.when(F.col("processed") == F.col("expected"), F.struct("expected", "rented"))
+    before = _decisions(rows.where(F.col("batch_id") < batch_id)).select(*INDEX_PAGE, outcome.alias("before"))
+    changed = _decisions(rows).join(before, INDEX_PAGE, "left").where(~outcome.eqNullSafe(F.col("before")))
+    runs.append_batch(changed.drop("before"), batch_id, f"{out_dir}/decisions")
 
 
 def update_page_decisions(
     spark: SparkSession, arrivals_dir: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Log every revision of a page's decision to `decisions`; return the last one of each complete page."""
+    """Log every change of a page's decision to `decisions`; return the last one of each complete page."""
     cards, details = (read_arrivals(spark, arrivals_dir, name, files_per_batch) for name in ("cards", "raw_listings"))
     cards = runs.first_arrivals(cards.select(*CARD, "detail_url", "seen_at"), CARD, "seen_at")
     details = details.select(*CRAWL, "url", "record_id", "scraped_at", "status")

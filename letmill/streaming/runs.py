@@ -50,13 +50,24 @@ def run_available(
     stream: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str, mode: str = "append"
 ) -> None:
     """Hand `write` each micro-batch of what has arrived, carrying on from the checkpoint in `out_dir`."""
+    query, dropped_by_batch = None, {}
+
+    def count_late_rows() -> None:
+        """Spark remembers only the most recent batches, so this runs after each."""
+        if query and (done := query.lastProgress) and done.numInputRows:
+            dropped_by_batch[done.batchId] = sum(step.numRowsDroppedByWatermark for step in done.stateOperators)
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        count_late_rows()
+        write(rows, batch_id)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoint")
     # No output waits for the watermark, so old state can be dropped with the next batch that has rows.
     with setting(stream.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        query = writer.foreachBatch(write).trigger(availableNow=True).start()
+        query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
     query.awaitTermination()
-    too_late = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
-    if too_late:
+    count_late_rows()
+    if too_late := sum(dropped_by_batch.values()):
         _log.warning("%s lacks %d rows that arrived more than %s late", out_dir, too_late, MAX_LATENESS)
 
 

@@ -9,6 +9,7 @@ from letmill import streaming
 from letmill.operators.requests import FINGERPRINT
 from letmill.plans.crawl.early_stops import page_completion
 from letmill.plans.crawl.fetching import dedupe_requests
+from letmill.workspace import setting
 from tests.sites import detail_page, flat_feed, flat_record, response, site_tables, source
 from tests.support import assert_same_rows, at, deliver, table_rows, tuples_of
 
@@ -102,7 +103,8 @@ def test_records_meet_their_pages_whichever_comes_first(spark, small_dir, tmp_pa
     records = [offer | {"id": home, "url": f"https://a.example/{home}"} for home in "xyz"]
     listed = response("a", "feed", "", json.dumps({"objects": records}), fetched_at=at())
     feed(responses=[page("x", "too early", microseconds=-1), page("x", "first", minutes=0), page("other", "", days=3)])
-    feed(responses=[listed, listed])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        feed(responses=[listed, listed])
     paired = feed(responses=[listed, page("y", "last", minutes=60), page("y", "too late", minutes=60, microseconds=1)])
     assert tuples_of(paired, "id", "description", "livingsurface") == [("x", "first", None), ("y", "last", None)]
 
@@ -137,6 +139,26 @@ def test_page_decisions_are_revised_and_then_forgotten(spark, tmp_path):
     assert decided(cards=[card(1, 2, "/too-late")], raw_listings=[]) == revised
 
 
+def test_a_late_detail_writes_only_the_decision_that_it_changes(spark, tmp_path):
+    feed = Feeder(spark, tmp_path, streaming.update_page_decisions)
+    cards = [CRAWL | {"page_no": n, "pos": 1, "detail_url": f"/{n}", "seen_at": at()} for n in range(20)]
+    details = [CRAWL | {"record_id": n, "url": f"/{n % 20}", "scraped_at": at()} for n in range(21)]
+    feed(cards=cards, raw_listings=details[:19])
+    assert feed(raw_listings=details[19:]).count() == 20
+    assert tuples_of(spark.read.parquet(f"{feed.out}/decisions").where("batch_id > 0"), "page_no") == [(19,)]
+
+
+def test_late_rows_are_counted_over_all_batches(spark, tmp_path, caplog):
+    feed = Feeder(spark, tmp_path, streaming.update_distinct_requests, files_per_batch=1)
+    requests = [CRAWL | {"request_id": n, "url": f"/{n}", "requested_at": at(days=30 * (n < 2))} for n in range(5)]
+    with setting(spark, "spark.sql.streaming.numRecentProgressUpdates", "2"):
+        for part in (requests[:2], requests[2:]):
+            for request in part:
+                deliver(feed.arrivals, requests=[request])
+            feed()
+    assert "lacks 3 rows" in caplog.text
+
+
 @pytest.fixture
 def ordered_dir(tables_root):
     """A sample whose logs are stored in order of arrival, so that no row in them is too late."""
