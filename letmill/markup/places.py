@@ -1,9 +1,9 @@
-"""List the places on one page at which a site rule could find a value."""
+"""List the places on one page at which a site rule could find a value, in one walk over the page."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from letmill.markup.locate import Place
 from letmill.markup.tree import HIDDEN, Element, Page
@@ -18,24 +18,41 @@ def _step(element: Element) -> str:
     return ".".join([element.tag, *filter(_NAME.fullmatch, element.attrs.get("class", "").split())])
 
 
-def possible_places(page: Page) -> set[Place]:
-    """Texts and links by their nearest container with a class, texts by position and as labels, and meta tags."""
-    places, seen, container = set(), Counter(), {page.root: "html"}
+def _places_of(element: Element, step: str, parent: str, container: str, nth: int) -> list[Place]:
+    """Texts and links by their container, texts by position and as labels, and meta tags."""
+    contained = f"{container} {step}"
+    places = [Place(contained, f"@{name}") for name in LINK_ATTRIBUTES & element.attrs.keys()]
+    if element.tag == "meta" and _NAME.fullmatch(name := element.attrs.get("itemprop", "")):
+        places.append(Place(f'meta[itemprop="{name}"]', "@content"))
+    if element.tag == "p":
+        places += [Place(contained, what) for what in ("text", "deep", "visible")]
+    if (text := "".join(element.own_text()[:1])).strip():
+        places.append(Place(f"{parent} > {step}:nth-of-type({nth})"))
+        if element.tag != "p":
+            places.append(Place(step, "sibling", label_is=text))
+            if element.start == element.parent.start + 1:
+                places.append(Place(step, "parent", label_is=text))
+    return places
+
+
+def possible_places(page: Page) -> dict[Place, list[Element]]:
+    """Each place that describes some element by its classes and nearest classed container, with its elements.
+
+    A step without classes also finds the elements that have some, as it does in a rule.
+    """
+    seen, container, described, matches = Counter(), {page.root: "html"}, set(), defaultdict(list)
+    steps = {element: _step(element) for element in page.elements}
     for element in page.elements[1:]:
-        parent, step = element.parent, _step(element)
+        parent, step = element.parent, steps[element]
         seen[parent, element.tag] += 1
         can_be_named = _NAME.fullmatch(parent.tag + element.tag)
         container[element] = step if can_be_named and "." in step else container[parent]
-        if not can_be_named or element.tag in HIDDEN:
-            continue
-        contained = f"{container[parent]} {step}"
-        places.update(Place(contained, f"@{name}") for name in LINK_ATTRIBUTES & element.attrs.keys())
-        if element.tag == "meta" and _NAME.fullmatch(name := element.attrs.get("itemprop", "")):
-            places.add(Place(f'meta[itemprop="{name}"]', "@content"))
-        if (text := "".join(element.own_text()[:1])).strip():
-            places.add(Place(f"{_step(parent)} > {step}:nth-of-type({seen[parent, element.tag]})"))
-            if element.tag == "p":
-                places.update(Place(contained, what) for what in ("text", "deep", "visible"))
-            else:
-                places.update(Place(step, what, label_is=text) for what in ("sibling", "parent"))
-    return places
+        nth = seen[parent, element.tag]
+        if can_be_named and element.tag not in HIDDEN:
+            if exact := _places_of(element, step, steps[parent], container[parent], nth):
+                described.update(exact)
+                surroundings = {(steps[parent], container[parent]), (parent.tag, "html")}
+                ways = [(own, *around) for own in {step, element.tag} for around in surroundings]
+                for place in {place for way in ways for place in _places_of(element, *way, nth)}:
+                    matches[place].append(element)
+    return {place: matches[place] for place in described}

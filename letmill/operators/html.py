@@ -121,8 +121,7 @@ def extract_places(pages: DataFrame) -> DataFrame:
 
     def read(body: str) -> tuple:
         page = Page(body)
-        places = possible_places(page)
-        found = zip(places, _items(page, places, _matches(page, places, _steps(places))))
+        found = ((place, take(page, elements, place.take)) for place, elements in possible_places(page).items())
         return ([(place.locator, place.label_is, place.take, items) for place, items in found if items],)
 
     outputs = "places array<struct<locator: string, label_is: string, take: string, items: array<string>>>"
@@ -163,21 +162,24 @@ def render_html_items(rows: DataFrame, rules: LayoutRules) -> DataFrame:
 
 
 def apply_page_function(
-    pages: DataFrame, markup: str, function: Callable[[Page], Iterable[Any]], schema: StructType | str
+    pages: DataFrame, inputs: Sequence[str], function: Callable[..., Iterable[Any]], schema: StructType | str
 ) -> DataFrame:
-    """Replace the `markup` column by the `rows` that a user's function yields, or by its `error`.
+    """Replace the first of `inputs`, the markup, by the `rows` and `links` that `function(*inputs)` yields.
 
-    Rows are tuples or dicts that fit `schema`. A page with null markup has no rows.
+    Rows are tuples or dicts that fit `schema`, and links are strings. A page with null markup has
+    neither, and one on which the function fails has only its `error`.
     """
     rows_type = ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     arrow_type = to_arrow_type(rows_type)
 
-    def read(html: str | None) -> tuple:
+    def read(html: str | None, *others: Any) -> tuple:
         try:
-            rows = [] if html is None else list(function(Page(html)))
+            found = [] if html is None else list(function(html, *others))
+            rows = [row for row in found if not isinstance(row, str)]
             pa.scalar(rows, arrow_type)
         except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
-        return rows, None
+            return None, None, f"{type(error).__name__}: {error}"
+        return rows, [link for link in found if isinstance(link, str)], None
 
-    return map_pages(pages, [markup], read, StructType().add("rows", rows_type).add("error", StringType()))
+    outputs = StructType().add("rows", rows_type).add("links", ArrayType(StringType())).add("error", StringType())
+    return map_pages(pages, inputs, read, outputs)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,11 @@ from pyspark.sql.types import StructType
 
 from letmill.markup import Page
 from letmill.operators.html import apply_page_function
+from letmill.operators.rows import union_all
 from letmill.workspace import materialize, spread
 
+_ORIGIN = "original_key"
+
 
 class Stage(NamedTuple):
     """A step that changes, adds or drops rows or columns. Lower priorities run first."""
@@ -21,22 +24,51 @@ class Stage(NamedTuple):
     transform: Callable[[DataFrame], DataFrame]
 
 
+def _in_order(stages: Iterable[Stage]) -> list[Stage]:
+    return sorted(stages, key=lambda stage: stage.priority)
+
+
 def apply_stages(rows: DataFrame, stages: Iterable[Stage]) -> DataFrame:
     """Run the stages from the lowest priority up; equal priorities keep the order given."""
-    for stage in sorted(stages, key=lambda stage: stage.priority):
+    for stage in _in_order(stages):
         rows = rows.transform(stage.transform)
     return rows
 
 
+def trace_stages(rows: DataFrame, stages: Iterable[Stage], keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Like `apply_stages`, and also give each dropped row as it entered the stage that is its `dropped_by`.
+
+    Rows carry a copy of their unique `keys`, so a stage may change those. A stage that leaves the copy
+    out must keep the keys as they are. Every result is stored, so each stage runs exactly once.
+    """
+    rows = materialize(rows.withColumn(_ORIGIN, F.struct(*keys)))
+    dropped = [rows.limit(0).withColumn("dropped_by", F.lit(None).cast("int"))]
+    for stage in _in_order(stages):
+        entering, rows = rows, materialize(rows.transform(stage.transform))
+        if _ORIGIN not in rows.columns:
+            entering, rows = (frame.withColumn(_ORIGIN, F.struct(*keys)) for frame in (entering, rows))
+        lost = entering.join(rows.select(_ORIGIN), _ORIGIN, "left_anti")
+        dropped.append(lost.withColumn("dropped_by", F.lit(stage.priority)))
+    return rows.drop(_ORIGIN), union_all(dropped).drop(_ORIGIN)
+
+
 def flat_map_pages(
-    pages: DataFrame, function: Callable[[Page], Iterable[Any]], schema: StructType | str, markup: str = "html"
+    pages: DataFrame,
+    function: Callable[[Page], Iterable[Any]],
+    schema: StructType | str,
+    markup: str = "html",
+    long_paragraphs: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Run a function that turns one page into any number of rows with `schema`.
 
     Returns the rows, numbered per page as `pos`, and the pages on which the function failed, with
     their `error`. Both keep the other columns of `pages`, and the function runs once per page.
     """
-    results = materialize(apply_page_function(spread(pages), markup, function, schema))
+
+    def read(html: str) -> Iterable[Any]:
+        return ((row,) if isinstance(row, str) else row for row in function(Page(html, long_paragraphs)))
+
+    results = materialize(apply_page_function(spread(pages), [markup], read, schema).drop("links"))
     kept = [name for name in pages.columns if name != markup]
     rows = results.select(*kept, F.posexplode("rows").alias("place", "row"))
     failures = results.where("error IS NOT NULL").drop("rows")

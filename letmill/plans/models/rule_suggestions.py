@@ -15,9 +15,8 @@ from letmill.functions.urls import serialize_photos
 from letmill.operators.archive import ARRIVAL
 from letmill.operators.fields import RULE_TYPE, constant, parse_links, parse_value
 from letmill.operators.html import extract_places
-from letmill.operators.responses import EARLIEST
+from letmill.operators.responses import EARLIEST, accepted_responses
 from letmill.operators.rows import computed_once, first_per_key, last_per_key, skew_join
-from letmill.plans.inputs import read_accepted
 from letmill.sources.tables import read_table
 from letmill.workspace import materialize, spread
 
@@ -62,11 +61,11 @@ def _known_values(archive: DataFrame) -> DataFrame:
 
 def _right_readings(pages: DataFrame) -> DataFrame:
     """One row per page, place and parser that gives a known value. Only places that show its trace are parsed."""
-    places = pages.select(*_HOME, "known", F.inline("places"))
+    places = pages.select("response_id", *_HOME, "known", F.inline("places"))
     places = computed_once(places, "text", _squeezed(F.array_join("items", "")))
     shown = F.filter("known", lambda entry: F.col("text").contains(entry["trace"]))
     rules = {field: [{"field": field, "parser": parser} for parser in parsers] for field, parsers in PARSERS.items()}
-    trials = places.select(*_HOME, *_PLACE, "items", F.inline(shown)).select(
+    trials = places.select("response_id", *_HOME, *_PLACE, "items", F.inline(shown)).select(
         "*", F.posexplode(constant(rules, f"map<string, array<{RULE_TYPE}>>")[F.col("field")]).alias("effort", "rule")
     )
 
@@ -77,21 +76,25 @@ def _right_readings(pages: DataFrame) -> DataFrame:
     return trials.where(same_text | (parse_number("read") == parse_number("value"))).select("*", "rule.parser")
 
 
-def suggest_rules(details: DataFrame, archive: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFrame:
-    """The best rule per source and field, from accepted detail responses and archived listings.
+def suggest_rules(
+    responses: DataFrame, sources: DataFrame, archive: DataFrame, min_accuracy: float = MIN_ACCURACY
+) -> DataFrame:
+    """The best rule per source and field, from the newest detail page of each archived listing.
 
     A rule must be right on `min_accuracy` of the homes with a known value, and for at least two
     different values, which rules out fixed text such as a town in the footer.
     """
-    newest = last_per_key(details.select(*_HOME, *EARLIEST, "body"), _HOME, EARLIEST)
-    pages = newest.join(_known_values(archive), _HOME).select(*_HOME, "known", "body")
-    pages = materialize(extract_places(spread(pages)))
+    newest = last_per_key(accepted_responses(responses, sources, "detail").select(*_HOME, *EARLIEST), _HOME, EARLIEST)
+    chosen = materialize(newest.join(_known_values(archive), _HOME).select("response_id", *_HOME, "known"))
+    bodies = responses.where("kind = 'detail'").select("response_id", "body")
+    pages = extract_places(spread(bodies).join(chosen, "response_id"))
 
-    homes = pages.select("source", F.inline("known")).groupBy("source", "field").agg(F.count("*").alias("homes"))
+    homes = chosen.select("source", F.inline("known")).groupBy("source", "field").agg(F.count("*").alias("homes"))
+    varies = F.expr("min(xxhash64(trace)) < max(xxhash64(trace))")
     hits = (
         _right_readings(pages)
         .groupBy("source", "field", *_PLACE, "parser", "effort")
-        .agg(F.count("*").alias("hits"), F.expr("min(xxhash64(trace)) < max(xxhash64(trace))").alias("varies"))
+        .agg(F.count_distinct("response_id").alias("hits"), varies.alias("varies"))
     )
     rules = (
         skew_join(hits, homes, ["source", "field"])
@@ -104,4 +107,4 @@ def suggest_rules(details: DataFrame, archive: DataFrame, min_accuracy: float =
 
 def suggest_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a detail rule per source and field, in the terms of `site_rules`, without reading that table."""
-    return suggest_rules(read_accepted(spark, data_dir, "detail"), read_table(spark, data_dir, "listing_archive"))
+    return suggest_rules(*(read_table(spark, data_dir, name) for name in ("responses", "sources", "listing_archive")))

@@ -99,6 +99,17 @@ def test_kinds_of_later_homes(spark, data_dir, record_property):
     assert share <= 0.5
 
 
+def test_every_one_of_many_kinds_is_learned(spark, tmp_path):
+    kinds = [f"soort{first}{second}" for first in "abcdefghij" for second in "abcdefghijklmno"]
+    archive = [
+        {"row_id": n, "source": "a", "id": str(n), "propertytype": kind, "description": f"Mooie {kind} te huur"}
+        | {"scraped_at": CUT_OFF if n >= 300 else datetime(2024, 1, 1), "livingsurface": 40 + n % 70}
+        for n, kind in enumerate(kinds * 4)
+    ]
+    predicted = rows_of(property_type_fill(spark, write_tables(tmp_path, listing_archive=archive)))
+    assert [row["predicted_type"] == row["known_type"] for row in predicted] == [True] * 300
+
+
 def test_models_never_see_the_answers_of_later_homes(spark, small_dir, tmp_path):
     homes = homes_of(small_dir)
     for job, result, hidden in (
@@ -127,7 +138,8 @@ def test_models_with_next_to_nothing_to_learn_from(spark, tmp_path):
 
 def test_suggested_rules_read_held_out_pages(spark, data_dir, record_property):
     details, archive = read_accepted(spark, data_dir, "detail"), read_table(spark, data_dir, "listing_archive")
-    suggested = rows_of(suggest_rules(details, archive.where(F.crc32("url") % 4 > 0)))
+    responses, sources = (read_table(spark, data_dir, name) for name in ("responses", "sources"))
+    suggested = rows_of(suggest_rules(responses, sources, archive.where(F.crc32("url") % 4 > 0)))
     rules = [
         Rule(
             n,

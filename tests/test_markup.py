@@ -1,11 +1,14 @@
 """Reading one page. The broken markup here is made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from letmill.markup import Page, select
 from letmill.markup.locate import Place, locator_steps, narrow, take
+from letmill.markup.places import possible_places
 
 
 def items(html, locator, what="text", **options):
@@ -37,6 +40,12 @@ def items(html, locator, what="text", **options):
         ("<div id=x><div><div><b>a</b></div></div></div>", "#x > div b", "text", ["a"]),
         ("<li><span>Bouwjaar</span>1930", "li > span", "parent", ["1930"]),
         ("<p><b>a</b></p><p>b</p>", "b", "sibling", []),
+        ("<span><p>one</span> two</p>", "body", "visible", ["one two"]),
+        ("<article><b><p>one</b> two</p><p>three</article>", "article p", "visible", ["one two", "three"]),
+        ("<article><b><p>one</b> two</p><p>three</article>", "article > p:last-of-type", "text", ["three"]),
+        ("<table><tr><td>a</table><table><td>b</table>", "table > tbody > tr > td", "text", ["a", "b"]),
+        ("<table><thead><th>a<tbody><td>b</table>", "thead > tr > th", "text", ["a"]),
+        ("<h1>T</h2>after", "h1", "deep", ["T"]),
     ],
     ids=lambda value: str(value)[:30],
 )
@@ -73,7 +82,29 @@ def test_deep_nesting_loses_no_text():
     assert len(select(page, "span span")) == 19_999
 
 
-TAGS = ["html", "head", "body", "p", "li", "td", "tr", "table", "script", "title", "a", "br"]
+def test_long_paragraphs_run_up_to_the_next_one():
+    page = Page("<article><p>one<div>two</div>three<p>four</article>five", long_paragraphs=True)
+    assert [element.visible_text() for element in select(page, "p")] == ["one\ntwo\nthree", "four"]
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<div></span>", "<b><div></b>", "<ul></td>"])
+def test_deep_nesting_takes_linear_time(piece):
+    started = time.process_time()
+    Page("<span><p><button>" + piece * (200_000 // len(piece)))
+    assert time.process_time() - started < 1
+
+
+def test_places_find_what_their_rule_would_in_linear_time():
+    def features(count):
+        return Page("".join(map("<div class=f{0}><b>L{0}</b>{0}<i>x</i><p>y<img src={0}></div>".format, range(count))))
+
+    page = features(5)
+    assert all(found == narrow(select(page, place.locator), place) for place, found in possible_places(page).items())
+    started = time.process_time()
+    assert len(possible_places(features(3000))) > 3000 and time.process_time() - started < 2
+
+
+TAGS = ["b", "h1", "span", "html", "head", "body", "p", "li", "td", "tr", "table", "script", "title", "a", "br"]
 SOUP = [*"<>/!-=\"' &;#x\n", "<!--", "-->", "&#99999999999;", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))]
 
 
