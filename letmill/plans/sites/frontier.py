@@ -1,27 +1,78 @@
-"""The pages that stopped or damaged crawls still need."""
+"""What an outside fetcher still has to get: the pages that crawls lack, and the start of the next crawls."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from letmill.functions.urls import url_host
 from letmill.operators.responses import PAGE, fetch_attempts
-from letmill.operators.rows import skew_join
+from letmill.operators.rows import first_per_key, skew_join, union_all
+from letmill.plans.crawl.paging import next_feed_pages
 from letmill.plans.sites.harvest import Harvest
+from letmill.plans.sites.layouts import LAYOUTS, FeedLayout, has_layout, start_kind
 from letmill.schemas import CRAWL
 from letmill.sources.tables import read_table
-from letmill.workspace import materialize, output_folder
+from letmill.workspace import materialize, output_folder, vacated
+
+FEED_FORM = "action=list&offsetRow=0&numberRows=100"
+
+_REQUEST = [*PAGE, "kind"]
+
+
+def _missing_pages(harvest: Harvest, attempts: DataFrame) -> DataFrame:
+    missing = harvest.wanted_pages.join(attempts, _REQUEST, "left").where("response_id IS NULL")
+    return missing.select(*_REQUEST, "attempts")
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The pages that a site job looks for and does not find; also written to a new folder `frontier`.
+    """The pages that a site job looks for and does not find; also written to `frontier`.
 
     `attempts` counts the failed fetches so far, and `stopped` says that the crawl never finished.
     """
     harvest = Harvest.of_tables(spark, data_dir)
     crawls = read_table(spark, data_dir, "crawls").selectExpr(*CRAWL, "finished_at IS NULL AS stopped")
-    attempts = fetch_attempts(harvest.responses, harvest.sources)
-    missing = harvest.wanted_pages.join(attempts, [*PAGE, "kind"], "left").where("response_id IS NULL")
-    frontier = skew_join(missing, crawls, CRAWL, "left").select(*PAGE, "kind", "attempts", "stopped")
-    frontier = materialize(frontier.fillna({"attempts": 0, "stopped": False}))
-    frontier.write.json(f"{output_folder(spark, out_dir, 'crawl_frontier')}/frontier")
+    missing = _missing_pages(harvest, fetch_attempts(harvest.responses, harvest.sources))
+    frontier = materialize(skew_join(missing, crawls, CRAWL, "left").fillna({"attempts": 0, "stopped": False}))
+    frontier.write.json(vacated(spark, f"{output_folder(spark, out_dir, 'crawl_frontier')}/frontier"))
     return frontier
+
+
+def complete_fetch_list(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_form: str = FEED_FORM
+) -> DataFrame:
+    """Every request that finishes a stored crawl or starts the next, ready to send; also written to `requests`.
+
+    Its `reason` is the first that applies: the `frontier` of a crawl, a further `feed_page`, the start
+    of an `unstarted` crawl, or that of the source's `next_crawl`, which has no id yet. Feeds that must
+    be asked for by POST get `feed_form` as their body.
+    """
+    harvest = Harvest.of_tables(spark, data_dir)
+    attempts = fetch_attempts(harvest.responses, harvest.sources)
+    starts = harvest.sources.select("source", F.col("start_url").alias("url"), start_kind().alias("kind"))
+    planned = read_table(spark, data_dir, "crawls").where("kept = 'pages'").select(*CRAWL)
+    by_reason = {
+        "frontier": _missing_pages(harvest, attempts),
+        "feed_page": next_feed_pages(spark, data_dir).where("NOT is_stored").withColumn("kind", F.lit("feed")),
+        "unstarted": planned.subtract(harvest.responses.select(*CRAWL).distinct()).join(starts, "source"),
+        "next_crawl": starts.withColumn("crawl_id", F.lit(None).cast("bigint")),
+    }
+    wanted = union_all(
+        rows.selectExpr(*_REQUEST, f"'{reason}' AS reason", f"{precedence} AS precedence")
+        for precedence, (reason, rows) in enumerate(by_reason.items())
+    )
+    wanted = first_per_key(wanted, _REQUEST, ["precedence"]).join(attempts, _REQUEST, "left")
+
+    posting = [layout for layout in LAYOUTS.values() if isinstance(layout, FeedLayout) and layout.posts_form]
+    is_posted = has_layout(posting) & (F.col("url") == F.col("start_url"))
+    requests = skew_join(wanted, harvest.sources.select("source", "layout", "start_url"), ["source"]).select(
+        *_REQUEST,
+        F.when(is_posted, "POST").otherwise("GET").alias("method"),
+        F.when(is_posted, feed_form).alias("request_body"),
+        url_host("url").alias("host"),
+        "reason",
+        F.ifnull("attempts", F.lit(0)).alias("attempts"),
+    )
+    requests, path = materialize(requests), f"{output_folder(spark, out_dir, 'complete_fetch_list')}/requests"
+    requests.write.json(vacated(spark, path), ignoreNullFields=False)
+    return requests

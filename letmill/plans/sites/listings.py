@@ -2,39 +2,98 @@
 
 Each job writes `listings` and `quarantine` under its output folder, both as JSON Lines with one
 folder per source. A rerun replaces the folders of the sources it ran, also when it finds nothing.
+
+A user's `stages` run between extraction and export. They see the whole listing, and its source's
+row as the struct `site`. The listings that they drop go to `dropped`, with the stage's priority.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letmill.functions.status import AVAILABLE
+from letmill.functions.text import has_text
+from letmill.operators.archive import is_available
 from letmill.operators.crawls import current_crawls
+from letmill.operators.rows import conform, skew_join, union_all
+from letmill.operators.stages import Stage, trace_stages
+from letmill.plans.cleaning.records import forget_implausible_rent
 from letmill.plans.sites.harvest import Harvest
 from letmill.plans.sites.layouts import LAYOUTS
+from letmill.schemas import CRAWL, HOME, LISTING
 from letmill.sources.exports import write_json
 from letmill.sources.tables import read_table
-from letmill.workspace import output_folder
+from letmill.workspace import exists, output_folder
 
+Stages = Sequence[Stage]
 
-def _publish(harvest: Harvest, listings: DataFrame, folder: str) -> DataFrame:
+
+def _publish(harvest: Harvest, listings: DataFrame, folder: str, stages: Stages) -> tuple[DataFrame, DataFrame]:
+    """Export the listings that pass the stages. Returns those, and the dropped ones."""
     write_json(harvest.rejects, f"{folder}/quarantine", harvest.sources)
+    dropped = listings.limit(0)
+    if stages:
+        sites = harvest.sources.selectExpr("source", "struct(*) AS site")
+        staged = trace_stages(skew_join(listings, sites, ["source"]), stages, [*CRAWL, "id"])
+        listings, dropped = (rows.drop("site") for rows in staged)
+    if stages or exists(listings.sparkSession, f"{folder}/dropped"):
+        write_json(dropped, f"{folder}/dropped", harvest.sources)
     write_json(listings, f"{folder}/listings", harvest.sources)
-    return listings
+    return listings, dropped
+
+
+def _publish_current(
+    spark: SparkSession, data_dir: str, out_dir: str | None, source: str | None, stages: Stages
+) -> tuple[DataFrame, DataFrame]:
+    crawls = current_crawls(read_table(spark, data_dir, "crawls"))
+    harvest = Harvest.of_tables(spark, data_dir, crawls=crawls, source=source)
+    return _publish(harvest, harvest.listings.where(is_available()), output_folder(spark, out_dir, "homes"), stages)
 
 
 def available_homes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, stages: Stages = ()
 ) -> DataFrame:
     """The homes for rent now, with the same fields whatever site they came from.
 
     Reads the last finished crawl of every source, or of the one named. Earlier crawls never fill in.
     """
-    crawls = current_crawls(read_table(spark, data_dir, "crawls"))
-    harvest = Harvest.of_tables(spark, data_dir, crawls=crawls, source=source)
-    homes = harvest.listings.where(F.col("status") == AVAILABLE)
-    return _publish(harvest, homes, output_folder(spark, out_dir, "available_homes"))
+    return _publish_current(spark, data_dir, out_dir, source, stages)[0]
+
+
+def add_layout_and_rent_per_m2(listings: DataFrame) -> DataFrame:
+    """An example stage that uses the listing and its `site`."""
+    rent_per_m2 = F.when(F.col("livingsurface") > 0, F.col("price") / F.col("livingsurface"))
+    return listings.withColumns({"layout": F.col("site.layout"), "rent_per_m2": rent_per_m2})
+
+
+COMPARABLE_RENT_STAGES = (
+    Stage(300, add_layout_and_rent_per_m2),
+    Stage(100, forget_implausible_rent),
+    Stage(250, lambda listings: listings.where(has_text("city"))),
+    Stage(200, lambda listings: listings.where("price IS NOT NULL")),
+)
+STAGE_REPORT = {
+    **{name: LISTING[name] for name in (*HOME, "crawl_id", "url", "city", "price", "livingsurface")},
+    "layout": "string",
+    "rent_per_m2": "double",
+    "dropped_by": "int",
+}
+
+
+def publish_staged_listings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    stages: Stages = COMPARABLE_RENT_STAGES,
+) -> DataFrame:
+    """Publish the available homes through `stages`, and report for each which stage dropped it, if any.
+
+    The default stages keep the homes with a plausible rent and a town, and add the rent per square metre.
+    """
+    return union_all(conform(rows, STAGE_REPORT) for rows in _publish_current(spark, data_dir, out_dir, source, stages))
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,67 +108,93 @@ def listing_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return harvest.rejects
 
 
-def layout_listings(spark: SparkSession, data_dir: str, layout: str, out_dir: str | None = None) -> DataFrame:
+def layout_listings(
+    spark: SparkSession, data_dir: str, layout: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Export the listings of every stored crawl of the sources with one layout."""
     harvest = Harvest.of_tables(spark, data_dir, [LAYOUTS[layout]])
-    return _publish(harvest, harvest.listings, output_folder(spark, out_dir, f"listings_{layout}"))
+    return _publish(harvest, harvest.listings, output_folder(spark, out_dir, f"listings_{layout}"), stages)[0]
 
 
-def listings_banner_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_banner_list(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Sites with a single index page: the homes whose status banner means available."""
-    return layout_listings(spark, data_dir, "banner_list", out_dir)
+    return layout_listings(spark, data_dir, "banner_list", out_dir, stages)
 
 
-def listings_card_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_card_grid(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Paged card grids: the available cards before the first page that is empty or all rented."""
-    return layout_listings(spark, data_dir, "card_grid", out_dir)
+    return layout_listings(spark, data_dir, "card_grid", out_dir, stages)
 
 
-def listings_house_slider(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_house_slider(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Sites that show status only on detail pages: the available homes before an all-rented page."""
-    return layout_listings(spark, data_dir, "house_slider", out_dir)
+    return layout_listings(spark, data_dir, "house_slider", out_dir, stages)
 
 
-def listings_span_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_span_list(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Paged sites with class-keyed features: every linked home whose detail page says available."""
-    return layout_listings(spark, data_dir, "span_list", out_dir)
+    return layout_listings(spark, data_dir, "span_list", out_dir, stages)
 
 
-def listings_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Sites with feature tables: the homes whose card carries the class `AVAILABLE`."""
-    return layout_listings(spark, data_dir, "feature_table", out_dir)
+    return layout_listings(spark, data_dir, "feature_table", out_dir, stages)
 
 
-def listings_badge_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_badge_list(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Sites with optional badges: the homes not badged as rented, with their detail page's status."""
-    return layout_listings(spark, data_dir, "badge_list", out_dir)
+    return layout_listings(spark, data_dir, "badge_list", out_dir, stages)
 
 
-def listings_price_cell(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_price_cell(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Sites with the town in the title: every linked home whose price cell does not say it is let."""
-    return layout_listings(spark, data_dir, "price_cell", out_dir)
+    return layout_listings(spark, data_dir, "price_cell", out_dir, stages)
 
 
-def listings_script_pager(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_script_pager(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Sites that give their page count in a script: the available homes before an all-let page."""
-    return layout_listings(spark, data_dir, "script_pager", out_dir)
+    return layout_listings(spark, data_dir, "script_pager", out_dir, stages)
 
 
-def listings_rich_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_rich_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Feeds that hold most fields: the rental offers, with the description from their detail page."""
-    return layout_listings(spark, data_dir, "rich_feed", out_dir)
+    return layout_listings(spark, data_dir, "rich_feed", out_dir, stages)
 
 
-def listings_thin_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_thin_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Feeds with few fields: the monthly rentals, completed from their detail pages."""
-    return layout_listings(spark, data_dir, "thin_feed", out_dir)
+    return layout_listings(spark, data_dir, "thin_feed", out_dir, stages)
 
 
-def listings_nested_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_nested_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Paged, nested feeds: the available records that pass the standard filter set."""
-    return layout_listings(spark, data_dir, "nested_feed", out_dir)
+    return layout_listings(spark, data_dir, "nested_feed", out_dir, stages)
 
 
-def listings_flat_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listings_flat_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = ()
+) -> DataFrame:
     """Flat JSON arrays: the available records, with a URL built from town, street and id."""
-    return layout_listings(spark, data_dir, "flat_feed", out_dir)
+    return layout_listings(spark, data_dir, "flat_feed", out_dir, stages)

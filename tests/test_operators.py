@@ -4,6 +4,7 @@ import math
 import random
 from contextlib import ExitStack
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from letmill.operators.chains import follow_next_links
 from letmill.operators.components import connected_components
 from letmill.operators.feeds import flatten_records, passes, unpack_records
 from letmill.operators.fields import extract_fields
+from letmill.operators.link_depths import link_depths
 from letmill.operators.neighbours import nearest_similar_homes
 from letmill.operators.rows import count_up, number_rows, skew_join
 from letmill.operators.stages import Stage, apply_stages, flat_map_pages
@@ -83,8 +85,8 @@ def metres(one, other):
     return round(2 * 6_371_000 * math.asin(math.dist(point(*one), point(*other)) / 2))
 
 
-@pytest.mark.parametrize("crowded", [8, 1024])
-def test_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, crowded):
+@pytest.mark.parametrize("listed", [8, 1000])
+def test_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, listed):
     chance = random.Random(3)
     places = [(52.0, 4.0)] * 80
     for reach in (0.000004, 0.0002, 0.008):
@@ -104,10 +106,47 @@ def test_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, crowde
     frame = spark.createDataFrame(
         homes, "source string, id string, price int, livingsurface int, lat double, lon double"
     )
-    found = nearest_similar_homes(frame, 5, 500, 20, crowded)
+    found = nearest_similar_homes(frame, 5, 500, 20, listed)
     assert tuples_of(found, "id", "place", "distance_m", "other_id") == sorted(expected, key=repr)
 
 
+def test_neighbours_among_very_many_homes_at_almost_one_point(spark):
+    homes = spark.range(50_000, numPartitions=8).selectExpr(
+        "'a' AS source",
+        "lpad(id, 5, '0') AS id",
+        "900 AS price",
+        "int(if(id % 2 = 0, 40 + id % 90, id)) AS livingsurface",
+        "52 + 1e-6 * rand(1) AS lat",
+        "4 + 1e-6 * rand(2) AS lon",
+    )
+    found = nearest_similar_homes(homes, 5, 500, 20).toPandas().sort_values(["id", "place"])
+    sizes = homes.toPandas()["livingsurface"].to_numpy()
+    assert len(found) > 249_900 and set(found["distance_m"]) == {0}
+    for home in range(0, len(sizes), 1111):
+        similar = np.flatnonzero(5 * abs(sizes - sizes[home]) <= sizes[home])
+        nearest = found["other_id"][found["id"] == f"{home:05}"].astype(int)
+        assert nearest.tolist() == similar[similar != home][:5].tolist()
+
+
+@pytest.mark.parametrize("block_pages", [40, 2048])
+def test_depths_along_chains_loops_and_shortcuts(spark, block_pages):
+    chance = random.Random(5)
+    links = [(0, page, page + 1) for page in range(100)] + [(0, 100, 0), (0, 3, 90), (0, 90, 30), (0, 500, 1)]
+    links += [(1, 1000 + chance.randrange(80), 1000 + chance.randrange(100)) for _ in range(200)]
+    expected = dict.fromkeys([0, 1000, 1001, 2000], 0)
+    for depth in range(100):
+        expected |= {to: depth + 1 for _, page, to in links if expected.get(page) == depth and to not in expected}
+    frame = spark.createDataFrame(links, "crawl_id long, response_id long, target long")
+    frame = frame.selectExpr("*", "'a' AS source", "timestamp_ntz '2024-03-01' AS fetched_at")
+    starts = spark.createDataFrame([(page,) for page, depth in expected.items() if not depth], "response_id long")
+    assert dict(link_depths(starts, frame, block_pages).collect()) == expected
+
+
+def test_a_huge_total_is_counted_by_many_tasks(spark):
+    counted = count_up(spark.range(1, numPartitions=1), F.lit(10_000_000), "n")
+    assert max(row["count"] for row in counted.groupBy(F.spark_partition_id()).count().collect()) < 2_000_000
+
+
 def test_rows_are_numbered_across_blocks_of_pages(spark):
     rows = spark.range(3000).selectExpr("id % 2 AS crawl", "(id div 6) * 7 - 300 AS page", "id AS pos")
     assert number_rows(rows, ["crawl"], ["page", "pos"], "n").where("n = pos div 2 + 1").count() == 3000

@@ -5,11 +5,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from letmill.operators.stages import Stage
 from letmill.plans.publishing.daily_load import DailyLoad, loaded_listings
 from letmill.plans.publishing.known_homes import merge_new_listings
+from letmill.plans.sites.custom_crawl import custom_site_crawl
 from letmill.plans.sites.harvest import Harvest
-from letmill.plans.sites.listings import available_homes, listings_flat_feed
+from letmill.plans.sites.listings import available_homes, listings_card_grid, listings_flat_feed
 from letmill.plans.sites.property_sheets import property_details
 from letmill.schemas import SHEET_FIELDS
 from tests.sites import card, detail_page, finished, flat_feed, flat_record, paged_site, response, site_tables, source
@@ -162,6 +165,10 @@ def test_load_replaces_a_half_written_day_and_skips_complete_ones(spark, small_d
     assert set(complete_day) < set(files(out))
     assert DailyLoad(spark, data_dir, out).pending_days() == []
 
+    assert len(files(f"{out}/loaded_days")) == 3
+    repeated = site_tables(tmp_path / "repeated", small_dir, crawls=crawls, **tables | {"responses": responses * 2})
+    assert DailyLoad(spark, repeated, out).pending_days() == []
+
     straggler = site_tables(tmp_path / "second", small_dir, crawls=[*crawls, finished("a", 3, days=1)], **tables)
     assert DailyLoad(spark, straggler, out).pending_days() == [at(days=1).date()]
 
@@ -188,7 +195,7 @@ def test_merging_the_same_crawls_again_changes_nothing(spark, small_dir, tmp_pat
     }
     data_dir = site_tables(tmp_path / "tables", small_dir, listing_archive=archive, **tables)
     for _ in range(2):
-        merged = merge_new_listings(spark, data_dir, str(tmp_path / "out"), buckets=1)
+        merged = merge_new_listings(spark, data_dir, str(tmp_path / "out"))
         assert tuples_of(merged, "id", "action", "crawl_id", "price", "old_price") == [
             ("dearer", "updated", 1, 850, None),
             ("gone", "withdrawn", 0, 700, 700),
@@ -196,3 +203,42 @@ def test_merging_the_same_crawls_again_changes_nothing(spark, small_dir, tmp_pat
             ("quiet", "untouched", 0, 600, 600),
             ("same", "unchanged", 1, 900, 900),
         ]
+        assert len(list((tmp_path / "out" / "homes" / "markers").glob("[0-9]*"))) == 2
+
+
+def test_a_repeated_key_is_json_on_a_plain_session(spark, small_dir, tmp_path):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    body = json.dumps([flat_record(1, price=800)]).replace("{", '{"price": 1, ')
+    tables = {"sources": [source("a", "flat_feed")], "responses": [response("a", "feed", "", body)]}
+    assert tuples_of(listings_flat_feed(plain, site_tables(tmp_path, small_dir, **tables)), "price") == [(800,)]
+
+
+def test_a_site_with_a_long_chain_of_pages(spark, small_dir, tmp_path):
+    responses = paged_site("a", ["A"] * 600 + ["R", "A"])
+    data_dir = site_tables(tmp_path, small_dir, sources=[source("a", "card_grid")], responses=responses)
+    assert homes_of(listings_card_grid(spark, data_dir), "a") == sorted(f"{page}-1" for page in range(1, 601))
+    assert sorted(row["depth"] for row in rows_of(custom_site_crawl(spark, data_dir))) == list(range(1, 603))
+
+
+def test_stages_may_change_ids_and_a_rerun_clears_what_they_dropped(spark, small_dir, tmp_path):
+    tables = {"sources": [source("a", "flat_feed")], "responses": [flat_feed("a", *map(flat_record, range(3)))]}
+    data_dir, out = site_tables(tmp_path, small_dir, **tables), tmp_path / "out"
+    stages = [
+        Stage(3, lambda rows: rows.select("source", "crawl_id", "id").where("false")),
+        Stage(2, lambda rows: rows.where("id <> 'a.example/1'")),
+        Stage(1, lambda rows: rows.withColumn("id", F.expr("concat(site.host, '/', id)"))),
+    ]
+    assert listings_flat_feed(spark, data_dir, str(out), stages[1:]).count() == len(lines(out / "listings")) == 2
+    assert listings_flat_feed(spark, data_dir, str(out), stages).isEmpty() and not lines(out / "listings")
+    dropped = sorted((row["id"], row["dropped_by"]) for row in map(json.loads, lines(out / "dropped")))
+    assert dropped == [("a.example/0", 3), ("a.example/1", 2), ("a.example/2", 3)]
+    assert listings_flat_feed(spark, data_dir, str(out)).count() == 3 and not lines(out / "dropped")
+
+
+def test_only_reached_pages_on_which_a_function_fails_are_set_aside(spark, sites_dir, tmp_path):
+    for _ in range(2):
+        rows = custom_site_crawl(spark, sites_dir, str(tmp_path), source="faults")
+    assert tuples_of(rows, "title") == [("First 2",), ("Laan 1",), ("Request 4",), ("Twin 2",)]
+    assert len(lines(tmp_path / "rows")) == 4
+    assert [json.loads(line)["url"] for line in lines(tmp_path / "quarantine")] == ["https://faults.example/untitled"]
