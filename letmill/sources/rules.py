@@ -73,15 +73,20 @@ def _configuration(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
     return rows
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
-    """All rules in the `site_rules` table. A misspelt one is refused, since it would only ever give nulls."""
-    rules = [Rule(**row.asDict()) for row in _configuration(spark, data_dir, "site_rules")]
+def checked(rules: Iterable[Rule]) -> list[Rule]:
+    """The rules as a list. A misspelt one is refused, since it would only ever give nulls."""
+    rules = list(rules)
     for rule in rules:
         if rule.parser not in PARSERS or not (rule.take in TAKES or rule.take.startswith("@")):
             raise ValueError(f"Rule {rule.rule_id} has an unknown take or parser: {rule.take!r}, {rule.parser!r}")
     return rules
 
 
+def read_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+    """All rules in the `site_rules` table."""
+    return checked(Rule(**row.asDict()) for row in _configuration(spark, data_dir, "site_rules"))
+
+
 def read_filter_sets(spark: SparkSession, data_dir: str) -> dict[str, list[FeedFilter]]:
     """The distinct filters of each named set in the `feed_filters` table."""
     sets = defaultdict(list)

@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01.", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,17 +8,21 @@ import pytest
 from letmill.catalog import batch_jobs
 from letmill.plans.crawl import paging
 from letmill.plans.extraction import feeds, site_pages, web_pages
+from letmill.plans.publishing.backfill import backfill_rule_changes, read_deposits_and_years
 from letmill.plans.publishing.daily_load import resume_listing_load
 from letmill.plans.publishing.known_homes import merge_new_listings
 from letmill.plans.sites import listings
 from letmill.plans.sites.candidates import DETAIL_COLUMNS
-from letmill.plans.sites.frontier import crawl_frontier
+from letmill.plans.sites.custom_crawl import custom_site_crawl
+from letmill.plans.sites.frontier import complete_fetch_list, crawl_frontier
 from letmill.plans.sites.layouts import LAYOUTS
 from letmill.plans.sites.property_sheets import property_details
+from letmill.sources.rules import read_rules
 from tests.plain.pages import Document, own_text, visible_text
 from tests.plain.sites import current_crawls, host, key_text, replayed
 from tests.plain.values import UNREADABLE, clean, readable, resolve
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, rows_of, run_sql, table_rows, write_tables
+from tests.test_against_sql import STATEMENTS
 
 
 def pick(row, *names):
@@ -70,6 +74,75 @@ def test_frontier(spark, data_dir, store):
     assert_same_rows(crawl_frontier(spark, data_dir), expected)
 
 
+def test_complete_fetch_list(spark, data_dir, store):
+    sites = {name: site for name, site in store.sources.items() if site["layout"] in LAYOUTS}
+    attempts = Counter((row["source"], row["crawl_id"], row["url"], row["kind"]) for row in store.responses)
+
+    def start(name, crawl_id):
+        return name, crawl_id, sites[name]["start_url"], "feed" if sites[name]["layout"].endswith("_feed") else "index"
+
+    planned = {(row["source"], row["crawl_id"]) for row in table_rows(data_dir, "crawls") if row["kept"] == "pages"}
+    further = [row for row in run_sql(data_dir, STATEMENTS["next_feed_pages"]) if not row["is_stored"]]
+    reasons = {start(name, None): "next_crawl" for name in sites}
+    reasons |= {start(*crawl): "unstarted" for crawl in planned - store.crawls.keys() if crawl[0] in sites}
+    reasons |= {(row["source"], row["crawl_id"], row["url"], "feed"): "feed_page" for row in further}
+    reasons |= {tuple(row.values()): "frontier" for row in store.all("missing")}
+
+    def request(name, crawl_id, url, kind):
+        posted = (sites[name]["layout"], sites[name]["start_url"]) == ("flat_feed", url)
+        key = name, crawl_id, url, kind
+        return *key, *(("POST", "a=1") if posted else ("GET", None)), host(url), reasons[key], attempts[key]
+
+    requests = complete_fetch_list(spark, data_dir, feed_form="a=1")
+    assert_same_rows(requests, [dict(zip(requests.columns, request(*key))) for key in reasons])
+
+
+def test_staged_listings(spark, data_dir, store):
+    current, expected = current_crawls(data_dir), []
+    for row in store.all("listings"):
+        if row["status"] == "available" and current.get(row["source"]) == row["crawl_id"]:
+            price = row["price"] if 100 <= (row["price"] or 0) <= 20_000 else None
+            dropped_by = 200 if not price else 250 if not clean(row["city"]) else None
+            layout = None if dropped_by else store.sources[row["source"]]["layout"]
+            rent_per_m2 = price / row["livingsurface"] if layout and (row["livingsurface"] or 0) > 0 else None
+            staged = {"price": price, "layout": layout, "rent_per_m2": rent_per_m2, "dropped_by": dropped_by}
+            expected.append(pick(row, "source", "id", "crawl_id", "url", "city", "livingsurface") | staged)
+    assert_same_rows(listings.publish_staged_listings(spark, data_dir), expected)
+
+
+def test_crawl_by_a_page_function(spark, data_dir, store):
+    expected = []
+    for crawl in store.crawls.values():
+        queue = [crawl.site["start_url"]]
+        depths = {queue[0]: 0}
+        for page in (page for url in queue for page in crawl.pages.values() if page["url"] == url):
+            document, depth = Document(page["body"]), depths[page["url"]]
+            for href in document.items({"locator": "a", "take": "@href"}) if page["kind"] == "index" else ():
+                if (link := resolve(href.strip(), page["final_url"])) not in depths:
+                    depths[link] = depth + 1
+                    queue.append(link)
+            titles = [visible_text(element) for element in document.root.iter() if element.tag in ("h1", "h2")]
+            if page["kind"] == "detail" and any(titles[:1]):
+                row = {"id": page["final_url"], "url": page["url"], "title": titles[0], "depth": depth}
+                expected.append(origin(page) | row)
+    assert_same_rows(custom_site_crawl(spark, data_dir), expected)
+
+
+def test_backfill_equals_a_full_run_under_the_new_rules(spark, data_dir, store, tmp_path):
+    rules = read_deposits_and_years(read_rules(spark, data_dir))
+    tables = {name: table_rows(data_dir, name) for name in ("sources", "responses", "feed_filters")}
+    changed = replayed(write_tables(tmp_path, site_rules=[rule._asdict() for rule in rules], **tables))
+    key, expected = ("source", "crawl_id", "id"), []
+    before, after = ({tuple(map(row.get, key)): row for row in own.all("listings")} for own in (store, changed))
+    for old, new in ((before.get(home), after.get(home)) for home in before | after):
+        fields = ",".join(sorted(name for name in old if old[name] != new[name])) if old and new else ""
+        change = "added" if not old else "removed" if not new else "changed" if fields else "same"
+        shown = {name: new and new[name] for name in ("deposit", "construction_year", "livingsurface")}
+        expected.append(pick(old or new, *key) | shown | {"change": change, "changed_fields": fields})
+    assert_same_rows(backfill_rule_changes(spark, data_dir, str(tmp_path / "out")), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "listings")).drop("layout"), after.values())
+
+
 def test_resumed_load_equals_an_unbroken_one(spark, data_dir, store):
     expected = []
     for run in table_rows(data_dir, "crawls"):

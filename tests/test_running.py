@@ -1,6 +1,7 @@
 """The command line, the shared folder, and the plan shapes on which scaling depends."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from letmill import workspace
 from letmill.__main__ import build_parser, main
 from letmill.catalog import batch_jobs
+from tests.support import tuples_of
 
 
 def test_command_line_runs_a_job_with_its_options(spark, small_dir, tmp_path, capsys, monkeypatch):
@@ -32,6 +34,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert workspace.shared_folder(session_on("local[2]", {}))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_on("yarn", {}))
+    with pytest.warns(UserWarning, match="every machine"):
+        workspace.shared_folder(session_on("yarn", {"spark.checkpoint.dir": "file:/scratch"}))
 
 
 def plan_of(spark, data_dir, job, capsys):
@@ -45,11 +49,68 @@ def plan_of(spark, data_dir, job, capsys):
 def test_bodies_of_a_large_input_are_never_shuffled(spark, small_dir, capsys, job):
     with workspace.setting(spark, "spark.sql.files.openCostInBytes", "1"):
         plan = plan_of(spark, small_dir, job, capsys)
-    shuffled = re.findall(r"\(\d+\) \w*Exchange\nInput \[\d+\]: (.*)", plan)
-    assert shuffled and not any("body#" in columns for columns in shuffled)
+    assert "Exchange" in plan and not carrying_bodies(plan, "Exchange")
     assert len(re.findall(r"\(\d+\) MapInArrow", plan)) <= 1
 
 
+@pytest.fixture
+def executed_plans(spark, small_dir, monkeypatch):
+    """Run a job as on a large input, without broadcasts, and give the plan of every step that it stores."""
+    plans, frame = [], type(spark.range(0))
+
+    def note(df):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+        return df
+
+    def run(job):
+        with (
+            workspace.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+            workspace.setting(spark, "spark.sql.files.openCostInBytes", "1"),
+        ):
+            note(batch_jobs()[job](spark, small_dir))
+        return plans
+
+    monkeypatch.setattr(frame, "checkpoint", lambda df, checkpoint=frame.checkpoint: checkpoint(note(df)))
+    return run
+
+
+def carrying_bodies(plan, node):
+    """How many such nodes of the plan take in a body as it was scanned."""
+    scanned = re.findall(r"\) Scan parquet \nOutput .*?(body#\d+)\b", plan)
+    inputs = re.findall(rf"\(\d+\) \w*{node}\nInput \[\d+\]: \[(.*)\]", plan)
+    return sum(bool(set(scanned) & set(columns.split(", "))) for columns in inputs)
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        ("available_homes", 3),
+        ("scan_feed_records", 1),
+        ("suggest_site_rules", 1),
+        ("accepted_pages", 0),
+        ("page_change_rates", 0),
+    ],
+)
+def test_without_broadcasts_a_body_moves_at_most_once(executed_plans, job, passes):
+    plans = executed_plans(job)
+    assert [moves for plan in plans if (moves := carrying_bodies(plan, "Exchange"))] == [1] * passes
+    assert not any(carrying_bodies(plan, "Aggregate") for plan in plans)
+    assert job != "available_homes" or "".join(plans).count("EqualTo(kind,detail)") == 1
+
+
+WRITING_JOBS = """load_details_csv clean_raw_listings scan_feed_records crawl_frontier export_listings_csv
+    export_listings_xml custom_page_parser complete_fetch_list home_catalogue""".split()
+
+
+@pytest.mark.parametrize("job", WRITING_JOBS)
+def test_a_second_run_into_the_same_folder_gives_the_same(spark, small_dir, tmp_path, job):
+    def run():
+        rows = tuples_of(batch_jobs()[job](spark, small_dir, str(tmp_path)), "*")
+        return rows, Counter(file.parent for file in tmp_path.glob("[!_]*/part-*"))
+
+    assert run() == run() and list(tmp_path.glob("_replaced/*/_SUCCESS"))
+
+
 def test_field_parsers_stay_native_and_read_only_their_columns(spark, small_dir, capsys):
     plan = plan_of(spark, small_dir, "split_street", capsys)
     assert "ReadSchema: struct<record_id:bigint,title:string>" in plan and not re.search("Python|Arrow", plan)
