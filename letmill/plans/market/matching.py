@@ -117,9 +117,9 @@ def match_incomplete_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_addresses(materialize(homes.where("livingsurface > 0").dropna(subset=["town", "street", "price"])))
 
 
-def home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group listings into physical homes, through chains of shared addresses and shared photos."""
-    homes = latest_rows(read_table(spark, data_dir, "listing_archive"), *_address_keys(), "photos")
+def cluster_members(archive: DataFrame) -> DataFrame:
+    """Each home's `cluster_id`: the lowest latest row among the homes that addresses and photos link it to."""
+    homes = latest_rows(archive, *_address_keys(), "photos")
     # All homes at one address start as one node, named after the lowest row among them.
     addresses = homes.dropna(subset=ADDRESS).groupBy(*ADDRESS).agg(F.min("row_id").alias("lowest"))
     nodes = skew_join(homes, addresses, ADDRESS, "left")
@@ -132,8 +132,12 @@ def home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("homes") <= MAX_HOMES_PER_PHOTO) & (F.col("lowest") < F.col("highest")))
     )
     components = connected_components(skew_join(shown, shared, ["photo"]), "node", "lowest")
+    return skew_join(nodes, components, ["node"], "left").selectExpr(*HOME, "ifnull(component, node) AS cluster_id")
+
 
-    members = skew_join(nodes, components, ["node"], "left").selectExpr(*HOME, "ifnull(component, node) AS cluster_id")
+def home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group listings into physical homes, through chains of shared addresses and shared photos."""
+    members = cluster_members(read_table(spark, data_dir, "listing_archive"))
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.count_distinct("source").alias("source_count")
     )
