@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,9 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 REMEMBERED_BYTES = 24 << 20
 PIECES_PER_CALL = 256
 
+_ENCODED = "ids array<int>, token_starts array<int>, token_ends array<int>"
+_DECODED = "decoded_bytes binary"
+
 # The bytes that begin no white-space character of any script.
 _NEVER_SPACE = byte_class(rb"[^\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]")
 
@@ -117,7 +121,9 @@ class _Encoder:
         return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self.lengths[ids]), bounds), ids)
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        places = pc.index_in(pieces, self.known).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument on every call, so that is the smaller one.
+        met, places = pc.index_in(self.known, pieces).fill_null(-1).to_numpy(), np.full(len(pieces), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = pieces.filter(places < 0)
         places[places < 0] = len(self.known) + np.arange(len(new))
         ids = pa.concat_arrays([self.known_ids, self._merge(new)])
@@ -139,14 +145,25 @@ class _Encoder:
         return [pa.ListArray.from_arrays(token_bounds, values) for values in (ids, starts, ends)]
 
 
+def _decoded(lists: pa.Array, token_bytes: pa.Array) -> list[pa.Array]:
+    """The joined bytes of each list of ids."""
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    data, byte_bounds = utf8_of(token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes)))))
+    bounds = byte_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+    return [strings_between(data, bounds).cast(pa.binary())]
+
+
+def _with_decoded_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids`, and each token's place in the text as `token_starts` and `token_ends`.
 
     Places count code points, with the end left out; tokens that share a character all span it. There
     are no special tokens. Null and empty texts give empty lists. See the package for the rules on odd rows.
     """
-    schema = "ids array<int>, token_starts array<int>, token_ends array<int>"
-    return add_batched(docs, whole_text(), _Encoder(vocabulary), schema)
+    return add_batched(docs, whole_text(), _Encoder(vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -155,14 +172,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A list that was cut within a character reads as U+FFFD there. A null list is empty. Null ids and
     ids outside the vocabulary, such as separators that were added later, give no bytes.
     """
-    unknown = len(vocabulary.token_bytes)
-    table = pa.concat_arrays([vocabulary.token_bytes, pa.array([b""], pa.large_binary())])
+    join_bytes = partial(_decoded, token_bytes=vocabulary.token_bytes)
+    return _with_decoded_text(add_batched(encoded, F.col("ids"), join_bytes, _DECODED))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as `decode` after `encode`, with one Python process per task instead of two."""
+    encoder = _Encoder(vocabulary)
 
-    def join_bytes(lists: pa.Array) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        data, byte_bounds = utf8_of(table.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-        bounds = byte_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
-        return [strings_between(data, bounds).cast(pa.binary())]
+    def both(texts: pa.Array) -> list[pa.Array]:
+        encoded = encoder(texts)
+        return encoded + _decoded(encoded[0], vocabulary.token_bytes)
 
-    decoded = add_batched(encoded, F.col("ids"), join_bytes, "decoded_bytes binary")
-    return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+    return _with_decoded_text(add_batched(docs, whole_text(), both, f"{_ENCODED}, {_DECODED}"))

@@ -50,8 +50,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Every document's token count, digests of its ids and of their decoded bytes, and where its last token ends."""
-    vocabulary = byte_bpe.Vocabulary.from_ranks(ranks_path)
-    decoded = byte_bpe.decode(byte_bpe.encode(spread(_texts(spark, data_dir)), vocabulary), vocabulary)
+    decoded = byte_bpe.encode_and_decode(spread(_texts(spark, data_dir)), byte_bpe.Vocabulary.from_ranks(ranks_path))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
