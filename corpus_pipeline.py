@@ -23,7 +23,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents of which over half the words are in one language, and fill in `lang` where it is null.
+    """Keep the documents in which one language outweighs all others together, and fill in a null `lang`.
 
     Null texts and texts without a letter go. If no document has a `lang` to learn from, all others stay.
     """
@@ -55,8 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token `ids`, and whether they decode to its text again. A null text has no tokens."""
-    vocabulary = byte_bpe.Vocabulary.from_ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(spread(docs.select(COLUMNS)), vocabulary), vocabulary)
+    decoded = byte_bpe.encode_and_decode(spread(docs.select(COLUMNS)), byte_bpe.Vocabulary.from_ranks())
     n_tokens, round_trip = F.size("ids").cast("bigint"), F.col("decoded") == whole_text()
     return decoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
 
