@@ -23,6 +23,10 @@ from letmill.operators.rows import skew_join
 from letmill.workspace import store_step
 
 WINDOW_WORDS = 50
+
+# Periodic text keeps one anchor for as long as it runs, so a new stretch begins after this many windows.
+STRETCH_WINDOWS = 256
+
 _STRETCHES = "stretches array<struct<anchor: bigint, content: bigint, start: int, end: int>>"
 
 
@@ -34,6 +38,8 @@ def _stretches(texts: pa.Array, window: int) -> list[pa.Array]:
     whole = np.arange(len(words)) + window <= bounds[owners + 1]
     joined = np.zeros(len(words) + 1, bool)
     joined[1:-1] = whole[1:] & (anchor[1:] == anchor[:-1]) & (owners[1:] == owners[:-1])
+    places = np.arange(len(joined))
+    joined &= (places - np.maximum.accumulate(places * ~joined)) % STRETCH_WINDOWS > 0
     starts, ends = np.flatnonzero(whole & ~joined[:-1]), np.flatnonzero(whole & ~joined[1:]) + window
     contents = map(memoryview(hashes).__getitem__, map(slice, starts.tolist(), ends.tolist()))
     content = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts))
@@ -48,24 +54,31 @@ def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     return skew_join(rows, groups.where("earliest < latest").drop("latest"), keys)
 
 
+def _between(values: Column, start: Column, end: Column) -> Column:
+    """`values[start:end]`. Within a lambda, Spark's own `slice` copies the whole array for every call."""
+    return F.when(start < end, F.transform(F.sequence(start, end - 1), lambda at: values[at])).otherwise(F.array())
+
+
 def _windows(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     """The single windows of `stretches`, with a hash of their words as `content`."""
     wanted = stretches.groupBy("key").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("stretches"))
 
+    def with_words(stretch: Column, words: Column) -> Column:
+        own = _between(words, stretch["start"], stretch["end"])
+        return stretch.withField("words", F.transform(own, lambda word: F.xxhash64(word)))
+
     def read(found: Column) -> dict[str, Column]:
-        def with_contents(words: Column, stretch: Column) -> Column:
-            starts = F.sequence(stretch["start"], stretch["end"] - window)
-            contents = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, window)))
-            return stretch.withField("contents", contents)
+        def fill(words: Column) -> Column:
+            return F.transform(found["stretches"], lambda stretch: with_words(stretch, words))
 
-        hashes = F.transform(words_of(whole_text()), lambda word: F.xxhash64(word))
-        filled = bind(hashes, lambda words: F.transform(found["stretches"], lambda it: with_contents(words, it)))
-        return {"key": found["key"], "stretches": F.when(found.isNotNull(), filled)}
+        return {"key": found["key"], "stretches": F.when(found.isNotNull(), bind(words_of(whole_text()), fill))}
 
     filled = attach(docs, wanted, read).select("key", F.inline_outer("stretches"))
-    windows = filled.select("key", "anchor", "start", F.posexplode("contents").alias("step", "content"))
-    start = F.col("start") + F.col("step")
-    return windows.select("key", "anchor", "content", start.alias("start"), (start + window).alias("end"))
+    windows = filled.withColumn("at", F.explode(F.sequence("start", F.col("end") - window)))
+    content = F.xxhash64(F.slice("words", F.col("at") - F.col("start") + 1, window))
+    return windows.withColumn("content", content).selectExpr(
+        "key", "anchor", "content", "at AS start", f"at + {window} AS end"
+    )
 
 
 def _repeats(docs: DataFrame, window: int) -> DataFrame:
@@ -93,7 +106,7 @@ def _without(text: Column, spans: Column) -> Column:
 
     def kept(words: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
-        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
+        return F.flatten(F.zip_with(starts, ends, lambda start, end: _between(words, start, end)))
 
     return F.array_join(bind(F.regexp_extract_all(text, F.lit(r"(?:\A\s++)?\S++\s*+"), 0), kept), "")
 

@@ -56,6 +56,14 @@ def test_runs_periods_and_cut_passages(spark, window):
     assert {row["doc_id"]: words(row["text"]) for row in result} == expected
 
 
+def test_very_long_near_copies_and_runs(spark):
+    original = words(prose(1, 300_000))
+    edited = ["edit" if at % 100 == 0 else word for at, word in enumerate(original)]
+    rows = enumerate(map(" ".join, [original, edited, ["a"] * 50, ["b"] + ["a"] * 100_000]))
+    result = remove_repeated_passages(documents(spark, list(rows)))
+    assert dict(result.select("doc_id", "n_removed").collect()) == {0: 0, 1: 297_000, 2: 0, 3: 100_000}
+
+
 def test_spans_and_layout_of_the_rest(spark):
     shared = prose(1, 50)
     rows = [(1, f"{shared}\n{shared}"), (2, f" Own\tstart.\n{shared.replace(' ', '  ')} Own\n\nend. ")]
