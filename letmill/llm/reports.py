@@ -87,7 +87,7 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings by pattern, counted and digested, and all its `spans` as `kind:start:end`."""
+    """Each document's pattern findings, counted and digested, all its `spans`, and how many the tagger marks."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -101,6 +101,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
         _digest(written(of_kind(*PATTERNS)), ",").alias("base_sha256"),
         F.array_join(written(F.col("secrets")), ",").alias("spans"),
+        F.size("tagged").cast("bigint").alias("n_tagged"),
     )
 
 

@@ -6,7 +6,7 @@ It adds the secrets that no pattern describes; what the patterns find always sta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import cycle, islice
 
@@ -21,7 +21,7 @@ from letmill.llm.documents import add_batched, sample_excerpts, whole_text
 from letmill.llm.secret_examples import Example, weakly_labelled
 from letmill.llm.secret_patterns import Finding, findings_by_text
 from letmill.llm.spelling import Spellings
-from letmill.llm.words import Words, byte_class, distinct, owners_of
+from letmill.llm.words import Words, byte_class, distinct, lists_of, owners_of
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 TAGGED = "tagged"
@@ -101,28 +101,37 @@ def train_secret_tagger(
     return fit_secret_tagger(weakly_labelled(islice(cycle([*excerpts, *[""] * (1 + len(excerpts) // 8)]), examples)))
 
 
-def _scan(texts: pa.Array, tagger: crf.ChainModel) -> list[list[list[tuple]]]:
-    words, found = Words.of(texts, _TOKEN_BYTES), findings_by_text(texts)
+def _tagged_spans(texts: pa.Array, tagger: crf.ChainModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of each secret on the Viterbi paths."""
+    words = Words.of(texts, _TOKEN_BYTES)
     starts = crf.sequence_starts(words.bounds())
     tags = tagger.best_path(tagger.scores(_features(words)), starts)
     secret = tags != OUTSIDE
     goes_on = (tags == INSIDE) & np.roll(secret, 1) & ~starts
-    spans = words.character_spans(np.flatnonzero(secret & ~goes_on), np.flatnonzero(secret & ~np.roll(goes_on, -1)))
-    owners, start, end = spans
-    known = [((owner << 32) + it.start, (owner << 32) + it.end) for owner, own in enumerate(found) for it in own]
-    known_starts, known_ends = np.array([(-1, -1), *sorted(known)]).T
-    reached = np.maximum.accumulate(known_ends)[np.searchsorted(known_starts, (owners << 32) + start, "right") - 1]
-    for owner, begin, after in np.stack(spans, axis=1)[reached < (owners << 32) + end].tolist():
-        found[owner].append(Finding(TAGGED, begin, after, begin))
-    return [[[finding[:3] for finding in sorted(own, key=lambda it: it.start)] for own in found]]
+    return words.character_spans(np.flatnonzero(secret & ~goes_on), np.flatnonzero(secret & ~np.roll(goes_on, -1)))
+
+
+def _combined(by_pattern: list[Finding], tagged: list[dict[str, int]]) -> Iterator[tuple[str, int, int]]:
+    """All findings by start, without the tagged spans that lie within a pattern's match."""
+    spans, covered = [it[:3] for it in by_pattern] + [(TAGGED, it["start"], it["end"]) for it in tagged], 0
+    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+        if kind != TAGGED or end > covered:
+            covered = max(covered, end)
+            yield kind, start, end
+
+
+def _scan(texts: pa.Array, tagger: crf.ChainModel) -> list:
+    owners, start, end = _tagged_spans(texts, tagger)
+    tagged = lists_of(owners, len(texts), start=start, end=end)
+    return [[list(spans) for spans in map(_combined, findings_by_text(texts), tagged.to_pylist())], tagged]
 
 
 def find_secrets(docs: DataFrame, tagger: crf.ChainModel) -> DataFrame:
-    """Add `secrets`: each finding's `kind`, `start` and `end` in code points, with the end left out.
+    """Add `secrets`, each with its `kind`, `start` and `end`, and `tagged`: all spans of the tagger alone.
 
-    The kinds are those of `secret_patterns` and `tagged`, for a span of the Viterbi path that lies within
-    no pattern's match. Findings are ordered by start, and then by kind in that order. Null and empty
-    texts have none. See the package for the rules on odd rows.
+    Places count code points, with the end left out. The kinds are those of `secret_patterns`, and
+    `tagged` for a span of the tagger that lies within no pattern's match. Secrets are ordered by start,
+    and then by kind in that order. Null and empty texts have none. See the package for the rules on odd rows.
     """
-    schema = "secrets array<struct<kind: string, start: int, end: int>>"
+    schema = "secrets array<struct<kind: string, start: int, end: int>>, tagged array<struct<start: int, end: int>>"
     return add_batched(docs, whole_text(), partial(_scan, tagger=tagger), schema)
