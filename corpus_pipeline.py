@@ -7,6 +7,8 @@ of near-duplicates, reject documents that quote a benchmark, and encode the rest
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from letmill.llm.documents import read_corpus_table, whole_text
 from letmill.llm.language_id import identify_languages, train_language_model
 from letmill.llm.line_templates import drop_recurring_lines
 from letmill.llm.simhash import drop_near_duplicates
-from letmill.workspace import spread, store_step
+from letmill.session import build_session
+from letmill.workspace import spread, store_step, vacated
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -75,3 +78,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_step(stage(spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    """Run the stages over the tables in a folder, and write the encoded documents as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--out-dir", required=True)
+    options, spark = parser.parse_args(), build_session()
+    run(spark, options.data_dir).write.parquet(vacated(spark, f"{options.out_dir}/tokens"))
+
+
+if __name__ == "__main__":
+    main()
