@@ -59,12 +59,12 @@ def _boxes(homes: DataFrame, listed: int) -> DataFrame:
     extent = [F.expr(f"{end}({name}) AS {end}_{name}") for name in (*_AXES, "livingsurface") for end in ("min", "max")]
     sizes = homes.groupBy("parent", "box").agg(F.count("*").alias("total"), *extent)
     firsts = top_per_key(homes, ["parent", "box"], HOME, listed).groupBy("parent", "box")
-    listing = F.collect_list(F.struct(*HOME, "price", *_SPOT))
+    listing = F.sort_array(F.collect_list(F.struct(*HOME, "price", *_SPOT)))
     firsts = firsts.agg(listing.alias("homes"), F.max(F.struct(*HOME)).alias("last"))
     return firsts.join(sizes, ["parent", "box"]).withColumn("last", F.when(F.col("total") > listed, F.col("last")))
 
 
-def _visit(probes: DataFrame, boxes: DataFrame, wanted: int, max_distance_m: int, size_percent: int) -> DataFrame:
+def _visit(seekers: DataFrame, boxes: DataFrame, wanted: int, max_distance_m: int, size_percent: int) -> DataFrame:
     """Per seeking spot, its `nearest` homes so far, and the `open` boxes that may hold nearer ones."""
     size = F.col("livingsurface").cast("bigint")
 
@@ -76,22 +76,28 @@ def _visit(probes: DataFrame, boxes: DataFrame, wanted: int, max_distance_m: int
         return F.struct(distance, *(home[name].alias(name) for name in (*HOME, "price")))
 
     def best(homes: Column) -> Column:
-        return F.slice(F.sort_array(F.filter(homes, lambda home: home["distance_m"] <= max_distance_m)), 1, wanted)
+        return F.slice(F.sort_array(homes), 1, wanted)
 
+    def ranked(distance: Column, home: Column) -> Column:
+        return F.struct(distance.alias("distance_m"), *(home[name].alias(name) for name in HOME))
+
+    out_of_reach = F.expr(f"struct({max_distance_m + 1} AS distance_m, '' AS source, '' AS id)")
+    to_beat = F.coalesce(F.get("nearest", wanted - 1).dropFields("price"), out_of_reach)
     gaps = (F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)") for axis in _AXES)
     least_distance = F.floor(F.sqrt(sum(gap * gap for gap in gaps)) + (0.5 - _SLACK)).cast("int")
+
+    probes = spread(seekers.select(*_SPOT, *_AXES, to_beat.alias("to_beat"), F.explode("open").alias("parent")))
+    visits = skew_join(probes, boxes, ["parent"]).where(ranked(least_distance, F.col("homes")[0]) < F.col("to_beat"))
+    visits = visits.where(size_fits(F.col("min_livingsurface"), F.col("max_livingsurface")))
     similar = F.filter("homes", lambda home: size_fits(home["livingsurface"], home["livingsurface"]))
-    bound = F.struct(least_distance.alias("distance_m"), "last.source", "last.id").alias("bound")
-    visits = skew_join(probes, boxes, ["parent"], "left")
-    in_reach = (least_distance <= max_distance_m) & size_fits(F.col("min_livingsurface"), F.col("max_livingsurface"))
-    spots = visits.groupBy(*_SPOT, *_AXES).agg(
-        F.first("nearest").alias("earlier"),
-        F.collect_list(F.when(in_reach, best(F.transform(similar, measured)))).alias("found"),
-        F.collect_list(F.when(in_reach & F.isnotnull("last"), F.struct(bound, "box"))).alias("overflowing"),
-    )
-    spots = computed_once(spots, "nearest", best(F.array_union("earlier", F.flatten("found"))))
-    to_beat = F.get("nearest", wanted - 1).dropFields("price")
-    still_open = F.filter("overflowing", lambda box: to_beat.isNull() | (box["bound"] < to_beat))
+    nearer = F.filter(F.transform(similar, measured), lambda home: home.dropFields("price") < F.col("to_beat"))
+    overflow = F.when(F.isnotnull("last"), F.struct(ranked(least_distance, F.col("last")).alias("bound"), "box"))
+    visits = visits.select(*_SPOT, *_AXES, best(nearer).alias("nearest"), overflow.alias("overflow"))
+
+    spots = union_all([visits, seekers.select(*_SPOT, *_AXES, "nearest")]).groupBy(*_SPOT, *_AXES)
+    spots = spots.agg(F.collect_list("nearest").alias("found"), F.collect_list("overflow").alias("overflowing"))
+    spots = computed_once(spots, "nearest", best(F.flatten("found")))
+    still_open = F.filter("overflowing", lambda box: box["bound"] < to_beat)
     return spots.select(*_SPOT, *_AXES, "nearest", still_open["box"].alias("open"))
 
 
@@ -106,9 +112,8 @@ def _nearest_per_spot(homes: DataFrame, wanted: int, max_distance_m: int, size_p
     for level in itertools.count():
         band = F.floor(F.ln("livingsurface") * BANDS_PER_E_FOLD * 2.0**level)
         remaining = remaining.withColumn("box", F.xxhash64("parent", _cell(width / CELL_STEP**level), band))
-        boxes = _boxes(remaining, listed)
-        probes = seekers.select(*_SPOT, *_AXES, "nearest", F.explode("open").alias("parent"))
-        visited = store_step(_visit(spread(probes), boxes, wanted, max_distance_m, size_percent))
+        boxes = store_step(_boxes(remaining, listed))
+        visited = store_step(_visit(seekers, boxes, wanted, max_distance_m, size_percent))
         settled.append(visited.where("size(open) = 0").select(*_SPOT, "nearest"))
         seekers = visited.where("size(open) > 0")
         if seekers.isEmpty():

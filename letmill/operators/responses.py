@@ -73,7 +73,8 @@ def earliest_pages(accepted: DataFrame) -> DataFrame:
 def earliest_records(records: DataFrame, accepted: DataFrame) -> DataFrame:
     """Of records that were read from all `accepted` feed responses, those of the earliest per URL, once each."""
     pages = earliest_pages(accepted.select(*PAGE, *EARLIEST)).select("response_id")
-    return first_per_key(records.join(pages, "response_id", "left_semi"), ["response_id", "pos"], ["pos"])
+    # Spark would move a semi join in front of the parsing, where it shuffles the bodies.
+    return first_per_key(records.join(pages, "response_id"), ["response_id", "pos"], ["pos"])
 
 
 def fetch_attempts(responses: DataFrame, sources: DataFrame) -> DataFrame:

@@ -86,6 +86,7 @@ def carrying_bodies(plan, node):
     [
         ("available_homes", 3),
         ("scan_feed_records", 1),
+        ("slice_feed", 1),
         ("suggest_site_rules", 1),
         ("accepted_pages", 0),
         ("page_change_rates", 0),
