@@ -21,7 +21,7 @@ from letmill.workspace import spread, store_step
 EARTH_RADIUS_M = 6_371_000
 LISTED_HOMES = 32
 
-# Each level divides a cell by `CELL_STEP` along every axis, and halves a band of sizes.
+# Each level divides the longest side of a box by `CELL_STEP`, and halves its band of sizes.
 CELL_STEP = 4
 BANDS_PER_E_FOLD = 5
 
@@ -50,7 +50,7 @@ def _in_space(homes: DataFrame) -> DataFrame:
     )
 
 
-def _cell(width: float, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
+def _cell(width: float | Column, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
     return F.xxhash64(*(F.floor(F.col(axis) / width + shift) for axis, shift in zip(_AXES, shifts)))
 
 
@@ -108,18 +108,20 @@ def _nearest_per_spot(homes: DataFrame, wanted: int, max_distance_m: int, size_p
     width, settled = 2 * (max_distance_m + 1), []
     touched = F.array(*(_cell(width, shifts) for shifts in itertools.product((-0.5, 0.5), repeat=3)))
     seekers = remaining.where("place = 1").withColumns({"nearest": F.array().cast(_NEAREST), "open": touched})
-    remaining = remaining.drop("place").withColumn("parent", _cell(width))
+    remaining = remaining.drop("place").withColumns({"parent": _cell(width), "width": F.lit(width)})
+    longest_side = F.greatest(*(F.expr(f"max_{axis} - min_{axis}") for axis in _AXES), F.lit(_SLACK))
     for level in itertools.count():
         band = F.floor(F.ln("livingsurface") * BANDS_PER_E_FOLD * 2.0**level)
-        remaining = remaining.withColumn("box", F.xxhash64("parent", _cell(width / CELL_STEP**level), band))
+        remaining = remaining.withColumn("box", F.xxhash64("parent", _cell(F.col("width")), band))
         boxes = store_step(_boxes(remaining, listed))
         visited = store_step(_visit(seekers, boxes, wanted, max_distance_m, size_percent))
         settled.append(visited.where("size(open) = 0").select(*_SPOT, "nearest"))
         seekers = visited.where("size(open) > 0")
         if seekers.isEmpty():
             return union_all(settled)
-        opened = boxes.select("box", "last").join(seekers.select(F.explode("open").alias("box")).distinct(), "box")
-        passed_on = skew_join(remaining, opened, ["box"]).where(F.struct(*HOME) > F.col("last"))
+        opened = boxes.join(seekers.select(F.explode("open").alias("box")).distinct(), "box")
+        opened = opened.select("box", "last", (longest_side / CELL_STEP).alias("width"))
+        passed_on = skew_join(remaining.drop("width"), opened, ["box"]).where(F.struct(*HOME) > F.col("last"))
         remaining = store_step(passed_on.drop("parent", "last").withColumnRenamed("box", "parent"))
 
 
