@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from letmill.workspace import store_step
+
 # The multiplier of the paper's 64-bit linear congruential generator.
 MULTIPLIER = 2862933555777941757
 USUAL_JUMPS = 32
 BLOCK_BITS = 12
+PIECE_ROWS = 10_000
 _LOW_HALF = 2**32 - 1
 
 
@@ -56,19 +59,33 @@ def shard_of(key: str, shards: int) -> Column:
     return jump_hash(F.xxhash64(key), shards)
 
 
-def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", order: Sequence[str] = ("doc_id",)) -> DataFrame:
+def _with_ties_cut(docs: DataFrame, draw: Column, name: str, piece_rows: int) -> DataFrame:
+    """Add the column `name`, which cuts the rows that share a `draw` into pieces; null where one piece will do."""
+    ties = store_step(docs.groupBy(draw.alias(name)).count().where(F.col("count") > piece_rows).select(name))
+    if ties.isEmpty():
+        return docs.withColumn(name, F.lit(None).cast("array<bigint>"))
+    tied, others = (docs.join(ties, draw == F.col(name), how) for how in ("left_semi", "left_anti"))
+    piece = F.array(draw, F.expr(f"monotonically_increasing_id() div {piece_rows}"))
+    # Equal rows differ only in where they were read, so that is stored before two steps rely on it.
+    return others.unionByName(store_step(tied.withColumn(name, piece)), allowMissingColumns=True)
+
+
+def assign_shards(
+    docs: DataFrame, shards: int, key: str = "doc_id", order: Sequence[str] = ("doc_id",), piece_rows: int = PIECE_ROWS
+) -> DataFrame:
     """Add `shard`, which only `key` and `shards` decide, and `slot`, which numbers a shard's rows from 0.
 
     With one more shard, a row either stays or moves to the new one. Slots follow the hash of the
     `order` columns, which shuffles a shard reproducibly. They are counted within ranges of that hash,
-    so no task sorts a whole shard, even if one key holds most rows. Rows that tie in `order`, such
-    as repeated ones, take adjacent slots. Null is a key like any other, and texts play no part.
+    so no task sorts a whole shard. Rows that tie in `order`, such as repeated ones, take adjacent slots
+    in any order; more than `piece_rows` of them are counted in pieces, by many tasks. Null is a key
+    like any other, and texts play no part. See the package for the rules on odd rows.
     """
-    block, before = (f"{name}_{uuid.uuid4().hex}" for name in ("block", "before"))
+    piece, block, before = (f"{name}_{uuid.uuid4().hex}" for name in ("piece", "block", "before"))
     draw = F.xxhash64(*order)
-    place = F.struct(shard_of(key, shards).alias("shard"), F.shiftright(draw, 64 - BLOCK_BITS).alias("range"))
-    rows = docs.withColumn(block, place)
-    up_to_block = F.sum("count").over(Window.partitionBy(f"{block}.shard").orderBy(f"{block}.range"))
+    place = F.struct(shard_of(key, shards).alias("shard"), F.shiftright(draw, 64 - BLOCK_BITS).alias("range"), piece)
+    rows = _with_ties_cut(docs, draw, piece, piece_rows).withColumn(block, place).drop(piece)
+    up_to_block = F.sum("count").over(Window.partitionBy(f"{block}.shard").orderBy(block))
     starts = rows.groupBy(block).count().select(block, (up_to_block - F.col("count")).alias(before))
     slot = F.col(before) + F.row_number().over(Window.partitionBy(block).orderBy(draw, *order)) - 1
     return rows.join(starts, block).withColumns({"shard": F.col(block)["shard"], "slot": slot}).drop(block, before)

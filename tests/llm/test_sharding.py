@@ -51,3 +51,18 @@ def test_a_hot_key_stays_together_whatever_the_partitioning(spark, tmp_path):
     sharding.write_shards(sharded, str(tmp_path / "shards"), rows_per_file=200)
     files = [pq.read_table(file)["slot"].to_pylist() for file in tmp_path.glob("shards/shard=*/*.parquet")]
     assert sum(map(len, files)) == 3000 and all(slots == list(range(slots[0], slots[-1] + 1)) for slots in files)
+
+
+def test_a_third_of_the_rows_with_one_id_are_counted_in_pieces(spark):
+    doc_id = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 10 = 1 THEN 7 ELSE id END AS doc_id"
+    docs = spark.range(0, 6000, 1, 3).selectExpr(doc_id, "'same' AS count", "1 AS `a.b`")
+    pieces = sharding._with_ties_cut(docs, F.xxhash64("doc_id"), "piece", 100).groupBy("doc_id", "piece").count()
+    assert max(row["count"] for row in rows_of(pieces)) <= 100
+
+    rows, slots = rows_of(sharding.assign_shards(docs, 4, piece_rows=100)), defaultdict(list)
+    for row in rows:
+        slots["shard", row["shard"]].append(row["slot"])
+        slots["id", row["doc_id"]].append(row["slot"])
+    assert len(rows) == 6000 and all(min(slots["shard", shard]) == 0 for shard in range(4))
+    assert all(sorted(own) == list(range(min(own), max(own) + 1)) for own in slots.values())
+    assert_same_rows(sharding.assign_shards(docs.repartition(7), 4, piece_rows=100), rows)
