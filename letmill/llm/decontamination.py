@@ -123,8 +123,8 @@ def find_contamination(
 
     `benchmark` has `item_id` and the text columns `fields`, such as a question and an answer. A field
     of fewer than `window` words is one window; a null or wordless one has none. An item without an id
-    hits but is not listed. A hit has `start` and `end` in code points of the original text, with the
-    end left out, and `first_word` and `last_word`, counted from 0.
+    hits but is not listed, and a repeated one counts once. A hit has `start` and `end` in code points of
+    the original text, with the end left out, and `first_word` and `last_word`, counted from 0.
 
     The windows are measured before they leave the executors. Beyond `max_automaton_bytes` they are
     split into parts of about that size, with one scan each and the same result. See the package for
@@ -133,7 +133,7 @@ def find_contamination(
     text = F.explode(F.array(*map(whole_text, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), text)
     items = add_batched(items, F.col("text"), partial(_windows, window=window), "windows array<binary>")
-    windows = store_step(items.select("item_id", F.explode("windows").alias("window")))
+    windows = store_step(items.select("item_id", F.explode("windows").alias("window")).distinct())
     parts = math.ceil((windows.agg(F.sum(F.length("window"))).first()[0] or 0) / max_automaton_bytes)
     scanned = _scan_for(docs, windows) if parts <= 1 else _scan_in_parts(docs, windows, parts)
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from letmill.llm import reports
+from letmill.llm import decontamination, reports
 from letmill.llm.decontamination import find_contamination
 from tests.llm.corpus import ODD, documents, prose, sha256
 from tests.support import assert_same_rows, rows_of, table_rows
@@ -63,3 +63,11 @@ def test_hits_point_into_the_original_text(spark, quiz, max_automaton_bytes):
 def test_an_empty_benchmark_hits_nothing(spark, quiz):
     found = find_contamination(documents(spark, ODD), quiz.limit(0), ["question"])
     assert [row.n_hit for row in found.select("n_hit").collect()] == [0] * len(ODD)
+
+
+def test_a_repeated_item_is_collected_once(spark, monkeypatch):
+    collected, build = [], decontamination._automaton
+    monkeypatch.setattr(decontamination, "_automaton", lambda windows: collected.append(windows) or build(windows))
+    benchmark = spark.range(5000).selectExpr("1 AS item_id", "'one two three' AS text")
+    found = find_contamination(documents(spark, [(1, "One, two, three!")]), benchmark, max_automaton_bytes=50_000)
+    assert list(map(len, collected)) == [1] and found.first().item_ids == ["1"]
