@@ -24,50 +24,52 @@ WILDCARD = "<*>"
 class TemplateTree:
     """How lines are grouped into templates, and when a template recurs.
 
-    `leading_tokens` are the levels below the token count. They are never variable, unless they hold
-    a digit; logs do with fewer, but lines of prose often share two by chance. Lines of one template
-    agree in at least `similarity` of their positions. A template recurs if `min_texts` different
-    texts hold it, so exact copies of a document never turn its own lines into boilerplate.
+    A token in which the pattern `variable` occurs is a field wherever it stands: by default a number,
+    a mail address, a link or a path. `leading_tokens` are the levels below the token count, and are
+    otherwise never variable; logs do with fewer, but lines of prose often share two by chance. Lines of
+    one template agree in at least `similarity` of their positions. A template recurs if `min_texts`
+    different texts hold it, so exact copies of a document never turn its own lines into boilerplate.
     """
 
     leading_tokens: int = 3
     similarity: float = 0.7
     min_texts: int = 5
+    variable: str = "[0-9@/]"
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _tokens(line: Column) -> Column:
-    """A line's tokens, with a wildcard for those with a digit. A line that is mostly numbers stays as it is."""
+def _tokens(line: Column, variable: str) -> Column:
+    """A line's tokens, with a wildcard for the `variable` ones. A line that has mostly those stays as it is."""
 
     def masked(tokens: Column) -> Column:
-        general = F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
+        general = F.transform(tokens, lambda token: F.when(token.rlike(variable), WILDCARD).otherwise(token))
         return bind(general, lambda it: F.when(2 * F.size(F.array_remove(it, WILDCARD)) >= F.size(it), it))
 
-    return bind(words_of(line), lambda tokens: F.coalesce(F.when(line.rlike("[0-9]"), masked(tokens)), tokens))
+    return bind(words_of(line), lambda tokens: F.coalesce(F.when(line.rlike(variable), masked(tokens)), tokens))
 
 
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The place of each line whose leaf has enough texts for a template to recur, with hashes of both."""
     texts = docs.select(document_key().alias("key"), "text")
     lines = texts.select("key", F.posexplode(_lines()).alias("line_no", "raw"))
-    lines = computed_once(lines, "tokens", _tokens(F.col("raw"))).where(F.size("tokens") > 0)
+    lines = computed_once(lines, "tokens", _tokens(F.col("raw"), tree.variable)).where(F.size("tokens") > 0)
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
     lines = store_step(lines.select("key", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("line")))
     leaves = lines.groupBy("leaf").agg(F.count_distinct("key.digest").alias("texts"))
     return store_step(skew_join(lines, leaves.where(F.col("texts") >= tree.min_texts).select("leaf"), ["leaf"]))
 
 
-def _tokens_of_distinct_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _tokens_of_distinct_lines(docs: DataFrame, lines: DataFrame, variable: str) -> DataFrame:
     """One row per token of each different line, read from one document that holds the line."""
     examples = lines.groupBy("leaf", "line").agg(F.min(F.struct("key", "line_no")).alias("place"))
     wanted = examples.groupBy("place.key").agg(F.collect_list(F.struct("leaf", "line", "place.line_no")).alias("lines"))
 
     def read(found: Column) -> dict[str, Column]:
         def pick(raw: Column) -> Column:
-            return F.transform(found["lines"], lambda it: it.withField("tokens", _tokens(raw[it["line_no"]])))
+            return F.transform(found["lines"], lambda it: it.withField("tokens", _tokens(raw[it["line_no"]], variable)))
 
         return {"examples": F.when(found.isNotNull(), bind(_lines(), pick))}
 
@@ -95,7 +97,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, D
     if not 0 < tree.similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
     lines = _lines_of_busy_leaves(docs, tree)
-    templates = _templates(_tokens_of_distinct_lines(docs, lines), tree.similarity)
+    templates = _templates(_tokens_of_distinct_lines(docs, lines, tree.variable), tree.similarity)
     templates = templates.withColumn("template_id", F.struct("leaf", F.xxhash64("template")))
     parsed = skew_join(lines, templates.drop("template"), ["leaf", "line"])
     texts = parsed.groupBy("template_id", "key.digest").agg(F.min("key.doc_id").alias("doc_id"))

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, tuples_of
 
 
 def tokens_of(line):
-    masked = ["<*>" if re.search("[0-9]", token) else token for token in words(line)]
+    masked = ["<*>" if re.search("[0-9@/]", token) else token for token in words(line)]
     return tuple(masked if 2 * masked.count("<*>") <= len(masked) else words(line))
 
 
@@ -53,6 +53,12 @@ def test_variable_fields_are_generalised(spark):
     assert found == [("Page <*> of <*>", 6), ("This post was written by <*> for us", 6)]
 
 
+def test_an_address_or_link_is_a_field_among_the_leading_tokens_too(spark):
+    rows = [(n, f"Mail {'a' * n}@site.example to leave\nSource: https://{'b' * n}.example") for n in range(1, 6)]
+    found = tuples_of(recurring_templates(documents(spark, rows)), "template", "n_texts")
+    assert found == [("Mail <*> to leave", 5), ("Source: <*>", 5)]
+
+
 def test_the_first_text_and_its_copies_can_keep_a_template(spark):
     rows = [*pages(6), (7, pages(1)[0][1]), (None, "Page 1 of 2"), *((n, "copied\nas a whole") for n in range(10, 30))]
     result = dict(tuples_of(drop_recurring_lines(documents(spark, rows), keep_first=True), "doc_id", "text"))
