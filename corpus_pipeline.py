@@ -40,7 +40,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep each recurring line template only in the first text that has it. A document that loses every line goes."""
-    cleaned = drop_recurring_lines(docs.select(COLUMNS), keep_first=True)
+    cleaned = drop_recurring_lines(docs.select(COLUMNS).drop("n_chars"), keep_first=True)
     left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
