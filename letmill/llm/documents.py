@@ -84,7 +84,7 @@ def attach(docs: DataFrame, found: DataFrame, derive: Callable[[Column], Mapping
     """Add the columns that `derive` makes of each document's row in `found`, which is null if there is none.
 
     `found` has at most one row per `document_key`, in its column `key`. It is the hashed side of the
-    join, so texts are never sorted, and all uses of the same `docs` in one query share one shuffle.
+    join, so texts are never sorted, and all uses of the same columns of `docs` in one query share one shuffle.
     """
     packed = f"found_{uuid.uuid4().hex}"
     rows = found.select(F.struct("*").alias(packed)).hint("shuffle_hash")
@@ -92,6 +92,19 @@ def attach(docs: DataFrame, found: DataFrame, derive: Callable[[Column], Mapping
     return joined.withColumns(dict(derive(F.col(packed)))).drop(packed)
 
 
+def read_places(docs: DataFrame, wanted: DataFrame, read: Callable[[Column, Column], Column]) -> DataFrame:
+    """One row per struct in `read(row of wanted, text)`, and a row of nulls for each document that is not wanted.
+
+    The text is taken from the whole row, where Spark cannot prune the other columns. This step thus
+    shares its shuffle with a later `attach` that keeps them, and the texts move once instead of twice.
+    """
+
+    def derive(found: Column) -> dict[str, Column]:
+        return {"places": F.when(found.isNotNull(), bind(F.struct(docs["*"]), lambda row: read(found, row["text"])))}
+
+    return attach(docs, wanted, derive).select(F.inline_outer("places"))
+
+
 def sample_excerpts(docs: DataFrame, label: Column, rows_per_label: int, chars: int) -> list[Row]:
     """A training sample of (`label`, `text`): up to `rows_per_label` excerpts of `chars` characters per label.
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letmill.llm.documents import attach, bind, document_key, words_of
+from letmill.llm.documents import attach, bind, document_key, read_places, words_of
 from letmill.operators.rows import computed_once, skew_join
 from letmill.workspace import store_step
 
@@ -37,8 +37,8 @@ class TemplateTree:
     variable: str = "[0-9@/]"
 
 
-def _lines() -> Column:
-    return F.split("text", "\n")
+def _lines(text: Column | str = "text") -> Column:
+    return F.split(text, "\n")
 
 
 def _tokens(line: Column, variable: str) -> Column:
@@ -67,14 +67,13 @@ def _tokens_of_distinct_lines(docs: DataFrame, lines: DataFrame, variable: str)
     examples = lines.groupBy("leaf", "line").agg(F.min(F.struct("key", "line_no")).alias("place"))
     wanted = examples.groupBy("place.key").agg(F.collect_list(F.struct("leaf", "line", "place.line_no")).alias("lines"))
 
-    def read(found: Column) -> dict[str, Column]:
+    def read(found: Column, text: Column) -> Column:
         def pick(raw: Column) -> Column:
             return F.transform(found["lines"], lambda it: it.withField("tokens", _tokens(raw[it["line_no"]], variable)))
 
-        return {"examples": F.when(found.isNotNull(), bind(_lines(), pick))}
+        return bind(_lines(text), pick)
 
-    examples = attach(docs, wanted, read).select(F.inline_outer("examples"))
-    return examples.select("leaf", "line", F.posexplode("tokens").alias("position", "token"))
+    return read_places(docs, wanted, read).select("leaf", "line", F.posexplode("tokens").alias("position", "token"))
 
 
 def _templates(tokens: DataFrame, similarity: float) -> DataFrame:
