@@ -8,6 +8,7 @@ of near-duplicates, reject documents that quote a benchmark, and encode the rest
 from __future__ import annotations
 
 import argparse
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from letmill.llm.language_id import identify_languages, train_language_model
 from letmill.llm.line_templates import drop_recurring_lines
 from letmill.llm.simhash import drop_near_duplicates
 from letmill.session import build_session
-from letmill.workspace import spread, store_step, vacated
+from letmill.workspace import exists, output_folder, spread, vacated
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -72,21 +73,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads what the one before it wrote to the shared folder."""
+def run(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to `documents`. Each is written as Parquet to `<out_dir>/<name>`, where the next one reads it.
+
+    With `resume`, a run that stopped goes on after its last complete stage; the input must not have
+    changed since. The output of all other stages is first set aside, so that runs never mix.
+    """
+    folder = output_folder(spark, out_dir, "corpus")
+    paths = [f"{folder}/{name}" for name, _ in STAGES]
+    complete = list(takewhile(lambda path: resume and exists(spark, f"{path}/_SUCCESS"), paths))
+    for path in paths[len(complete) :]:
+        vacated(spark, path)
+
     docs = read_corpus_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = store_step(stage(spark, docs, data_dir))
+    for path, (_, stage) in zip(paths, STAGES):
+        if path not in complete:
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
 def main() -> None:
-    """Run the stages over the tables in a folder, and write the encoded documents as Parquet."""
+    """Run the stages over the tables in a folder, and print how many documents each one kept."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--data-dir", required=True)
     parser.add_argument("--out-dir", required=True)
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run completed")
     options, spark = parser.parse_args(), build_session()
-    run(spark, options.data_dir).write.parquet(vacated(spark, f"{options.out_dir}/tokens"))
+    run(spark, options.data_dir, options.out_dir, options.resume)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.out_dir}/{name}").count())
 
 
 if __name__ == "__main__":
