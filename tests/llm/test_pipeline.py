@@ -1,6 +1,9 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from letmill.llm.decontamination import find_contamination
@@ -44,3 +47,19 @@ def test_empty_tables(spark, corpus_dir, tmp_path):
     for name in ("documents", "benchmark"):
         read_corpus_table(spark, corpus_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_resumes_without_the_stages_of_an_older_one(spark, corpus_dir, tmp_path, monkeypatch):
+    def run(label, stop_at=None, resume=False):
+        def stage(name, spark, docs, data_dir):
+            if name == stop_at:
+                raise InterruptedError
+            return docs.drop("text").withColumn(name, F.lit(label))
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+        return tuple(corpus_pipeline.run(spark, corpus_dir, str(tmp_path), resume).select(*"abc").first())
+
+    assert run("old") == ("old", "old", "old")
+    with pytest.raises(InterruptedError):
+        run("stopped", stop_at="b")
+    assert run("resumed", resume=True) == run("idle", resume=True) == ("stopped", "resumed", "resumed")
