@@ -85,11 +85,12 @@ def attach(docs: DataFrame, found: DataFrame, derive: Callable[[Column], Mapping
 
     `found` has at most one row per `document_key`, in its column `key`. It is the hashed side of the
     join, so texts are never sorted, and all uses of the same columns of `docs` in one query share one shuffle.
+    The key is made before that shuffle, so texts that nothing reads afterwards do not move at all.
     """
-    packed = f"found_{uuid.uuid4().hex}"
+    key, packed = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "found"))
     rows = found.select(F.struct("*").alias(packed)).hint("shuffle_hash")
-    joined = docs.join(rows, document_key() == F.col(packed)["key"], "left")
-    return joined.withColumns(dict(derive(F.col(packed)))).drop(packed)
+    joined = docs.withColumn(key, document_key()).join(rows, F.col(key) == F.col(packed)["key"], "left")
+    return joined.withColumns(dict(derive(F.col(packed)))).drop(key, packed)
 
 
 def read_places(docs: DataFrame, wanted: DataFrame, read: Callable[[Column, Column], Column]) -> DataFrame:

@@ -1,8 +1,12 @@
 """Score documents by masked pseudo-log-likelihood (Salazar et al., 2020), with a network trained on the corpus.
 
-Tokens are lower-cased words. The commonest words of the whole corpus have a token each, and the
-others share tokens by their ending. Training reads every document: in each round all tasks improve
-the current weights on their own documents, and Spark averages what they reach.
+A word's probability has two factors, as in class-based models (Brown et al., 1992). The network predicts
+its token from both sides: the commonest words have a token each, and the others share tokens by their
+ending. Exact counts of the whole corpus then give the word's share of its token. The network thus has a
+fixed size, while the vocabulary has no limit.
+
+Training reads every document: in each round all tasks improve the current weights on their own
+documents, and Spark averages what they reach.
 """
 
 from __future__ import annotations
@@ -10,93 +14,74 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letmill.llm.documents import add_batched, limit_transfers, slices, whole_text
+from letmill.llm.documents import add_batched, attach, document_key, slices, whole_text
 from letmill.llm.optimizer import Adam
-from letmill.llm.spelling import Spellings
 from letmill.llm.window_network import VOCABULARY_SIZE, WindowNetwork, contexts_of
-from letmill.llm.words import Words, distinct, mix, owners_of
+from letmill.llm.word_counts import ENDINGS, HashedWords, count_words, split_commonest
+from letmill.llm.words import lists_of, owners_of
+from letmill.operators.rows import skew_join
 from letmill.workspace import store_step
 
-ENDING_TOKENS = 512
-ENDING_BYTES = 3
 MASKED_SHARE = 0.15
 ROUNDS = 3
 BATCH_TOKENS = 2048
 LEARNING_RATE = 0.03
 
+# At 16 bytes a word, the counts that travel with a scoring task take 8 MB at most.
+RESIDENT_WORDS = 1 << 19
 
-def _lowered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different lower-cased words, each word's place among them, and the bounds of the texts."""
-    words = Words.of(texts)
-    spellings, spelling_of_word = distinct(words.strings())
-    vocabulary, places = distinct(pc.utf8_lower(spellings))
-    return vocabulary, places[spelling_of_word], words.bounds()
-
-
-def _ending_tokens(words: pa.Array) -> np.ndarray:
-    return (mix(Spellings(words).suffixes(ENDING_BYTES)) % ENDING_TOKENS).astype(np.int64)
-
-
-def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    return (part for batch in batches for part in slices(batch["text"]))
+_PARTS = "n_tokens bigint, log double, rare array<struct<word: bigint, times: bigint>>"
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """The network, and the `words` whose tokens follow those of the endings."""
+class TokenModel:
+    """The network, the hashes of the `words` whose tokens follow those of the endings, and each token's count."""
 
-    words: pa.Array
+    words: pd.Index
+    totals: np.ndarray
     network: WindowNetwork
 
-    def tokens_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts, and the bounds of each text among them."""
-        vocabulary, places, bounds = _lowered_words(texts)
-        known = pc.index_in(vocabulary, self.words).fill_null(-1).to_numpy()
-        return np.where(known < 0, _ending_tokens(vocabulary), ENDING_TOKENS + known)[places], bounds
+    def tokens_of(self, words: HashedWords) -> np.ndarray:
+        """The token of every word of a batch."""
+        known = self.words.get_indexer(words.hashes)
+        return np.where(known < 0, words.endings, ENDINGS + known)[words.places]
 
-    def score(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's number of tokens and the sum of their conditional log-probabilities."""
-        tokens, bounds = self.tokens_of(texts)
-        logs = self.network.log_probabilities(contexts_of(tokens, bounds), tokens)
-        return [np.diff(bounds), np.bincount(owners_of(bounds), logs, len(texts))]
 
+class MaskedModel(NamedTuple):
+    """The part of a model that fits into a task, and the `counts` of all words, which stay in Spark."""
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vocabulary, places, _ = _lowered_words(batch["text"])
-        counts = np.bincount(places, minlength=len(vocabulary))
-        yield pa.record_batch({"word": vocabulary.cast(pa.string()), "ending": _ending_tokens(vocabulary), "n": counts})
+    tokens: TokenModel
+    counts: DataFrame
 
 
-def _unigram_model(texts: DataFrame) -> MaskedModel:
-    """The vocabulary, and a network that knows how common each token is, from exact counts of all words."""
-    counts = texts.mapInArrow(_count_words, "word string, ending bigint, n bigint")
-    counts = store_step(counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
-    commonest = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY_SIZE - ENDING_TOKENS).collect()
-    totals = np.zeros(VOCABULARY_SIZE)
+def _unigram_model(counts: DataFrame) -> TokenModel:
+    """A network that knows only how common each token is. Each ending counts one word more, for those never seen."""
+    commonest = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY_SIZE - ENDINGS).collect()
+    totals = (np.arange(VOCABULARY_SIZE) < ENDINGS).astype(np.int64)
     for ending, count in counts.groupBy("ending").sum("n").collect():
-        totals[ending] = count
-    for token, row in enumerate(commonest, ENDING_TOKENS):
+        totals[ending] += count
+    for token, row in enumerate(commonest, ENDINGS):
         totals[[token, row.ending]] += row.n, -row.n
-    return MaskedModel(pa.array([row.word for row in commonest], pa.large_string()), WindowNetwork.from_counts(totals))
+    return TokenModel(pd.Index([row.word for row in commonest], np.int64), totals, WindowNetwork.from_counts(totals))
 
 
-def _improve(batches: Iterator[pa.RecordBatch], model: MaskedModel, step: int) -> Iterator[pa.RecordBatch]:
+def _improve(batches: Iterator[pa.RecordBatch], model: TokenModel, step: int) -> Iterator[pa.RecordBatch]:
     """Train on one task's texts. Gives the number of masked tokens, followed by all weights times that number."""
     network = WindowNetwork(*(weights.copy() for weights in model.network))
     optimizer, seen = Adam(network, LEARNING_RATE, damping=0.1), 0
     dice = np.random.default_rng([step, TaskContext.get().partitionId()])
-    for texts in _text_slices(batches):
-        tokens, bounds = model.tokens_of(texts)
-        contexts = contexts_of(tokens, bounds)
+    for words in (HashedWords.of(texts) for batch in batches for texts in slices(batch["text"])):
+        tokens = model.tokens_of(words)
+        contexts = contexts_of(tokens, words.bounds)
         masked = dice.permutation(np.flatnonzero(dice.random(len(tokens)) < MASKED_SHARE))
         for start in range(0, len(masked), BATCH_TOKENS):
             batch = masked[start : start + BATCH_TOKENS]
@@ -107,7 +92,7 @@ def _improve(batches: Iterator[pa.RecordBatch], model: MaskedModel, step: int) -
         yield pa.record_batch({"weighted": [weighted.tobytes()]})
 
 
-def _trained_round(texts: DataFrame, model: MaskedModel, step: int) -> MaskedModel:
+def _trained_round(texts: DataFrame, model: TokenModel, step: int) -> TokenModel:
     results = texts.mapInArrow(partial(_improve, model=model, step=step), "weighted binary")
     # Each task gives one vector of a fixed size. They are added in a tree, so that no process receives them all.
     total = results.rdd.treeAggregate(0.0, lambda total, row: total + np.frombuffer(row.weighted), np.add, depth=3)
@@ -122,22 +107,47 @@ def train_masked_model(docs: DataFrame, epochs: int = 1, rounds: int = ROUNDS) -
 
     An epoch deals the documents over `rounds` rounds of averaging. As usual for masked models, each
     pass predicts a random `MASKED_SHARE` of a document's tokens, and the rest are context. The weights
-    depend a little on how the input is partitioned. Without any words, all tokens are about equally likely.
+    depend a little on how the input is partitioned. Without any words, all endings are about equally likely.
     """
-    limit_transfers(docs.sparkSession)
-    text = whole_text().alias("text")
-    model = _unigram_model(docs.select(text))
+    counts = count_words(docs)
+    model = _unigram_model(counts)
     for step in range(epochs * rounds):
         dealt = F.pmod(F.xxhash64("doc_id", F.lit(step // rounds)), F.lit(rounds)) == step % rounds
-        model = _trained_round(docs.where(dealt).select(text), model, step)
-    return model
+        model = _trained_round(docs.where(dealt).select(whole_text().alias("text")), model, step)
+    return MaskedModel(model, counts)
+
+
+def _score_parts(texts: pa.Array, model: TokenModel, resident: pd.Series) -> list:
+    """Per text: its number of words, its score if those that are not `resident` occurred once, and those words."""
+    words = HashedWords.of(texts)
+    tokens, owners = model.tokens_of(words), owners_of(words.bounds)
+    counts = resident.reindex(words.hashes, fill_value=0).to_numpy()[words.places]
+    shares = np.maximum(counts, 1) / model.totals[tokens]
+    logs = model.network.log_probabilities(contexts_of(tokens, words.bounds), tokens) + np.log(shares)
+    pairs, times = np.unique((owners[counts == 0] << 32) | words.places[counts == 0], return_counts=True)
+    rare = lists_of(pairs >> 32, len(texts), word=words.hashes[pairs & 0xFFFFFFFF], times=times)
+    return [np.diff(words.bounds), np.bincount(owners, logs, len(texts)), rare]
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: MaskedModel, resident_words: int = RESIDENT_WORDS) -> DataFrame:
     """Add `n_tokens`, `pseudo_log_likelihood` and `pseudo_perplexity`, which is lower for more usual text.
 
-    Every token in turn is masked and predicted from both sides, and the natural logarithms are summed.
+    Every word in turn is masked and predicted from both sides, and the natural logarithms are summed.
+    A word that training never saw is as likely as one that it saw once. Tasks carry the counts of up to
+    `resident_words` words, and the others are joined, so that number changes the cost but no score.
     A text without words, or null, sums to 0 and has a null perplexity. See the package for the rules on odd rows.
     """
-    scored = add_batched(docs, whole_text(), model.score, "n_tokens bigint, pseudo_log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
+    resident, stored = split_commonest(model.counts.where("n > 1").select("word", "n"), resident_words)
+    texts = docs.select(document_key().alias("key"), "text")
+    parts = add_batched(texts, whole_text(), partial(_score_parts, model=model.tokens, resident=resident), _PARTS)
+    parts = store_step(parts.drop("text"))
+    joined = skew_join(parts.select("key", F.inline("rare")), stored, ["word"])
+    terms = parts.drop("rare").unionByName(joined.selectExpr("key", "times * ln(n) AS log"), allowMissingColumns=True)
+    # Repeated rows share a key, and each of them has brought all its terms.
+    sums = terms.groupBy("key").agg(F.max("n_tokens").alias("n"), (F.sum("log") / F.count("n_tokens")).alias("log"))
+
+    def scores(found: Column) -> dict[str, Column]:
+        perplexity = F.exp(-F.try_divide(found["log"], found["n"]))
+        return {"n_tokens": found["n"], "pseudo_log_likelihood": found["log"], "pseudo_perplexity": perplexity}
+
+    return attach(docs, sums, scores)

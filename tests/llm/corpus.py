@@ -44,3 +44,17 @@ def words(text):
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def text_shuffles(result):
+    """Run `result`, and count its shuffles by key that carry the column `text`. One that is reused counts once."""
+
+    def count(node):
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        by_key = node.nodeName() == "Exchange" and node.outputPartitioning().toString().startswith("hashpartitioning")
+        below = sum(count(node.children().apply(place)) for place in range(node.children().size()))
+        return below + (by_key and "text" in node.schema().fieldNames())
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan().executedPlan())

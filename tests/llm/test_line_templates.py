@@ -8,7 +8,7 @@ from fractions import Fraction
 from letmill.llm import reports
 from letmill.llm.documents import read_corpus_table
 from letmill.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
-from tests.llm.corpus import documents, prose, words
+from tests.llm.corpus import documents, prose, text_shuffles, words
 from tests.support import assert_same_rows, tuples_of
 
 
@@ -74,7 +74,4 @@ def test_a_document_of_very_many_lines(spark):
 
 
 def test_texts_with_further_columns_are_shuffled_once(spark, corpus_dir):
-    result = drop_recurring_lines(read_corpus_table(spark, corpus_dir, "documents"))
-    result.collect()
-    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", final_plan)) == 1
+    assert text_shuffles(drop_recurring_lines(read_corpus_table(spark, corpus_dir, "documents"))) == 1
