@@ -25,9 +25,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def whole_text(column: str = "text") -> Column:
+def whole_text(column: Column | str = "text") -> Column:
     """The text, empty if it is null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    text = F.col(column) if isinstance(column, str) else column
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def words_of(text: Column) -> Column:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letmill.llm.documents import add_batched, attach, bind, document_key, whole_text, words_of
+from letmill.llm.documents import add_batched, attach, bind, document_key, read_places, whole_text, words_of
 from letmill.llm.recompression import anchors
 from letmill.llm.words import Words, lists_of, owners_of
 from letmill.operators.rows import skew_join
@@ -67,14 +67,13 @@ def _windows(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
         own = _between(words, stretch["start"], stretch["end"])
         return stretch.withField("words", F.transform(own, lambda word: F.xxhash64(word)))
 
-    def read(found: Column) -> dict[str, Column]:
+    def read(found: Column, text: Column) -> Column:
         def fill(words: Column) -> Column:
-            return F.transform(found["stretches"], lambda stretch: with_words(stretch, words))
+            return F.transform(found["stretches"], lambda it: with_words(it, words).withField("key", found["key"]))
 
-        return {"key": found["key"], "stretches": F.when(found.isNotNull(), bind(words_of(whole_text()), fill))}
+        return bind(words_of(whole_text(text)), fill)
 
-    filled = attach(docs, wanted, read).select("key", F.inline_outer("stretches"))
-    windows = filled.withColumn("at", F.explode(F.sequence("start", F.col("end") - window)))
+    windows = read_places(docs, wanted, read).withColumn("at", F.explode(F.sequence("start", F.col("end") - window)))
     content = F.xxhash64(F.slice("words", F.col("at") - F.col("start") + 1, window))
     return windows.withColumn("content", content).selectExpr(
         "key", "anchor", "content", "at AS start", f"at + {window} AS end"

@@ -50,6 +50,8 @@ def text_shuffles(result):
     """Run `result`, and count its shuffles by key that carry the column `text`. One that is reused counts once."""
 
     def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return count(node.plan())
         by_key = node.nodeName() == "Exchange" and node.outputPartitioning().toString().startswith("hashpartitioning")
@@ -57,4 +59,4 @@ def text_shuffles(result):
         return below + (by_key and "text" in node.schema().fieldNames())
 
     result.collect()
-    return count(result._jdf.queryExecution().executedPlan().executedPlan())
+    return count(result._jdf.queryExecution().executedPlan())

@@ -75,3 +75,7 @@ def test_a_document_of_very_many_lines(spark):
 
 def test_texts_with_further_columns_are_shuffled_once(spark, corpus_dir):
     assert text_shuffles(drop_recurring_lines(read_corpus_table(spark, corpus_dir, "documents"))) == 1
+
+
+def test_texts_alone_are_shuffled_once(spark, small_dir):
+    assert text_shuffles(reports.line_dedup(spark, small_dir)) == 1

@@ -10,6 +10,7 @@ from letmill.llm.decontamination import find_contamination
 from letmill.llm.documents import read_corpus_table
 from letmill.llm.simhash import near_duplicate_groups
 from letmill.workspace import store_step
+from tests.llm.corpus import text_shuffles
 from tests.support import rows_of
 
 
@@ -43,6 +44,11 @@ def test_each_stage_on_odd_rows_alone(spark, corpus_dir, stage, kept):
     assert len(rows_of(stage(spark, odd, corpus_dir))) == kept
 
 
+@pytest.mark.parametrize("stage, shuffles", list(zip(dict(corpus_pipeline.STAGES).values(), [0, 1, 1, 0, 0])))
+def test_only_the_stages_that_compare_documents_shuffle_texts_and_only_once(spark, small_dir, stage, shuffles):
+    assert text_shuffles(stage(spark, read_corpus_table(spark, small_dir, "documents"), small_dir)) == shuffles
+
+
 def test_empty_tables(spark, corpus_dir, tmp_path):
     for name in ("documents", "benchmark"):
         read_corpus_table(spark, corpus_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

@@ -8,10 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from letmill.llm import reports
+from letmill.llm.documents import read_corpus_table
 from letmill.llm.recompression import anchors
 from letmill.llm.repeated_passages import remove_repeated_passages
 from letmill.llm.words import mix
-from tests.llm.corpus import documents, prose, sha256, words
+from tests.llm.corpus import documents, prose, sha256, text_shuffles, words
 from tests.support import assert_same_rows, rows_of
 
 
@@ -72,6 +73,11 @@ def test_spans_and_layout_of_the_rest(spark):
     assert (second["text"], second["removed_spans"]) == (" Own\tstart.\nOwn\n\nend. ", [{"start": 2, "end": 52}])
 
 
+def test_texts_are_shuffled_once_with_or_without_further_columns(spark, small_dir):
+    assert text_shuffles(reports.substring_dedup(spark, small_dir)) == 1
+    assert text_shuffles(remove_repeated_passages(read_corpus_table(spark, small_dir, "documents"))) == 1
+
+
 @settings(max_examples=400, deadline=None)
 @given(seed=st.integers(0, 2**32), alphabet=st.sampled_from([1, 2, 3, 8, 1000]), window=st.integers(1, 70))
 def test_an_anchor_depends_on_its_window_alone(seed, alphabet, window):
