@@ -18,8 +18,9 @@ OPERATORS = {
 
 
 def shuffles(spark):
-    entries = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
-    return dict(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(entries))
+    """The status of every shuffle. Spark's cleaner removes entries at any time, so the JVM copies the map first."""
+    live = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    return dict(spark._jvm.java.util.HashMap(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(live)))
 
 
 @pytest.mark.parametrize("name", OPERATORS)
