@@ -41,6 +41,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def between(values: Column, start: Column, end: Column) -> Column:
+    """`values[start:end]`. Within a lambda, Spark's own `slice` copies the whole array for every call."""
+    return F.when(start < end, F.transform(F.sequence(start, end - 1), lambda at: values[at])).otherwise(F.array())
+
+
 def limit_transfers(spark: SparkSession) -> None:
     """Lower the session's Arrow batch size to `TRANSFER_BYTES`, since its default suits narrow rows only."""
     if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > TRANSFER_BYTES:

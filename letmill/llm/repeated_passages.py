@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letmill.llm.documents import add_batched, attach, bind, document_key, read_places, whole_text, words_of
+from letmill.llm.documents import add_batched, attach, between, bind, document_key, read_places, whole_text, words_of
 from letmill.llm.recompression import anchors
 from letmill.llm.words import Words, lists_of, owners_of
 from letmill.operators.rows import skew_join
@@ -54,17 +54,12 @@ def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     return skew_join(rows, groups.where("earliest < latest").drop("latest"), keys)
 
 
-def _between(values: Column, start: Column, end: Column) -> Column:
-    """`values[start:end]`. Within a lambda, Spark's own `slice` copies the whole array for every call."""
-    return F.when(start < end, F.transform(F.sequence(start, end - 1), lambda at: values[at])).otherwise(F.array())
-
-
 def _windows(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     """The single windows of `stretches`, with a hash of their words as `content`."""
     wanted = stretches.groupBy("key").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("stretches"))
 
     def with_words(stretch: Column, words: Column) -> Column:
-        own = _between(words, stretch["start"], stretch["end"])
+        own = between(words, stretch["start"], stretch["end"])
         return stretch.withField("words", F.transform(own, lambda word: F.xxhash64(word)))
 
     def read(found: Column, text: Column) -> Column:
@@ -105,7 +100,7 @@ def _without(text: Column, spans: Column) -> Column:
 
     def kept(words: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
-        return F.flatten(F.zip_with(starts, ends, lambda start, end: _between(words, start, end)))
+        return F.flatten(F.zip_with(starts, ends, lambda start, end: between(words, start, end)))
 
     return F.array_join(bind(F.regexp_extract_all(text, F.lit(r"(?:\A\s++)?\S++\s*+"), 0), kept), "")
 

@@ -6,6 +6,8 @@ are cheap to compare.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from letmill.llm.decontamination import find_contamination
 from letmill.llm.documents import read_corpus_table, whole_text, words_of
 from letmill.llm.language_id import identify_languages, train_language_model
 from letmill.llm.line_templates import drop_recurring_lines
+from letmill.llm.mixing import mix_sources, weights_in_turn
 from letmill.llm.pseudo_likelihood import score_documents, train_masked_model
 from letmill.llm.repeated_passages import remove_repeated_passages
 from letmill.llm.secret_patterns import PATTERNS
 from letmill.llm.secret_scan import find_secrets, train_secret_tagger
 from letmill.llm.sharding import assign_shards, shard_of
 from letmill.llm.simhash import near_duplicate_groups
+from letmill.operators.rows import skew_join
 from letmill.workspace import spread
 
 ID_BYTES = 8
@@ -111,3 +115,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out)
     predicted = identify_languages(spread(docs.drop("lang")), train_language_model(docs.where("NOT held_out")))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", F.size("lang_spans").alias("n_lang_spans"))
+
+
+def source_mix(spark: SparkSession, data_dir: str, weights: Sequence[float] = (1, 2, 3)) -> DataFrame:
+    """How many words a mix as large as the corpus takes from each document, if the sources have `weights` in turn."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    mix = mix_sources(docs, weights_in_turn(docs, weights))
+    return skew_join(mix.documents, mix.sources, ["source"]).select("doc_id", "size", "source_size", "target", "taken")
