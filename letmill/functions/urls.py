@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def is_allowed(url: Column | str, domain: Column | str) -> Column:
     return F.isnull(domain) | F.ifnull(on_domain, F.lit(False))
 
 
+def is_fetchable(url: Column) -> Column:
+    """Whether the URL asks for HTTP or HTTPS, in any case."""
+    return url.rlike(r"\A(?i:https?)://")
+
+
 def without_fragment(url: Column | str) -> Column:
     """The URL up to its first `#`."""
     return F.substring_index(url, "#", 1)
@@ -71,6 +78,27 @@ def absolute_url(link: Column, base: Column | str, keep_absolute: bool = False)
     )
 
 
+def resolve_link(link: str, base: str) -> str:
+    """What `absolute_url` gives, for a task that follows a link before Spark sees it."""
+    origin, path, rest = re.match(_PARTS, base).groups()
+    if link[:1] in ("", "#", "?"):
+        return origin + path + ("" if link.startswith("?") else rest.partition("#")[0]) + link
+    if link.startswith("//"):
+        link = "".join(re.findall(_SCHEME, base)) + link
+    elif not re.match(_SCHEME, link):
+        link = origin + ("" if link.startswith("/") else re.sub(r"/[^/]*\Z|\A\Z", "/", path)) + link
+    if "/." not in link:
+        return link
+    origin, path, rest = re.match(_PARTS, link).groups()
+    kept = []
+    for segment in (path + "/" if path.endswith(("/.", "/..")) else path).split("/"):
+        if segment == "..":
+            kept = kept[:-1] or kept
+        elif segment != ".":
+            kept.append(segment)
+    return origin + "/".join(kept) + rest
+
+
 def absolute_urls(links: Column | str, base: Column | str, keep_absolute: bool = False) -> Column:
     """The non-blank links of a list, with JSON-escaped slashes undone, resolved and in order."""
     cleaned = F.transform(links, lambda link: F.replace(clean_text(link), F.lit("\\/"), F.lit("/")))

@@ -1,4 +1,4 @@
-"""The one place where pages pass through Python.
+"""The Python pass that reads HTML pages.
 
 Each operator reads a page once, in Arrow batches and without a shuffle, and hands raw text back to
 Spark in place of the body. Choosing between rules, typing and validation are left to Spark.
@@ -7,12 +7,11 @@ Spark in place of the body. Choosing between rules, typing and validation are le
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from letmill.markup import Element, Page
 from letmill.markup.locate import Place, Step, locator_steps, narrow, select, take
@@ -159,27 +158,3 @@ def render_html_items(rows: DataFrame, rules: LayoutRules) -> DataFrame:
         return (items,)
 
     return map_pages(rows, ["items", "layout"], read, "items array<array<string>>") if any(slots.values()) else rows
-
-
-def apply_page_function(
-    pages: DataFrame, inputs: Sequence[str], function: Callable[..., Iterable[Any]], schema: StructType | str
-) -> DataFrame:
-    """Replace the first of `inputs`, the markup, by the `rows` and `links` that `function(*inputs)` yields.
-
-    Rows are tuples or dicts that fit `schema`, and links are strings. A page with null markup has
-    neither, and one on which the function fails has only its `error`.
-    """
-    rows_type = ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    arrow_type = to_arrow_type(rows_type)
-
-    def read(html: str | None, *others: Any) -> tuple:
-        try:
-            found = [] if html is None else list(function(html, *others))
-            rows = [row for row in found if not isinstance(row, str)]
-            pa.scalar(rows, arrow_type)
-        except Exception as error:
-            return None, None, f"{type(error).__name__}: {error}"
-        return rows, [link for link in found if isinstance(link, str)], None
-
-    outputs = StructType().add("rows", rows_type).add("links", ArrayType(StringType())).add("error", StringType())
-    return map_pages(pages, inputs, read, outputs)

@@ -1,60 +1,134 @@
-"""The fewest links from a start page to every page that it reaches, along paths of any length.
+"""The fewest links from a start page to every page that it reaches, by contracting the link graph.
 
-A round of joins per link would take as many rounds as the longest chain has pages. So each crawl's
-linking pages are cut into blocks in the order of fetching, which keeps neighbours together. A round
-searches every block to its end, and only the links between blocks wait for the next round.
+A join per link would take as many rounds as the longest path has pages. Instead, links are gathered into
+blocks, and every round merges blocks that meet at a page. A page that then lies inside one block is
+replaced by shortcuts between the block's border pages. A chain of pages, with or without links back,
+sideways or home, thus loses about a third of its links per round, in whatever order it was fetched.
+
+A densely linked site has little to contract, but it is shallow, and every round also settles the pages
+nearest to the start. A crawl leaves the rounds once the rest of it fits into a task, as most do at once.
+The replaced pages finally get their depths from their borders, in reverse order.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
+from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from letmill.functions.dates import to_instant
-from letmill.operators.rows import first_per_key, number_rows
+from letmill.operators.blocks import map_blocks
+from letmill.operators.rows import skew_join, union_all
 from letmill.schemas import CRAWL
 from letmill.workspace import store_step
 
-BLOCK_PAGES = 2048
+TASK_LINKS = 200_000
+
+# A block stays as it is if its distances would take more than this many rows per link.
+MAX_DISTANCES_PER_LINK = 16
+
+# A link without a tail comes from before the start, so its length is a depth at which its head can be reached.
+_SHORTCUT = "crawl bigint, block bigint, tail bigint, head bigint, length int, is_inner boolean"
 
-_BLOCK = [*CRAWL, "block"]
-_OFFERS = pa.schema({"response_id": pa.int64(), "depth": pa.int32(), "is_open": pa.bool_()})
+_Onward = Mapping[int | None, list[tuple[int, int]]]
 
 
-def _search_block(pages: pa.Table) -> pa.Table:
-    """The depths that follow from the block's pages that have one. A page outside the block stays open."""
-    ids, targets, depths = (pages[name].to_pylist() for name in ("response_id", "targets", "depth"))
-    targets_of, found = dict(zip(ids, targets)), {}
-    pending = sorted((depth, page) for page, depth in zip(ids, depths) if depth is not None)
+def _distances(entry: int | None, onward: _Onward, borders: Collection[int | None]) -> dict[int, int]:
+    """How far each page is from `entry`, along paths that pass no border."""
+    found, pending = {}, sorted(onward[entry])
     while pending:
-        depth, page = heapq.heappop(pending)
-        if page not in found:
-            found[page] = depth
-            for target in targets_of.get(page, ()):
-                heapq.heappush(pending, (depth + 1, target))
-    return pa.table([list(found), list(found.values()), [page not in targets_of for page in found]], schema=_OFFERS)
+        distance, page = heapq.heappop(pending)
+        if page not in found and page != entry:
+            found[page] = distance
+            for length, head in () if page in borders else onward.get(page, ()):
+                heapq.heappush(pending, (distance + length, head))
+    return found
 
 
-def link_depths(starts: DataFrame, links: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
-    """The `depth` of each reached `response_id`, which is 0 for those in `starts`.
+def _contract_block(links: Iterator[dict[str, Any]]) -> list[tuple]:
+    """The distances from a block's borders to each other and to its inner pages, or its links if those are fewer."""
+    onward, borders = defaultdict(list), {None}
+    for link in links:
+        onward[link["tail"]].append((link["length"], link["head"]))
+        borders.update(link[end] for end in ("tail", "head") if link.get(f"{end}_is_border"))
+    block, size = (link["crawl"], link["block"]), sum(map(len, onward.values()))
+
+    rows, shortcuts = [], 0
+    for entry in borders & onward.keys():
+        found = _distances(entry, onward, borders)
+        rows += [(*block, entry, page, distance, page not in borders) for page, distance in found.items()]
+        shortcuts += sum(page in borders for page in found)
+        if shortcuts > size or len(rows) > MAX_DISTANCES_PER_LINK * size:
+            return [(*block, tail, head, length, False) for tail, own in onward.items() for length, head in own]
+    return rows
+
+
+def _contracted(links: DataFrame, block: str) -> DataFrame:
+    return map_blocks(links, [block], _contract_block, StructType.fromDDL(_SHORTCUT))
+
+
+def _advanced(links: DataFrame, settled: DataFrame) -> DataFrame:
+    """The links without the `settled` pages, whose own links now come from before the start."""
+    links = skew_join(links, settled.select("head"), ["head"], "left_anti")
+    links = skew_join(links, settled.selectExpr("head AS tail", "length AS depth"), ["tail"], "left")
+    links = links.withColumns({"tail": F.when(F.isnull("depth"), F.col("tail")), "length": F.expr("length + nvl(depth, 0)")})
+    return links.groupBy("crawl", "tail", "head").agg(F.min("block").alias("block"), F.min("length").alias("length"))
+
 
-    `links` has the crawl, `response_id` and `fetched_at` of a page, and the response id of its `target`.
+def _touches(links: DataFrame) -> DataFrame:
+    return links.select("block", F.explode(F.array("tail", "head")).alias("page")).dropna()
+
+
+def _merged(links: DataFrame, task_links: int, round_no: int) -> DataFrame:
+    """Every block picks one of its pages, and the blocks that pick the same one merge.
+
+    They prefer pages where few blocks meet, so that a home page does not draw distant ones together,
+    and pick none at which more than `task_links` links could gather.
     """
-    second = F.unix_seconds(to_instant(F.col("fetched_at"))).alias("second")
-    pages = store_step(links.groupBy(*CRAWL, second, "response_id").agg(F.collect_set("target").alias("targets")))
-    pages = number_rows(pages, CRAWL, ["second", "response_id"], "place")
-    pages = store_step(pages.selectExpr(*CRAWL, f"(place - 1) div {block_pages} AS block", "response_id", "targets"))
+    touches = _touches(links).distinct().join(links.groupBy("block").count(), "block")
+    pages = touches.groupBy("page").agg(F.count("*").alias("blocks"), F.sum("count").alias("links"))
+    pages = pages.where(f"blocks > 1 AND links <= {task_links}")
+    pages = pages.selectExpr("page", "length(bin(blocks)) AS crowd", f"xxhash64(page, {round_no}) AS draw")
+    picks = skew_join(touches, pages, ["page"]).groupBy("block").agg(F.min(F.struct("crowd", "draw")).alias("pick"))
+    return links.join(picks, "block", "left").withColumn("block", F.coalesce("pick.draw", "block")).drop("pick")
+
+
+def _with_borders(links: DataFrame) -> DataFrame:
+    shared = _touches(links).groupBy("page").agg((F.min("block") < F.max("block")).alias("is_border")).where("is_border")
+    for end in ("tail", "head"):
+        links = skew_join(links, shared.toDF(end, f"{end}_is_border"), [end], "left")
+    return links
 
-    depths = starts.selectExpr("response_id", "0 AS depth", "true AS is_open")
+
+def link_depths(starts: DataFrame, links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """The `depth` of each reached `response_id`, which is 0 for those in `starts`.
+
+    Both tables have a page's crawl and `response_id`, and `links` also the response id of a `target`.
+    No task searches more than `task_links` links at once. That number changes the cost, but no depth.
+    """
+    crawl = f"xxhash64({', '.join(CRAWL)}) AS crawl"
+    links = links.where("target <> response_id").selectExpr(crawl, "response_id AS tail", "target AS head", "1 AS length")
+    links = store_step(union_all([links, starts.selectExpr(crawl, "response_id AS head", "0 AS length")]))
+    links, rounds = links.withColumn("block", F.xxhash64("tail", "head")), []
     while True:
-        seeds = depths.where("is_open").drop("is_open")
-        blocks = pages.join(seeds, "response_id", "left_semi").select(*_BLOCK).distinct()
-        if blocks.isEmpty():
-            return depths.drop("is_open")
-        work = pages.join(blocks, _BLOCK, "left_semi").join(seeds, "response_id", "left")
-        offers = work.groupBy(*_BLOCK).applyInArrow(_search_block, "response_id bigint, depth int, is_open boolean")
-        known = depths.withColumn("is_open", F.lit(False))
-        depths = store_step(first_per_key(known.unionByName(offers), ["response_id"], ["depth", "is_open"]))
+        nearest = F.min(F.when(F.isnull("tail"), F.col("length"))).alias("nearest")
+        large = store_step(links.groupBy("crawl").agg(F.count("*").alias("links"), nearest).where(f"links > {task_links}"))
+        depths = _contracted(skew_join(links, large, ["crawl"], "left_anti"), "crawl").select("head", "length")
+        if large.dropna().isEmpty():
+            break
+        links = skew_join(links, large.dropna(), ["crawl"])
+        settled = links.where("tail IS NULL AND length = nearest").select("head", "length").distinct()
+        links = store_step(_merged(store_step(_advanced(links, settled)), task_links, len(rounds)))
+        links = store_step(_contracted(_with_borders(links), "block"))
+        rounds.append((depths.union(settled), links.where("is_inner")))
+        links = links.where("NOT is_inner").drop("is_inner")
+
+    for finished, inner in reversed(rounds):
+        reached = skew_join(inner, depths.toDF("tail", "depth"), ["tail"], "left").where("tail IS NULL OR depth >= 0")
+        inside = reached.groupBy("head").agg(F.expr("min(length + nvl(depth, 0)) AS length"))
+        depths = store_step(union_all([depths, inside, finished]))
+    return depths.toDF("response_id", "depth")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from letmill.markup import Page
-from letmill.operators.html import apply_page_function
+from letmill.operators.page_functions import apply_page_function, as_schema, own_names
 from letmill.operators.rows import union_all
 from letmill.workspace import materialize, spread
 
@@ -63,13 +63,18 @@ def flat_map_pages(
 
     Returns the rows, numbered per page as `pos`, and the pages on which the function failed, with
     their `error`. Both keep the other columns of `pages`, and the function runs once per page.
+    Clashing names are settled by `own_names`, first for the columns of `pages` and then for `schema`.
     """
 
     def read(html: str) -> Iterable[Any]:
         return ((row,) if isinstance(row, str) else row for row in function(Page(html, long_paragraphs)))
 
-    results = materialize(apply_page_function(spread(pages), [markup], read, schema).drop("links"))
-    kept = [name for name in pages.columns if name != markup]
-    rows = results.select(*kept, F.posexplode("rows").alias("place", "row"))
+    aliases = {name: "markup" if name == markup else f"kept_{place}" for place, name in enumerate(pages.columns)}
+    results = apply_page_function(spread(pages).toDF(*aliases.values()), [aliases.pop(markup)], read, schema)
+    results = materialize(results.drop("links"))
+    rows = results.select(*aliases.values(), F.posexplode("rows").alias("place", "row"))
+    rows = rows.select(*aliases.values(), F.col("place") + 1, "row.*")
+    names = own_names([*aliases, *as_schema(schema).names], ["pos"])
+    names.insert(len(aliases), "pos")
     failures = results.where("error IS NOT NULL").drop("rows")
-    return rows.select(*kept, (F.col("place") + 1).alias("pos"), "row.*"), failures
+    return rows.toDF(*names), failures.toDF(*own_names(aliases, ["error"]), "error")

@@ -1,75 +1,177 @@
-"""A whole job for a site without rules: a user's function reads each page and says where to go next."""
+"""Whole jobs for a site without rules: a user's function reads each page and says where to go next.
+
+A page function yields rows that fit its schema, as tuples or dicts, and links as strings. Links are
+trimmed and made absolute, and lead to the same crawl's pages of any kind. Every job writes JSON Lines with
+one folder per source, and lists the reached pages on which the function failed in `quarantine`. A rerun
+replaces the folders of the sources that it ran. A column of the user's that has the name of one of the
+job's gets the prefix `own_`.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from letmill.functions.text import trimmed
-from letmill.functions.urls import absolute_url
+from letmill.functions.text import WHITE_SPACE
+from letmill.functions.urls import is_allowed, is_fetchable, without_fragment
 from letmill.markup import Page
-from letmill.operators.html import apply_page_function
-from letmill.operators.link_depths import link_depths
+from letmill.operators.carried_fields import BLOCK_BYTES, CarryingFunction, walk_with_fields
+from letmill.operators.page_functions import Link, StoredPage, as_schema, own_names, reached_pages, read_every_page
 from letmill.operators.responses import EARLIEST, PAGE, accepted_responses
-from letmill.operators.rows import first_per_key, skew_join
+from letmill.operators.rows import first_per_key, skew_join, union_all
 from letmill.schemas import CRAWL
 from letmill.sources.exports import write_json
-from letmill.sources.tables import read_responses_and_sources
-from letmill.workspace import output_folder, spread, store_step
+from letmill.sources.tables import read_responses_and_sources, read_table
+from letmill.workspace import output_folder, store_step
+
+TITLED_HOME = "id string, url string, title string"
+TRACED_HOME = "url string, id string, title string, found_on string, place bigint, heading string"
+
+_ORIGIN = ["response_id", *CRAWL]
+
 
+def _hrefs(body: str) -> list[str]:
+    return [link.attrs["href"] for link in Page(body).by_tag["a"] if "href" in link.attrs]
 
-class StoredPage(NamedTuple):
-    """What a page function sees. `url` is the one asked for, and `final_url` the one after redirects."""
 
-    body: str
-    url: str
-    final_url: str
-    kind: str
+def _heading(body: str) -> str | None:
+    heading = next((element for element in Page(body).elements if element.tag in ("h1", "h2")), None)
+    return heading and heading.visible_text() or None
 
 
 def titled_homes(stored: StoredPage) -> Iterator[str | dict[str, str]]:
     """An example page function: follow every link of an index page, and take the heading of a detail page."""
     if stored.kind == "index":
-        yield from (link.attrs["href"] for link in Page(stored.body).by_tag["a"] if "href" in link.attrs)
+        yield from _hrefs(stored.body)
     elif stored.kind == "detail":
-        heading = next((element for element in Page(stored.body).elements if element.tag in ("h1", "h2")), None)
-        if not (title := heading and heading.visible_text()):
+        if not (title := _heading(stored.body)):
             raise ValueError("The page has no heading.")
         yield {"id": stored.final_url, "url": stored.url, "title": title}
 
 
+def _first_text(record: Any, *keys: str) -> str | None:
+    """The first of a feed record's values under `keys` that is a scalar and not blank, as written but trimmed."""
+    values = map(record.get, keys) if isinstance(record, dict) else ()
+    texts = (json.dumps(value) if isinstance(value, bool) else value for value in values)
+    return next(filter(None, (text.strip(WHITE_SPACE) for text in texts if isinstance(text, str))), None)
+
+
+def _feed_links(body: str) -> Iterator[tuple[str, dict[str, str | None]]]:
+    # `int` refuses NaN and Infinity, which Python would otherwise take for JSON.
+    feed = json.loads(body, parse_int=str, parse_float=str, parse_constant=int)
+    records = feed.get("objects") if isinstance(feed, dict) else None
+    for record in records if isinstance(records, list) else ():
+        if url := _first_text(record, "url"):
+            yield url, {"id": _first_text(record, "id", "object_code"), "title": _first_text(record, "title", "short_title")}
+
+
+def traced_homes(stored: StoredPage, fields: dict[str, Any]) -> Iterator[Link | dict[str, Any]]:
+    """An example page function that completes a home from two pages and traces the way to it.
+
+    A feed hands each record's `id` and `title` to its detail page, which adds the `heading`. Every link
+    also tells on which page it was found, and adds its own position there to the `place` so far.
+    """
+    if stored.kind == "detail":
+        yield fields | {"url": stored.url, "heading": _heading(stored.body)}
+    elif stored.kind in ("feed", "index"):
+        links = _feed_links(stored.body) if stored.kind == "feed" else ((href, {}) for href in _hrefs(stored.body))
+        for place, (url, known) in enumerate(links, fields.get("place", 0) + 1):
+            yield Link(url, **known, found_on=stored.url, place=place)
+
+
+def _readable(responses: DataFrame, sources: DataFrame, *kept: str) -> DataFrame:
+    is_start = (F.col("url") == F.col("start_url")).alias("is_start")
+    return accepted_responses(responses, sources).select(*CRAWL, *EARLIEST, *StoredPage._fields, is_start, *kept)
+
+
+def _rows(reached: DataFrame, schema: StructType | str, *added: str) -> DataFrame:
+    names = own_names(as_schema(schema).names, [*_ORIGIN, *added])
+    return reached.select(*_ORIGIN, F.inline("rows"), *added).toDF(*_ORIGIN, *names, *added)
+
+
+def _publish(result: DataFrame, name: str, reached: DataFrame, sources: DataFrame, folder: str) -> DataFrame:
+    failed = reached.where("error IS NOT NULL").select("response_id", *PAGE, "kind", "error")
+    write_json(failed, f"{folder}/quarantine", sources)
+    write_json(result, f"{folder}/{name}", sources)
+    return result
+
+
 def custom_site_crawl(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
     function: Callable[[StoredPage], Iterable[Any]] = titled_homes,
-    schema: StructType | str = "id string, url string, title string",
+    schema: StructType | str = TITLED_HOME,
 ) -> DataFrame:
     """The rows that `function` yields on the pages that each crawl reaches from its start URL, with their `depth`.
 
-    The function yields rows that fit `schema`, as tuples or dicts, and links as strings. It runs once on
-    every stored page, so the walk needs no bodies. Rows go to `rows`, and reached pages on which it
-    failed to `quarantine`, as JSON Lines with one folder per source, which a rerun replaces.
+    The function runs once on every stored page, so the walk needs no bodies. The result is written to `rows`.
     """
     responses, sources = read_responses_and_sources(spark, data_dir, source)
-    is_start = (F.col("url") == F.col("start_url")).alias("is_start")
-    accepted = accepted_responses(responses, sources).select(*CRAWL, *EARLIEST, *StoredPage._fields, is_start)
-    read = apply_page_function(spread(accepted), StoredPage._fields, lambda *page: function(StoredPage(*page)), schema)
-    resolved = F.array_distinct(F.transform("links", lambda link: absolute_url(trimmed(link), "final_url")))
-    pages = store_step(first_per_key(read.withColumn("links", resolved), [*PAGE, "kind"], EARLIEST))
+    reached = reached_pages(store_step(read_every_page(_readable(responses, sources), function, schema)))
+    folder = output_folder(spark, out_dir, "custom_site_crawl")
+    return _publish(_rows(reached, schema, "depth"), "rows", reached, sources, folder)
 
-    links = pages.select(*CRAWL, *EARLIEST, F.explode("links").alias("url"))
-    links = skew_join(links, pages.selectExpr(*PAGE, "response_id AS target"), PAGE)
-    reached = pages.join(link_depths(pages.where("is_start"), links), "response_id")
 
-    folder = output_folder(spark, out_dir, "custom_site_crawl")
-    failed = reached.where("error IS NOT NULL").select("response_id", *PAGE, "kind", "error")
-    rows = reached.select("response_id", *CRAWL, F.inline("rows"), "depth")
-    write_json(failed, f"{folder}/quarantine", sources)
-    write_json(rows, f"{folder}/rows", sources)
-    return rows
+def custom_crawl_carried_fields(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    function: CarryingFunction = traced_homes,
+    schema: StructType | str = TRACED_HOME,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows of a crawl whose items span pages: a link hands its fields to the page that it leads to.
+
+    `function` yields `Link(url, **fields)`, and gets each page with the fields of its first link, as
+    `walk_with_fields` describes. The result is written to `rows`.
+    """
+    responses, sources = read_responses_and_sources(spark, data_dir, source)
+    reached = walk_with_fields(_readable(responses, sources), function, schema, block_bytes)
+    folder = output_folder(spark, out_dir, "custom_crawl_carried_fields")
+    return _publish(_rows(reached, schema), "rows", reached, sources, folder)
+
+
+def custom_crawl_fetch_list(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    function: Callable[[StoredPage], Iterable[Any]] = titled_homes,
+) -> DataFrame:
+    """The URLs that `function` asks for and a crawl has no page of; also written to `requests` for a fetcher.
+
+    Fetch them, store the responses and run again, until only URLs with too many failed `attempts` are
+    left. A crawl that is listed as keeping pages but has no response yet asks for its start URL. Links lose
+    their fragment, and count only if they are HTTP and on the source's allowed domain. `depth` is the fewest
+    links from the start, and `referrer` the earliest of the nearest pages that link to the URL.
+    """
+
+    def links_of(stored: StoredPage) -> Iterator[str]:
+        return (found for found in function(stored) or () if isinstance(found, str))
+
+    responses, sources = read_responses_and_sources(spark, data_dir, source)
+    pages = read_every_page(_readable(responses, sources, "allowed_domain"), links_of, "unused int")
+    links = F.array_distinct(F.transform("links", without_fragment))
+    links = F.filter(links, lambda link: is_fetchable(link) & is_allowed(link, "allowed_domain"))
+    pages = store_step(pages.withColumn("links", links).drop("rows", "allowed_domain"))
+    reached = reached_pages(pages)
+
+    planned = read_table(spark, data_dir, "crawls").where("kept = 'pages'")
+    crawls = responses.select(*CRAWL).union(planned.select(*CRAWL)).distinct()
+    starts = skew_join(crawls, sources.selectExpr("source", "start_url AS url", "0 AS depth"), ["source"])
+    linked = reached.selectExpr(*CRAWL, *EARLIEST, "url AS referrer", "depth + 1 AS depth", "links")
+    asked = union_all([starts, linked.withColumn("url", F.explode("links")).drop("links")])
+    missing = first_per_key(asked, PAGE, ["depth", *EARLIEST]).join(pages, PAGE, "left_anti")
+
+    attempts = responses.groupBy(*PAGE).agg(F.count_distinct("response_id").alias("attempts"))
+    wanted = missing.join(attempts, PAGE, "left").selectExpr(*PAGE, "depth", "referrer", "nvl(attempts, 0) AS attempts")
+    folder = output_folder(spark, out_dir, "custom_crawl_fetch_list")
+    return _publish(store_step(wanted), "requests", reached, sources, folder)

@@ -15,6 +15,7 @@ from letmill.operators.feeds import flatten_records, passes, unpack_records
 from letmill.operators.fields import extract_fields
 from letmill.operators.link_depths import link_depths
 from letmill.operators.neighbours import nearest_similar_homes
+from letmill.operators.ordering import with_total_before
 from letmill.operators.rows import count_up, number_rows, skew_join
 from letmill.operators.stages import Stage, apply_stages, flat_map_pages
 from letmill.sources.rules import FeedFilter, Rule, rules_by_layout
@@ -128,18 +129,28 @@ def test_neighbours_among_very_many_homes_at_almost_one_point(spark):
         assert nearest.tolist() == similar[similar != home][:5].tolist()
 
 
-@pytest.mark.parametrize("block_pages", [40, 2048])
-def test_depths_along_chains_loops_and_shortcuts(spark, block_pages):
+@pytest.mark.parametrize("task_links", [40, 2048])
+def test_depths_along_chains_loops_and_shortcuts(spark, task_links):
     chance = random.Random(5)
     links = [(0, page, page + 1) for page in range(100)] + [(0, 100, 0), (0, 3, 90), (0, 90, 30), (0, 500, 1)]
     links += [(1, 1000 + chance.randrange(80), 1000 + chance.randrange(100)) for _ in range(200)]
     expected = dict.fromkeys([0, 1000, 1001, 2000], 0)
+    starts = spark.createDataFrame([(page // 1000, page) for page in expected], "crawl_id long, response_id long")
     for depth in range(100):
         expected |= {to: depth + 1 for _, page, to in links if expected.get(page) == depth and to not in expected}
     frame = spark.createDataFrame(links, "crawl_id long, response_id long, target long")
-    frame = frame.selectExpr("*", "'a' AS source", "timestamp_ntz '2024-03-01' AS fetched_at")
-    starts = spark.createDataFrame([(page,) for page, depth in expected.items() if not depth], "response_id long")
-    assert dict(link_depths(starts, frame, block_pages).collect()) == expected
+    starts, frame = (table.withColumn("source", F.lit("a")) for table in (starts, frame))
+    assert dict(link_depths(starts, frame, task_links).collect()) == expected
+
+
+def test_running_totals_carry_on_across_ranges_and_split_a_hot_key(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 3 = 0, true) AS key", "id", "id AS total")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        totals = with_total_before(rows, ["key"], [F.desc("id")], F.col("total"), "before")
+        found = rows_of(totals.withColumn("task", F.spark_partition_id()))
+    for row in found[::50]:
+        assert row["before"] == sum(n for n in range(row["id"] + 1, 3000) if (n % 3 == 0) == (row["key"] is None))
+    assert len(found) == 3000 and len({row["task"] for row in found if row["key"] is False}) > 1
 
 
 def test_a_huge_total_is_counted_by_many_tasks(spark):
