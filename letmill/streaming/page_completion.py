@@ -1,9 +1,9 @@
 """Decide whether a crawl goes on, as the cards of an index page and their detail pages arrive.
 
 A card meets its detail by URL, but a decision is per page, and Spark allows no second aggregation
-on a stream that revises its output. So the few columns that matter are logged by day. Each
-micro-batch looks up the pages that its rows belong to, decides those with the batch logic, and
-writes only the decisions that it changes.
+on a stream that revises its output. So the few columns that matter are logged by crawl. Each
+micro-batch looks up its own crawls, in one scan, decides the pages that its rows belong to with the
+batch logic, and writes only the decisions that it changes.
 
 Pages that can no longer change are forgotten: the watermark turns away their rows and drops their
 keys from the state, and their days of the log are never read again.
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from letmill.operators.cards import CARD, DETAIL, INDEX_PAGE, complete_pages
 from letmill.operators.rows import skew_join, union_all
 from letmill.schemas import CRAWL
-from letmill.sources.partitions import read_or_empty
 from letmill.sources.tables import read_arrivals
 from letmill.streaming import runs
+from letmill.streaming.crawl_log import log_and_recall
 from letmill.workspace import materialize, setting
 
 DECISION = "source string, crawl_id long, page_no int, expected long, processed long, rented long, decision string"
@@ -41,20 +41,10 @@ def _decisions(rows: DataFrame) -> DataFrame:
 
 
 def _decide(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """A replay logs its rows a second time, which changes nothing, since repeated rows count once."""
-    time = F.coalesce("seen_at", "scraped_at")
-    oldest, lowest, highest = batch.agg(F.min(time), F.min("crawl_id"), F.max("crawl_id")).first()
-    if oldest is None:
-        return
-    path, logged = f"{out_dir}/log", batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    in_order = logged.hint("rebalance", "day").sortWithinPartitions("day", "crawl_id")
-    in_order.write.mode("append").partitionBy("day").parquet(path)
-
-    # The day prunes folders, and the range of crawls prunes row groups within the sorted files.
-    is_open = (F.col("day") >= (oldest - runs.MAX_CRAWL_DURATION).date()) & F.col("crawl_id").between(lowest, highest)
-    rows = materialize(_affected(read_or_empty(batch.sparkSession, path, logged.schema).where(is_open), batch))
+    earlier = materialize(log_and_recall(batch, batch_id, F.coalesce("seen_at", "scraped_at"), f"{out_dir}/log"))
+    rows = materialize(_affected(union_all([earlier.withColumn("is_earlier", F.lit(True)), batch]), batch))
     outcome = F.when(F.col("processed") == F.col("expected"), F.struct("expected", "rented"))
-    before = _decisions(rows.where(F.col("batch_id") < batch_id)).select(*INDEX_PAGE, outcome.alias("before"))
+    before = _decisions(rows.where("is_earlier")).select(*INDEX_PAGE, outcome.alias("before"))
     changed = _decisions(rows).join(before, INDEX_PAGE, "left").where(~outcome.eqNullSafe(F.col("before")))
     runs.append_batch(changed.drop("before"), batch_id, f"{out_dir}/decisions")
 
@@ -67,7 +57,6 @@ def update_page_decisions(
     cards = runs.first_arrivals(cards.select(*CARD, "detail_url", "seen_at"), CARD, "seen_at")
     details = details.select(*CRAWL, "url", "record_id", "scraped_at", "status")
     details = runs.first_arrivals(details, ["record_id"], "scraped_at")
-    rows = union_all([cards, details]).withColumn("day", F.coalesce("seen_at", "scraped_at").cast("date"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stream with state; a stored batch no longer has any.
@@ -75,6 +64,6 @@ def update_page_decisions(
         with setting(stored.sparkSession, "spark.sql.adaptive.enabled", "true"):
             _decide(stored, batch_id, out_dir)
 
-    runs.run_available(rows.drop("event_time"), write, out_dir)
+    runs.run_available(union_all([cards, details]).drop("event_time"), write, out_dir)
     decisions = runs.last_revisions(spark, f"{out_dir}/decisions", DECISION, INDEX_PAGE)
     return decisions.where("processed = expected").drop("processed")

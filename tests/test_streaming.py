@@ -4,11 +4,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from letmill import streaming
 from letmill.operators.requests import FINGERPRINT
 from letmill.plans.crawl.early_stops import page_completion
 from letmill.plans.crawl.fetching import dedupe_requests
+from letmill.streaming import crawl_log
 from letmill.workspace import setting
 from tests.sites import detail_page, flat_feed, flat_record, response, site_tables, source
 from tests.support import assert_same_rows, at, deliver, table_rows, tuples_of
@@ -148,6 +150,34 @@ def test_a_late_detail_writes_only_the_decision_that_it_changes(spark, tmp_path)
     assert tuples_of(spark.read.parquet(f"{feed.out}/decisions").where("batch_id > 0"), "page_no") == [(19,)]
 
 
+def scanned_rows(node):
+    """How many rows the file scans of an executed plan gave."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return scanned_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return scanned_rows(node.plan())
+    if node.nodeName().startswith("Scan parquet"):
+        return node.metrics().apply("numOutputRows").value()
+    return sum(scanned_rows(node.children().apply(place)) for place in range(node.children().size()))
+
+
+def test_a_late_and_a_fresh_row_read_only_their_own_crawls(spark, tmp_path, monkeypatch):
+    def recall(batch_id, crawl_ids, days):
+        batch = crawl_ids.selectExpr("'a' AS source", "id AS crawl_id", f"{days} AS days")
+        time = F.expr("timestamp_ntz '2024-03-01' + make_dt_interval(days)")
+        return crawl_log.log_and_recall(batch, batch_id, time, str(tmp_path))
+
+    ends = spark.range(0, 640, 639)
+    recall(0, ends, -30)
+    recall(1, spark.range(640 * 500).selectExpr("id % 640 AS id"), "int(id div 200)")
+    earlier = recall(2, ends, "if(id = 0, 0, 3)")
+    assert sorted(row.crawl_id for row in earlier.collect()) == [0] * 500 + [639] * 500
+    assert scanned_rows(earlier._jdf.queryExecution().executedPlan()) == 1000 and len(earlier.inputFiles()) == 2
+
+    monkeypatch.setattr(crawl_log, "NAMED_CRAWLS", 1)
+    assert recall(2, ends, "if(id = 0, 0, 3)").count() == 1000
+
+
 def test_late_rows_are_counted_over_all_batches(spark, tmp_path, caplog):
     feed = Feeder(spark, tmp_path, streaming.update_distinct_requests, files_per_batch=1)
     requests = [CRAWL | {"request_id": n, "url": f"/{n}", "requested_at": at(days=30 * (n < 2))} for n in range(5)]
