@@ -1,10 +1,12 @@
 """Exact nearest neighbours of similar size, without comparing all pairs in a crowded area.
 
-Homes fall into boxes: a cell of a grid in space, which has no trouble at the poles or the date line,
-and a band of sizes. A box lists only its first few homes by source and id, and passes the rest on to
-smaller boxes inside it. Distances are whole metres and ties go by source and id, so a box's extent
-and its last listed home bound all that it passed on. A search opens only the boxes whose bound can
-still beat what it has found. Where no box overflows, that takes a single round.
+Homes fall into the cells of a grid in space, which has no trouble at the poles or the date line. A
+home whose surrounding cells hold few homes is settled by one join.
+
+Around a crowded cell, homes fall into boxes: a cell and a band of sizes. A box lists only its first few
+homes by source and id, and passes the rest on to smaller boxes inside it. Distances are whole metres and
+ties go by source and id, so a box's extent and its last listed home bound all that it passed on. A
+search opens only the boxes whose bound can still beat what it has found.
 """
 
 from __future__ import annotations
@@ -16,11 +18,14 @@ from pyspark.sql import functions as F
 
 from letmill.operators.rows import computed_once, skew_join, top_per_key, union_all
 from letmill.schemas import HOME
-from letmill.workspace import spread, store_step
+from letmill.workspace import materialize, spread, store_step
 
 EARTH_RADIUS_M = 6_371_000
 LISTED_HOMES = 32
 
+# A cell is crowded if it has more homes than this many boxes list.
+BOXES_PER_CELL = 8
+
 # Each level divides the longest side of a box by `CELL_STEP`, and halves its band of sizes.
 CELL_STEP = 4
 BANDS_PER_E_FOLD = 5
@@ -30,6 +35,7 @@ _SLACK = 1e-7
 _SPOT = ["lat", "lon", "livingsurface"]
 _AXES = ("x", "y", "z")
 _NEAREST = "array<struct<distance_m: int, source: string, id: string, price: int>>"
+_COLUMNS = [*HOME, "place", "other_source", "other_id", "distance_m", "price", "other_price"]
 
 
 def distance_m(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -50,8 +56,23 @@ def _in_space(homes: DataFrame) -> DataFrame:
     )
 
 
-def _cell(width: float | Column, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
-    return F.xxhash64(*(F.floor(F.col(axis) / width + shift) for axis, shift in zip(_AXES, shifts)))
+def _cell_sql(width: int | str, shifts: tuple[float, ...]) -> str:
+    steps = ", ".join(f"floor({axis} / {width} + {shift}D)" for axis, shift in zip(_AXES, shifts))
+    return f"xxhash64({steps})"
+
+
+def _cell(width: int | str) -> Column:
+    return F.expr(_cell_sql(width, (0, 0, 0)))
+
+
+def _widest(max_distance_m: int) -> int:
+    """The widest cells are twice as wide as the search reaches, so a search touches two along each axis."""
+    return 2 * (max_distance_m + 1)
+
+
+def _touched(max_distance_m: int) -> Column:
+    corners = itertools.product((-0.5, 0.5), repeat=3)
+    return F.expr(f"array({', '.join(_cell_sql(_widest(max_distance_m), shifts) for shifts in corners)})")
 
 
 def _boxes(homes: DataFrame, listed: int) -> DataFrame:
@@ -104,15 +125,14 @@ def _visit(seekers: DataFrame, boxes: DataFrame, wanted: int, max_distance_m: in
 def _nearest_per_spot(homes: DataFrame, wanted: int, max_distance_m: int, size_percent: int, listed: int) -> DataFrame:
     """The `nearest` homes of each position and size, its own included. Only its first few can be anyone's."""
     remaining = top_per_key(homes, _SPOT, HOME, wanted)
-    # The widest cells are twice as wide as the search reaches, so a search touches two along each axis.
-    width, settled = 2 * (max_distance_m + 1), []
-    touched = F.array(*(_cell(width, shifts) for shifts in itertools.product((-0.5, 0.5), repeat=3)))
-    seekers = remaining.where("place = 1").withColumns({"nearest": F.array().cast(_NEAREST), "open": touched})
+    width, settled = _widest(max_distance_m), []
+    nothing_found = {"nearest": F.array().cast(_NEAREST), "open": _touched(max_distance_m)}
+    seekers = remaining.where("place = 1 AND seeking").withColumns(nothing_found)
     remaining = remaining.drop("place").withColumns({"parent": _cell(width), "width": F.lit(width)})
     longest_side = F.greatest(*(F.expr(f"max_{axis} - min_{axis}") for axis in _AXES), F.lit(_SLACK))
     for level in itertools.count():
         band = F.floor(F.ln("livingsurface") * BANDS_PER_E_FOLD * 2.0**level)
-        remaining = remaining.withColumn("box", F.xxhash64("parent", _cell(F.col("width")), band))
+        remaining = remaining.withColumn("box", F.xxhash64("parent", _cell("width"), band))
         boxes = store_step(_boxes(remaining, listed))
         visited = store_step(_visit(seekers, boxes, wanted, max_distance_m, size_percent))
         settled.append(visited.where("size(open) = 0").select(*_SPOT, "nearest"))
@@ -125,27 +145,45 @@ def _nearest_per_spot(homes: DataFrame, wanted: int, max_distance_m: int, size_p
         remaining = store_step(passed_on.drop("parent", "last").withColumnRenamed("box", "parent"))
 
 
+def _by_boxes(homes: DataFrame, count: int, max_distance_m: int, size_percent: int, listed: int) -> DataFrame:
+    """The neighbours of the homes that are `seeking`, however crowded their cells are."""
+    nearest = _nearest_per_spot(homes, count + 1, max_distance_m, size_percent, listed)
+    others = F.filter("nearest", lambda other: (other["source"] != F.col("source")) | (other["id"] != F.col("id")))
+    found = skew_join(homes, nearest, _SPOT).select("*", F.posexplode(F.slice(others, 1, count)).alias("before", "other"))
+    return found.selectExpr(*HOME, "before + 1", "other.source", "other.id", "other.distance_m", "price", "other.price")
+
+
+def _by_join(seekers: DataFrame, homes: DataFrame, count: int, max_distance_m: int, size_percent: int) -> DataFrame:
+    """The neighbours of `seekers`, none of whose cells is crowded."""
+    probes = seekers.select(*HOME, "price", *_SPOT, F.explode(_touched(max_distance_m)).alias("cell"))
+    others = homes.selectExpr("cell", *(f"{name} AS other_{name}" for name in (*HOME, "price", *_SPOT)))
+    pairs = probes.join(others, "cell").where(
+        f"abs(other_livingsurface - livingsurface) * 100L <= livingsurface * {size_percent}L"
+        " AND (id <> other_id OR source <> other_source)"
+    )
+    pairs = pairs.withColumn("distance_m", distance_m(*map(F.col, ("lat", "lon", "other_lat", "other_lon"))))
+    near = pairs.where(F.col("distance_m") <= max_distance_m)
+    return top_per_key(near, HOME, ["distance_m", "other_source", "other_id"], count).select(_COLUMNS)
+
+
 def nearest_similar_homes(
     homes: DataFrame, count: int, max_distance_m: int, size_percent: int, listed: int = LISTED_HOMES
 ) -> DataFrame:
     """For each home, the `count` nearest others whose size differs from its own by at most `size_percent`.
 
     `homes` has `source`, `id`, `price`, `lat`, `lon` and a positive `livingsurface`. Equal distances
-    are ordered by source and id. How many homes a box has `listed` changes only the number of rounds.
+    are ordered by source and id. How many homes a box has `listed` changes the cost, but no result.
     """
-    homes = store_step(_in_space(homes))
-    nearest = _nearest_per_spot(homes, count + 1, max_distance_m, size_percent, listed)
-    others = F.filter("nearest", lambda other: (other["source"] != F.col("source")) | (other["id"] != F.col("id")))
-    return (
-        skew_join(homes, nearest, _SPOT)
-        .select(*HOME, "price", F.posexplode(F.slice(others, 1, count)).alias("before", "other"))
-        .selectExpr(
-            *HOME,
-            "before + 1 AS place",
-            "other.source AS other_source",
-            "other.id AS other_id",
-            "other.distance_m",
-            "price",
-            "other.price AS other_price",
-        )
-    )
+    limits = count, max_distance_m, size_percent
+    homes = materialize(_in_space(homes).withColumn("cell", _cell(_widest(max_distance_m))))
+    crowded = homes.groupBy("cell").count().where(F.col("count") > BOXES_PER_CELL * listed).select("cell")
+    if crowded.isEmpty():
+        return _by_join(homes, homes, *limits)
+
+    touches = homes.select(*HOME, F.explode(_touched(max_distance_m)).alias("cell"))
+    seeking = skew_join(touches, crowded, ["cell"], "left_semi").select(*HOME, F.lit(True).alias("seeking")).distinct()
+    homes = store_step(homes.join(seeking, HOME, "left"))
+    searched = homes.where("seeking").select(F.explode(_touched(max_distance_m)).alias("cell")).distinct()
+    in_crowds = _by_boxes(store_step(skew_join(homes, searched, ["cell"], "left_semi")), *limits, listed)
+    sparse = skew_join(homes, crowded, ["cell"], "left_anti")
+    return _by_join(homes.where("seeking IS NULL"), sparse, *limits).union(in_crowds)
