@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from letmill.operators.rows import names_where, skew_join
 from letmill.plans.sites.harvest import Harvest
-from letmill.plans.sites.layouts import LAYOUTS, has_layout
+from letmill.plans.sites.layouts import LAYOUTS, Layout, has_layout
 from letmill.schemas import CRAWL, LISTING, ddl
 from letmill.sources.partitions import read_or_empty, replace_partitions
 from letmill.sources.rules import Rule, checked, read_rules
-from letmill.workspace import output_folder, store_step
+from letmill.workspace import exists, output_folder, store_step
 
 _KEY = [*CRAWL, "id"]
 _FIELDS = [name for name in LISTING if name not in _KEY]
 
 
-def store_harvest(harvest: Harvest, out_dir: str) -> None:
+def store_harvest(harvest: Harvest, out_dir: str, except_layouts: Iterable[Layout] = ()) -> None:
     """Replace the stored listings and rejects of the harvest's layouts."""
-    layouts = harvest.sources.select("source", "layout")
+    layouts = harvest.sources.where(~has_layout(except_layouts)).select("source", "layout")
     for name, rows in (("quarantine", harvest.rejects), ("listings", harvest.listings)):
         replace_partitions(skew_join(rows, layouts, ["source"]), f"{out_dir}/{name}", "layout", covering=layouts)
 
@@ -40,21 +40,31 @@ def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
     return pairs.selectExpr(*_KEY, f"{change} AS change", "changed_fields", "new")
 
 
-def backfill(spark: SparkSession, data_dir: str, out_dir: str, old: list[Rule], new: list[Rule]) -> DataFrame:
+def _affected_layouts(old: list[Rule], new: list[Rule]) -> list[Layout]:
+    names = {rule.layout for rule in set(old) ^ set(new)}
+    return [layout for name, layout in LAYOUTS.items() if name in names]
+
+
+def backfill(
+    spark: SparkSession, data_dir: str, out_dir: str, old: list[Rule], new: list[Rule], before: DataFrame | None = None
+) -> DataFrame:
     """Bring the listings in `out_dir` from the `old` rules to the `new` ones.
 
     Returns every listing of either version with its new fields, its `change` (added, removed, changed
-    or same) and the names of its `changed_fields`.
+    or same) and the names of its `changed_fields`. The old version is the stored one, or else `before`.
     """
-    affected = {rule.layout for rule in set(old) ^ set(new)}
-    layouts = [layout for name, layout in LAYOUTS.items() if name in affected]
+    layouts = _affected_layouts(old, new)
     stored = read_or_empty(spark, f"{out_dir}/listings", ddl({**LISTING, "layout": "string"}))
     same = ["'same' AS change", "'' AS changed_fields"]
     untouched = stored.where(~has_layout(layouts)).selectExpr(*_KEY, *same, *_FIELDS)
     if not layouts:
         return untouched
     harvest = Harvest.of_tables(spark, data_dir, layouts, rules=new)
-    report = store_step(_compared(stored.where(has_layout(layouts)), harvest.listings))
+    if before is None:
+        before = stored.where(has_layout(layouts))
+    else:
+        before = skew_join(before, harvest.sources.select("source"), ["source"], "left_semi")
+    report = store_step(_compared(before, harvest.listings))
     store_harvest(harvest, out_dir)
     new_fields = (f"new.{name}" for name in _FIELDS)
     return untouched.unionByName(report.select(*_KEY, "change", "changed_fields", *new_fields))
@@ -80,8 +90,14 @@ def backfill_rule_changes(
     change: Callable[[list[Rule]], Iterable[Rule]] = read_deposits_and_years,
     shown: Iterable[str] = ("deposit", "construction_year", "livingsurface"),
 ) -> DataFrame:
-    """Store the listings of all crawls, `backfill` them to the rules that `change` gives, and report what differs."""
+    """Store the listings of all crawls, `backfill` them to the rules that `change` gives, and report what differs.
+
+    A rerun gives the same report. It reads the changed layouts by the old rules only to compare, so a
+    stop at any moment leaves no published listing reverted.
+    """
     folder, old = output_folder(spark, out_dir, "backfill_rule_changes"), read_rules(spark, data_dir)
     new = checked(change(list(old)))
-    store_harvest(Harvest.of_tables(spark, data_dir, rules=old), folder)
-    return backfill(spark, data_dir, folder, old, new).select(*_KEY, "change", "changed_fields", *shown)
+    harvest = Harvest.of_tables(spark, data_dir, rules=old)
+    store_harvest(harvest, folder, _affected_layouts(old, new) if exists(spark, f"{folder}/listings") else ())
+    report = backfill(spark, data_dir, folder, old, new, before=harvest.listings)
+    return report.select(*_KEY, "change", "changed_fields", *shown)

@@ -3,11 +3,13 @@
 import csv
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from letmill.operators.stages import Stage
+from letmill.plans.publishing import backfill
 from letmill.plans.publishing.daily_load import DailyLoad, loaded_listings
 from letmill.plans.publishing.known_homes import merge_new_listings
 from letmill.plans.sites.custom_crawl import custom_site_crawl
@@ -242,3 +244,20 @@ def test_only_reached_pages_on_which_a_function_fails_are_set_aside(spark, sites
     assert tuples_of(rows, "title") == [("First 2",), ("Laan 1",), ("Request 4",), ("Twin 2",)]
     assert len(lines(tmp_path / "rows")) == 4
     assert [json.loads(line)["url"] for line in lines(tmp_path / "quarantine")] == ["https://faults.example/untitled"]
+
+
+def test_a_stopped_rerun_of_a_backfill_reverts_nothing(spark, small_dir, tmp_path, monkeypatch):
+    tables = {"sources": [source("a", "flat_feed")], "responses": [flat_feed("a", flat_record(1, price=800))]}
+    data_dir, out = site_tables(tmp_path, small_dir, **tables), str(tmp_path / "out")
+
+    def run():
+        def without_prices(rules):
+            return [rule for rule in rules if (rule.layout, rule.field) != ("flat_feed", "price")]
+
+        return backfill.backfill_rule_changes(spark, data_dir, out, without_prices)
+
+    assert tuples_of(run(), "change", "changed_fields") == [("changed", "price")]
+    monkeypatch.setattr(backfill, "backfill", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        run()
+    assert tuples_of(spark.read.parquet(f"{out}/listings"), "id", "price") == [("1", None)]
