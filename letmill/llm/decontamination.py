@@ -7,58 +7,54 @@ item, and its matches are mapped back to places in the original text.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letmill.llm.documents import add_batched, attach, document_key, whole_text
-from letmill.llm.words import Words, bounds_of, byte_class, lists_of, owners_of
-from letmill.operators.rows import union_all
+from letmill.llm.automaton import NO_WORD, Automaton, bytes_per_word
+from letmill.llm.documents import add_batched, whole_text
+from letmill.llm.words import Words, byte_class, distinct, lists_of
 from letmill.workspace import store_step
 
 WINDOW_WORDS = 10
 
-# An automaton takes up to some 50 bytes of memory for each byte of its windows.
-MAX_AUTOMATON_BYTES = 4 << 20
+# What each Python worker may spend on the benchmark. This holds about five million words.
+MEMORY_BYTES = 512 << 20
 
-_WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
+_WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_WORD_BYTES = byte_class(_WORD_CHARACTER.encode())
 _HITS = "hits array<struct<start: int, end: int, first_word: int, last_word: int>>"
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts), _WORD_BYTES)
+class _Benchmark(NamedTuple):
+    """The automaton, the words that it knows by number, and the item of each of its texts."""
 
+    automaton: Automaton
+    vocabulary: pa.Array
+    item_ids: pa.Array
 
-def _windows(texts: pa.Array, window: int) -> list[list[list[bytes]]]:
-    """Each text's different windows, with a space at both ends so that they match whole words only."""
-    words = _words(texts)
-    (joined, spaces), bounds = words.spaced(), words.bounds()
 
-    def between(first: int, after: int) -> list[bytes]:
-        size = min(window, after - first)
-        return list({joined[spaces[at] : spaces[at + size] + 1] for at in range(first, after - size + 1) if size})
-
-    return [list(map(between, bounds[:-1], bounds[1:]))]
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.ascii_lower(texts), _WORD_BYTES)
 
 
-def _automaton(windows: Iterable[tuple[str | None, bytes]]) -> ahocorasick.Automaton:
-    """An automaton over bytes, read as Latin-1, that gives a window's number, word count and items."""
-    items = defaultdict(set)
-    for item_id, window in windows:
-        items[window.decode("latin-1")].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for number, (window, ids) in enumerate(items.items()):
-        automaton.add_word(window, (number, window.count(" ") - 1, tuple(ids - {None})))
-    automaton.make_automaton()
-    return automaton
+def _compiled(benchmark: DataFrame, fields: Sequence[str], window: int, memory_bytes: int) -> _Benchmark:
+    """The benchmark's different texts as one automaton. Its size is worked out before they leave the executors."""
+    text = F.explode(F.array(*map(whole_text, fields))).alias("text")
+    items = store_step(benchmark.select(F.col("item_id").cast("string"), text).distinct())
+    places = F.regexp_count(F.lower("text"), F.lit(f"{_WORD_CHARACTER}+")).cast("bigint") + 1
+    size = places * (bytes_per_word(window) + 8) + F.octet_length(F.concat_ws("", "item_id", "text"))
+    if (needed := items.agg(F.sum(size)).first()[0] or 0) > memory_bytes:
+        raise ValueError(f"The benchmark needs {needed} bytes in each worker, but memory_bytes is {memory_bytes}.")
+    item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
+    words = _words(texts)
+    vocabulary, numbers = distinct(words.strings())
+    return _Benchmark(Automaton.of_windows(numbers, words.bounds(), window), vocabulary, item_ids)
 
 
 def _passages(owners: np.ndarray, count: int, **hits: np.ndarray) -> pa.Array:
@@ -72,44 +68,19 @@ def _passages(owners: np.ndarray, count: int, **hits: np.ndarray) -> pa.Array:
     return lists_of(owners[order][opening], count, **fields)
 
 
-def _scan(texts: pa.Array, automaton: ahocorasick.Automaton) -> list:
-    words = _words(texts)
-    (joined, spaces), bounds = words.spaced(), words.bounds()
-    edges, ends, sizes, item_ids = spaces[bounds].tolist(), [], [], []
-    for begin, end in zip(edges, edges[1:]):
-        seen = {}
-        matches = automaton.iter(joined[begin : end + 1].decode("latin-1")) if len(automaton) else ()
-        for place, (number, size, items) in matches:
-            ends.append(begin + place)
-            sizes.append(size)
-            seen[number] = items
-        item_ids.append(sorted(set().union(*seen.values())))
-    last = np.searchsorted(spaces, np.array(ends, np.int64)) - 1
-    first = last + 1 - np.array(sizes, np.int64)
+def _scan(texts: pa.Array, benchmark: _Benchmark) -> list:
+    words, automaton = _words(texts), benchmark.automaton
+    bounds, numbers = words.bounds(), pc.index_in(words.strings(), benchmark.vocabulary).fill_null(NO_WORD)
+    last, states = automaton.matches(numbers.to_numpy(), bounds)
+    first = last + 1 - automaton.depths(states)
     owners, start, end = words.character_spans(first, last)
-    numbers = {"first_word": first - bounds[owners], "last_word": last - bounds[owners]}
-    return [np.diff(bounds), item_ids, _passages(owners, len(texts), start=start, end=end, **numbers)]
 
-
-def _scan_for(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    scan = partial(_scan, automaton=_automaton(windows.collect()))
-    return add_batched(docs, whole_text(), scan, f"n_words bigint, item_ids array<string>, {_HITS}")
-
-
-def _rejoin(hits: pa.Array) -> list[pa.Array]:
-    flat, owners = hits.flatten(), owners_of(bounds_of(hits.value_lengths().to_numpy()))
-    return [_passages(owners, len(hits), **{field.name: flat.field(field.name).to_numpy() for field in flat.type})]
-
-
-def _scan_in_parts(docs: DataFrame, windows: DataFrame, parts: int) -> DataFrame:
-    """The result of `_scan_for`, with only one part of the windows in memory at a time."""
-    texts, part_no = docs.select(document_key().alias("key"), "text"), F.pmod(F.xxhash64("*"), F.lit(parts))
-    scans = [store_step(_scan_for(texts, windows.where(part_no == part)).drop("text")) for part in range(parts)]
-    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    columns = {"n_words": F.max("n_words"), "item_ids": item_ids, "hits": F.flatten(F.collect_set("hits"))}
-    gathered = union_all(scans).groupBy("key").agg(*(value.alias(name) for name, value in columns.items()))
-    joined = attach(docs, gathered, lambda found: {name: found[name] for name in columns})
-    return add_batched(joined, F.col("hits"), _rejoin, _HITS)
+    item_ids, by_owner = [[] for _ in range(len(texts))], np.argsort(owners)
+    for own in filter(len, np.split(by_owner, np.flatnonzero(np.diff(owners[by_owner])) + 1)):
+        found = benchmark.item_ids.take(automaton.texts_with(states[own]))
+        item_ids[owners[own[0]]] = sorted(found.drop_null().unique().to_pylist())
+    in_text = {"first_word": first - bounds[owners], "last_word": last - bounds[owners]}
+    return [np.diff(bounds), item_ids, _passages(owners, len(texts), start=start, end=end, **in_text)]
 
 
 def find_contamination(
@@ -117,7 +88,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
-    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+    memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """Add `n_words`, `hits`, `n_hit` (the words in them), the sorted `item_ids` found, and `contaminated`.
 
@@ -126,16 +97,17 @@ def find_contamination(
     hits but is not listed, and a repeated one counts once. A hit has `start` and `end` in code points of
     the original text, with the end left out, and `first_word` and `last_word`, counted from 0.
 
-    The windows are measured before they leave the executors. Beyond `max_automaton_bytes` they are
-    split into parts of about that size, with one scan each and the same result. See the package for
-    the rules on odd rows.
+    The automaton is sent to each worker once, and no document is shuffled. A benchmark that would take
+    more than `memory_bytes` there is refused, never cut. See the package for the rules on odd rows.
     """
-    text = F.explode(F.array(*map(whole_text, fields))).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), text)
-    items = add_batched(items, F.col("text"), partial(_windows, window=window), "windows array<binary>")
-    windows = store_step(items.select("item_id", F.explode("windows").alias("window")).distinct())
-    parts = math.ceil((windows.agg(F.sum(F.length("window"))).first()[0] or 0) / max_automaton_bytes)
-    scanned = _scan_for(docs, windows) if parts <= 1 else _scan_in_parts(docs, windows, parts)
+    automaton, *names = _compiled(benchmark, fields, window, memory_bytes)
+    # Plain tuples, so that a worker can read them without this package.
+    shipped = docs.sparkSession.sparkContext.broadcast((tuple(automaton), *names))
+
+    def scan(texts: pa.Array) -> list:
+        return _scan(texts, _Benchmark(Automaton(*shipped.value[0]), *shipped.value[1:]))
+
+    scanned = add_batched(docs, whole_text(), scan, f"n_words bigint, item_ids array<string>, {_HITS}")
 
     def add_words(total: Column, hit: Column) -> Column:
         return total + hit["last_word"] - hit["first_word"] + 1

@@ -3,12 +3,19 @@
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from letmill.llm import decontamination, reports
+from letmill.llm.automaton import NO_WORD, Automaton, bytes_per_word
 from letmill.llm.decontamination import find_contamination
-from tests.llm.corpus import ODD, documents, prose, sha256
-from tests.support import assert_same_rows, rows_of, table_rows
+from letmill.llm.words import bounds_of
+from letmill.workspace import store_step
+from tests.llm.corpus import ODD, documents, prose, sha256, text_shuffles
+from tests.support import assert_same_rows, rows_of, table_rows, tuples_of
 
 
 def normalised(text):
@@ -48,11 +55,10 @@ def quiz(spark):
     return spark.createDataFrame(items, "item_id int, question string, answer string")
 
 
-@pytest.mark.parametrize("max_automaton_bytes", [10_000, 60])
-def test_hits_point_into_the_original_text(spark, quiz, max_automaton_bytes):
+def test_hits_point_into_the_original_text(spark, quiz):
     text = "😀 é: WHAT is\nthe  façade—no; What_is the façade made of? RED, brick! Bored bricks. Nameless"
     rows = [(1, text), (1, text), (2, "red"), (3, "brick " + prose(1, 9)), *ODD]
-    found = rows_of(find_contamination(documents(spark, rows, 1), quiz, ["question", "answer"], 4, max_automaton_bytes))
+    found = rows_of(find_contamination(documents(spark, rows, 1), quiz, ["question", "answer"], 4))
     assert len(found) == len(rows) and [row["doc_id"] for row in found if row["contaminated"]] == [1, 1]
     row = next(row for row in found if row["contaminated"])
     quoted = [text[hit["start"] : hit["end"]] for hit in row["hits"]]
@@ -65,9 +71,47 @@ def test_an_empty_benchmark_hits_nothing(spark, quiz):
     assert [row.n_hit for row in found.select("n_hit").collect()] == [0] * len(ODD)
 
 
-def test_a_repeated_item_is_collected_once(spark, monkeypatch):
-    collected, build = [], decontamination._automaton
-    monkeypatch.setattr(decontamination, "_automaton", lambda windows: collected.append(windows) or build(windows))
-    benchmark = spark.range(5000).selectExpr("1 AS item_id", "'one two three' AS text")
-    found = find_contamination(documents(spark, [(1, "One, two, three!")]), benchmark, max_automaton_bytes=50_000)
-    assert list(map(len, collected)) == [1] and found.first().item_ids == ["1"]
+def test_a_repeated_item_is_collected_once_and_too_large_a_benchmark_never(spark, monkeypatch):
+    docs = documents(spark, [(1, "One, two, three!")])
+    repeated, large = (spark.range(5000).selectExpr(f"{it} item_id", "'one two three' text") for it in ("1", "id"))
+    assert find_contamination(docs, repeated, memory_bytes=500).first().item_ids == ["1"]
+    monkeypatch.delattr(decontamination, "_words")
+    with pytest.raises(ValueError, match="memory_bytes"):
+        find_contamination(docs, large, memory_bytes=500)
+
+
+TEXTS = st.lists(st.text("abc", max_size=14) | st.text("aaab", min_size=100, max_size=200), max_size=6)
+
+
+@settings(max_examples=200, deadline=None)
+@given(TEXTS, TEXTS, st.integers(1, 7))
+def test_the_automaton_finds_every_window_with_the_texts_that_hold_it(items, texts, window):
+    known = sorted(set("".join(items)))
+
+    def numbered(some):
+        numbers = [known.index(letter) if letter in known else NO_WORD for letter in "".join(some)]
+        return np.array(numbers, np.int32), bounds_of(np.array(list(map(len, some))))
+
+    automaton, (words, bounds) = Automaton.of_windows(*numbered(items), window), numbered(texts)
+    matches = zip(*automaton.matches(words, bounds))
+    found = [(last, automaton.depths(state), item) for last, state in matches for item in automaton.texts_with(state)]
+    assert sorted(found) == sorted(
+        (origin + at + size - 1, size, number)
+        for origin, text in zip(bounds, texts)
+        for number, item in enumerate(items)
+        if (size := min(len(item), window))
+        for at in range(len(text) - size + 1)
+        if text[at : at + size] in item
+    )
+    assert sum(part.nbytes for part in automaton[1:]) <= bytes_per_word(window) * len(" ".join(["", *items, "."]))
+
+
+def test_a_benchmark_of_a_million_words_takes_one_scan(spark):
+    # Made-up items, in which no ten words in a row occur twice.
+    items = np.char.add("w", np.random.default_rng(0).integers(3000, size=(14_000, 70)).astype("U4")).tolist()
+    benchmark = spark.createDataFrame(pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))}))
+    quoted = [(n, " ".join(["so", *items[n * 70][n % 50 :][: n % 20], "on"])) for n in range(200)]
+    found = find_contamination(store_step(documents(spark, quoted)), benchmark)
+    expected = [(n, n % 20, [str(n * 70)]) if n % 20 >= 10 else (n, 0, []) for n in range(200)]
+    assert sorted(tuples_of(found, "doc_id", "n_hit", "item_ids")) == expected
+    assert text_shuffles(found) == 0 and found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
