@@ -5,8 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import RDD
 
 MEAN_MEMORY, SQUARE_MEMORY = 0.8, 0.95
+_UNITS = 2.0**24
+
+
+def exact_total(vectors: RDD) -> np.ndarray:
+    """The sum of vectors of one size, such as each task's gradient; 0 if there are none.
+
+    They are added in a tree, so that no process receives them all, and as integers, so that the order does not matter.
+    """
+    whole = vectors.map(lambda vector: np.rint(vector * _UNITS).astype(np.int64))
+    return np.asarray(whole.treeAggregate(0, np.add, np.add, depth=3) / _UNITS)
+
+
+def flattened(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    """All values in one vector."""
+    return np.concatenate([array.ravel() for array in arrays])
+
+
+def shaped_like(arrays: Sequence[np.ndarray], vector: np.ndarray) -> list[np.ndarray]:
+    """Undo `flattened`."""
+    parts = np.split(vector, np.cumsum([array.size for array in arrays]))
+    return [part.astype(array.dtype).reshape(array.shape) for part, array in zip(parts, arrays)]
 
 
 class Adam:

@@ -1,40 +1,42 @@
 """Score documents by masked pseudo-log-likelihood (Salazar et al., 2020), with a network trained on the corpus.
 
-A word's probability has two factors, as in class-based models (Brown et al., 1992). The network predicts
-its token from both sides: the commonest words have a token each, and the others share tokens by their
-ending. Exact counts of the whole corpus then give the word's share of its token. The network thus has a
-fixed size, while the vocabulary has no limit.
+Every word is predicted from both sides, by its own vector and its exact count (see `window_network`).
+The network has a fixed size, while the table of counts grows with the corpus and stays in Spark.
 
-Training reads every document: in each round all tasks improve the current weights on their own
-documents, and Spark averages what they reach.
+Training reads every document. A hash of its text picks its masked words, and deals it into a group of
+bounded size. In each round some groups improve the current weights, each by itself and in a fixed order,
+and Spark averages what they reach. The first round has a single group, so that all later ones mean the
+same by each class. Nothing in this depends on how the table is stored.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letmill.llm.documents import add_batched, attach, document_key, slices, whole_text
-from letmill.llm.optimizer import Adam
-from letmill.llm.window_network import VOCABULARY_SIZE, WindowNetwork, contexts_of
-from letmill.llm.word_counts import ENDINGS, HashedWords, count_words, split_commonest
-from letmill.llm.words import lists_of, owners_of
+from letmill.llm.documents import add_batched, attach, document_key, whole_text
+from letmill.llm.optimizer import Adam, exact_total, flattened, shaped_like
+from letmill.llm.window_network import CLASSES, REACH, WindowNetwork, windows_of
+from letmill.llm.word_counts import HashedWords, count_words, embedding_rows, split_commonest
+from letmill.llm.words import hash_strings, lists_of, mix, owners_of
 from letmill.operators.rows import skew_join
 from letmill.workspace import store_step
 
 MASKED_SHARE = 0.15
 ROUNDS = 3
-BATCH_TOKENS = 2048
-LEARNING_RATE = 0.03
+GROUP_EXAMPLES = 1 << 19
+GROUP_STEPS = 256
+LEAST_BATCH = 256
+LEARNING_RATE = 0.01
 
 # At 16 bytes a word, the counts that travel with a scoring task take 8 MB at most.
 RESIDENT_WORDS = 1 << 19
@@ -42,88 +44,86 @@ RESIDENT_WORDS = 1 << 19
 _PARTS = "n_tokens bigint, log double, rare array<struct<word: bigint, times: bigint>>"
 
 
-@dataclass(frozen=True)
-class TokenModel:
-    """The network, the hashes of the `words` whose tokens follow those of the endings, and each token's count."""
+class MaskedModel(NamedTuple):
+    """The network and the sizes of its classes, which fit into a task, and the `counts` of all words."""
 
-    words: pd.Index
-    totals: np.ndarray
     network: WindowNetwork
+    class_sizes: np.ndarray
+    counts: DataFrame
 
-    def tokens_of(self, words: HashedWords) -> np.ndarray:
-        """The token of every word of a batch."""
-        known = self.words.get_indexer(words.hashes)
-        return np.where(known < 0, words.endings, ENDINGS + known)[words.places]
 
+def _masked_windows(texts: pa.Array, epoch: int) -> list:
+    """Per text, the embedding rows of the windows around its masked words. Only the first of equal texts has any."""
+    words, digests = HashedWords.of(texts), hash_strings(texts)
+    owners, is_first = owners_of(words.bounds), ~pd.Index(digests).duplicated()
+    draws = mix(digests[owners] + (np.arange(len(owners)) - words.bounds[owners]).astype(np.uint64), epoch)
+    masked = np.flatnonzero((draws < int(MASKED_SHARE * 2**64)) & is_first[owners])
+    windows = windows_of(words.places, words.bounds, masked, len(words.hashes))
+    rows = embedding_rows(words.hashes, words.forms).take(windows, axis=0)
+    return [[own.tobytes() for own in np.split(rows, np.searchsorted(masked, words.bounds[1:-1]))]]
 
-class MaskedModel(NamedTuple):
-    """The part of a model that fits into a task, and the `counts` of all words, which stay in Spark."""
 
-    tokens: TokenModel
-    counts: DataFrame
+def _improved(network: WindowNetwork, group: pa.Table) -> WindowNetwork:
+    """The network after one pass over the examples of a group's different texts, at a falling rate."""
+    _, firsts = np.unique(group["digest"], return_index=True)
+    stored = np.frombuffer(b"".join(group["examples"].take(firsts).to_pylist()), np.uint16)
+    examples = np.random.default_rng(0).permutation(stored.reshape(-1, 2 * REACH + 1, 4))
+    network = WindowNetwork(*(weights.copy() for weights in network))
+    optimizer = Adam(network, LEARNING_RATE, damping=0.03)
+    steps = min(GROUP_STEPS, math.ceil(len(examples) / LEAST_BATCH))
+    for step, batch in enumerate(np.array_split(examples, steps)):
+        optimizer.rate = LEARNING_RATE * min(1, 2 - 2 * step / steps)
+        optimizer.step(network.slopes(batch))
+    return network
 
 
-def _unigram_model(counts: DataFrame) -> TokenModel:
-    """A network that knows only how common each token is. Each ending counts one word more, for those never seen."""
-    commonest = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY_SIZE - ENDINGS).collect()
-    totals = (np.arange(VOCABULARY_SIZE) < ENDINGS).astype(np.int64)
-    for ending, count in counts.groupBy("ending").sum("n").collect():
-        totals[ending] += count
-    for token, row in enumerate(commonest, ENDINGS):
-        totals[[token, row.ending]] += row.n, -row.n
-    return TokenModel(pd.Index([row.word for row in commonest], np.int64), totals, WindowNetwork.from_counts(totals))
-
-
-def _improve(batches: Iterator[pa.RecordBatch], model: TokenModel, step: int) -> Iterator[pa.RecordBatch]:
-    """Train on one task's texts. Gives the number of masked tokens, followed by all weights times that number."""
-    network = WindowNetwork(*(weights.copy() for weights in model.network))
-    optimizer, seen = Adam(network, LEARNING_RATE, damping=0.1), 0
-    dice = np.random.default_rng([step, TaskContext.get().partitionId()])
-    for words in (HashedWords.of(texts) for batch in batches for texts in slices(batch["text"])):
-        tokens = model.tokens_of(words)
-        contexts = contexts_of(tokens, words.bounds)
-        masked = dice.permutation(np.flatnonzero(dice.random(len(tokens)) < MASKED_SHARE))
-        for start in range(0, len(masked), BATCH_TOKENS):
-            batch = masked[start : start + BATCH_TOKENS]
-            optimizer.step(network.slopes(contexts.take(batch, axis=1), tokens[batch]))
-        seen += len(masked)
-    if seen:
-        weighted = seen * np.concatenate([[1.0], *(weights.ravel() for weights in network)])
-        yield pa.record_batch({"weighted": [weighted.tobytes()]})
-
-
-def _trained_round(texts: DataFrame, model: TokenModel, step: int) -> TokenModel:
-    results = texts.mapInArrow(partial(_improve, model=model, step=step), "weighted binary")
-    # Each task gives one vector of a fixed size. They are added in a tree, so that no process receives them all.
-    total = results.rdd.treeAggregate(0.0, lambda total, row: total + np.frombuffer(row.weighted), np.add, depth=3)
-    if np.isscalar(total):
-        return model
-    parts = np.split((total[1:] / total[0]).astype(np.float32), np.cumsum([weights.size for weights in model.network]))
-    return replace(model, network=WindowNetwork(*(part.reshape(old.shape) for part, old in zip(parts, model.network))))
-
-
-def train_masked_model(docs: DataFrame, epochs: int = 1, rounds: int = ROUNDS) -> MaskedModel:
-    """Count the words of all documents, and train on all documents `epochs` times.
+def _trained_round(texts: DataFrame, network: WindowNetwork, epoch: int) -> WindowNetwork:
+    def train(group: pa.Table) -> pa.Table:
+        return pa.table({"weights": [flattened([np.ones(1, np.float32), *_improved(network, group)]).tobytes()]})
+
+    examples = add_batched(texts, F.col("text"), partial(_masked_windows, epoch=epoch), "examples binary")
+    groups = examples.where("length(examples) > 0").drop("text").groupBy("group").applyInArrow(train, "weights binary")
+    total = exact_total(groups.rdd.map(lambda row: np.frombuffer(row.weights, np.float32)))
+    return WindowNetwork(*shaped_like(network, total[1:] / total[0])) if total.ndim else network
 
-    An epoch deals the documents over `rounds` rounds of averaging. As usual for masked models, each
-    pass predicts a random `MASKED_SHARE` of a document's tokens, and the rest are context. The weights
-    depend a little on how the input is partitioned. Without any words, all endings are about equally likely.
-    """
-    counts = count_words(docs)
-    model = _unigram_model(counts)
-    for step in range(epochs * rounds):
-        dealt = F.pmod(F.xxhash64("doc_id", F.lit(step // rounds)), F.lit(rounds)) == step % rounds
-        model = _trained_round(docs.where(dealt).select(whole_text().alias("text")), model, step)
-    return MaskedModel(model, counts)
 
+def _class_sizes(network: WindowNetwork, counts: DataFrame) -> np.ndarray:
+    """Each class's share of all words that were counted, plus one word for those never seen."""
 
-def _score_parts(texts: pa.Array, model: TokenModel, resident: pd.Series) -> list:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, form, times in (map(np.asarray, batch.columns) for batch in batches):
+            sizes = network.memberships(network.vectors(embedding_rows(word, form)[:-1])) @ times
+            yield pa.record_batch({"class": np.arange(CLASSES), "size": sizes})
+
+    sizes = dict(counts.mapInArrow(add_up, "class bigint, size double").groupBy("class").sum("size").collect())
+    return np.array([1.0 + sizes.get(number, 0) for number in range(CLASSES)])
+
+
+def train_masked_model(docs: DataFrame, epochs: int = 1, group_examples: int = GROUP_EXAMPLES) -> MaskedModel:
+    """Count the words of all documents, and train on all documents `epochs` times.
+
+    As usual for masked models, each pass predicts `MASKED_SHARE` of a document's words, and the rest are
+    context. A group has about `group_examples` of them. Equal texts all count, but train the network once.
+    The model depends on the texts alone, not on ids, order or partitions. An empty table leaves it untrained.
+    """
+    counts, network = count_words(docs), WindowNetwork.untrained()
+    groups = math.ceil((counts.agg(F.sum("n")).first()[0] or 0) * MASKED_SHARE / group_examples)
+    cuts = sorted({0, *(min(groups, round(groups ** (done / (ROUNDS - 1)))) for done in range(ROUNDS))})
+    for epoch in range(epochs):
+        texts = docs.select(whole_text().alias("text")).withColumn("digest", F.xxhash64("text", F.lit(epoch)))
+        texts = texts.withColumn("group", F.pmod("digest", F.lit(groups)))
+        for first, after in pairwise(cuts):
+            network = _trained_round(texts.where(F.col("group").between(first, after - 1)), network, epoch)
+    return MaskedModel(network, _class_sizes(network, counts), counts)
+
+
+def _score_parts(texts: pa.Array, network: WindowNetwork, class_sizes: np.ndarray, resident: pd.Series) -> list:
     """Per text: its number of words, its score if those that are not `resident` occurred once, and those words."""
     words = HashedWords.of(texts)
-    tokens, owners = model.tokens_of(words), owners_of(words.bounds)
-    counts = resident.reindex(words.hashes, fill_value=0).to_numpy()[words.places]
-    shares = np.maximum(counts, 1) / model.totals[tokens]
-    logs = model.network.log_probabilities(contexts_of(tokens, words.bounds), tokens) + np.log(shares)
+    owners, counts = owners_of(words.bounds), resident.reindex(words.hashes, fill_value=0).to_numpy()[words.places]
+    windows = windows_of(words.places, words.bounds, np.arange(len(owners)), len(words.hashes))
+    vectors = network.vectors(embedding_rows(words.hashes, words.forms))
+    logs = network.log_chances(vectors, windows, class_sizes) + np.log(np.maximum(counts, 1))
     pairs, times = np.unique((owners[counts == 0] << 32) | words.places[counts == 0], return_counts=True)
     rare = lists_of(pairs >> 32, len(texts), word=words.hashes[pairs & 0xFFFFFFFF], times=times)
     return [np.diff(words.bounds), np.bincount(owners, logs, len(texts)), rare]
@@ -139,8 +139,8 @@ def score_documents(docs: DataFrame, model: MaskedModel, resident_words: int = R
     """
     resident, stored = split_commonest(model.counts.where("n > 1").select("word", "n"), resident_words)
     texts = docs.select(document_key().alias("key"), "text")
-    parts = add_batched(texts, whole_text(), partial(_score_parts, model=model.tokens, resident=resident), _PARTS)
-    parts = store_step(parts.drop("text"))
+    score = partial(_score_parts, network=model.network, class_sizes=model.class_sizes, resident=resident)
+    parts = store_step(add_batched(texts, whole_text(), score, _PARTS).drop("text"))
     joined = skew_join(parts.select("key", F.inline("rare")), stored, ["word"])
     terms = parts.drop("rare").unionByName(joined.selectExpr("key", "times * ln(n) AS log"), allowMissingColumns=True)
     # Repeated rows share a key, and each of them has brought all its terms.

@@ -1,8 +1,13 @@
-"""A small network that predicts a masked token from the tokens on both sides of it.
+"""A small network that predicts a masked word from the words on both sides of it, with no limit on the vocabulary.
 
-Each context position has its own embedding table, and their sum passes a rectifier. The softmax is
-factored into a class and a token within that class, so a prediction costs two short softmaxes
-instead of one over the whole vocabulary, and is still exactly normalised.
+A word's vector is a sum of hashed embeddings (Svenstrup et al., 2017). The vectors of the context pass
+a rectifier layer, which says how well each of some soft classes fits there. Every word's own vector gives
+its membership in those classes. With sums over the classes,
+
+    p(word | context) = count(word) * sum(fit * membership(word)) / sum(fit * size)
+
+where a class's size is the total of `count * membership` over all words. So the probabilities of a
+vocabulary of any size add up to one, although a prediction never looks at another word.
 """
 
 from __future__ import annotations
@@ -11,87 +16,101 @@ from typing import NamedTuple
 
 import numpy as np
 
-from letmill.llm.words import bounds_of, owners_of
+from letmill.llm.words import owners_of
+
+REACH = 2
+EMBEDDING_ROWS = 1 << 15
+WIDTH = 16
+HIDDEN = 32
+CLASSES = 64
 
-CONTEXT = (-2, -1, 1, 2)
-CLASSES = 32
-CLASS_SIZE = 64
-HIDDEN = 16
-VOCABULARY_SIZE = CLASSES * CLASS_SIZE
-_NO_TOKEN = VOCABULARY_SIZE
-_CACHED_TOKENS = 8192
+_CACHED_WORDS = 2048
 
 
-def contexts_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each context position (row) and token (column), the neighbour's row in the embedding table."""
-    reach = max(map(abs, CONTEXT))
-    places = np.arange(len(tokens)) + reach * (owners_of(bounds) + 1)
-    padded = np.full(len(tokens) + reach * len(bounds), _NO_TOKEN)
-    padded[places] = tokens
-    return np.stack([padded[places + offset] + table * (_NO_TOKEN + 1) for table, offset in enumerate(CONTEXT)])
+def windows_of(words: np.ndarray, bounds: np.ndarray, masked: np.ndarray, nothing: int) -> np.ndarray:
+    """Per `masked` place: its neighbours from left to right, with `nothing` beyond the text, and then its word."""
+    places = np.arange(len(words)) + REACH * (owners_of(bounds) + 1)
+    padded = np.full(len(words) + REACH * len(bounds), nothing)
+    padded[places] = words
+    return padded[places[masked, None] + [*range(-REACH, 0), *range(1, REACH + 1), 0]]
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn `logits` into exponentials in place. Gives each column's sum, and its log-probability of `chosen`."""
+def _exponentials(logits: np.ndarray) -> np.ndarray:
+    """In place, and scaled so that the highest of each column is 1."""
     logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    sums = np.exp(logits, out=logits).sum(axis=0)
-    return sums, picked - np.log(sums)
+    return np.exp(np.maximum(logits, -30, out=logits), out=logits)
+
+
+def _normalised(values: np.ndarray) -> np.ndarray:
+    return np.multiply(values, 1 / values.sum(axis=0), out=values)
 
 
 class WindowNetwork(NamedTuple):
-    """The weights. The last column of both output layers is the bias."""
+    """The weights."""
 
     embeddings: np.ndarray
+    to_hidden: np.ndarray
+    hidden_bias: np.ndarray
     to_class: np.ndarray
-    to_token: np.ndarray
+    class_bias: np.ndarray
+    to_membership: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> WindowNetwork:
-        """An untrained network, which predicts each token about as often as `counts` says."""
-        dice = np.random.default_rng(0)
-        shapes = (len(CONTEXT) * (_NO_TOKEN + 1), HIDDEN), (CLASSES, HIDDEN + 1), (CLASSES, CLASS_SIZE, HIDDEN + 1)
-        network = cls(*(dice.normal(0, 0.1, shape).astype(np.float32) for shape in shapes))
-        smoothed = (counts + 0.5).reshape(CLASSES, CLASS_SIZE)
-        network.to_class[:, -1], network.to_token[:, :, -1] = np.log(smoothed.sum(axis=1)), np.log(smoothed)
-        return network
-
-    def _forward(self, contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-        """Hidden rows, and columns of class and token logits, for examples that are sorted by class."""
-        summed = self.embeddings.take(contexts[0], axis=0)
-        for rows in contexts[1:]:
-            summed += self.embeddings.take(rows, axis=0)
-        hidden = np.ones((len(classes), HIDDEN + 1), np.float32)
-        hidden[:, :-1] = np.maximum(summed, 0, out=summed)
-        bounds = bounds_of(np.bincount(classes, minlength=CLASSES)).tolist()
-        members = [(group, slice(*ends)) for group, ends in enumerate(zip(bounds, bounds[1:])) if ends[0] < ends[1]]
-        token_logits = np.empty((CLASS_SIZE, len(classes)), np.float32)
-        for group, part in members:
-            np.matmul(self.to_token[group], hidden[part].T, out=token_logits[:, part])
-        return hidden, self.to_class @ hidden.T, token_logits, members
-
-    def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each token's probability, given its context."""
-        order, result = np.argsort(tokens.astype(np.uint16), kind="stable"), np.empty(len(tokens))
-        for start in range(0, len(order), _CACHED_TOKENS):
-            part = order[start : start + _CACHED_TOKENS]
-            classes, places = np.divmod(tokens[part], CLASS_SIZE)
-            _, class_logits, token_logits, _ = self._forward(contexts.take(part, axis=1), classes)
-            result[part] = _softmax(class_logits, classes)[1] + _softmax(token_logits, places)[1]
-        return result
-
-    def slopes(self, contexts: np.ndarray, tokens: np.ndarray) -> WindowNetwork:
-        """The gradient of the examples' summed negative log-probability."""
-        order = np.argsort(tokens.astype(np.uint16), kind="stable")
-        contexts, (classes, places) = contexts.take(order, axis=1), np.divmod(tokens[order], CLASS_SIZE)
-        hidden, class_errors, token_errors, members = self._forward(contexts, classes)
-        for errors, chosen in ((class_errors, classes), (token_errors, places)):
-            errors /= _softmax(errors, chosen)[0]
-            errors[chosen, np.arange(len(chosen))] -= 1
-        to_token, back = np.zeros_like(self.to_token), class_errors.T @ self.to_class
-        for group, part in members:
-            to_token[group] = token_errors[:, part] @ hidden[part]
-            back[part] += token_errors[:, part].T @ self.to_token[group]
-        back = np.tile((back * (hidden > 0)).T[:-1], len(CONTEXT))
-        embeddings = np.stack([np.bincount(contexts.ravel(), unit, len(self.embeddings)) for unit in back], axis=1)
-        return WindowNetwork(embeddings.astype(np.float32), class_errors @ hidden, to_token)
+    def untrained(cls) -> WindowNetwork:
+        """Random weights. Words start out firmly in different classes, or training would settle on a few."""
+        dice, inner = np.random.default_rng(0), [(HIDDEN, 2 * REACH * WIDTH), (HIDDEN, 1)]
+        weights = [dice.normal(0, 0.4, (EMBEDDING_ROWS, WIDTH)), *(dice.normal(0, 0.2, shape) for shape in inner)]
+        # With all classes fitting alike, every word is predicted as often as it occurs.
+        weights += [np.zeros((CLASSES, HIDDEN)), np.zeros((CLASSES, 1))]
+        directions = dice.normal(size=(CLASSES, WIDTH))
+        weights.append(3.5 * directions / np.linalg.norm(directions, axis=1, keepdims=True))
+        return cls(*(values.astype(np.float32) for values in weights))
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """The vectors of words, whose embedding rows lie along the last axis."""
+        return sum(self.embeddings.take(part, axis=0) for part in np.moveaxis(rows, -1, 0))
+
+    def memberships(self, vectors: np.ndarray) -> np.ndarray:
+        """How much each word (column) belongs to each class (row)."""
+        return _normalised(_exponentials(self.to_membership @ vectors.T))
+
+    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """From the vectors of windows: their context, hidden layer, each class's fit, and the word's memberships."""
+        context = windows.reshape(len(windows), -1)[:, :-WIDTH]
+        hidden = np.maximum(self.to_hidden @ context.T + self.hidden_bias, 0)
+        fit = _exponentials(self.to_class @ hidden + self.class_bias)
+        return context, hidden, fit, self.memberships(windows[:, -1])
+
+    def log_chances(self, vectors: np.ndarray, windows: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
+        """Each masked word's log-probability if its count were 1. `windows` point into `vectors`."""
+        sizes, chances = class_sizes.astype(np.float32), np.empty(len(windows))
+        for start in range(0, len(windows), _CACHED_WORDS):
+            part = slice(start, start + _CACHED_WORDS)
+            *_, fit, member = self._forward(vectors.take(windows[part], axis=0))
+            chances[part] = np.einsum("cw,cw->w", fit, member) / (sizes @ fit)
+        return np.log(chances)
+
+    def slopes(self, rows: np.ndarray) -> WindowNetwork:
+        """The gradient of the summed negative log-probability of windows, whose masked words stand in for all words."""
+        windows = self.vectors(rows)
+        context, hidden, fit, member = self._forward(windows)
+        sizes = member.sum(axis=1, keepdims=True)
+        predicted, posterior = _normalised(fit * sizes), _normalised(fit * member)
+
+        class_errors = predicted - posterior
+        member_errors = member * (predicted.sum(axis=1, keepdims=True) / sizes) - posterior
+        member_errors -= member * member_errors.sum(axis=0)
+        hidden_errors = (self.to_class.T @ class_errors) * (hidden > 0)
+
+        by_place = np.concatenate([self.to_hidden.T @ hidden_errors, self.to_membership.T @ member_errors])
+        by_unit = by_place.reshape(-1, WIDTH, len(rows)).transpose(1, 0, 2).reshape(WIDTH, -1).astype(float)
+        flat_rows = rows.T.ravel().astype(np.intp)
+        embeddings = [np.bincount(flat_rows, np.tile(unit, rows.shape[-1]), EMBEDDING_ROWS) for unit in by_unit]
+        return WindowNetwork(
+            np.ascontiguousarray(np.array(embeddings, np.float32).T),
+            hidden_errors @ context,
+            hidden_errors.sum(axis=1, keepdims=True),
+            class_errors @ hidden.T,
+            class_errors.sum(axis=1, keepdims=True),
+            member_errors @ windows[:, -1],
+        )

@@ -1,4 +1,4 @@
-"""Exact counts of all lower-cased words of a corpus, as a stored table that grows with it.
+"""Exact counts of all words of a corpus, as a stored table that grows with it.
 
 A word is known by a 64-bit hash, so a row has a fixed size however long the word is.
 """
@@ -18,42 +18,62 @@ from pyspark.sql import functions as F
 
 from letmill.llm.documents import limit_transfers, whole_text
 from letmill.llm.spelling import Spellings
-from letmill.llm.words import Words, distinct, hash_strings, mix
+from letmill.llm.window_network import EMBEDDING_ROWS
+from letmill.llm.words import Words, byte_class, distinct, hash_strings, mix
 from letmill.workspace import store_step
 
-ENDINGS = 512
+SHAPES = 256
+ENDINGS = 4096
 ENDING_BYTES = 3
 
+_IS_MARK = np.frombuffer(byte_class(rb"[^0-9A-Za-z\x80-\xFF]"), np.uint8)
+_DIGITS = byte_class(rb"[0-9]")
+_NO_WORD_ROW = SHAPES + ENDINGS
+
+
+def _forms(vocabulary: pa.Array) -> np.ndarray:
+    """Each word's ending and its shape: whether it has capitals or digits, and the marks at its ends."""
+    spellings = Spellings(vocabulary)
+    first, last = (byte * _IS_MARK[byte] for byte in (spellings.prefixes(1), spellings.suffixes(1)))
+    has_capitals = pc.not_equal(pc.utf8_lower(vocabulary), vocabulary).to_numpy(zero_copy_only=False)
+    shapes = mix((first << 8 | last) << 1 | has_capitals) + (spellings.counts(_DIGITS) > 0)
+    return (mix(spellings.suffixes(ENDING_BYTES)) % ENDINGS * SHAPES + shapes % SHAPES).astype(np.int32)
+
+
+def embedding_rows(hashes: np.ndarray, forms: np.ndarray) -> np.ndarray:
+    """Four rows per word: its shape, its ending and two hashes of all of it. A last word stands for none."""
+    own = _NO_WORD_ROW + 1 + np.stack([hashes, hashes >> 32]) % (EMBEDDING_ROWS - _NO_WORD_ROW - 1)
+    rows = np.stack([forms % SHAPES, SHAPES + forms // SHAPES, *own], axis=1)
+    return np.pad(rows, [(0, 1), (0, 0)], constant_values=_NO_WORD_ROW).astype(np.uint16)
+
 
 class HashedWords(NamedTuple):
-    """A batch of texts: the `hashes` and `endings` of its different words, and each word's place among them."""
+    """A batch of texts: the `hashes` and `forms` of its different words, and each word's place among them."""
 
     hashes: np.ndarray
-    endings: np.ndarray
+    forms: np.ndarray
     places: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> HashedWords:
-        """The lower-cased runs between ASCII white space. Their last bytes put them into one of `ENDINGS` groups."""
+        """The runs between ASCII white space, unchanged."""
         words = Words.of(texts)
-        spellings, spelling_of_word = distinct(words.strings())
-        vocabulary, places = distinct(pc.utf8_lower(spellings))
-        endings = (mix(Spellings(vocabulary).suffixes(ENDING_BYTES)) % ENDINGS).astype(np.int32)
-        return cls(hash_strings(vocabulary).view(np.int64), endings, places[spelling_of_word], words.bounds())
+        vocabulary, places = distinct(words.strings())
+        return cls(hash_strings(vocabulary).view(np.int64), _forms(vocabulary), places, words.bounds())
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = HashedWords.of(batch["text"])
-        yield pa.record_batch({"word": words.hashes, "ending": words.endings, "n": np.bincount(words.places)})
+        yield pa.record_batch({"word": words.hashes, "form": words.forms, "n": np.bincount(words.places)})
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Each different `word`, its `ending`, and its number `n` of occurrences. A batch sends on one row per word."""
+    """Each different `word`, its `form`, and its number `n` of occurrences. A batch sends on one row per word."""
     limit_transfers(docs.sparkSession)
-    counts = docs.select(whole_text().alias("text")).mapInArrow(_count_batches, "word bigint, ending int, n bigint")
-    return store_step(counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
+    counts = docs.select(whole_text().alias("text")).mapInArrow(_count_batches, "word bigint, form int, n bigint")
+    return store_step(counts.groupBy("word", "form").agg(F.sum("n").alias("n")))
 
 
 def split_commonest(counts: DataFrame, limit: int) -> tuple[pd.Series, DataFrame]:
