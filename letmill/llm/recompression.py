@@ -1,17 +1,19 @@
-"""Recompression (Jeż, 2015) of word sequences, and the anchor symbol of each window of words.
+"""The first rounds of recompression (Jeż, 2015), which run where the texts are read.
 
 A round first replaces every run of one symbol by a new symbol. It then splits the alphabet into a
 left and a right half, and replaces every left symbol followed by a right one. A new symbol is named
 by a hash of its parts, and the halves by a hash of the name and the round, so all tasks name alike
-without exchanging a dictionary.
+without exchanging a dictionary. Once symbols are few, `symbol_rounds` carries on in Spark.
 
 Equal passages get equal symbols except near their ends. To know exactly which, every symbol carries
 the range of words that decided it. A symbol whose range lies within a window arises in every
-occurrence of that window, and so does the highest ranking of them, the window's anchor.
+occurrence of that window, and so does the highest ranking of them, the window's anchor. The largest
+of them, side by side, spell out the window and give it its name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,9 @@ ROUNDS = 7
 # A symbol of this many words is seldom shared by chance. Among those, the one that serves most windows ranks highest.
 TELLING_WORDS = 8
 
+# An odd number, whose powers tell the places of symbols in a window apart.
+_BASE = 0x9E3779B97F4A7C15
+
 
 class Symbols(NamedTuple):
     """Consecutive symbols. Each stands for the words `start` to `end` and was decided by `low` to `high`."""
@@ -39,9 +44,9 @@ def _neighbour_ranges(symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(symbols.low[:-1], 0, -1), np.append(symbols.high[1:], symbols.end[-1:] + 1)
 
 
-def _merge(symbols: Symbols, joins_next: np.ndarray, salt: int) -> tuple[Symbols, np.ndarray]:
-    """Replace each joined group by one symbol. Also gives the places of the new ones."""
-    last = np.flatnonzero(~joins_next)
+def _merge(symbols: Symbols, joins_next: np.ndarray, is_cut: np.ndarray, salt: int) -> tuple[Symbols, np.ndarray]:
+    """Replace each joined group by one symbol, but not across a cut. Also gives the places of the new ones."""
+    last = np.flatnonzero(~np.append(joins_next, False) | is_cut[symbols.end])
     first = np.insert(last[:-1] + 1, 0, 0)
     name, new = symbols.name[first], np.flatnonzero(last > first)
     parts = (last[new] - first[new]).astype(np.uint64)
@@ -49,23 +54,33 @@ def _merge(symbols: Symbols, joins_next: np.ndarray, salt: int) -> tuple[Symbols
     return Symbols(name, symbols.start[first], symbols.end[last], symbols.low[first], symbols.high[last]), new
 
 
-def name_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray]:
+def name_runs(symbols: Symbols, words: np.ndarray, is_cut: np.ndarray) -> tuple[Symbols, np.ndarray]:
     """Replace runs. One word beyond a symbol mostly shows that its neighbour differs; else the neighbour decides."""
     name, start, end, low, high = symbols
     left_low, right_high = _neighbour_ranges(symbols)
     first_word, last_word = words[start], words[end - 1]
     low = np.where(last_word == np.roll(last_word, 1), left_low, np.minimum(low, start - 1))
     high = np.where(first_word == np.roll(first_word, -1), right_high, np.maximum(high, end + 1))
-    return _merge(Symbols(name, start, end, low, high), np.append(name[:-1] == name[1:], False), 0)
+    return _merge(Symbols(name, start, end, low, high), name[:-1] == name[1:], is_cut, 0)
 
 
-def name_pairs(symbols: Symbols, round_no: int) -> tuple[Symbols, np.ndarray]:
+def name_pairs(symbols: Symbols, round_no: int, is_cut: np.ndarray) -> tuple[Symbols, np.ndarray]:
     """Replace pairs. The fate of a left symbol depends on its right neighbour, and the other way round."""
     name, start, end, low, high = symbols
     left_low, right_high = _neighbour_ranges(symbols)
     is_left = (name & (1 << round_no)) > 0
     low, high = np.where(is_left, low, left_low), np.where(is_left, right_high, high)
-    return _merge(Symbols(name, start, end, low, high), np.append(is_left[:-1] & ~is_left[1:], False), 1)
+    return _merge(Symbols(name, start, end, low, high), is_left[:-1] & ~is_left[1:], is_cut, 1)
+
+
+def _levels(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[Symbols, np.ndarray]]:
+    """The words as symbols, and then the symbols after each step, with the places of the new ones."""
+    places, is_cut = np.arange(len(words), dtype=np.int32), np.zeros(len(words) + 1, bool)
+    is_cut[bounds] = True
+    yield (level := (Symbols(words, places, places + 1, places, places + 1), places))
+    for round_no in range(ROUNDS if len(words) else 0):
+        yield (level := name_runs(level[0], words, is_cut))
+        yield (level := name_pairs(level[0], round_no, is_cut))
 
 
 def _offer(best: np.ndarray, symbols: Symbols, new: np.ndarray, window: int) -> None:
@@ -81,25 +96,34 @@ def _offer(best: np.ndarray, symbols: Symbols, new: np.ndarray, window: int) ->
         np.maximum.at(best.reshape(-1), row * best.shape[1] + place, rank)
 
 
-def anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of the `window` words from each position, which depends on those words alone.
+def anchors_and_symbols(words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, Symbols]:
+    """The anchor of the `window` words from each position, which depends on those words alone, and the last symbols.
 
-    `words` are 64-bit hashes. A window without a symbol of its own, as inside a long run, is anchored
-    by its first word.
+    `words` are 64-bit hashes, and no symbol spans one of the `bounds` between texts. A window without
+    a symbol of its own, as inside a long run, is anchored by its first word.
     """
-    if not len(words):
-        return words
-    places = np.arange(len(words), dtype=np.int32)
-    symbols = Symbols(words, places, places + 1, places, places + 1)
-    best = np.zeros((window.bit_length(), len(words)), np.uint64)
-    best[0] = words >> 10
-    for round_no in range(ROUNDS):
-        symbols, new = name_runs(symbols, words)
-        _offer(best, symbols, new, window)
-        symbols, new = name_pairs(symbols, round_no)
+    levels, best = _levels(words, bounds), np.zeros((window.bit_length(), len(words)), np.uint64)
+    (symbols, _), best[0] = next(levels), words >> 10
+    for symbols, new in levels:
         _offer(best, symbols, new, window)
     for row in range(len(best) - 1, 0, -1):
         half, wide, narrow = 1 << (row - 1), best[row], best[row - 1]
         np.maximum(narrow, wide, out=narrow)
         np.maximum(narrow[half:], wide[:-half], out=narrow[half:])
-    return best[0]
+    return best[0], symbols
+
+
+def window_names(words: np.ndarray, window: int) -> np.ndarray:
+    """The name of the `window` words from each position: the sum of its largest symbols, each weighted by its place.
+
+    A symbol takes the place of its parts in a range of windows, and is entered only at the two ends of that range.
+    """
+    powers, inverses = (np.cumprod(np.full(len(words), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+    changes, totals = np.zeros((2, len(words) + 1), np.uint64)
+    for (name, start, end, low, high), new in _levels(words, np.array([0])):
+        terms, new = name * powers[start], new[np.maximum(high[new] - window, 0) <= low[new]]
+        gain = terms[new] - (totals[end[new]] - totals[start[new]])
+        np.add.at(changes, np.maximum(high[new] - window, 0), gain)
+        np.subtract.at(changes, low[new] + 1, gain)
+        totals[end] = np.cumsum(terms)
+    return np.cumsum(changes[:-1]) * inverses

@@ -1,9 +1,11 @@
 """Remove the passages that an earlier document already holds, found through shared recompression symbols.
 
-Equal windows have equal anchors (see `recompression`). Consecutive windows with one anchor form a
-stretch, and only stretches are shuffled, at about one per twenty words. A stretch whose anchor no
-other document has is unique. Of equal stretches, all but the earliest are repeats. Only where
-different stretches share an anchor, as at the ends of a copied passage, are single windows compared.
+1. The first rounds run in the scan (see `recompression`). Equal windows get equal anchors there, and
+   consecutive windows with one anchor form a stretch. A stretch whose anchor no other document has is unique.
+2. Spark rounds go on naming the runs and pairs of the other stretches (see `symbol_rounds`). Where an
+   earlier document has the same high-level symbols in a row, they verify the repeat.
+3. Near the ends of a repeat, symbols depend on what surrounds it. The windows there are compared singly,
+   each by the symbols that lie within it.
 """
 
 from __future__ import annotations
@@ -12,80 +14,97 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letmill.llm.documents import add_batched, attach, between, bind, document_key, read_places, whole_text, words_of
-from letmill.llm.recompression import anchors
-from letmill.llm.words import Words, lists_of, owners_of
-from letmill.operators.rows import skew_join
-from letmill.workspace import store_step
+from letmill.llm.documents import add_batched, attach, between, bind, document_key, read_places, whole_text
+from letmill.llm.recompression import anchors_and_symbols, window_names
+from letmill.llm.symbol_rounds import recompress, shared, verified_repeats
+from letmill.llm.words import Words, bounds_of, lists_of, owners_of
+from letmill.operators.rows import union_all
+from letmill.workspace import setting, store_step
 
 WINDOW_WORDS = 50
+SPARK_ROUNDS = 2
 
 # Periodic text keeps one anchor for as long as it runs, so a new stretch begins after this many windows.
 STRETCH_WINDOWS = 256
 
-_STRETCHES = "stretches array<struct<anchor: bigint, content: bigint, start: int, end: int>>"
+# A stretch has the windows that start from word `first` up to, but not including, `after`.
+_SYMBOLS = "name: array<bigint>, start: array<int>, end: array<int>"
+_STRETCHES = f"stretches array<struct<anchor: bigint, first: int, after: int, {_SYMBOLS}>>"
+_WINDOWS = "stretches array<struct<anchor: bigint, first: int, names: array<bigint>>>"
 
 
 def _stretches(texts: pa.Array, window: int) -> list[pa.Array]:
-    """Each text's stretches: their anchor, a hash of their words, and the range of those words."""
+    """Each text's stretches, with the symbols that start in them. The last one also has the rest of its text."""
     words = Words.of(texts)
-    hashes, bounds = words.hashes(), words.bounds()
-    anchor, owners = anchors(hashes, window), owners_of(bounds)
+    bounds = words.bounds()
+    (anchor, symbols), owners = anchors_and_symbols(words.hashes(), bounds, window), owners_of(bounds)
     whole = np.arange(len(words)) + window <= bounds[owners + 1]
     joined = np.zeros(len(words) + 1, bool)
     joined[1:-1] = whole[1:] & (anchor[1:] == anchor[:-1]) & (owners[1:] == owners[:-1])
     places = np.arange(len(joined))
     joined &= (places - np.maximum.accumulate(places * ~joined)) % STRETCH_WINDOWS > 0
-    starts, ends = np.flatnonzero(whole & ~joined[:-1]), np.flatnonzero(whole & ~joined[1:]) + window
-    contents = map(memoryview(hashes).__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    content = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts))
-    origin = bounds[owners[starts]]
-    fields = {"anchor": anchor[starts].view(np.int64), "content": content.view(np.int64)}
-    return [lists_of(owners[starts], len(texts), **fields, start=starts - origin, end=ends - origin)]
-
-
-def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose `keys` occur in more than one document, with the `earliest` of those documents."""
-    groups = rows.groupBy(*keys).agg(F.min("key.doc_id").alias("earliest"), F.max("key.doc_id").alias("latest"))
-    return skew_join(rows, groups.where("earliest < latest").drop("latest"), keys)
-
-
-def _windows(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
-    """The single windows of `stretches`, with a hash of their words as `content`."""
-    wanted = stretches.groupBy("key").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("stretches"))
-
-    def with_words(stretch: Column, words: Column) -> Column:
-        own = between(words, stretch["start"], stretch["end"])
-        return stretch.withField("words", F.transform(own, lambda word: F.xxhash64(word)))
-
-    def read(found: Column, text: Column) -> Column:
-        def fill(words: Column) -> Column:
-            return F.transform(found["stretches"], lambda it: with_words(it, words).withField("key", found["key"]))
-
-        return bind(words_of(whole_text(text)), fill)
-
-    windows = read_places(docs, wanted, read).withColumn("at", F.explode(F.sequence("start", F.col("end") - window)))
-    content = F.xxhash64(F.slice("words", F.col("at") - F.col("start") + 1, window))
-    return windows.withColumn("content", content).selectExpr(
-        "key", "anchor", "content", "at AS start", f"at + {window} AS end"
-    )
-
-
-def _repeats(docs: DataFrame, window: int) -> DataFrame:
-    """Word ranges (`key`, `start`, `end`) all of whose windows occur in a document with a lower id."""
+    first, after = np.flatnonzero(whole & ~joined[:-1]), np.flatnonzero(whole & ~joined[1:]) + 1
+
+    name, start, end = (column[whole[bounds[owners[symbols.start]]]] for column in symbols[:3])
+    origin, cuts = bounds[owners[start]], np.append(np.searchsorted(start, first), len(start))
+    own = {"name": name.view(np.int64), "start": start - origin, "end": end - origin}
+    own = {field: pa.ListArray.from_arrays(cuts, values) for field, values in own.items()}
+    origin = bounds[owners[first]]
+    about = {"anchor": anchor[first].view(np.int64), "first": first - origin, "after": after - origin}
+    return [lists_of(owners[first], len(texts), **about, **own)]
+
+
+def _unverified(stretches: DataFrame, verified: DataFrame, window: int) -> DataFrame:
+    """The parts of `stretches` whose windows lie in no `verified` range, by one sweep over each text."""
+    edges = verified.selectExpr("key", f"stack(2, start, 1, end - {window - 1}, -1) AS (first, change)")
+    events = union_all([edges, stretches.selectExpr("key", "first", "0 AS change", "struct(anchor, after) AS stretch")])
+    so_far = Window.partitionBy("key").orderBy("first")
+    stretch = F.last("stretch", ignorenulls=True).over(so_far)
+    after = F.when(F.sum("change").over(so_far) == 0, F.least(stretch["after"], F.lead("first").over(so_far)))
+    parts = events.select("key", stretch["anchor"].alias("anchor"), "first", after.alias("after"))
+    return parts.where("first < after AND anchor IS NOT NULL")
+
+
+def _name_windows(wanted: pa.Array, window: int) -> list[pa.Array]:
+    """The names of the windows in each text's `stretches`. Only the words of those are recompressed."""
+    words, stretches = Words.of(wanted.field("text")), wanted.field("stretches")
+    owners = owners_of(bounds_of(stretches.value_lengths().to_numpy()))
+    anchor, first, after = (column.to_numpy() for column in stretches.flatten().flatten())
+    origin, cuts = words.bounds()[owners], bounds_of(after - first)
+    opened, closed = (np.bincount(origin + at, minlength=len(words) + 1) for at in (first, after + window - 1))
+    needed = np.flatnonzero(np.cumsum(opened - closed))
+    starts = np.arange(cuts[-1]) + (np.searchsorted(needed, origin + first) - cuts[:-1])[owners_of(cuts)]
+    names = window_names(words.only(needed).hashes(), window)[starts].view(np.int64)
+    return [lists_of(owners, len(wanted), anchor=anchor, first=first, names=pa.ListArray.from_arrays(cuts, names))]
+
+
+def _repeated_windows(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """Those windows of `stretches` that an earlier document's stretch has too."""
+    wanted = stretches.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "after")).alias("stretches"))
+    texts = read_places(docs, wanted, lambda found, text: F.array(found.withField("text", whole_text(text)))).dropna()
+    named = add_batched(texts, F.struct("text", "stretches"), partial(_name_windows, window=window), _WINDOWS)
+    # Both sides of the comparison read this one shuffle, since Spark cannot prune a row within an array.
+    named = named.select(F.array(F.struct("key", "stretches")).alias("rows")).hint("rebalance").select(F.inline("rows"))
+    windows = named.select("key", F.inline("stretches")).select("*", F.posexplode("names").alias("place", "name"))
+    windows = shared(windows.selectExpr("key", "anchor", "name", "first + place AS start"), ["anchor", "name"])
+    return windows.where("key.doc_id > earliest").selectExpr("key", "start", f"start + {window} AS end")
+
+
+def _repeats(docs: DataFrame, window: int, rounds: int) -> DataFrame:
+    """Word ranges (`key`, `start`, `end`), none within another, all of whose windows an earlier document has."""
     texts = docs.where("doc_id IS NOT NULL").select(document_key().alias("key"), "text")
     stretches = add_batched(texts, whole_text(), partial(_stretches, window=window), _STRETCHES)
-    stretches = store_step(stretches.select("key", F.inline("stretches")))
-    candidates = store_step(_shared(stretches, ["anchor"]).drop("earliest"))
-    earliest = candidates.groupBy("anchor", "content").agg(F.min("key.doc_id").alias("earliest"))
-    candidates = skew_join(candidates, earliest, ["anchor", "content"])
-    originals = store_step(candidates.where("key.doc_id = earliest").drop("earliest"))
-    windows = _shared(_windows(docs, _shared(originals, ["anchor"]), window), ["anchor", "content"])
-    return candidates.unionByName(windows).where("key.doc_id > earliest").select("key", "start", "end")
+    # Each step is stored, so its shuffle files can go at once.
+    with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        stretches = store_step(stretches.select("key", F.inline("stretches")))
+        stretches = store_step(shared(stretches, ["anchor"]).drop("earliest").distinct())
+        symbols = recompress(stretches.select("key", F.inline(F.arrays_zip("name", "start", "end"))), rounds)
+        verified = store_step(verified_repeats(symbols, window))
+        ends = store_step(shared(store_step(_unverified(stretches, verified, window)), ["anchor"]))
+    return verified.union(_repeated_windows(docs, ends, window))
 
 
 def _merged(ranges: Column) -> Column:
@@ -105,18 +124,19 @@ def _without(text: Column, spans: Column) -> Column:
     return F.array_join(bind(F.regexp_extract_all(text, F.lit(r"(?:\A\s++)?\S++\s*+"), 0), kept), "")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, rounds: int = SPARK_ROUNDS) -> DataFrame:
     """Remove from `text` each word within `window` consecutive words that a document with a lower id also has.
 
     Adds `removed_spans`, the removed ranges as word numbers from 0 with the end left out, and
-    `n_removed`. Words lie between ASCII white space and are compared unchanged, by anchor and a
-    64-bit hash. Repeats within one document, or between rows with one id, stay. A row without an id
-    neither loses words nor causes a loss. A null text stays null. See the package for the rules on odd rows.
+    `n_removed`. Words lie between ASCII white space and are compared unchanged; the first rounds name
+    them by 64-bit hashes. The number of further `rounds` changes the cost, but no result. Repeats within
+    one document, or between rows with one id, stay. A row without an id neither loses words nor causes a
+    loss. A null text stays null. See the package for the rules on odd rows.
     """
     if window < 1:
         raise ValueError("A window must have at least one word.")
     ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
-    spans = _repeats(docs, window).groupBy("key").agg(bind(ranges, _merged).alias("spans"))
+    spans = _repeats(docs, window, rounds).groupBy("key").agg(bind(ranges, _merged).alias("spans"))
 
     def rewrite(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found["spans"], F.array())

@@ -3,14 +3,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from letmill.llm import reports
+from letmill.llm import repeated_passages, reports
 from letmill.llm.documents import read_corpus_table
-from letmill.llm.recompression import anchors
+from letmill.llm.recompression import anchors_and_symbols, window_names
 from letmill.llm.repeated_passages import remove_repeated_passages
+from letmill.llm.symbol_rounds import recompress
 from letmill.llm.words import mix
 from tests.llm.corpus import documents, prose, sha256, text_shuffles, words
 from tests.support import assert_same_rows, rows_of
@@ -78,14 +80,42 @@ def test_texts_are_shuffled_once_with_or_without_further_columns(spark, small_di
     assert text_shuffles(remove_repeated_passages(read_corpus_table(spark, small_dir, "documents"))) == 1
 
 
+def test_spark_rounds_give_one_name_only_to_equal_text_and_drop_what_is_unique(spark):
+    dice = random.Random(0)
+    passage = [letter for _ in range(200) for letter in [dice.randrange(6)] * dice.choice([1, 1, 2, 9])]
+    texts = [[*range(100 * n + 10, 100 * n + 10 + n * 7), *passage] for n in range(3)]
+    places = ((n, at, name) for n, text in enumerate(texts) for at, name in enumerate(text))
+    rows = [{"key": {"doc_id": n}, "name": name, "start": at, "end": at + 1} for n, at, name in places]
+    symbols, spelled = rows_of(recompress(spark.createDataFrame(pa.Table.from_pylist(rows)), 3)), {}
+    for symbol in symbols:
+        own = texts[symbol["key"]["doc_id"]][symbol["start"] : symbol["end"]]
+        assert spelled.setdefault(symbol["name"], own) == own and max(own) < 10
+    assert len(symbols) < 3 * 100 and sum(it["end"] - it["start"] for it in symbols) > 2.8 * len(passage)
+
+
+def test_high_level_symbols_alone_verify_all_but_the_ends_of_a_long_repeat(spark, monkeypatch):
+    nothing = ["key", "first AS start", "after AS end"]
+    monkeypatch.setattr(repeated_passages, "_repeated_windows", lambda _, ends, __: ends.selectExpr(*nothing).limit(0))
+    rows = [(1, prose(1, 3000)), (2, prose(1, 3000)), (3, f"{prose(2, 77)} {prose(1, 3000)} {prose(3, 50)}")]
+    removed = dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "n_removed").collect())
+    assert (removed[1], removed[2]) == (0, 3000) and 2800 < removed[3] <= 3000
+
+
+def anchors(text, window, cut=0):
+    return anchors_and_symbols(text, np.array([cut]), window)[0]
+
+
 @settings(max_examples=400, deadline=None)
 @given(seed=st.integers(0, 2**32), alphabet=st.sampled_from([1, 2, 3, 8, 1000]), window=st.integers(1, 70))
-def test_an_anchor_depends_on_its_window_alone(seed, alphabet, window):
+def test_anchor_and_name_depend_on_their_window_alone(seed, alphabet, window):
     dice = np.random.default_rng(seed)
     text = mix(np.tile(dice.integers(alphabet, size=dice.integers(1, 200)), 200)[:200], seed)
-    in_context = anchors(text, window)
+    in_context, names = anchors(text, window), window_names(text, window)
     for at in dice.integers(200 - window + 1, size=5):
-        assert anchors(text[at : at + window], window)[0] == in_context[at]
+        assert anchors(text[at : at + window], window)[0] == in_context[at] == anchors(text, window, cut=at)[at]
+        assert window_names(text[at : at + window], window)[0] == names[at]
+    contents = [text[at : at + window].tobytes() for at in range(200 - window + 1)]
+    assert len(set(contents)) == len(set(names[: len(contents)]))
 
 
 def test_anchors_are_sparse_in_varied_text():
