@@ -5,6 +5,7 @@ import random
 import re
 
 import pyarrow as pa
+import xxhash
 
 SYLLABLES = ["ka", "lo", "mi", "nu", "pe", "ra", "si", "tö", "ve", "zu", "bra", "ché"]
 
@@ -46,6 +47,15 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def spark_hash(*values):
+    """Spark's `xxhash64` of texts and long integers."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
 def text_shuffles(result):
     """Run `result`, and count its shuffles by key that carry the column `text`. One that is reused counts once."""
 

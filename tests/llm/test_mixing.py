@@ -8,23 +8,14 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from letmill.llm import reports
 from letmill.llm.mixing import PIECE_WORDS, mix_sources, mixed_texts, weights_in_turn
-from tests.llm.corpus import ODD, prose, words
+from tests.llm.corpus import ODD, prose, spark_hash, words
 from tests.support import assert_same_rows, rows_of, table_rows, tuples_of
 
 
-def spark_hash(*values):
-    state = 42
-    for value in (value for value in values if value is not None):
-        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
-        state = xxhash.xxh64_intdigest(data, state)
-    return state - (state >> 63 << 64)
-
-
 def plain_targets(sizes, weights, budget):
     full = set()
     while True:
@@ -75,7 +66,7 @@ ROWS += [(*row, None) for row in ODD]
 
 
 def mixed(spark, partitions=3, rows=ROWS, **options):
-    columns = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate([pa.int64(), pa.string(), pa.string()])]
+    columns = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate(["int64", "string", "string"])]
     docs = spark.createDataFrame(pa.table(columns, ["doc_id", "text", "source"])).repartition(partitions)
     docs = docs.withColumns(dict.fromkeys(["size", "row", "key", "weight", "offset", "a.b"], F.lit("mine")))
     weights = spark.createDataFrame(pa.table(list(map(list, zip(*WEIGHTS))), ["source", "weight"]))
@@ -95,7 +86,8 @@ def test_every_stretch_of_the_mix_is_in_proportion_and_has_its_text(spark):
         served[piece["source"]] += piece["words"]
         assert all(abs(served[source] - target * served.total() / 20_000) <= 100 for source, target in targets.items())
         span = slice(piece["first_word"], piece["first_word"] + piece["words"])
-        assert (piece["doc_id"], piece["source"], words(piece["text"])) in [(*key, own[span]) for *key, own in originals]
+        found = piece["doc_id"], piece["source"], words(piece["text"])
+        assert found in [(*key, own[span]) for *key, own in originals]
     assert served.total() == sum(taken for (taken,) in tuples_of(mix.documents, "taken")) == 20_000
 
 

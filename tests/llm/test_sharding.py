@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from letmill.llm import reports, sharding
+from tests.llm.corpus import spark_hash
 from tests.support import assert_same_rows, rows_of
 
 
@@ -35,6 +36,7 @@ def test_slots_have_no_gaps_and_a_new_shard_only_takes_rows(spark, corpus_dir, c
     rows, slots = rows_of(reports.shard_documents(spark, corpus_dir)), defaultdict(list)
     for row in rows:
         slots[row["shard"]].append(row["slot"])
+        assert [row["shard"], row["grown_shard"]] == [jump(spark_hash(row["doc_id"]), count) for count in (24, 25)]
         assert row["grown_shard"] in (row["shard"], 24)
     assert sorted(slots) == list(range(24)) and all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert 0.02 < sum(row["grown_shard"] == 24 for row in rows) / len(rows) < 0.06

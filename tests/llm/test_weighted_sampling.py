@@ -1,8 +1,10 @@
 """Signatures collide as often as the generalised Jaccard similarity says."""
 
+import math
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from letmill.llm.weighted_sampling import add_signatures, as_hex, likeness
@@ -15,6 +17,36 @@ def jaccard(left, right):
     return (left & right).total() / (left | right).total()
 
 
+def scrambled(value, salt=0):
+    value = (value + (salt + 1) * 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+def plain_signature(text):
+    """Ioffe's sampler, one term and one sample at a time, in hex."""
+
+    def gamma(bits):
+        return -sum(math.log(((half >> 9) + 0.5) / 2**23) for half in divmod(bits, 2**32))
+
+    def bid(term, weight, sample):
+        first = scrambled(xxhash.xxh3_64_intdigest(term.encode()), sample)
+        third = first * (scrambled(first) | 1) % 2**64
+        r, c, beta = gamma(first), gamma(scrambled(first)), (third >> 41) / 2**23
+        level = math.floor(math.log(weight) / r + beta)
+        return c / (math.exp(r * (level - beta)) * math.exp(r)), ((third >> 8) + level) % 2**32
+
+    weights = Counter(words((text or "").lower())).items()
+    return "".join("%08x" % min((bid(*it, sample) for it in weights), default=(0, 0))[1] for sample in range(64))
+
+
+def test_matches_a_scalar_sampler(spark):
+    rows = [*((n, prose(n, 25 * n).title() + " ka" * n**3) for n in range(1, 12)), *ODD[:3], *ODD[4:10]]
+    for text, signature in tuples_of(add_signatures(documents(spark, rows)), "text", as_hex(F.col("signature"))):
+        assert signature == plain_signature(text)
+
+
 def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
     base = prose(1, 300)
     pairs = [
