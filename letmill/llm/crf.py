@@ -7,13 +7,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
-from letmill.llm.optimizer import Adam
+from letmill.llm.optimizer import Adam, exact_total, flattened, shaped_like
 from letmill.llm.words import mix
 
 SLOT_BITS = 18
 BLOCK_TOKENS = 64
 
+# Every worker gets the whole model, which takes 8 bytes a weight.
+MAX_WEIGHTS = 1 << 24
+
 
 class Features(NamedTuple):
     """Hashed features of things that many tokens share, such as a spelling or a document.
@@ -39,6 +43,31 @@ class Features(NamedTuple):
         return 1 + max(self.owners.max(initial=0), self.things.max(initial=0))
 
 
+class Batch(NamedTuple):
+    """Whole training sequences: their tokens' features, which tokens begin a sequence, and their labels."""
+
+    features: Sequence[Features]
+    starts: np.ndarray
+    labels: np.ndarray
+
+    def cells(self) -> np.ndarray:
+        """Each label with each feature of its tokens, as `label << SLOT_BITS | slot`."""
+        found = []
+        for label in np.unique(self.labels).tolist():
+            for family in self.features:
+                has_label = np.bincount(family.things[self.labels == label], minlength=family.count()) > 0
+                found.append(label << SLOT_BITS | family.slots[has_label[family.owners]])
+        return _united(*found)
+
+
+def _united(*cells: np.ndarray) -> np.ndarray:
+    united = np.sort(np.concatenate(cells).astype(np.int32))
+    united = united[np.diff(united, prepend=-1) > 0]
+    if len(united) > MAX_WEIGHTS:
+        raise ValueError(f"A model can have at most {MAX_WEIGHTS} weights. Train it on a smaller sample.")
+    return united
+
+
 def sequence_starts(bounds: np.ndarray) -> np.ndarray:
     """Which tokens begin a sequence, given the bounds of the sequences."""
     starts = np.zeros(bounds[-1] + 1, bool)
@@ -87,21 +116,41 @@ def _normalised(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ChainModel:
-    """`weights[label, slot]` scores a feature, and `transitions[label, next label]` a step."""
+    """`transitions[label, next label]` scores a step, and `weights` score the sorted `cells`; all others score 0."""
 
     weights: np.ndarray
     transitions: np.ndarray
+    cells: np.ndarray
+
+    def _by_label(self) -> list[tuple[slice, np.ndarray]]:
+        """Where each label's weights lie, and their slots."""
+        bounds = np.searchsorted(self.cells, np.arange(len(self.transitions) + 1, dtype=np.int32) << SLOT_BITS)
+        return [(own, self.cells[own] % (1 << SLOT_BITS)) for own in map(slice, bounds[:-1], bounds[1:])]
 
     def scores(self, features: Sequence[Features]) -> np.ndarray:
         """The score of each label (row) for each token (column)."""
-        scores = np.zeros((len(self.weights), len(features[0].things)), np.float32)
-        for family in features:
-            count = family.count()
-            for label, weights in enumerate(self.weights):
-                totals = np.bincount(family.owners, weights.take(family.slots), count)
-                scores[label] += totals.astype(np.float32).take(family.things)
+        scores = np.zeros((len(self.transitions), len(features[0].things)), np.float32)
+        counts = [family.count() for family in features]
+        for row, (own, slots) in zip(scores, self._by_label()):
+            weights = np.zeros(1 << SLOT_BITS, np.float32)
+            weights[slots] = self.weights[own]
+            for family, count in zip(features, counts):
+                row += np.bincount(family.owners, weights.take(family.slots), count).astype(np.float32)[family.things]
         return scores
 
+    def slopes(self, batch: Batch) -> np.ndarray:
+        """The gradient of the batch's negative log-likelihood: that of the weights, then that of the transitions."""
+        potentials, left, right = self._forward_backward(self.scores(batch.features), batch.starts)
+        truth, goes_on = (batch.labels == np.arange(len(left))[:, None]).astype(np.float32), ~batch.starts[1:]
+        before, after, steps = (left * potentials)[:, :-1], (potentials * right)[:, 1:], np.exp(self.transitions)
+        expected = steps * ((before * goes_on / (before * (steps @ after)).sum(axis=0)) @ after.T)
+        slope, counts = np.zeros_like(self.weights), [family.count() for family in batch.features]
+        for errors, (own, slots) in zip(_normalised(left * potentials * right) - truth, self._by_label()):
+            for family, count in zip(batch.features, counts):
+                per_thing = np.bincount(family.things, errors, count)
+                slope[own] += np.bincount(family.slots, per_thing.take(family.owners), 1 << SLOT_BITS)[slots]
+        return flattened([slope, expected - (truth[:, :-1] * goes_on) @ truth[:, 1:].T])
+
     def _forward_backward(self, scores: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The potential of each token, and the scaled messages that reach it from the left and from the right."""
         potentials, steps = np.exp(np.maximum(scores - scores.max(axis=0), -40)), np.exp(self.transitions)
@@ -143,24 +192,28 @@ class ChainModel:
         return follow(following, pointers)[0]
 
 
-def fit(features: Sequence[Features], starts: np.ndarray, labels: np.ndarray, count: int, passes: int) -> ChainModel:
-    """Raise the conditional likelihood of `labels`, which are below `count`, by `passes` gradient steps."""
-    used, slots = np.unique(np.concatenate([family.slots for family in features]), return_inverse=True)
-    parts = np.split(slots, np.cumsum([len(family.slots) for family in features]))
-    features = [family._replace(slots=part) for family, part in zip(features, parts)]
-    model = ChainModel(np.zeros((count, len(used)), np.float32), np.zeros((count, count), np.float32))
-    optimizer = Adam([model.weights, model.transitions], rate=0.2, decay=0.05)
-    truth, goes_on = (labels == np.arange(count)[:, None]).astype(np.float32), ~starts[1:]
+def _descend(cells: np.ndarray, count: int, passes: int, slopes: Callable[[ChainModel], np.ndarray]) -> ChainModel:
+    parameters = np.zeros(len(cells), np.float32), np.zeros((count, count), np.float32)
+    model, optimizer = ChainModel(*parameters, cells), Adam(parameters, rate=0.2, decay=0.05)
     for _ in range(passes):
-        potentials, left, right = model._forward_backward(model.scores(features), starts)
-        before, after, steps = (left * potentials)[:, :-1], (potentials * right)[:, 1:], np.exp(model.transitions)
-        expected = steps * ((before * goes_on / (before * (steps @ after)).sum(axis=0)) @ after.T)
-        slope = np.zeros_like(model.weights)
-        for label, errors in enumerate(_normalised(left * potentials * right) - truth):
-            for family in features:
-                per_thing = np.bincount(family.things, errors, family.count())
-                slope[label] += np.bincount(family.slots, per_thing.take(family.owners), len(used))
-        optimizer.step([slope, expected - (truth[:, :-1] * goes_on) @ truth[:, 1:].T])
-    weights = np.zeros((count, 1 << SLOT_BITS), np.float32)
-    weights[:, used] = model.weights
-    return ChainModel(weights, model.transitions)
+        optimizer.step(shaped_like(parameters, slopes(model)))
+    return model
+
+
+def fit(features: Sequence[Features], starts: np.ndarray, labels: np.ndarray, count: int, passes: int) -> ChainModel:
+    """Raise the conditional likelihood of `labels`, which are below `count`, by `passes` gradient steps.
+
+    This is for a few labels. It runs in this process, and gives every feature a weight for every label.
+    """
+    cells = _united(*(label << SLOT_BITS | family.slots for label in range(count) for family in features))
+    return _descend(cells, count, passes, lambda model: model.slopes(Batch(features, starts, labels)))
+
+
+def fit_on_executors(batches: RDD, count: int, passes: int) -> ChainModel:
+    """Like `fit`, for any number of labels. Each pass adds up the gradients of all `batches`.
+
+    A feature has weights only for the labels that it occurs with, so the model grows with the training
+    sample, not with the sample times the labels.
+    """
+    cells = batches.map(Batch.cells).treeReduce(_united)
+    return _descend(cells, count, passes, lambda model: exact_total(batches.map(model.slopes)))

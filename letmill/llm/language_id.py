@@ -15,7 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letmill.llm import crf
@@ -31,6 +32,9 @@ LEXICON_MIN_COUNT = 3
 SPLICED_WORDS = (4, 40)
 PIECES_PER_SEQUENCE = 4
 
+# A training task's arrays have about this many cells: one per language and word.
+BATCH_CELLS = 1 << 21
+
 _WORD_BYTES = byte_class(rb"[A-Za-z\x80-\xFF]")
 _COLUMNS = "lang_pred string, score double, lang_spans array<struct<lang: string, start: int, end: int>>"
 
@@ -55,10 +59,10 @@ def _features(vocabulary: pa.Array, places: np.ndarray, lexicon: pa.Table) -> li
 
 def _lexicon(vocabulary: pa.Array, places: np.ndarray, labels: np.ndarray) -> pa.Table:
     """Each `word` that is common in some language, with a hash of all such `languages`."""
-    pairs, counts = np.unique(np.stack([places, labels], axis=1), axis=0, return_counts=True)
+    pairs, counts = np.unique(places << 32 | labels, return_counts=True)
     languages = defaultdict(list)
-    for place, label in pairs[counts >= LEXICON_MIN_COUNT].tolist():
-        languages[place].append(label)
+    for pair in pairs[counts >= LEXICON_MIN_COUNT].tolist():
+        languages[pair >> 32].append(pair % 2**32)
     names = pa.array(map(str, languages.values()), pa.string())
     return pa.table({"word": vocabulary.take(pa.array(list(languages), pa.int64())), "languages": hash_strings(names)})
 
@@ -75,6 +79,19 @@ def _spliced(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(pieces), crf.sequence_starts(np.append(cuts[::PIECES_PER_SEQUENCE], cuts[-1]))
 
 
+def _batches(spark: SparkSession, tokens: pa.Table, lexicon: pa.Table, size: int) -> RDD:
+    """Whole sequences of about `size` tokens each. Their features, which are many times larger, arise in the tasks."""
+    starts = np.flatnonzero(tokens["starts"])
+    cuts = starts[np.unique(starts // size, return_index=True)[1][1:]]
+    parts = [tokens.take(own) for own in np.split(np.arange(len(tokens)), cuts)]
+
+    def described(part: pa.Table) -> crf.Batch:
+        features = _features(*distinct(part["word"].combine_chunks()), lexicon)
+        return crf.Batch(features, part["starts"].to_numpy(), part["label"].to_numpy())
+
+    return spark.sparkContext.parallelize(parts, min(len(parts), spark.sparkContext.defaultParallelism)).map(described)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The learned `languages`, in the order of the CRF's labels. A model that had nothing to learn from has none."""
@@ -111,6 +128,7 @@ def train_language_model(
     """Learn from `text` and `lang`: from an excerpt of up to `rows_per_language` documents of each language.
 
     Rows with a null `lang` or without a letter teach nothing. `doc_id` only decides which are sampled.
+    The executors compute the gradients, in batches whose size does not grow with the number of languages.
     """
     lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
     sample = sample_excerpts(lettered, F.col("lang"), rows_per_language, excerpt_chars)
@@ -123,9 +141,9 @@ def train_language_model(
     languages, label_of_text = np.unique([row.label for row in sample], return_inverse=True)
     labels = label_of_text[owners_of(words.bounds())]
     lexicon, (order, starts) = _lexicon(vocabulary, places, labels), _spliced(words.bounds())
-    features = _features(vocabulary, places[order], lexicon)
-    chain = crf.fit(features, starts, labels[order], len(languages), TRAINING_PASSES)
-    return LanguageModel(languages.tolist(), lexicon, chain)
+    tokens = pa.table({"word": vocabulary.take(places[order]), "starts": starts, "label": labels[order]})
+    batches = _batches(labelled.sparkSession, tokens, lexicon, BATCH_CELLS // len(languages))
+    return LanguageModel(languages.tolist(), lexicon, crf.fit_on_executors(batches, len(languages), TRAINING_PASSES))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

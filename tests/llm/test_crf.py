@@ -12,7 +12,8 @@ from letmill.llm.words import bounds_of
 def random_chain(lengths, stickiness, spread):
     dice, bounds = np.random.default_rng(0), bounds_of(np.array(lengths))
     transitions = (dice.normal(size=(3, 3)) + stickiness * np.eye(3)).astype(np.float32)
-    return crf.ChainModel(None, transitions), dice.normal(0, spread, (3, bounds[-1])).astype(np.float32), bounds
+    scores = dice.normal(0, spread, (3, bounds[-1])).astype(np.float32)
+    return crf.ChainModel(None, transitions, None), scores, bounds
 
 
 @pytest.mark.parametrize("block", [2, 64])

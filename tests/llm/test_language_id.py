@@ -1,13 +1,18 @@
 """Language identification on held-out documents and on text that switches language."""
 
+import random
+import re
 import zlib
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from letmill.llm import reports
+from letmill.llm import crf, reports
 from letmill.llm.language_id import identify_languages, train_language_model
 from tests.llm.corpus import documents, prose
+from tests.llm.test_weighted_sampling import scrambled
 from tests.support import rows_of, table_rows, tuples_of
 
 # Three made-up languages, of which the first two share some syllables.
@@ -36,8 +41,60 @@ def labelled(spark):
     return spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string")
 
 
-def test_words_are_labelled_where_the_language_switches(spark, labelled):
-    model = train_language_model(labelled, rows_per_language=40)
+@pytest.fixture(scope="module")
+def model(labelled):
+    return train_language_model(labelled, rows_per_language=40)
+
+
+def plain_prediction(text, model):
+    """The language and its score, from one word, one feature and one step at a time."""
+    weights, labels = dict(zip(model.chain.cells.tolist(), model.chain.weights.tolist())), range(len(model.languages))
+    lexicon = {entry["word"]: (number, entry["languages"]) for number, entry in enumerate(model.lexicon.to_pylist())}
+    own = [word.lower() for word in re.findall("[A-Za-z\x80-\U0010ffff]+", text) if any(map(str.isalpha, word))]
+
+    def potentials(word):
+        data = word.encode()
+        kinds = [[data[:size]] for size in (2, 3, 4)] + [[data[-size:]] for size in (2, 3, 4)]
+        kinds += [[data[at : at + size] for at in range(len(data) - size + 1)] for size in (2, 3)]
+        kinds = [[int.from_bytes(part, "little") for part in parts] for parts in kinds]
+        kinds += zip(lexicon.get(word, (-1, 0)))
+        slots = [scrambled(value, kind) >> 64 - crf.SLOT_BITS for kind, values in enumerate(kinds) for value in values]
+        return np.exp([sum(weights.get(label << crf.SLOT_BITS | slot, 0) for slot in slots) for label in labels])
+
+    steps, odds = np.exp(model.chain.transitions.astype(float)), list(map(potentials, own))
+    left, right = [np.ones(len(labels))], [np.ones(len(labels))]
+    for at in range(1, len(own)):
+        left.append((message := left[-1] * odds[at - 1] @ steps) / message.sum())
+        right.append((message := steps @ (right[-1] * odds[-at])) / message.sum())
+    votes = sum(row / row.sum() / own.count(word) ** 0.5 for row, word in zip(np.array(left) * odds * right[::-1], own))
+    return model.languages[votes.argmax()], pytest.approx(votes.max() / votes.sum(), abs=2e-4)
+
+
+def test_matches_a_word_by_word_version(spark, model):
+    dice, styles = random.Random(0), [*LANGUAGES.values(), ["de", "en", "Ö", "—", "7"]]
+    texts = [", ".join(prose(dice.random(), dice.randint(3, 9), dice.choice(styles)) for _ in "abc") for _ in range(60)]
+    for row in rows_of(identify_languages(documents(spark, list(enumerate(texts))), model)):
+        assert (row["lang_pred"], row["score"]) == plain_prediction(row["text"], model)
+
+
+def test_a_tie_goes_to_the_first_language_in_the_alphabet(spark, model):
+    blank = replace(model.chain, weights=0 * model.chain.weights, transitions=0 * model.chain.transitions)
+    found = identify_languages(documents(spark, [(1, "дане стов")]), replace(model, chain=blank))
+    assert tuples_of(found, "lang_pred", "score") == [("aa", 0.3333)]
+
+
+def test_a_hundred_languages_need_weights_only_for_their_own_features(spark, monkeypatch):
+    monkeypatch.setattr("letmill.llm.language_id.BATCH_CELLS", 1 << 18)
+    syllables = [first + second for first in "bdfgklmnprstvz" for second in "aeiouy"]
+    styles = {f"{n:02}": random.Random(n).sample(syllables, 8) for n in range(100)}
+    rows = [(n, prose(f"{name} {n}", 50, own), name) for name, own in styles.items() for n in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    many = train_language_model(docs.where("doc_id > 0"))
+    assert identify_languages(docs.where("doc_id = 0"), many).where("lang_pred = lang").count() >= 98
+    assert many.chain.weights.nbytes < 1 << 20
+
+
+def test_words_are_labelled_where_the_language_switches(spark, model):
     parts = ["Kalo de en miloka lomi kami de loka", "schung de en berung ungber", "дане стов"]
     (row,) = rows_of(identify_languages(documents(spark, [(1, "« " + ", 42 ".join(parts))]), model))
     spans = [(span["lang"], row["text"][span["start"] : span["end"]]) for span in row["lang_spans"]]
