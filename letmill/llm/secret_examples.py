@@ -1,8 +1,9 @@
 """Training labels for the secret tagger where nobody has marked secrets by hand.
 
 What the patterns find in a text is taken as secret. To teach more than the patterns know, random
-credentials of other forms are written into the text, along with harmless look-alikes. All of those
-are generated here and open nothing.
+credentials are written into the text as they stand in settings, code, commands, links and connection
+strings. So are harmless look-alikes: paths, identifiers, checksums and placeholders. All of those are
+generated here and open nothing.
 """
 
 from __future__ import annotations
@@ -16,114 +17,112 @@ from letmill.llm.secret_patterns import findings_in
 
 Example = tuple[str, list[tuple[int, int]]]
 
-# In a form, `{a12}` stands for twelve characters of alphabet a, `{a8-20}` for 8 to 20, and `{word}` for a word.
+# In a form, `{a12}` stands for twelve characters of alphabet a, and `{a8-20}` for 8 to 20.
 ALPHABETS = {
     "a": string.ascii_letters + string.digits,
     "b": string.ascii_letters + string.digits + "+/",
     "d": string.digits,
     "h": "0123456789abcdef",
     "l": string.ascii_lowercase + string.digits,
+    "m": "!!#$%&*@^",
     "u": string.ascii_uppercase + string.digits,
+    "w": string.ascii_letters + string.digits + "-_",
 }
 
-# Credentials that their form gives away, and those that only the words before them do.
-EVIDENT = (
-    "AKIA{u16}",
-    "ASIA{u16}",
-    "AIza{a35}",
-    "ghp_{a36}",
-    "glpat-{a20}",
-    "sk-{a32-48}",
-    "sk_live_{a24}",
-    "xoxb-{d11-13}-{d11-13}-{a24}",
-    "eyJ{a17-33}.eyJ{a24-60}.{a43}",
-    "{l2-6}_{a24-48}",
-    "{a24-64}",
-    "{h32-64}",
-    "{b32-64}",
-)
-ANNOUNCED = ("{a8-30}", "{l8-24}", "{h12-30}", "{word}{d2-4}", "{a5-9}!{a3-8}", "{a4-8}-{a4-8}-{a4-8}")
-ANNOUNCEMENTS = (
-    "password=%s",
-    "password: %s",
-    "the password is %s",
-    "DB_PASSWORD='%s'",
-    "pwd=%s",
-    "passphrase: %s",
-    'token = "%s"',
-    "auth_token: %s",
-    '"secret": "%s"',
-    "client_secret=%s",
-    "SECRET_KEY = '%s'",
-    "access_key=%s",
-    "private_key: %s",
-    "Authorization: Bearer %s",
-    "Authorization: Basic %s",
-    "--password %s",
-)
+# Common words of technical text.
+WORDS = """abstract account admin api app application archive backup base bin blue bucket build cache class client
+    cloud cluster config connection context controller core data database default deploy dev docs error event
+    exception factory file format handler home http image index internal item java json lib linux list local log main
+    manager message model module network node object orange output package page parser path prod project provider
+    proxy python query reference release report request resource response schema server service session settings
+    share source spring src static storage stream string summer system table test thread user usr utils value var web
+    winter worker""".split()
 
-# Values that are no secrets, the places where they stand, and talk about secrets that gives none away.
-HARMLESS = (
-    "{word}",
-    "{word}{word}{word}",
-    "{word}{d1-4}",
-    "{word}_{word}",
-    "{d1-16}",
-    "{h7-12}",
-    "{u5-10}",
-    "v{d1}.{d1-2}.{d1-2}",
-    "{d4}-{d2}-{d2}",
-    "{d2-3}.{d1-3}.{d1-3}.{d1-3}",
-    "{h8}-{h4}-{h4}-{h4}-{h12}",
-    "{word}.{d2}@{word}.example",
-    "https://{word}.example/{word}/{word}/{d1-6}",
-    "/{word}/{word}/{word}_{d1-2}",
-    "get{Word}{Word}{Word}By{Word}",
+# `{name}` stands for one of these forms, `{Name}` for one with a capital, and `{NAME}` for one in capitals.
+# A secret stands between « and ».
+FORMS = {
+    "evident": """AKIA{u16} ASIA{u16} AIza{w35} ghp_{a36} glpat-{w20} sk-{a32-48} sk_live_{a24} SG.{w22}.{w43}
+        xoxb-{d11-13}-{d11-13}-{a24} eyJ{a17-33}.eyJ{a24-60}.{w43} {l2-6}_{a24-48} {l2-4}-{word}-{w24-48} {a24-64}
+        {b32-64} {b43}=""".split(),
+    "key": "{evident} {evident} {a12-30} {l12-32} {h16-64} {h32} {h40} {w20-40} {b22}== {a15-27}= {uuid}".split(),
+    "password": """{a8-20} {a8-14} {l8-16} {word}{d1-4} {Word}{d2-4} {Word}{d2-4}{m1} {Word}{m1}{d2-4} {leet}{Leet}
+        {Leet}{m1}{Leet} {leet}{d2} {Leet}{Word}{m1} {a3-9}{m1}{a3-8} {a1-4}{m1}{a2-5}{m1}{a2-5} {Word}{Word}{d1-3}
+        {a4-8}-{a4-8}-{a4-8} {Word}_{d2-4}{m1} {word}-{word}-{d2}""".split(),
+    "uuid": ["{h8}-{h4}-{h4}-{h4}-{h12}"],
+    "host": """{word}.example {word}.{word}.example {word}-{d1}.{word}.example {word}{d1-2} localhost
+        10.0.{d1}.{d2}""".split(),
+    "file": """{word}.json {word}_{word}.py {Word}{Word}.java {word}{word}.so.{d1} {word}-{version}.tar.gz
+        IMG_{d8}.jpg""".split(),
+    "folder": """{word} {word} {word} {Word} {word}{d1} v{d1} {word}-{word} {word}_{word} {d1-4} x86_64
+        {word}{version}""".split(),
+    "path": """/{folder}/{folder}/{file} /{folder}/{folder}/{folder}/{folder}
+        {folder}/{folder}/{folder}/{folder}/{file}""".split(),
+    "url": """https://{host}/{folder}/{folder}/{file} http://{host}:{d4}/{folder}?{word}={d1-3}&{word}={word}
+        https://{host}/{folder}/{folder}/{identifier}#{word}-{word} {word}://{host}:{d4}/{word}
+        {word}://{word}@{host}/{word}""".split(),
+    "version": "{d1}.{d1-2} {d1}.{d1-2}.{d1-2} {d1}.{d1}.{d1}-rc{d1}".split(),
+    "identifier": """{Word}{Word}{Word} {Word}{Word}{Word}{Word}{Word} get{Word}{Word}By{Word} {WORD}{Word}{Word}
+        {word}_{word}_{word}_{word} {WORD}_{WORD}_{WORD} {Word}{d1-3}{Word}{Word} {word}{d1-2}_{word}_v{d1}
+        {word}.{word}.{Word}{Word}{Word} {WORD}_{WORD}_{d3}_{WORD}{d3} {word}{word}{word}""".split(),
+    "harmless": """{word} {word}{d1-4} {d1-16} {h7-12} {u5-10} v{version} {d4}-{d2}-{d2} {d4}-{d2}-{d2}T{d2}:{d2}:{d2}Z
+        {uuid} {word}.{d2}@{host} {host} {file} {path} {path} {url} {url} {identifier} {identifier} {identifier}
+        {word}-{h9}-{l5} {u2-3}-{d4}-{u4} {a1-3} {u1}-{Word}-{Word}""".split(),
+    "placeholder": """None null true ******** {word} $({word}) ${{WORD}_{WORD}} ${WORD}_{WORD} <your-{word}>
+        YOUR_{WORD}_HERE {word}.{word} {word}.{word}["{WORD}"] {identifier}() {word}_{word} {{{word}}}""".split(),
+    "pass": "password password password passwd pwd pass passphrase".split(),
+    "token": "token token secret key api_key apikey access_key secret_key private_key credential auth sig".split(),
+    "passname": """{pass} {pass} {Pass} {word}_{pass} {WORD}_{PASS} {WORD}{PASS} {word}{Pass}
+        {word}.{word}.{pass}""".split(),
+    "tokenname": "{token} {token} {word}_{token} {WORD}_{TOKEN} {word}{Token} {Word}-{Token}".split(),
+    "name": "id name user host version {word} {Word} {word}_{word} {WORD}_{WORD} {token}_{word} {pass}_{word}".split(),
+    "checksum": ["commit {h40}", "sha256:{h64}", "checksum: {h32-64}", "{word}_id={h16-32}", "{word}_id={uuid}"],
+    "prose": ["The {word} {word} is {word}.", "{Word} {word}, {word} {word}:", "See the {word} at", "and {word} it."],
+}
+SETTINGS = (
+    *("%s=%s", "%s=%s", "%s = %s", "%s: %s", "%s: %s", '%s = "%s"', "%s='%s'", '"%s": "%s",', "'%s' => '%s',"),
+    *("--%s %s --{word}", "<%s>%s</{word}>", '{word}.%s("%s");', "{Word}={word};%s=%s;{Word}={word}"),
+    *("{url}?%s=%s&{word}={d1}", "the %s is %s", "my %s is %s.", '{word}({word}="{word}", %s="%s")'),
 )
-PLACES = (
-    "%s",
-    "%s",
-    "id=%s",
-    "name: %s",
-    'user = "%s"',
-    '"version": "%s"',
-    "HOST='%s'",
-    "the number is %s",
-    "--out %s",
+SECRETS = (
+    *(setting % pair for setting in SETTINGS for pair in [("{passname}", "«{password}»"), ("{tokenname}", "«{key}»")]),
+    *["«{evident}»", "{prose} «{evident}» {prose}", "{name}=«{evident}»", '{word}("«{evident}»")'] * 3,
+    *["{word}://{word}:«{password}»@{host}:{d4}/{word}", "{name}={word}://{name}:«{password}»@{host}/{word}"] * 2,
+    *("{word}://:«{password}»@{host}", "https://{word}:«{key}»@{host}/{path}", "curl -u {word}:«{password}» {url}"),
+    *("Authorization: Bearer «{key}»", '-H "Authorization: Bearer «{key}»"', "Authorization: Basic «{key}»"),
+    *("with {pass} «{password}» {prose}", "{pass} '«{password}»';", "{token} «{key}»", "{pass} to «{password}»"),
+)
+LOOK_ALIKES = (
+    *(setting % ("{name}", "{harmless}") for setting in SETTINGS),
+    *(setting % (name, "{placeholder}") for setting in SETTINGS[1:8] for name in ("{passname}", "{tokenname}")),
+    *["{harmless}", "{prose} {harmless} {prose}", "{word} {harmless} {harmless}", "{identifier}({identifier})"] * 4,
+    *("{checksum}", "{prose} {checksum}"),
+    *("the {pass} is {word}", "a {token} of {word}", "{token} {word}.", "{pass} {word}"),
 )
-MENTIONS = ("the password is {word}", "a token of {word}", "secret {word}", "password {word}", "key: {word}")
 
 
 def _filled(form: str, words: list[str], dice: random.Random) -> str:
     def draw(slot: re.Match) -> str:
-        if slot[1]:
-            return dice.choice(words).capitalize() if slot[1] == "Word" else dice.choice(words)
-        return "".join(dice.choices(ALPHABETS[slot[2]], k=dice.randint(int(slot[3]), int(slot[4] or slot[3]))))
-
-    return re.sub(r"\{(?:([Ww]ord)|([a-z])(\d+)(?:-(\d+))?)\}", draw, form)
-
+        if slot[2]:
+            return "".join(dice.choices(ALPHABETS[slot[1]], k=dice.randint(int(slot[2]), int(slot[3] or slot[2]))))
+        name = slot[1].lower()
+        text = _filled(dice.choice(FORMS[name]), words, dice) if name in FORMS else dice.choice(words)
+        text = text.translate(str.maketrans("aeio", "4310")) if name == "leet" else text
+        return text.upper() if slot[1].isupper() else text.capitalize() if slot[1].istitle() else text
 
-def _insertion(words: list[str], dice: random.Random) -> tuple[str, str, str]:
-    """What stands before a secret, the secret, and what follows. The secret of a look-alike is empty."""
-    chance = dice.random()
-    if chance < 0.4:
-        return dice.choice(PLACES) % _filled(dice.choice(HARMLESS), words, dice), "", ""
-    if chance < 0.5:
-        return _filled(dice.choice(MENTIONS), words, dice), "", ""
-    places, forms = (PLACES, EVIDENT) if chance < 0.7 else (ANNOUNCEMENTS, EVIDENT + 3 * ANNOUNCED)
-    before, after = dice.choice(places).split("%s")
-    return before, _filled(dice.choice(forms), words, dice), after
+    return re.sub(r"\{([A-Za-z]+)(?:(\d+)(?:-(\d+))?)?\}", draw, form)
 
 
 def weakly_labelled(texts: Iterable[str], seed: int = 0) -> list[Example]:
     """Each text with one insertion between two words, and the spans of all its secrets."""
     dice, examples = random.Random(seed), []
     for text in texts:
-        before, secret, after = _insertion(re.findall("[a-z]{3,12}", text) or ["example"], dice)
+        words = dice.choice([WORDS, re.findall("[a-z]{3,12}", text) or WORDS])
+        before, *rest = re.split("[«»]", _filled(dice.choice(dice.choice([SECRETS, LOOK_ALIKES])), words, dice))
         at = dice.choice([0, len(text), *(space.end() for space in re.finditer(r"(?<=[\w.,]) (?=\w)", text))])
         head, tail = text[:at].rstrip(), text[at:]
-        head += dice.choice(" \n") * bool(head) + before
-        text = head + secret + after + dice.choice(" \n") * bool(tail) + tail
-        spans = [(finding.secret_start, finding.end) for finding in findings_in(text)]
-        examples.append((text, spans + [(len(head), len(head) + len(secret))] * bool(secret)))
+        front = head + dice.choice(" \n") * bool(head) + before
+        text = front + "".join(rest) + dice.choice(" \n") * bool(tail) + tail
+        found = [(0, it) for it in findings_in(head)] + [(len(text) - len(tail), it) for it in findings_in(tail)]
+        spans = [(origin + it.secret_start, origin + it.end) for origin, it in found]
+        examples.append((text, spans + [(len(front), len(front) + len(secret)) for secret in rest[:1]]))
     return examples

@@ -6,83 +6,37 @@ It adds the secrets that no pattern describes; what the patterns find always sta
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letmill.llm import crf
 from letmill.llm.documents import add_batched, sample_excerpts, whole_text
 from letmill.llm.secret_examples import Example, weakly_labelled
+from letmill.llm.secret_features import TOKEN_BYTES, describe_tokens
 from letmill.llm.secret_patterns import Finding, findings_by_text
-from letmill.llm.spelling import Spellings
-from letmill.llm.words import Words, byte_class, distinct, lists_of, owners_of
+from letmill.llm.words import Words, lists_of
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 TAGGED = "tagged"
 SAMPLE_ROWS = 1000
 EXCERPT_CHARS = 120
-EXAMPLES = 4000
+EXAMPLES = 10_000
 TRAINING_PASSES = 40
 
-_TOKEN_BYTES = byte_class(rb"[A-Za-z0-9_+/\x80-\xFF]")
-_CHARACTER_KINDS = (rb"[a-f]", rb"[g-z]", rb"[A-Z]", rb"[0-9]", rb"_", rb"[+/]", rb"[\x80-\xFF]")
-_KIND_BITS = sum(np.frombuffer(byte_class(kind), np.uint8) << bit for bit, kind in enumerate(_CHARACTER_KINDS))
-_FILE_MARKS = tuple(map(byte_class, (rb"[:=]", rb"[(){}\[\];\"']", rb"\n")))
-_LENGTH_STEPS = (3, 5, 8, 10, 13, 16, 20, 24, 32, 48)
-
-
-def _shapes(spellings: Spellings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each token: the kinds of character in it, its length class, and how often case or digits alternate."""
-    bits = _KIND_BITS[spellings.data]
-    broad = np.maximum(bits, 2)
-    changes = (broad != np.roll(broad, 1)) & (spellings.owners == np.roll(spellings.owners, 1))
-    changes[:1] = False
-    kinds = np.bitwise_or.reduceat(bits, spellings.bounds[:-1]).astype(np.int64)
-    length = np.searchsorted(_LENGTH_STEPS, spellings.lengths, "right")
-    return kinds, length, 5 * spellings.totals(changes) // spellings.lengths
-
-
-def _features(words: Words) -> list[crf.Features]:
-    vocabulary, places = distinct(words.strings())
-    gaps, gap_places = distinct(words.gaps())
-    own, lowered, between = Spellings(vocabulary), Spellings(pc.ascii_lower(vocabulary)), Spellings(gaps)
-    kinds, length, alternation = _shapes(own)
-    bounds, shape = words.bounds(), kinds << 4 | length
-    owners, starts = owners_of(bounds), crf.sequence_starts(bounds)
-
-    def previous(things: np.ndarray, nothing: int) -> np.ndarray:
-        return np.where(starts, nothing, np.roll(things, 1))
-
-    def following(things: np.ndarray, nothing: int) -> np.ndarray:
-        return np.roll(np.where(starts, nothing, things), -1)
-
-    def marks_per_token(marks: bytes) -> np.ndarray:
-        marked = np.bincount(owners, (between.counts(marks) > 0)[gap_places] & ~starts, len(bounds) - 1)
-        return np.searchsorted((0.1, 0.3), marked / np.maximum(np.diff(bounds), 1))
-
-    name, punctuation = (lowered.suffixes(3), lowered.suffixes(6)), (between.prefixes(1), between.suffixes(4))
-    jumbled = [(alternation > 0) & (own.lengths >= least) for least in (8, 16, 24, 32)]
-    word_before = previous(places, len(vocabulary))
-    return [
-        crf.Features.of(0, places, kinds, length, shape, length << 4 | alternation, *jumbled, own.prefixes(4)),
-        crf.Features.of(1, word_before, *name, shape),
-        crf.Features.of(2, previous(word_before, len(vocabulary)), name[1]),
-        crf.Features.of(3, following(places, len(vocabulary)), name[1], shape),
-        crf.Features.of(4, np.where(starts, len(gaps), gap_places), *punctuation),
-        crf.Features.of(5, following(gap_places, len(gaps)), *punctuation),
-        crf.Features.of(6, owners, *map(marks_per_token, _FILE_MARKS)),
-    ]
+# Marks that end a password, or pad it, are no part of a token.
+_CLOSING_MARKS = re.compile(r"""[!#$%&*=@^]+(?=["'`<@&,;\s]|\.?(?:\s|\Z))""")
 
 
 def fit_secret_tagger(examples: Sequence[Example]) -> crf.ChainModel:
     """Learn from texts with the (start, end) of their secrets in code points. At least one must have a token."""
-    words = Words.of(pa.array([text for text, _ in examples], pa.string()), _TOKEN_BYTES)
+    words = Words.of(pa.array([text for text, _ in examples], pa.string()), TOKEN_BYTES)
     bounds, every = words.bounds(), np.arange(len(words))
     _, starts, ends = words.character_spans(every, every)
     labels = np.full(len(words), OUTSIDE)
@@ -90,7 +44,7 @@ def fit_secret_tagger(examples: Sequence[Example]) -> crf.ChainModel:
         for start, end in spans:
             inside = every[own][(ends[own] > start) & (starts[own] < end)]
             labels[inside], labels[inside[:1]] = INSIDE, BEGIN
-    return crf.fit(_features(words), crf.sequence_starts(bounds), labels, 3, TRAINING_PASSES)
+    return crf.fit(describe_tokens(words), crf.sequence_starts(bounds), labels, 3, TRAINING_PASSES)
 
 
 def train_secret_tagger(
@@ -98,17 +52,23 @@ def train_secret_tagger(
 ) -> crf.ChainModel:
     """Learn without hand-made labels, from `examples` that are built on an excerpt of up to `sample_rows` documents."""
     excerpts = [row.text for row in sample_excerpts(docs, F.lit("any"), sample_rows, excerpt_chars)]
-    return fit_secret_tagger(weakly_labelled(islice(cycle([*excerpts, *[""] * (1 + len(excerpts) // 8)]), examples)))
+    return fit_secret_tagger(weakly_labelled(islice(cycle([*excerpts, *[""] * (1 + 2 * len(excerpts))]), examples)))
 
 
 def _tagged_spans(texts: pa.Array, tagger: crf.ChainModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, start and end of each secret on the Viterbi paths."""
-    words = Words.of(texts, _TOKEN_BYTES)
+    words = Words.of(texts, TOKEN_BYTES)
     starts = crf.sequence_starts(words.bounds())
-    tags = tagger.best_path(tagger.scores(_features(words)), starts)
+    tags = tagger.best_path(tagger.scores(describe_tokens(words)), starts)
     secret = tags != OUTSIDE
     goes_on = (tags == INSIDE) & np.roll(secret, 1) & ~starts
-    return words.character_spans(np.flatnonzero(secret & ~goes_on), np.flatnonzero(secret & ~np.roll(goes_on, -1)))
+    first, last = np.flatnonzero(secret & ~goes_on), np.flatnonzero(secret & ~np.roll(goes_on, -1))
+    owners, start, end = words.character_spans(first, last)
+    limits = np.minimum(words.ends[last] + 16, words.text_bounds[owners + 1])
+    for place, rest in enumerate(map(slice, words.ends[last], limits)):
+        if marks := _CLOSING_MARKS.match(words.data[rest].tobytes().decode("latin-1")):
+            end[place] += marks.end()
+    return owners, start, end
 
 
 def _combined(by_pattern: list[Finding], tagged: list[dict[str, int]]) -> Iterator[tuple[str, int, int]]:
