@@ -42,11 +42,11 @@ def _lines(text: Column | str = "text") -> Column:
 
 
 def _tokens(line: Column, variable: str) -> Column:
-    """A line's tokens, with a wildcard for the `variable` ones. A line that has mostly those stays as it is."""
+    """A line's tokens, with a wildcard for the `variable` ones. A line that has only those stays as it is."""
 
     def masked(tokens: Column) -> Column:
         general = F.transform(tokens, lambda token: F.when(token.rlike(variable), WILDCARD).otherwise(token))
-        return bind(general, lambda it: F.when(2 * F.size(F.array_remove(it, WILDCARD)) >= F.size(it), it))
+        return bind(general, lambda it: F.when(F.size(F.array_remove(it, WILDCARD)) > 0, it))
 
     return bind(words_of(line), lambda tokens: F.coalesce(F.when(line.rlike(variable), masked(tokens)), tokens))
 
@@ -77,7 +77,10 @@ def _tokens_of_distinct_lines(docs: DataFrame, lines: DataFrame, variable: str)
 
 
 def _templates(tokens: DataFrame, similarity: float) -> DataFrame:
-    """Each different line's template: its best supported tokens, with all that tie, and wildcards for the rest."""
+    """Each different line's template: its best supported tokens, with all that tie, and wildcards for the rest.
+
+    However many fields a line has, its template keeps at least one of its other tokens.
+    """
     cell = ["leaf", "position", "token"]
     supported = skew_join(tokens, tokens.groupBy(*cell).agg(F.count("*").alias("support")), cell)
     cells = F.sort_array(F.collect_list(F.struct("position", "token", "support")))
@@ -86,7 +89,8 @@ def _templates(tokens: DataFrame, similarity: float) -> DataFrame:
     def template(least: Column) -> Column:
         return F.transform("cells", lambda it: F.when(it["support"] >= least, it["token"]).otherwise(WILDCARD))
 
-    parts = bind(F.element_at(F.sort_array("cells.support", asc=False), constants), template)
+    best_word = F.array_max(F.filter("cells", lambda it: it["token"] != WILDCARD)["support"])
+    parts = bind(F.least(F.element_at(F.sort_array("cells.support", asc=False), constants), best_word), template)
     lines = supported.groupBy("leaf", "line").agg(cells.alias("cells"))
     return lines.select("leaf", "line", F.array_join(parts, " ").alias("template"))
 

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, tuples_of
 
 def tokens_of(line):
     masked = ["<*>" if re.search("[0-9@/]", token) else token for token in words(line)]
-    return tuple(masked if 2 * masked.count("<*>") <= len(masked) else words(line))
+    return tuple(masked if masked.count("<*>") < len(masked) else words(line))
 
 
 def sequential(corpus, tree=TemplateTree()):
@@ -28,6 +28,7 @@ def sequential(corpus, tree=TemplateTree()):
         for line in lines:
             ranked = sorted((support[cell] for cell in enumerate(line)), reverse=True)
             least = ranked[math.ceil(Fraction(str(tree.similarity)) * len(line)) - 1]
+            least = min(least, max((support[cell] for cell in enumerate(line) if cell[1] != "<*>"), default=least))
             members[leaf, tuple(cell[1] if support[cell] >= least else "<*>" for cell in enumerate(line))].add(line)
     recurring = [lines for lines in members.values() if len(set().union(*map(holders.get, lines))) >= tree.min_texts]
     dropped = set().union(*recurring)
@@ -60,6 +61,12 @@ def test_an_address_or_link_is_a_field_among_the_leading_tokens_too(spark):
     assert found == [("Mail <*> to leave", 5), ("Source: <*>", 5)]
 
 
+def test_a_line_of_mostly_fields_recurs_by_its_other_tokens(spark):
+    kept = [(n, f"{n} 1{n} 2{n} {'pear' * n}") for n in range(1, 9)]
+    rows = [(n, f"2024-01-0{n} 12:00:0{n} INFO 10.0.0.{n} GET /p/{n} 200\n{text}") for n, text in kept]
+    assert tuples_of(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == kept
+
+
 def test_the_first_text_and_its_copies_can_keep_a_template(spark):
     rows = [*pages(6), (7, pages(1)[0][1]), (None, "Page 1 of 2"), *((n, "copied\nas a whole") for n in range(10, 30))]
     result = dict(tuples_of(drop_recurring_lines(documents(spark, rows), keep_first=True), "doc_id", "text"))
