@@ -124,8 +124,8 @@ class AppendLog(NamedTuple):
 
         def step(level: Column) -> Column:
             sibling = _ancestor(level, place).bitwiseXOR(1)
-            node = F.when(_first_leaf(level, sibling) < width, F.col("nodes")[postorder_position(level, sibling, width)])
-            return F.struct(as_hex(node).alias("sibling"), (sibling % 2 == 0).alias("on_left"))
+            position = F.when(_first_leaf(level, sibling) < width, postorder_position(level, sibling, width))
+            return F.struct(as_hex(F.col("nodes")[position]).alias("sibling"), (sibling % 2 == 0).alias("on_left"))
 
         return F.transform(F.slice(F.sequence(F.lit(0), "height"), 1, F.col("height")), step)
 
@@ -137,17 +137,19 @@ class AppendLog(NamedTuple):
         The upper part of a proof is found once per segment, so no node is wanted by more than a segment's inputs.
         """
 
-        def descend(blocks: DataFrame, base: int, members: Column) -> DataFrame:
-            segments = blocks.join(self.segments.where(F.col("base") == base), ["tree", "block"])
+        def tier(base: int, above: DataFrame) -> DataFrame:
+            return self.segments.where(F.col("base") == base).join(above, ["tree", "block"])
+
+        def descend(segments: DataFrame, members: Column) -> DataFrame:
             stepped = F.transform(members, lambda member: member.withField("steps", self._steps(member["index"])))
             below = segments.select("tree", "anchors", "proof", F.inline(stepped))
             return below.withColumn("proof", F.concat("steps", "proof")).drop("steps")
 
         first = F.shiftleft("block", self.builder_levels)
         inputs = F.transform(F.sequence(first, first + F.col("width") - 1), lambda it: F.struct(it.alias("index")))
-        above = beyond.withColumn("block", F.lit(0).cast("bigint"))
+        above = self.segments.where(F.col("base") == self.top_base).select("tree", "block").join(beyond, "tree")
         for base in range(self.top_base, 0, -self.builder_levels):
-            above = descend(above, base, inputs).withColumnRenamed("index", "block")
+            above = descend(tier(base, above), inputs).withColumnRenamed("index", "block")
         blocks = wanted.groupBy("tree", F.shiftright("index", self.builder_levels).alias("block"))
         blocks = blocks.agg(F.collect_list(F.struct("index", "about")).alias("members"))
-        return descend(blocks.join(above, ["tree", "block"]), 0, F.col("members"))
+        return descend(tier(0, above).join(blocks, ["tree", "block"]), F.col("members"))

@@ -51,8 +51,8 @@ class Manifest(NamedTuple):
         beyond = self.crown.proofs(subroots.toDF("tree", "index", "about"), root)
         beyond = beyond.selectExpr("index AS tree", "struct(about AS subroot, anchors AS root) AS anchors", "proof")
         wanted = (self.entries if entries is None else entries).withColumn("about", F.struct("document", "leaf"))
-        proved = self.log.proofs(wanted, beyond)
-        return proved.select("about.document", "tree", "index", as_hex("about.leaf").alias("leaf"), "anchors.*", "proof")
+        proved = self.log.proofs(wanted, beyond).withColumn("leaf", as_hex("about.leaf"))
+        return proved.select("about.document", "tree", "index", "leaf", "anchors.*", "proof")
 
     def write(self, folder: str) -> None:
         """Store the manifest in a new folder. Its one-row table `head`, which has the root, is written last."""

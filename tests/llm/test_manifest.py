@@ -1,5 +1,6 @@
 """The manifest against trees that are hashed level by level, and the log against a recursive walk."""
 
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -76,6 +77,10 @@ def test_proofs_match_trees_hashed_level_by_level(manifest):
     assert all(row["verified"] and row["document"]["leaf"] == "mine" for row in rows)
 
 
+def test_proofs_come_from_joins_by_key_alone(manifest):
+    assert not re.search("NestedLoop|Cartesian", manifest.proofs()._jdf.queryExecution().executedPlan().toString())
+
+
 def test_the_log_is_the_postorder_of_each_tree(manifest):
     def postorder(levels, level, index):
         for child in range(2 * index, min(2 * index + 2, len(levels[level - 1]))) if level else ():
