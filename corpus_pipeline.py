@@ -3,6 +3,7 @@
 The stages reject documents without a clear language, drop boilerplate lines, keep one of each group
 of near-duplicates, reject documents that quote a benchmark, and encode the rest. Each takes
 `(spark, docs, data_dir)`. Columns beyond those of `documents` are left out, and an empty table stays empty.
+Every stage reads texts of any length whole, and passes on null ids and sources as they are.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the documents in which one language outweighs all others together, and fill in a null `lang`.
 
     Null texts and texts without a letter go. If no document has a `lang` to learn from, all others stay.
+    A tie between two languages is no majority, so that text goes. Repeated rows stay or go together.
     """
     docs = docs.select(COLUMNS)
     model = train_language_model(docs)
@@ -40,25 +42,38 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep each recurring line template only in the first text that has it. A document that loses every line goes."""
+    """Keep each recurring line template only in the first text that has it. A document that loses every line goes.
+
+    The first is that of the lowest id, with null last and a tie settled by a hash of the text. Null and
+    blank texts stay as they are. Repeated rows count as one text, and all stay with the same lines.
+    """
     cleaned = drop_recurring_lines(docs.select(COLUMNS).drop("n_chars"), keep_first=True)
     left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest id of each SimHash group. Repeated rows stay once, as do all texts without words together."""
+    """Keep the lowest id of each SimHash group. Repeated rows stay once, as do all texts without words together.
+
+    A null text has no words. Of rows that tie in id, one stays.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject every document that holds a window of the table `benchmark`. Null and empty texts hold none."""
+    """Reject every document that holds a window of the table `benchmark`. Null and empty texts hold none.
+
+    Each row is judged by its own text, so repeated rows stay or go together and there are no ties.
+    """
     found = find_contamination(docs.select(COLUMNS), read_corpus_table(spark, data_dir, "benchmark"))
     return found.where("NOT contaminated").select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token `ids`, and whether they decode to its text again. A null text has no tokens."""
+    """Each document's token `ids`, and whether they decode to its text again. A null text has no tokens.
+
+    Every row gives one row, a repeated one too. Of equally ranked merges the leftmost comes first.
+    """
     decoded = byte_bpe.encode_and_decode(spread(docs.select(COLUMNS)), byte_bpe.Vocabulary.from_ranks())
     n_tokens, round_trip = F.size("ids").cast("bigint"), F.col("decoded") == whole_text()
     return decoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))

@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -10,7 +11,7 @@ from letmill.llm.decontamination import find_contamination
 from letmill.llm.documents import read_corpus_table
 from letmill.llm.simhash import near_duplicate_groups
 from letmill.workspace import store_step
-from tests.llm.corpus import text_shuffles
+from tests.llm.corpus import ODD, text_shuffles, words
 from tests.support import rows_of
 
 
@@ -41,7 +42,15 @@ def test_every_stage_takes_effect(spark, corpus_dir):
 @pytest.mark.parametrize("stage, kept", list(zip(dict(corpus_pipeline.STAGES).values(), [8, 12, 8, 12, 12])))
 def test_each_stage_on_odd_rows_alone(spark, corpus_dir, stage, kept):
     odd = read_corpus_table(spark, corpus_dir, "documents").where("coalesce(lang, source, string(n_chars)) IS NULL")
-    assert len(rows_of(stage(spark, odd, corpus_dir))) == kept
+    rows = rows_of(stage(spark, odd, corpus_dir))
+    found, worded = Counter((row["doc_id"], row.get("text")) for row in rows), [row for row in ODD if words(row[1])]
+    expected = {
+        corpus_pipeline.keep_clear_languages: worded,
+        corpus_pipeline.keep_one_per_group: {*worded, ODD[0]},
+        corpus_pipeline.tokenize: [(doc_id, None) for doc_id, _ in ODD],
+    }
+    assert len(rows) == kept and found == Counter(expected.get(stage, ODD))
+    assert all(row.get("round_trip", True) and row["source"] is None for row in rows)
 
 
 @pytest.mark.parametrize("stage, shuffles", list(zip(dict(corpus_pipeline.STAGES).values(), [0, 1, 1, 0, 0])))
