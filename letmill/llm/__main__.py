@@ -11,6 +11,9 @@ from letmill.llm.byte_bpe import Vocabulary, encode
 from letmill.llm.decontamination import find_contamination
 from letmill.llm.language_id import identify_languages, train_language_model
 from letmill.llm.line_templates import drop_recurring_lines
+from letmill.llm.manifest import FIELDS, Manifest, build_manifest, verify_documents
+from letmill.llm.mixing import MAX_EPOCHS, mix_sources, mixed_texts
+from letmill.llm.periodic_runs import MIN_REPEATS, collapse_periodic_runs
 from letmill.llm.pseudo_likelihood import score_documents, train_masked_model
 from letmill.llm.repeated_passages import WINDOW_WORDS, remove_repeated_passages
 from letmill.llm.secret_scan import find_secrets, train_secret_tagger
@@ -41,12 +44,22 @@ def _tokens(docs: DataFrame, ranks: str | None) -> DataFrame:
     return encode(docs, Vocabulary.from_ranks(ranks))
 
 
+def _verified(docs: DataFrame, manifest: str, fields: Sequence[str]) -> DataFrame:
+    return verify_documents(docs, Manifest.read(docs.sparkSession, manifest), fields)
+
+
+def _mix(docs: DataFrame, weights: Sequence[str], **options: int | None) -> DataFrame:
+    pairs = [(source, float(weight)) for source, _, weight in (pair.rpartition("=") for pair in weights)]
+    table = docs.sparkSession.createDataFrame(pairs, "source string, weight double")
+    return mixed_texts(docs, mix_sources(docs, table, **options).schedule).orderBy("offset")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per operator. Its options are the operator's parameters."""
     parser = argparse.ArgumentParser(prog="letmill.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="STEP")
 
-    def command(name: str, operator: Callable[..., DataFrame], about: str, **options: dict) -> None:
+    def command(name: str, operator: Callable[..., DataFrame | Manifest], about: str, **options: dict) -> None:
         own = commands.add_parser(name, help=about, description=about)
         own.set_defaults(operator=operator)
         own.add_argument("--docs", required=True, help="the table to read")
@@ -70,6 +83,19 @@ def build_parser() -> argparse.ArgumentParser:
     command("signatures", add_signatures, "sign each text", samples={"type": int, "default": SAMPLES})
     command("tokens", _tokens, "encode each text", ranks={"help": "a rank file; by default that in TOKENIZER_DIR"})
     command("shards", assign_shards, "write one folder per shard", shards={"type": int, "required": True})
+    command("runs", collapse_periodic_runs, "collapse loops", min_repeats={"type": int, "default": MIN_REPEATS})
+    hashed = {"nargs": "+", "default": FIELDS, "help": "the columns that the manifest commits to"}
+    command("manifest", build_manifest, "write a Merkle manifest", fields=hashed, group={"default": "lang"})
+    command("verify", _verified, "check rows against a manifest", manifest={"required": True}, fields=hashed)
+    command(
+        "mix",
+        _mix,
+        "write the texts in a mixed order",
+        weights={"nargs": "+", "required": True, "metavar": "SOURCE=WEIGHT"},
+        budget={"type": int, "help": "words in the mix; by default as many as the table has"},
+        max_epochs={"type": int, "default": MAX_EPOCHS},
+        seed={"type": int, "default": 0},
+    )
     return parser
 
 
@@ -80,6 +106,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = operator(build_session().read.parquet(docs), **options)
     if operator is assign_shards:
         write_shards(result, out)
+    elif operator is build_manifest:
+        result.write(out)
+        print(result.root())
     else:
         result.write.parquet(out)
 

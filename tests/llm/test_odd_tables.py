@@ -7,6 +7,7 @@ from letmill.llm import byte_bpe
 from letmill.llm.decontamination import find_contamination
 from letmill.llm.language_id import identify_languages, train_language_model
 from letmill.llm.line_templates import drop_recurring_lines
+from letmill.llm.periodic_runs import collapse_periodic_runs
 from letmill.llm.pseudo_likelihood import score_documents, train_masked_model
 from letmill.llm.repeated_passages import remove_repeated_passages
 from letmill.llm.secret_scan import find_secrets, train_secret_tagger
@@ -28,6 +29,7 @@ OPERATORS = {
     "signatures": add_signatures,
     "tokens": round_trip,
     "passages": remove_repeated_passages,
+    "runs": collapse_periodic_runs,
     "groups": near_duplicate_groups,
     "contamination": lambda docs: find_contamination(docs, docs.selectExpr("1 AS item_id", "left(text, 80) AS text")),
     "scores": lambda docs: score_documents(docs, train_masked_model(docs)),
@@ -36,6 +38,7 @@ OPERATORS = {
 }
 WORKING_NAMES = ["key", "count", "line", "tokens", "label", "draw", "start", "examples", "stretches", "lang", "a.b"]
 OUTPUT_NAMES = ["n_lines", "SHARD", "slot", "signature", "ids", "n_removed", "fingerprint", "hits", "n_tokens", "score"]
+OUTPUT_NAMES += ["runs", "n_collapsed"]
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -53,7 +53,8 @@ def test_nested_overlapping_and_cut_runs(spark, limits):
     dice = random.Random(0)
 
     def nested(depth):
-        unit = [word for _ in range(dice.randint(1, 3)) for word in (nested(depth - 1) if depth else dice.choice("abé"))]
+        parts = [nested(depth - 1) if depth else dice.choice("abé") for _ in range(dice.randint(1, 3))]
+        unit = [word for part in parts for word in part]
         return (unit * dice.randint(1, 7))[dice.randrange(2) :]
 
     rows = [(n, " ".join(nested(n % 3))) for n in range(400)]

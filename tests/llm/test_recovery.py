@@ -3,17 +3,26 @@
 import pytest
 
 from letmill.llm.line_templates import drop_recurring_lines
+from letmill.llm.manifest import build_manifest
+from letmill.llm.mixing import mix_sources, weights_in_turn
 from letmill.llm.repeated_passages import remove_repeated_passages
 from letmill.llm.sharding import assign_shards
 from letmill.llm.simhash import drop_near_duplicates
 from letmill.workspace import setting, store_step
 from tests.llm.corpus import documents, prose
 
+
+def with_sources(docs):
+    return docs.selectExpr("*", "string(doc_id % 4) AS source")
+
+
 OPERATORS = {
     "lines": drop_recurring_lines,
     "passages": remove_repeated_passages,
     "shards": lambda docs: assign_shards(docs, 3, piece_rows=10),
     "groups": drop_near_duplicates,
+    "proofs": lambda docs: build_manifest(with_sources(docs), ["doc_id", "text"], "source").proofs(),
+    "mix": lambda docs: mix_sources(with_sources(docs), weights_in_turn(with_sources(docs), [1, 2])).schedule,
 }
 
 
