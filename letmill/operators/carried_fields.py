@@ -48,6 +48,7 @@ CarryingFunction = Callable[[StoredPage, dict[str, Any]], Iterable[Any]]
 # Links are ranked by these, in this order. A page is read with the fields of its lowest.
 _RANK = "struct<depth: int, fetched_at: timestamp_ntz, response_id: bigint, position: int>"
 _ABOUT = [*PAGE, "kind", *EARLIEST]
+_BLOCK = [*CRAWL, "block"]
 
 
 def _start_offer() -> Column:
@@ -84,7 +85,7 @@ def _walk_block(block: Iterator[dict[str, Any]], function: CarryingFunction, row
 
 
 def _foreseen_blocks(pages: DataFrame, function: CarryingFunction, schema: StructType, block_bytes: int) -> DataFrame:
-    """The `block` of each page that is likely to lead onward. Pages without a foreseen depth go in order of fetching."""
+    """The `block` of each page that is likely to lead onward. Those without a foreseen depth go by fetch time."""
     read = read_every_page(pages.withColumn("size", _size()), lambda page: function(page, {}), schema)
     read = store_step(read.drop("rows", "error", "final_url"))
     links = store_step(links_between(read))
@@ -129,10 +130,10 @@ def _walk_in_rounds(pages: DataFrame, blocks: DataFrame, walk: Callable[..., Dat
         if not (beaten := due.where("has_links IS NOT NULL")).isEmpty():
             read = store_step(_without_beaten(read, beaten))
             continue
-        ahead = places.join(due.select(*CRAWL, "block").distinct(), [*CRAWL, "block"]).join(read, "response_id", "left_anti")
+        ahead = places.join(due.select(_BLOCK).distinct(), _BLOCK).join(read, "response_id", "left_anti")
         wanted = due.select("response_id", "offer").join(ahead.select("response_id", "block"), "response_id", "full")
         work = pages.join(store_step(wanted), "response_id").selectExpr("*", "nvl2(block, 0, response_id) AS single")
-        read = store_step(read.unionByName(walk(work, [*CRAWL, "block", "single"])))
+        read = store_step(read.unionByName(walk(work, [*_BLOCK, "single"])))
     return union_all([read, *finished])
 
 
@@ -153,8 +154,8 @@ def walk_with_fields(
     walk = partial(map_blocks, work=work, schema=found)
 
     large = store_step(accepted.groupBy(*CRAWL).agg(F.sum(_size()).alias("size")).where(f"size > {block_bytes}"))
-    small = skew_join(accepted, large, CRAWL, "left_anti").withColumn("offer", F.when(F.col("is_start"), _start_offer()))
-    read = walk(small, CRAWL)
+    small = skew_join(accepted, large, CRAWL, "left_anti")
+    read = walk(small.withColumn("offer", F.when(F.col("is_start"), _start_offer())), CRAWL)
     if not large.isEmpty():
         pages = store_step(first_per_key(skew_join(accepted, large, CRAWL, "left_semi"), [*PAGE, "kind"], EARLIEST))
         blocks = _foreseen_blocks(pages, function, schema, block_bytes)

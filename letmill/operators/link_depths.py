@@ -75,7 +75,7 @@ def _advanced(links: DataFrame, settled: DataFrame) -> DataFrame:
     """The links without the `settled` pages, whose own links now come from before the start."""
     links = skew_join(links, settled.select("head"), ["head"], "left_anti")
     links = skew_join(links, settled.selectExpr("head AS tail", "length AS depth"), ["tail"], "left")
-    links = links.withColumns({"tail": F.when(F.isnull("depth"), F.col("tail")), "length": F.expr("length + nvl(depth, 0)")})
+    links = links.withColumns({"tail": F.expr("nvl2(depth, null, tail)"), "length": F.expr("length + nvl(depth, 0)")})
     return links.groupBy("crawl", "tail", "head").agg(F.min("block").alias("block"), F.min("length").alias("length"))
 
 
@@ -98,7 +98,7 @@ def _merged(links: DataFrame, task_links: int, round_no: int) -> DataFrame:
 
 
 def _with_borders(links: DataFrame) -> DataFrame:
-    shared = _touches(links).groupBy("page").agg((F.min("block") < F.max("block")).alias("is_border")).where("is_border")
+    shared = _touches(links).groupBy("page").agg(F.expr("min(block) < max(block) AS is_border")).where("is_border")
     for end in ("tail", "head"):
         links = skew_join(links, shared.toDF(end, f"{end}_is_border"), [end], "left")
     return links
@@ -111,12 +111,13 @@ def link_depths(starts: DataFrame, links: DataFrame, task_links: int = TASK_LINK
     No task searches more than `task_links` links at once. That number changes the cost, but no depth.
     """
     crawl = f"xxhash64({', '.join(CRAWL)}) AS crawl"
-    links = links.where("target <> response_id").selectExpr(crawl, "response_id AS tail", "target AS head", "1 AS length")
+    links = links.selectExpr(crawl, "response_id AS tail", "target AS head", "1 AS length").where("tail <> head")
     links = store_step(union_all([links, starts.selectExpr(crawl, "response_id AS head", "0 AS length")]))
     links, rounds = links.withColumn("block", F.xxhash64("tail", "head")), []
     while True:
         nearest = F.min(F.when(F.isnull("tail"), F.col("length"))).alias("nearest")
-        large = store_step(links.groupBy("crawl").agg(F.count("*").alias("links"), nearest).where(f"links > {task_links}"))
+        crawls = links.groupBy("crawl").agg(F.count("*").alias("links"), nearest)
+        large = store_step(crawls.where(f"links > {task_links}"))
         depths = _contracted(skew_join(links, large, ["crawl"], "left_anti"), "crawl").select("head", "length")
         if large.dropna().isEmpty():
             break

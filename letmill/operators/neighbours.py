@@ -149,7 +149,8 @@ def _by_boxes(homes: DataFrame, count: int, max_distance_m: int, size_percent: i
     """The neighbours of the homes that are `seeking`, however crowded their cells are."""
     nearest = _nearest_per_spot(homes, count + 1, max_distance_m, size_percent, listed)
     others = F.filter("nearest", lambda other: (other["source"] != F.col("source")) | (other["id"] != F.col("id")))
-    found = skew_join(homes, nearest, _SPOT).select("*", F.posexplode(F.slice(others, 1, count)).alias("before", "other"))
+    other = F.posexplode(F.slice(others, 1, count)).alias("before", "other")
+    found = skew_join(homes, nearest, _SPOT).select(*HOME, "price", other)
     return found.selectExpr(*HOME, "before + 1", "other.source", "other.id", "other.distance_m", "price", "other.price")
 
 

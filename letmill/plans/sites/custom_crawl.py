@@ -67,7 +67,8 @@ def _feed_links(body: str) -> Iterator[tuple[str, dict[str, str | None]]]:
     records = feed.get("objects") if isinstance(feed, dict) else None
     for record in records if isinstance(records, list) else ():
         if url := _first_text(record, "url"):
-            yield url, {"id": _first_text(record, "id", "object_code"), "title": _first_text(record, "title", "short_title")}
+            title = _first_text(record, "title", "short_title")
+            yield url, {"id": _first_text(record, "id", "object_code"), "title": title}
 
 
 def traced_homes(stored: StoredPage, fields: dict[str, Any]) -> Iterator[Link | dict[str, Any]]:

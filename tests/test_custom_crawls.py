@@ -121,11 +121,11 @@ def test_fields_travel_down_a_long_chain_in_a_round_per_block(spark, tmp_path, m
 
 def test_feed_records_are_completed_and_a_rerun_doubles_nothing(spark, tmp_path):
     records = [{"url": " "}, None, {"url": "/x", "id": " ", "object_code": 7.50, "short_title": " É "}, {"url": "x"}]
-    pages = [("feed", "", json.dumps({"objects": records + [{"url": "bad"}]})), ("detail", "x", ""), ("feed", "bad", "<")]
-    _, data_dir = stored_site(tmp_path, pages + [("feed", "unlinked", "<")])
+    pages = [("feed", "", json.dumps({"objects": records + [{"url": "bad"}]})), ("detail", "x", "")]
+    _, data_dir = stored_site(tmp_path, pages + [("feed", "bad", "<"), ("feed", "unlinked", "<")])
     for _ in range(2):
         found = custom_crawl_carried_fields(spark, data_dir, str(tmp_path), source="a")
-    assert tuples_of(found, "id", "title", "found_on", "place", "heading") == [("7.5", "É", "https://a.example/", 1, None)]
+    assert tuples_of(found, *found.columns[-5:]) == [("7.5", "É", "https://a.example/", 1, None)]
     assert [json.loads(line)["url"] for line in lines(tmp_path / "quarantine")] == ["https://a.example/bad"]
     assert len(lines(tmp_path / "rows")) == 1
 
@@ -159,7 +159,8 @@ def test_a_fetcher_finishes_a_site_by_its_fetch_lists(spark, tmp_path):
         [(*gone, 1), ("broken", "b", 2, 0), ("d", "b", 2, 0)],
         [(*gone, 2), ("gone", "d", 3, 0)],
     ]
-    assert [len(lines(tmp_path / name)) for name in ("requests/source=a", "requests/source=z", "quarantine")] == [2, 1, 1]
+    written = {"requests/source=a": 2, "requests/source=z": 1, "quarantine": 1}
+    assert {name: len(lines(tmp_path / name)) for name in written} == written
 
 
 NAMES = ["source", "Crawl_Id", "response_id", "depth", "pos", "page_id", "own_source", "rows", "error", "a.b"]
