@@ -70,11 +70,14 @@ def earliest_pages(accepted: DataFrame) -> DataFrame:
     return first_per_key(accepted, PAGE, EARLIEST)
 
 
-def earliest_records(records: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Of records that were read from all `accepted` feed responses, those of the earliest per URL, once each."""
-    pages = earliest_pages(accepted.select(*PAGE, *EARLIEST)).select("response_id")
-    # Spark would move a semi join in front of the parsing, where it shuffles the bodies.
-    return first_per_key(records.join(pages, "response_id"), ["response_id", "pos"], ["pos"])
+def earliest_records(records: DataFrame, url: str = "url") -> DataFrame:
+    """Of the stored records of all accepted feed responses, those of the earliest per `url`, once each.
+
+    Every response must have left a row with `pos` 0 or 1, so that no body has to be read again.
+    """
+    responses = records.where("pos <= 1").select(*CRAWL, F.col(url).alias("url"), *EARLIEST)
+    chosen = records.join(earliest_pages(responses).select("response_id"), "response_id")
+    return first_per_key(chosen, ["response_id", "pos"], ["pos"])
 
 
 def fetch_attempts(responses: DataFrame, sources: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from letmill.functions.json import json_value
 from letmill.functions.text import clean_text
 from letmill.functions.urls import page_number
 from letmill.operators.feeds import FEED_PAGE_PARAMETER, flatten_records, passes, record_paths, unpack_records
-from letmill.operators.responses import earliest_records
+from letmill.operators.responses import EARLIEST, earliest_records
 from letmill.operators.rows import MAX_TOP_ROWS, names_where, number_rows, top_per_key
 from letmill.plans.inputs import read_accepted
 from letmill.schemas import CRAWL
@@ -30,7 +30,7 @@ PAGED_LAYOUTS = ["nested_feed", "flat_feed"]
 
 
 def _unpacked(feeds: DataFrame, paths: Mapping[str, list[str]]) -> DataFrame:
-    return unpack_records(spread(feeds.select("response_id", *CRAWL, "layout", "url", "final_url", "body")), paths)
+    return unpack_records(spread(feeds.select(*EARLIEST, *CRAWL, "layout", "url", "final_url", "body")), paths)
 
 
 def _typed_records(
@@ -38,7 +38,8 @@ def _typed_records(
 ) -> DataFrame:
     rules, feeds = read_rules(spark, data_dir), read_accepted(spark, data_dir, "feed", layouts)
     records = _unpacked(feeds, record_paths(rules_by_layout(rules, "feed", ["record"], layouts)))
-    return earliest_records(flatten_records(records, rules_by_layout(rules, "feed", columns, layouts), columns), feeds)
+    typed = flatten_records(records, rules_by_layout(rules, "feed", columns, layouts), columns)
+    return earliest_records(materialize(typed))
 
 
 def scan_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,10 +56,10 @@ def filter_feed_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     record = F.col("record")
     passed = names_where({name: passes(record, filters) for name, filters in read_filter_sets(spark, data_dir).items()})
     feeds = read_accepted(spark, data_dir, "feed", list(NESTED_RECORDS))
-    records = _unpacked(feeds, NESTED_RECORDS).where("pos > 0")
-    known = ["response_id", "pos", *CRAWL]
-    judged = records.select(*known, clean_text(json_value(record, "id")).alias("id"), passed.alias("passed"))
-    return earliest_records(judged, feeds).select(F.explode("passed").alias("filter_set"), *known, "id")
+    records = _unpacked(feeds, NESTED_RECORDS)
+    judged = records.withColumns({"id": clean_text(json_value(record, "id")), "passed": passed}).drop("record")
+    judged = earliest_records(materialize(judged)).where("pos > 0")
+    return judged.select(F.explode("passed").alias("filter_set"), "response_id", "pos", *CRAWL, "id")
 
 
 def slice_feed(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 100) -> DataFrame:

@@ -17,7 +17,7 @@ from letmill.functions.urls import serialize_photos
 from letmill.operators.feeds import flatten_records, passes, record_paths, unpack_records
 from letmill.operators.fields import extract_fields
 from letmill.operators.responses import EARLIEST
-from letmill.operators.rows import names_where, switch
+from letmill.operators.rows import computed_once, names_where, switch
 from letmill.plans.sites.layouts import FeedLayout, Layout, PageLayout, has_layout, is_kept, names
 from letmill.schemas import CRAWL, LISTING, LISTING_FIELDS, NETHERLANDS
 from letmill.sources.rules import FeedFilter, Rule, rules_by_layout
@@ -57,23 +57,29 @@ def wanted_records(
     layouts: Sequence[FeedLayout],
     filter_sets: Mapping[str, list[FeedFilter]],
     columns: Mapping[str, str] = RECORD_COLUMNS,
+    every_body: bool = False,
 ) -> DataFrame:
-    """The typed feed records that pass their layout's filters, and a row for each body that is not JSON."""
+    """The typed feed records that pass their layout's filters, and a row for each body that is not JSON.
+
+    With `every_body`, the first row of each body stays in any case, and `is_wanted` tells them apart.
+    """
     paths = record_paths(rules_by_layout(rules, "feed", ["record"], names(layouts)))
     records = unpack_records(_bodies(accepted, "feed", layouts, "host"), paths)
-    is_broken = ~F.col("is_json")
+    is_broken, stays = ~F.col("is_json"), F.col("is_wanted") | (F.lit(every_body) & (F.col("pos") <= 1))
 
     stored = {
         layout.name: passes(F.col("record"), filter_sets.get(layout.filter_set, []))
         for layout in layouts
         if layout.filter_set
     }
-    records = records.where(is_broken | ((F.col("pos") > 0) & switch("layout", stored, F.lit(True))))
+    is_wanted = is_broken | ((F.col("pos") > 0) & switch("layout", stored, F.lit(True)))
+    records = computed_once(records, "is_wanted", is_wanted).where(stays)
     records = flatten_records(records, rules_by_layout(rules, "feed", columns, names(layouts)), columns)
 
     built = {layout.name: layout.builds_url() for layout in layouts if layout.builds_url}
-    records = records.where(is_broken | is_kept(layouts)).withColumn("url", switch("layout", built, F.col("url")))
-    return records.drop("host", "final_url", "badge", "offer", "slug")
+    records = records.withColumn("is_wanted", F.col("is_wanted") & (is_broken | is_kept(layouts))).where(stays)
+    records = records.withColumn("url", switch("layout", built, F.col("url")))
+    return records.drop("host", "final_url", "badge", "offer", "slug", *([] if every_body else ["is_wanted"]))
 
 
 def as_detail(details: DataFrame) -> DataFrame:

@@ -95,14 +95,14 @@ class Harvest:
         """The index pages, typed detail responses and feed records, each stored by one pass, or None if not needed."""
 
         def records() -> DataFrame:
-            responses = self._accepted.where((F.col("kind") == "feed") & has_layout(feeds))
-            found = candidates.wanted_records(spread(responses), self.rules, feeds, self.filter_sets, columns)
-            return earliest_records(found, responses)
+            responses = spread(self._accepted.where((F.col("kind") == "feed") & has_layout(feeds)))
+            found = candidates.wanted_records(responses, self.rules, feeds, self.filter_sets, columns, every_body=True)
+            return earliest_records(materialize(found), "page_url").where("is_wanted").drop("is_wanted")
 
         passes = [
             lambda: materialize(walk.index_pages(self._accepted, self.rules, self._paged)) if self._paged else None,
             lambda: materialize(candidates.typed_details(self._accepted, self.rules, detailed)) if detailed else None,
-            lambda: materialize(records()) if feeds else None,
+            lambda: records() if feeds else None,
         ]
         return side_by_side(self.responses.sparkSession, passes)
 

@@ -97,6 +97,7 @@ def test_without_broadcasts_a_body_moves_at_most_once(executed_plans, job, passe
     assert [moves for plan in plans if (moves := carrying_bodies(plan, "Exchange"))] == [1] * passes
     assert not any(carrying_bodies(plan, "Aggregate") for plan in plans)
     assert job != "available_homes" or "".join(plans).count("EqualTo(kind,detail)") == 1
+    assert "".join(plans).count("EqualTo(kind,feed)") <= 1
 
 
 WRITING_JOBS = """load_details_csv clean_raw_listings scan_feed_records crawl_frontier export_listings_csv
