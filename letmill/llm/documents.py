@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from letmill.operators.rows import top_per_key
+from letmill.operators.rows import computed_once, top_per_key
 
 TRANSFER_BYTES = 8 << 20
 SLICE_BYTES = 3 << 20
@@ -96,7 +96,10 @@ def attach(docs: DataFrame, found: DataFrame, derive: Callable[[Column], Mapping
     key, packed = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "found"))
     rows = found.select(F.struct("*").alias(packed)).hint("shuffle_hash")
     joined = docs.withColumn(key, document_key()).join(rows, F.col(key) == F.col(packed)["key"], "left")
-    return joined.withColumns(dict(derive(F.col(packed)))).drop(key, packed)
+    derived = dict(derive(F.col(packed)))
+    result = joined.withColumns(derived).drop(key, packed)
+    # Spark would merge a rewritten text into the Python function of the next operator, and then fail to plan it.
+    return computed_once(result, "text", F.col("text")) if "text" in derived else result
 
 
 def read_places(docs: DataFrame, wanted: DataFrame, read: Callable[[Column, Column], Column]) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from letmill.llm.line_templates import drop_recurring_lines
 from letmill.llm.maximal_pairs import close_maximal_pairs
 from letmill.llm.periodic_runs import collapse_periodic_runs
 from tests.llm.corpus import ODD, documents, prose, words
@@ -74,3 +75,9 @@ def test_very_long_runs_and_a_phrase_with_very_many_left_words(spark):
     rows = [(1, "go " * 200_000), (2, "x " + f"{prose(1, 40_000)} " * 5), (3, numbered)]
     result = rows_of(collapse_periodic_runs(documents(spark, rows)).orderBy("doc_id"))
     assert [found_in(row)[0] for row in result] == [[(0, 200_000, 1)], [(1, 200_000, 40_000)], []]
+
+
+def test_runs_are_found_in_text_that_another_operator_has_just_rewritten(spark):
+    docs = documents(spark, [(n, f"{'x' * n} ho ho ho\nPage {n} of 9\n{'ho ' * n}") for n in range(3, 9)])
+    found = tuples_of(collapse_periodic_runs(drop_recurring_lines(docs)), "doc_id", "n_collapsed")
+    assert found == [(n, n + 2) for n in range(3, 9)]
