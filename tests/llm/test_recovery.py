@@ -36,7 +36,10 @@ def shuffles(spark):
 def test_lost_shuffle_files_and_blocks_are_rebuilt_alike(spark, name):
     rows = [(n if n % 3 else None, f"Page {n}\n{prose(n % 40, 70)}\n{prose(n % 100, 3)}") for n in range(240)]
     docs, earlier = store_step(documents(spark, rows + rows[:20], 4)), shuffles(spark)
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
         result = OPERATORS[name](docs)
         undisturbed = result.collect()
 
