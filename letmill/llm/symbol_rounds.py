@@ -22,7 +22,9 @@ _PARTS = ["left", "left_words", "right", "words"]
 def shared(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """The rows whose `keys` occur in more than one document, with the `earliest` of those and any `totals`."""
     ends = F.min("key.doc_id").alias("earliest"), F.max("key.doc_id").alias("latest")
-    return skew_join(rows, rows.groupBy(*keys).agg(*ends, *totals).where("earliest < latest").drop("latest"), keys)
+    dictionary = rows.groupBy(*keys).agg(*ends, *totals).where("earliest < latest").drop("latest")
+    # Each key is in the dictionary once, so it hashes evenly, and the many rows need no sorting.
+    return skew_join(rows, dictionary.hint("shuffle_hash"), keys)
 
 
 def _in_text() -> WindowSpec:
