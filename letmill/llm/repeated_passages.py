@@ -31,7 +31,8 @@ SPARK_ROUNDS = 2
 STRETCH_WINDOWS = 256
 
 # A stretch has the windows that start from word `first` up to, but not including, `after`.
-_SYMBOLS = "name: array<bigint>, start: array<int>, end: array<int>"
+# Its symbols follow one another from word `opening` on.
+_SYMBOLS = "opening: int, names: array<bigint>, ends: array<int>"
 _STRETCHES = f"stretches array<struct<anchor: bigint, first: int, after: int, {_SYMBOLS}>>"
 _WINDOWS = "stretches array<struct<anchor: bigint, first: int, names: array<bigint>>>"
 
@@ -49,12 +50,21 @@ def _stretches(texts: pa.Array, window: int) -> list[pa.Array]:
     first, after = np.flatnonzero(whole & ~joined[:-1]), np.flatnonzero(whole & ~joined[1:]) + 1
 
     name, start, end = (column[whole[bounds[owners[symbols.start]]]] for column in symbols[:3])
-    origin, cuts = bounds[owners[start]], np.append(np.searchsorted(start, first), len(start))
-    own = {"name": name.view(np.int64), "start": start - origin, "end": end - origin}
-    own = {field: pa.ListArray.from_arrays(cuts, values) for field, values in own.items()}
-    origin = bounds[owners[first]]
-    about = {"anchor": anchor[first].view(np.int64), "first": first - origin, "after": after - origin}
-    return [lists_of(owners[first], len(texts), **about, **own)]
+    origin, cuts = bounds[owners[first]], np.append(np.searchsorted(start, first), len(start))
+    fields = {
+        "anchor": anchor[first].view(np.int64),
+        "first": first - origin,
+        "after": after - origin,
+        "opening": np.append(start, 0)[cuts[:-1]] - origin,
+        "names": pa.ListArray.from_arrays(cuts, name.view(np.int64)),
+        "ends": pa.ListArray.from_arrays(cuts, end - bounds[owners[start]]),
+    }
+    return [lists_of(owners[first], len(texts), **fields)]
+
+
+def _symbols(stretches: DataFrame) -> DataFrame:
+    symbols = stretches.select("key", "opening", "ends", F.posexplode("names").alias("place", "name"))
+    return symbols.selectExpr("key", "name", "nvl(get(ends, place - 1), opening) AS start", "ends[place] AS end")
 
 
 def _unverified(stretches: DataFrame, verified: DataFrame, window: int) -> DataFrame:
@@ -101,8 +111,7 @@ def _repeats(docs: DataFrame, window: int, rounds: int) -> DataFrame:
     with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         stretches = store_step(stretches.select("key", F.inline("stretches")))
         stretches = store_step(shared(stretches, ["anchor"]).drop("earliest").distinct())
-        symbols = recompress(stretches.select("key", F.inline(F.arrays_zip("name", "start", "end"))), rounds)
-        verified = store_step(verified_repeats(symbols, window))
+        verified = store_step(verified_repeats(recompress(_symbols(stretches), rounds), window))
         ends = store_step(shared(store_step(_unverified(stretches, verified, window)), ["anchor"]))
     return verified.union(_repeated_windows(docs, ends, window))
 
