@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from letmill.functions.text import WHITE_SPACE
-from letmill.functions.urls import resolve_link
+from letmill.functions.urls import resolve_link, without_fragment
 from letmill.operators.blocks import map_blocks
 from letmill.operators.link_depths import link_depths
 from letmill.operators.ordering import with_total_before
@@ -59,13 +59,15 @@ def _size() -> Column:
     return F.octet_length("body").cast("bigint") + PAGE_BYTES
 
 
-def _handed_on(link: str, base: str) -> tuple[str, bytes | None]:
+def _handed_on(link: str, base: str, keep_fragments: bool) -> tuple[str, bytes | None]:
     """A link's target, and its fields as they are now, whatever the function does to them later."""
-    fields = getattr(link, "fields", None)
-    return resolve_link(link.strip(WHITE_SPACE), base), cloudpickle.dumps(fields) if fields else None
+    url, fields = resolve_link(link.strip(WHITE_SPACE), base), getattr(link, "fields", None)
+    return url if keep_fragments else url.partition("#")[0], cloudpickle.dumps(fields) if fields else None
 
 
-def _walk_block(block: Iterator[dict[str, Any]], function: CarryingFunction, rows_type: pa.DataType) -> Iterator[tuple]:
+def _walk_block(
+    block: Iterator[dict[str, Any]], function: CarryingFunction, rows_type: pa.DataType, keep_fragments: bool
+) -> Iterator[tuple]:
     """Read the block's pages that have an `offer`, and all that they lead to within it, in order of rank."""
     unread, pending = defaultdict(dict), []
     for page in sorted(block, key=itemgetter(*EARLIEST)):
@@ -77,17 +79,24 @@ def _walk_block(block: Iterator[dict[str, Any]], function: CarryingFunction, row
         for page in unread.pop(url, {}).values():
             stored = StoredPage(*map(page.get, StoredPage._fields))
             call = partial(function, stored, pickle.loads(fields) if fields else {})
-            rows, links, error = outcome(call, rows_type, partial(_handed_on, base=stored.final_url))
+            hand_on = partial(_handed_on, base=stored.final_url, keep_fragments=keep_fragments)
+            rows, links, error = outcome(call, rows_type, hand_on)
             yield *map(page.get, _ABOUT), rank, links, error, rows
             for position, link in enumerate(links):
                 if link[0] in unread:
                     heapq.heappush(pending, ((rank[0] + 1, *map(page.get, EARLIEST), position), *link))
 
 
-def _foreseen_blocks(pages: DataFrame, function: CarryingFunction, schema: StructType, block_bytes: int) -> DataFrame:
-    """The `block` of each page that is likely to lead onward. Those without a foreseen depth go by fetch time."""
+def _forecast(pages: DataFrame, function: CarryingFunction, schema: StructType, keep_fragments: bool) -> DataFrame:
+    """Each page's `size`, and the `links` that it has if it receives no fields."""
     read = read_every_page(pages.withColumn("size", _size()), lambda page: function(page, {}), schema)
-    read = store_step(read.drop("rows", "error", "final_url"))
+    if not keep_fragments:
+        read = read.withColumn("links", F.array_distinct(F.transform("links", without_fragment)))
+    return store_step(read.drop("rows", "error", "final_url"))
+
+
+def _foreseen_blocks(read: DataFrame, block_bytes: int) -> DataFrame:
+    """The `block` of each page that is likely to lead onward. Those without a foreseen depth go by fetch time."""
     links = store_step(links_between(read))
     depths = store_step(link_depths(read.where("is_start"), links))
 
@@ -138,19 +147,25 @@ def _walk_in_rounds(pages: DataFrame, blocks: DataFrame, walk: Callable[..., Dat
 
 
 def walk_with_fields(
-    accepted: DataFrame, function: CarryingFunction, schema: StructType | str, block_bytes: int = BLOCK_BYTES
+    accepted: DataFrame,
+    function: CarryingFunction,
+    schema: StructType | str,
+    block_bytes: int = BLOCK_BYTES,
+    keep_fragments: bool = True,
 ) -> DataFrame:
-    """The `rows`, `error` and `depth` of every page that is reached from a response with `is_start`.
+    """The `rows`, absolute `links`, `error` and `depth` of every page that is reached from a response with `is_start`.
 
     `function` gets a page and the fields of its first link: that of the lowest depth, then from the
     earliest page, then the first on that page. Start pages get none. Fields are anything that can be
     pickled. The function must give the same for the same arguments, since it may be called again. No task
     holds more than `block_bytes` of pages, plus one. That number changes the cost, but no result.
+    Without `keep_fragments`, a link ends before its first `#`, as it does for a fetcher.
     """
     schema = as_schema(schema)
     found = StructType.fromDDL(f"rank {_RANK}, links array<struct<url: string, fields: binary>>, error string")
     found = StructType([*accepted.select(_ABOUT).schema, *found]).add("rows", ArrayType(schema))
-    work = partial(_walk_block, function=function, rows_type=to_arrow_type(ArrayType(schema)))
+    rows_type = to_arrow_type(ArrayType(schema))
+    work = partial(_walk_block, function=function, rows_type=rows_type, keep_fragments=keep_fragments)
     walk = partial(map_blocks, work=work, schema=found)
 
     large = store_step(accepted.groupBy(*CRAWL).agg(F.sum(_size()).alias("size")).where(f"size > {block_bytes}"))
@@ -158,6 +173,6 @@ def walk_with_fields(
     read = walk(small.withColumn("offer", F.when(F.col("is_start"), _start_offer())), CRAWL)
     if not large.isEmpty():
         pages = store_step(first_per_key(skew_join(accepted, large, CRAWL, "left_semi"), [*PAGE, "kind"], EARLIEST))
-        blocks = _foreseen_blocks(pages, function, schema, block_bytes)
+        blocks = _foreseen_blocks(_forecast(pages, function, schema, keep_fragments), block_bytes)
         read = read.unionByName(_walk_in_rounds(pages, blocks, walk, read.limit(0)))
-    return store_step(read.select(*_ABOUT, "rank.depth", "rows", "error"))
+    return store_step(read.select(*_ABOUT, "rank.depth", "rows", F.array_distinct("links.url").alias("links"), "error"))

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from letmill.functions.text import WHITE_SPACE
-from letmill.functions.urls import is_allowed, is_fetchable, without_fragment
+from letmill.functions.urls import without_fragment
 from letmill.markup import Page
 from letmill.operators.carried_fields import BLOCK_BYTES, CarryingFunction, walk_with_fields
+from letmill.operators.open_links import crawl_progress, may_follow, missing_pages
 from letmill.operators.page_functions import Link, StoredPage, as_schema, own_names, reached_pages, read_every_page
 from letmill.operators.responses import EARLIEST, PAGE, accepted_responses
-from letmill.operators.rows import first_per_key, skew_join, union_all
+from letmill.operators.rows import skew_join
 from letmill.schemas import CRAWL
 from letmill.sources.exports import write_json
 from letmill.sources.tables import read_responses_and_sources, read_table
@@ -31,6 +32,7 @@ from letmill.workspace import output_folder, store_step
 
 TITLED_HOME = "id string, url string, title string"
 TRACED_HOME = "url string, id string, title string, found_on string, place bigint, heading string"
+MAX_ATTEMPTS = 3
 
 _ORIGIN = ["response_id", *CRAWL]
 
@@ -90,6 +92,12 @@ def _readable(responses: DataFrame, sources: DataFrame, *kept: str) -> DataFrame
     return accepted_responses(responses, sources).select(*CRAWL, *EARLIEST, *StoredPage._fields, is_start, *kept)
 
 
+def _starts(responses: DataFrame, sources: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The start `url` of each crawl that has responses or is listed as keeping pages."""
+    begun = responses.select(*CRAWL).union(crawls.where("kept = 'pages'").select(*CRAWL)).distinct()
+    return skew_join(begun, sources.selectExpr("source", "start_url AS url"), ["source"])
+
+
 def _rows(reached: DataFrame, schema: StructType | str, *added: str) -> DataFrame:
     names = own_names(as_schema(schema).names, [*_ORIGIN, *added])
     return reached.select(*_ORIGIN, F.inline("rows"), *added).toDF(*_ORIGIN, *names, *added)
@@ -160,19 +168,43 @@ def custom_crawl_fetch_list(
 
     responses, sources = read_responses_and_sources(spark, data_dir, source)
     pages = read_every_page(_readable(responses, sources, "allowed_domain"), links_of, "unused int")
-    links = F.array_distinct(F.transform("links", without_fragment))
-    links = F.filter(links, lambda link: is_fetchable(link) & is_allowed(link, "allowed_domain"))
-    pages = store_step(pages.withColumn("links", links).drop("rows", "allowed_domain"))
-    reached = reached_pages(pages)
-
-    planned = read_table(spark, data_dir, "crawls").where("kept = 'pages'")
-    crawls = responses.select(*CRAWL).union(planned.select(*CRAWL)).distinct()
-    starts = skew_join(crawls, sources.selectExpr("source", "start_url AS url", "0 AS depth"), ["source"])
-    linked = reached.selectExpr(*CRAWL, *EARLIEST, "url AS referrer", "depth + 1 AS depth", "links")
-    asked = union_all([starts, linked.withColumn("url", F.explode("links")).drop("links")])
-    missing = first_per_key(asked, PAGE, ["depth", *EARLIEST]).join(pages, PAGE, "left_anti")
-
-    attempts = responses.groupBy(*PAGE).agg(F.count_distinct("response_id").alias("attempts"))
-    wanted = missing.join(attempts, PAGE, "left").selectExpr(*PAGE, "depth", "referrer", "nvl(attempts, 0) AS attempts")
+    links = F.filter(F.array_distinct(F.transform("links", without_fragment)), may_follow)
+    reached = reached_pages(store_step(pages.withColumn("links", links).drop("rows", "allowed_domain")))
+    wanted = missing_pages(_starts(responses, sources, read_table(spark, data_dir, "crawls")), reached, responses)
     folder = output_folder(spark, out_dir, "custom_crawl_fetch_list")
     return _publish(store_step(wanted), "requests", reached, sources, folder)
+
+
+def advance_custom_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    function: CarryingFunction = traced_homes,
+    schema: StructType | str = TRACED_HOME,
+    max_attempts: int = MAX_ATTEMPTS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """One step of a crawl with an outside fetcher: export the items so far, say what to fetch, and report progress.
+
+    Links carry fields as in `custom_crawl_carried_fields`, and are followed as in `custom_crawl_fetch_list`.
+    One walk gives both `rows` and `requests`, so a page is read by the very link that asked for it, even if
+    that link depends on the fields. After `max_attempts` failed responses, a URL moves to `given_up`.
+    Fetch, store and run again until every crawl `is_finished`; `crawl_progress` describes the result.
+    """
+    if max_attempts < 1:
+        raise ValueError("A URL needs at least one attempt.")
+    responses, sources = read_responses_and_sources(spark, data_dir, source)
+    within_reach = _readable(responses, sources, "allowed_domain").where(F.col("is_start") | may_follow(F.col("url")))
+    reached = walk_with_fields(within_reach.drop("allowed_domain"), function, schema, block_bytes, keep_fragments=False)
+
+    asking = skew_join(reached, sources.select("source", "allowed_domain"), ["source"])
+    starts = _starts(responses, sources, read_table(spark, data_dir, "crawls"))
+    missing = missing_pages(starts, asking.withColumn("links", F.filter("links", may_follow)), responses)
+    missing = store_step(missing.withColumn("is_due", F.col("attempts") < max_attempts))
+
+    folder = output_folder(spark, out_dir, "advance_custom_crawl")
+    _publish(_rows(reached, schema), "rows", reached, sources, folder)
+    for name, condition in (("given_up", "NOT is_due"), ("requests", "is_due")):
+        write_json(missing.where(condition).drop("is_due"), f"{folder}/{name}", sources)
+    return crawl_progress(reached, missing)

@@ -13,7 +13,12 @@ from letmill.operators import carried_fields, link_depths
 from letmill.operators.page_functions import Link, StoredPage
 from letmill.operators.stages import flat_map_pages
 from letmill.plans.extraction.web_pages import custom_page_parser
-from letmill.plans.sites.custom_crawl import custom_crawl_carried_fields, custom_crawl_fetch_list, custom_site_crawl
+from letmill.plans.sites.custom_crawl import (
+    advance_custom_crawl,
+    custom_crawl_carried_fields,
+    custom_crawl_fetch_list,
+    custom_site_crawl,
+)
 from tests.plain.crawler import absolute, crawl_with
 from tests.sites import finished, response, source
 from tests.support import assert_same_rows, at, rows_of, tuples_of, write_tables
@@ -163,6 +168,51 @@ def test_a_fetcher_finishes_a_site_by_its_fetch_lists(spark, tmp_path):
     assert {name: len(lines(tmp_path / name)) for name in written} == written
 
 
+def priced_homes():
+    """A page function whose link to a home's floor plan exists only through the fields that the home received."""
+
+    def read(stored, fields):
+        if "plan" in stored.url:
+            yield {"rent": fields["rent"], "rooms": int(stored.body)}
+        elif fields:
+            yield Link(f"plan-{fields['rent']}#rooms", **fields)
+        else:
+            yield from (Link(link, rent=100 * place) for place, link in enumerate(stored.body.split(), 1))
+
+    return read, "rent int, rooms int"
+
+
+PRICED_SITE = {"": "x#top x y gone //b.example/ mailto:x@a.example", "x": "", "y": "", "plan-100": "4", "plan-300": "?"}
+
+
+def test_a_fetcher_follows_links_that_depend_on_fields_until_the_crawl_is_finished(spark, tmp_path):
+    tables, stored, steps = {"sources": [source("a", "none")], "crawls": [finished("a", 1)]}, [], []
+    for step in range(4):
+        data_dir = write_tables(tmp_path / str(step), responses=stored * 2, **tables)
+        progress = advance_custom_crawl(spark, data_dir, str(tmp_path), None, *priced_homes(), max_attempts=2)
+        steps += tuples_of(progress, "pages", "failed", "items", "depth", "pending", "given_up", "is_finished")
+        for path in (json.loads(line)["url"].removeprefix("https://a.example/") for line in lines(tmp_path / "requests")):
+            stored.append(response("a", "index", path, PRICED_SITE.get(path)))
+
+    assert steps == [
+        (0, 0, 0, None, 1, 0, False),
+        (1, 0, 0, 0, 3, 0, False),
+        (3, 0, 0, 1, 3, 0, False),
+        (5, 1, 1, 2, 0, 1, True),
+    ]
+    (home,), (lost,), (failed,) = (map(json.loads, lines(tmp_path / name)) for name in ("rows", "given_up", "quarantine"))
+    assert (home["rent"], home["rooms"], lost["attempts"], len(stored)) == (100, 4, 2, 7)
+    assert (lost["url"], failed["url"]) == ("https://a.example/gone", "https://a.example/plan-300")
+
+
+def test_a_crawl_in_blocks_also_cuts_fragments_and_stays_on_its_domain(spark, tmp_path):
+    stored = [response("a", "index", *page) for page in PRICED_SITE.items()]
+    stored.append(response("a", "index", "", "", url="https://b.example/"))
+    data_dir = write_tables(tmp_path, responses=stored, sources=[source("a", "none")], crawls=[])
+    progress = advance_custom_crawl(spark, data_dir, None, "a", *priced_homes(), block_bytes=2000)
+    assert tuples_of(progress, "*") == [("a", 1, 5, 1, 1, 2, 1, 0, False)]
+
+
 NAMES = ["source", "Crawl_Id", "response_id", "depth", "pos", "page_id", "own_source", "rows", "error", "a.b"]
 SCHEMA = ", ".join(f"`{name}` string" for name in NAMES)
 
