@@ -13,7 +13,12 @@ from letmill.plans.publishing.daily_load import resume_listing_load
 from letmill.plans.publishing.known_homes import merge_new_listings
 from letmill.plans.sites import listings
 from letmill.plans.sites.candidates import DETAIL_COLUMNS
-from letmill.plans.sites.custom_crawl import custom_crawl_carried_fields, custom_crawl_fetch_list, custom_site_crawl
+from letmill.plans.sites.custom_crawl import (
+    advance_custom_crawl,
+    custom_crawl_carried_fields,
+    custom_crawl_fetch_list,
+    custom_site_crawl,
+)
 from letmill.plans.sites.frontier import complete_fetch_list, crawl_frontier
 from letmill.plans.sites.layouts import LAYOUTS
 from letmill.plans.sites.property_sheets import property_details
@@ -133,43 +138,67 @@ def hrefs_of(page):
     return Document(page["body"]).items({"locator": "a", "take": "@href"}) if page["kind"] == "index" else []
 
 
-def test_crawl_that_carries_fields(spark, data_dir, store):
+def read_traced(page, fields):
     def first(record, *keys):
         return next(filter(None, (clean(key_text(record, key)) for key in keys)), None)
 
-    def read(page, fields):
-        if page["kind"] == "detail":
-            titles = [visible_text(it) for it in Document(page["body"]).root.iter() if it.tag in ("h1", "h2")]
-            received = {name: fields.get(name) for name in ("id", "title", "found_on", "place")}
-            return [received | {"url": page["url"], "heading": "".join(titles[:1]) or None}], []
-        links = [(href, {}) for href in hrefs_of(page)]
-        for record in at_path(load_json(page["body"]), "objects[*]") if page["kind"] == "feed" else ():
-            known = {"id": first(record, "id", "object_code"), "title": first(record, "title", "short_title")}
-            links += [(first(record, "url"), known)] * bool(first(record, "url"))
-        traced = ((link, it | {"place": n}) for n, (link, it) in enumerate(links, fields.get("place", 0) + 1))
-        return [], [(absolute(link, page), it | {"found_on": page["url"]}) for link, it in traced]
-
-    walks = (crawl_with(crawl.pages.values(), crawl.site["start_url"], read)[0] for crawl in store.crawls.values())
+    if page["kind"] == "detail":
+        titles = [visible_text(it) for it in Document(page["body"]).root.iter() if it.tag in ("h1", "h2")]
+        received = {name: fields.get(name) for name in ("id", "title", "found_on", "place")}
+        return [received | {"url": page["url"], "heading": "".join(titles[:1]) or None}], []
+    links = [(href, {}) for href in hrefs_of(page)]
+    for record in at_path(load_json(page["body"]), "objects[*]") if page["kind"] == "feed" else ():
+        known = {"id": first(record, "id", "object_code"), "title": first(record, "title", "short_title")}
+        links += [(first(record, "url"), known)] * bool(first(record, "url"))
+    traced = ((link, it | {"place": n}) for n, (link, it) in enumerate(links, fields.get("place", 0) + 1))
+    return [], [(absolute(link, page), it | {"found_on": page["url"]}) for link, it in traced]
+
+
+def test_crawl_that_carries_fields(spark, data_dir, store):
+    walks = (crawl_with(it.pages.values(), it.site["start_url"], read_traced)[0] for it in store.crawls.values())
     expected = [origin(page) | row for reached in walks for page, _, rows in reached for row in rows]
     assert_same_rows(custom_crawl_carried_fields(spark, data_dir), expected)
 
 
-def test_fetch_list_of_a_page_function(spark, data_dir, store):
-    def read(page, _):
-        domain = store.sources[page["source"]]["allowed_domain"]
-        urls = (absolute(href, page).partition("#")[0] for href in hrefs_of(page))
-        urls = (url for url in urls if url.lower().startswith(("http://", "https://")))
-        return [], [(url, {}) for url in urls if domain is None or f".{host(url)}".endswith(f".{domain.lower()}")]
+def walks_of_a_fetcher(data_dir, store, read_page):
+    """Each crawl's key, its reached pages, and the URLs that it lacks with their depth, referrer and attempts."""
+
+    def read(page, fields):
+        domain, (rows, links) = store.sources[page["source"]]["allowed_domain"], read_page(page, fields)
+        links = ((url.partition("#")[0], it) for url, it in links if url.lower().startswith(("http://", "https://")))
+        return rows, [link for link in links if domain is None or f".{host(link[0])}".endswith(f".{domain.lower()}")]
 
     planned = {(run["source"], run["crawl_id"]) for run in table_rows(data_dir, "crawls") if run["kept"] == "pages"}
-    attempts, expected = Counter((row["source"], row["crawl_id"], row["url"]) for row in store.responses), []
+    attempts = Counter((row["source"], row["crawl_id"], row["url"]) for row in store.responses)
     for key in (key for key in planned | store.crawls.keys() if key[0] in store.sources):
         pages = store.crawls[key].pages if key in store.crawls else {}
-        _, asked = crawl_with(pages.values(), store.sources[key[0]]["start_url"], read)
-        expected += [(*key, url, *asked[url], attempts[*key, url]) for url in asked.keys() - {url for url, _ in pages}]
+        reached, asked = crawl_with(pages.values(), store.sources[key[0]]["start_url"], read)
+        lacking = asked.keys() - {url for url, _ in pages}
+        yield key, reached, [(*key, url, *asked[url], attempts[*key, url]) for url in lacking]
+
+
+def test_fetch_list_of_a_page_function(spark, data_dir, store):
+    def read(page, _):
+        return [], [(absolute(href, page), {}) for href in hrefs_of(page)]
+
+    expected = [row for *_, missing in walks_of_a_fetcher(data_dir, store, read) for row in missing]
     assert tuples_of(custom_crawl_fetch_list(spark, data_dir), "*") == sorted(expected, key=repr)
 
 
+def test_one_step_of_a_crawl_gives_its_items_requests_and_progress(spark, data_dir, store, tmp_path):
+    progress = advance_custom_crawl(spark, data_dir, str(tmp_path), max_attempts=1)
+    expected, items, requests = [], [], []
+    for key, reached, missing in walks_of_a_fetcher(data_dir, store, read_traced):
+        items += (found := [origin(page) | row for page, _, rows in reached for row in rows])
+        requests += (due := [row for row in missing if not row[-1]])
+        depth = max((depth for _, depth, _ in reached), default=None)
+        expected.append((*key, len(reached), len(found), depth, len(due), len(missing) - len(due), not due))
+    assert tuples_of(progress.drop("failed"), "*") == sorted(expected, key=repr)
+    assert_same_rows(spark.read.json(str(tmp_path / "rows")), items)
+    columns = "source", "crawl_id", "url", "depth", "referrer", "attempts"
+    assert tuples_of(spark.read.json(str(tmp_path / "requests")), *columns) == sorted(requests, key=repr)
+
+
 def test_backfill_equals_a_full_run_under_the_new_rules(spark, data_dir, store, tmp_path):
     rules = read_deposits_and_years(read_rules(spark, data_dir))
     tables = {name: table_rows(data_dir, name) for name in ("sources", "responses", "feed_filters")}

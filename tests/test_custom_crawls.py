@@ -191,7 +191,8 @@ def test_a_fetcher_follows_links_that_depend_on_fields_until_the_crawl_is_finish
         data_dir = write_tables(tmp_path / str(step), responses=stored * 2, **tables)
         progress = advance_custom_crawl(spark, data_dir, str(tmp_path), None, *priced_homes(), max_attempts=2)
         steps += tuples_of(progress, "pages", "failed", "items", "depth", "pending", "given_up", "is_finished")
-        for path in (json.loads(line)["url"].removeprefix("https://a.example/") for line in lines(tmp_path / "requests")):
+        for line in lines(tmp_path / "requests"):
+            path = json.loads(line)["url"].removeprefix("https://a.example/")
             stored.append(response("a", "index", path, PRICED_SITE.get(path)))
 
     assert steps == [
@@ -200,7 +201,7 @@ def test_a_fetcher_follows_links_that_depend_on_fields_until_the_crawl_is_finish
         (3, 0, 0, 1, 3, 0, False),
         (5, 1, 1, 2, 0, 1, True),
     ]
-    (home,), (lost,), (failed,) = (map(json.loads, lines(tmp_path / name)) for name in ("rows", "given_up", "quarantine"))
+    (home,), (lost,), (failed,) = (map(json.loads, lines(tmp_path / it)) for it in ("rows", "given_up", "quarantine"))
     assert (home["rent"], home["rooms"], lost["attempts"], len(stored)) == (100, 4, 2, 7)
     assert (lost["url"], failed["url"]) == ("https://a.example/gone", "https://a.example/plan-300")
 
