@@ -77,9 +77,11 @@ class WindowNetwork(NamedTuple):
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """From the vectors of windows: their context, hidden layer, each class's fit, and the word's memberships."""
         context = windows.reshape(len(windows), -1)[:, :-WIDTH]
-        hidden = np.maximum(self.to_hidden @ context.T + self.hidden_bias, 0)
-        fit = _exponentials(self.to_class @ hidden + self.class_bias)
-        return context, hidden, fit, self.memberships(windows[:, -1])
+        hidden = self.to_hidden @ context.T
+        hidden += self.hidden_bias
+        logits = self.to_class @ np.maximum(hidden, 0, out=hidden)
+        logits += self.class_bias
+        return context, hidden, _exponentials(logits), self.memberships(windows[:, -1])
 
     def log_chances(self, vectors: np.ndarray, windows: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
         """Each masked word's log-probability if its count were 1. `windows` point into `vectors`."""

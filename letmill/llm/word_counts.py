@@ -31,9 +31,16 @@ _DIGITS = byte_class(rb"[0-9]")
 _NO_WORD_ROW = SHAPES + ENDINGS
 
 
-def _forms(vocabulary: pa.Array) -> np.ndarray:
+def _hashes(vocabulary: pa.Array, spellings: Spellings) -> np.ndarray:
+    """Each word's hash. Up to 16 bytes, its length and both ends say all of it, so no Python object is needed."""
+    hashes = mix(mix(mix(spellings.lengths) ^ spellings.prefixes(8)) ^ spellings.suffixes(8))
+    longer = np.flatnonzero(spellings.lengths > 16)
+    hashes[longer] = hash_strings(vocabulary.take(longer))
+    return hashes.view(np.int64)
+
+
+def _forms(vocabulary: pa.Array, spellings: Spellings) -> np.ndarray:
     """Each word's ending and its shape: whether it has capitals or digits, and the marks at its ends."""
-    spellings = Spellings(vocabulary)
     first, last = (byte * _IS_MARK[byte] for byte in (spellings.prefixes(1), spellings.suffixes(1)))
     has_capitals = pc.not_equal(pc.utf8_lower(vocabulary), vocabulary).to_numpy(zero_copy_only=False)
     shapes = mix((first << 8 | last) << 1 | has_capitals) + (spellings.counts(_DIGITS) > 0)
@@ -60,7 +67,8 @@ class HashedWords(NamedTuple):
         """The runs between ASCII white space, unchanged."""
         words = Words.of(texts)
         vocabulary, places = distinct(words.strings())
-        return cls(hash_strings(vocabulary).view(np.int64), _forms(vocabulary), places, words.bounds())
+        spellings = Spellings(vocabulary)
+        return cls(_hashes(vocabulary, spellings), _forms(vocabulary, spellings), places, words.bounds())
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
