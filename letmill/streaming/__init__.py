@@ -7,9 +7,10 @@ result so far. Its checkpoint and output lie under `out_dir`, so call it again t
 from letmill.streaming.crawl import update_distinct_requests, update_fetch_health
 from letmill.streaming.current_listings import update_current_listings
 from letmill.streaming.listings import update_enriched_records, update_listings
-from letmill.streaming.page_completion import update_page_decisions
+from letmill.streaming.page_completion import update_crawl_steps, update_page_decisions
 
 __all__ = [
+    "update_crawl_steps",
     "update_current_listings",
     "update_distinct_requests",
     "update_enriched_records",

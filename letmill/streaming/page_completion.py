@@ -11,12 +11,16 @@ keys from the state, and their days of the log are never read again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letmill.operators.cards import CARD, DETAIL, INDEX_PAGE, complete_pages
+from letmill.operators.crawl_steps import PATIENCE_HOURS, STEP, next_steps, with_expiry
 from letmill.operators.rows import skew_join, union_all
 from letmill.schemas import CRAWL
+from letmill.sources.partitions import read_or_empty
 from letmill.sources.tables import read_arrivals
 from letmill.streaming import runs
 from letmill.streaming.crawl_log import log_and_recall
@@ -40,8 +44,12 @@ def _decisions(rows: DataFrame) -> DataFrame:
     return complete_pages(cards, rows.drop("detail_url"))
 
 
+def _recall(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    return materialize(log_and_recall(batch, batch_id, F.coalesce("seen_at", "scraped_at"), f"{out_dir}/log"))
+
+
 def _decide(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    earlier = materialize(log_and_recall(batch, batch_id, F.coalesce("seen_at", "scraped_at"), f"{out_dir}/log"))
+    earlier = _recall(batch, batch_id, out_dir)
     rows = materialize(_affected(union_all([earlier.withColumn("is_earlier", F.lit(True)), batch]), batch))
     outcome = F.when(F.col("processed") == F.col("expected"), F.struct("expected", "rented"))
     before = _decisions(rows.where("is_earlier")).select(*INDEX_PAGE, outcome.alias("before"))
@@ -49,10 +57,14 @@ def _decide(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     runs.append_batch(changed.drop("before"), batch_id, f"{out_dir}/decisions")
 
 
-def update_page_decisions(
-    spark: SparkSession, arrivals_dir: str, out_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Log every change of a page's decision to `decisions`; return the last one of each complete page."""
+def _steer(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    rows = union_all([_recall(batch, batch_id, out_dir), batch])
+    steps = next_steps(rows.where("seen_at IS NOT NULL"), rows.where("scraped_at IS NOT NULL").drop("detail_url"))
+    runs.append_batch(steps, batch_id, f"{out_dir}/steps")
+
+
+def _run(spark: SparkSession, arrivals_dir: str, out_dir: str, files_per_batch: int | None, handle: Callable) -> None:
+    """Hand each micro-batch of new cards and details to `handle`, stored, with its number and `out_dir`."""
     cards, details = (read_arrivals(spark, arrivals_dir, name, files_per_batch) for name in ("cards", "raw_listings"))
     cards = runs.first_arrivals(cards.select(*CARD, "detail_url", "seen_at"), CARD, "seen_at")
     details = details.select(*CRAWL, "url", "record_id", "scraped_at", "status")
@@ -62,8 +74,35 @@ def update_page_decisions(
         # Spark turns adaptive execution off for a stream with state; a stored batch no longer has any.
         stored = materialize(batch)
         with setting(stored.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            _decide(stored, batch_id, out_dir)
+            handle(stored, batch_id, out_dir)
 
     runs.run_available(union_all([cards, details]).drop("event_time"), write, out_dir)
+
+
+def update_page_decisions(
+    spark: SparkSession, arrivals_dir: str, out_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Log every change of a page's decision to `decisions`; return the last one of each complete page."""
+    _run(spark, arrivals_dir, out_dir, files_per_batch, _decide)
     decisions = runs.last_revisions(spark, f"{out_dir}/decisions", DECISION, INDEX_PAGE)
     return decisions.where("processed = expected").drop("processed")
+
+
+def update_crawl_steps(
+    spark: SparkSession,
+    arrivals_dir: str,
+    out_dir: str,
+    files_per_batch: int | None = None,
+    patience_hours: int = PATIENCE_HOURS,
+) -> DataFrame:
+    """Tell a fetcher what each crawl needs next: its missing details, its next index page, or nothing more.
+
+    Each micro-batch adds the `next_steps` of its own crawls to `steps`, and the result has each crawl's last
+    ones. A late row can thus send a crawl back to an earlier page. A crawl that has not stopped within
+    `patience_hours` of its first row `is_expired`, even if only other crawls have moved the time on.
+    """
+    _run(spark, arrivals_dir, out_dir, files_per_batch, _steer)
+    steps = read_or_empty(spark, f"{out_dir}/steps", f"{STEP}, batch_id bigint")
+    last_batches = steps.groupBy(*CRAWL).agg(F.max("batch_id").alias("batch_id"))
+    last_steps = skew_join(steps, last_batches, [*CRAWL, "batch_id"], "left_semi")
+    return with_expiry(last_steps.drop("batch_id"), patience_hours)

@@ -150,6 +150,27 @@ def test_a_late_detail_writes_only_the_decision_that_it_changes(spark, tmp_path)
     assert tuples_of(spark.read.parquet(f"{feed.out}/decisions").where("batch_id > 0"), "page_no") == [(19,)]
 
 
+def test_a_crawl_is_steered_page_by_page_and_expires_by_the_time_of_others(spark, tmp_path):
+    feed = Feeder(spark, tmp_path, streaming.update_crawl_steps)
+
+    def card(page_no, pos, url):
+        return CRAWL | {"page_no": page_no, "pos": pos, "detail_url": url, "seen_at": at()}
+
+    def steps(result):
+        return tuples_of(result, "crawl_id", "page_no", "step", "detail_url", "is_expired")
+
+    details = [CRAWL | {"record_id": 1, "url": "/a", "scraped_at": at()}]
+    assert steps(feed(cards=[card(1, 1, "/a")], raw_listings=details)) == [(1, 2, "fetch_page", None, False)]
+
+    sent_back = [(1, 1, "fetch_detail", url) for url in ("/b", "/c")]
+    late_cards = [card(2, 0, None), card(1, 2, "/b"), card(1, 3, "/c")]
+    assert steps(feed(cards=late_cards)) == [(*step, False) for step in sent_back]
+
+    feed(cards=[card(1, 0, None) | {"crawl_id": 2, "seen_at": at(days=7)}])
+    assert steps(feed.replay_last_batch()) == [*((*step, True) for step in sent_back), (2, 1, "stop", None, False)]
+    assert tuples_of(spark.read.parquet(f"{feed.out}/steps").where("batch_id = 2"), "crawl_id") == [(2,)]
+
+
 def scanned_rows(node):
     """How many rows the file scans of an executed plan gave."""
     if node.nodeName() == "AdaptiveSparkPlan":
