@@ -10,6 +10,11 @@ from letmill.operators.responses import EARLIEST, PAGE
 from letmill.operators.rows import first_per_key, skew_join, union_all
 from letmill.schemas import CRAWL
 
+PROGRESS = (
+    "source string, crawl_id bigint, pages bigint, failed bigint, items bigint, depth int, "
+    "pending bigint, given_up bigint, is_finished boolean"
+)
+
 
 def may_follow(url: Column) -> Column:
     """Whether a fetcher may ask for the URL: it is HTTP, and lies on the row's `allowed_domain`."""

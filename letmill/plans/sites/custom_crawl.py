@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ from letmill.functions.text import WHITE_SPACE
 from letmill.functions.urls import without_fragment
 from letmill.markup import Page
 from letmill.operators.carried_fields import BLOCK_BYTES, CarryingFunction, walk_with_fields
-from letmill.operators.open_links import crawl_progress, may_follow, missing_pages
+from letmill.operators.open_links import PROGRESS, crawl_progress, may_follow, missing_pages
 from letmill.operators.page_functions import Link, StoredPage, as_schema, own_names, reached_pages, read_every_page
 from letmill.operators.responses import EARLIEST, PAGE, accepted_responses
 from letmill.operators.rows import skew_join
 from letmill.schemas import CRAWL
 from letmill.sources.exports import write_json
+from letmill.sources.ledger import input_stamps, of_sources, outdated_sources
+from letmill.sources.partitions import read_or_empty
 from letmill.sources.tables import read_responses_and_sources, read_table
 from letmill.workspace import output_folder, store_step
 
@@ -175,6 +178,23 @@ def custom_crawl_fetch_list(
     return _publish(store_step(wanted), "requests", reached, sources, folder)
 
 
+def _advance(
+    responses: DataFrame, sources: DataFrame, crawls: DataFrame, walk: Callable, max_attempts: int, folder: str
+) -> None:
+    within_reach = _readable(responses, sources, "allowed_domain").where(F.col("is_start") | may_follow(F.col("url")))
+    reached = walk(within_reach.drop("allowed_domain"))
+
+    asking = skew_join(reached, sources.select("source", "allowed_domain"), ["source"])
+    asking = asking.withColumn("links", F.filter("links", may_follow))
+    missing = missing_pages(_starts(responses, sources, crawls), asking, responses)
+    missing = store_step(missing.withColumn("is_due", F.col("attempts") < max_attempts))
+
+    _publish(_rows(reached, reached.schema["rows"].dataType.elementType), "rows", reached, sources, folder)
+    for name, condition in (("given_up", "NOT is_due"), ("requests", "is_due")):
+        write_json(missing.where(condition).drop("is_due"), f"{folder}/{name}", sources)
+    write_json(store_step(crawl_progress(reached, missing)), f"{folder}/progress", sources)
+
+
 def advance_custom_crawl(
     spark: SparkSession,
     data_dir: str,
@@ -184,6 +204,7 @@ def advance_custom_crawl(
     schema: StructType | str = TRACED_HOME,
     max_attempts: int = MAX_ATTEMPTS,
     block_bytes: int = BLOCK_BYTES,
+    version: str | None = None,
 ) -> DataFrame:
     """One step of a crawl with an outside fetcher: export the items so far, say what to fetch, and report progress.
 
@@ -191,20 +212,21 @@ def advance_custom_crawl(
     One walk gives both `rows` and `requests`, so a page is read by the very link that asked for it, even if
     that link depends on the fields. After `max_attempts` failed responses, a URL moves to `given_up`.
     Fetch, store and run again until every crawl `is_finished`; `crawl_progress` describes the result.
+
+    Name the `version` of your function, and a step passes over each source whose responses, crawls and settings
+    are those of its last complete step. Its output and its `progress` stay. Without one, all are walked.
     """
     if max_attempts < 1:
         raise ValueError("A URL needs at least one attempt.")
     responses, sources = read_responses_and_sources(spark, data_dir, source)
-    within_reach = _readable(responses, sources, "allowed_domain").where(F.col("is_start") | may_follow(F.col("url")))
-    reached = walk_with_fields(within_reach.drop("allowed_domain"), function, schema, block_bytes, keep_fragments=False)
+    crawls, folder = read_table(spark, data_dir, "crawls"), output_folder(spark, out_dir, "advance_custom_crawl")
+    walk = partial(walk_with_fields, function=function, schema=schema, block_bytes=block_bytes, keep_fragments=False)
 
-    asking = skew_join(reached, sources.select("source", "allowed_domain"), ["source"])
-    starts = _starts(responses, sources, read_table(spark, data_dir, "crawls"))
-    missing = missing_pages(starts, asking.withColumn("links", F.filter("links", may_follow)), responses)
-    missing = store_step(missing.withColumn("is_due", F.col("attempts") < max_attempts))
+    settings = None if version is None else json.dumps([version, as_schema(schema).json(), max_attempts])
+    stamps = input_stamps(sources, [responses.select(_ORIGIN), crawls.select(*CRAWL, "kept")], settings)
+    with outdated_sources(stamps, f"{folder}/ledger") as outdated:
+        if not outdated.isEmpty():
+            _advance(*of_sources(outdated, responses, sources), crawls, walk, max_attempts, folder)
 
-    folder = output_folder(spark, out_dir, "advance_custom_crawl")
-    _publish(_rows(reached, schema), "rows", reached, sources, folder)
-    for name, condition in (("given_up", "NOT is_due"), ("requests", "is_due")):
-        write_json(missing.where(condition).drop("is_due"), f"{folder}/{name}", sources)
-    return crawl_progress(reached, missing)
+    progress = read_or_empty(spark, f"{folder}/progress", PROGRESS, "json").fillna({"source": ""})
+    return store_step(skew_join(progress.select(as_schema(PROGRESS).names), sources, ["source"], "left_semi"))

@@ -206,6 +206,25 @@ def test_a_fetcher_follows_links_that_depend_on_fields_until_the_crawl_is_finish
     assert (lost["url"], failed["url"]) == ("https://a.example/gone", "https://a.example/plan-300")
 
 
+def test_a_step_with_a_version_walks_only_the_sources_that_have_new_pages(spark, tmp_path):
+    stored = [response(name, "index", "", "x") for name in "ab"]
+    tables = {"sources": [source(name, "none") for name in "ab"], "crawls": []}
+
+    def step(number):
+        def read(page, fields):
+            yield from [{"step": number}, *page.body.split()]
+
+        data_dir = write_tables(tmp_path / str(number), responses=stored, **tables)
+        progress = advance_custom_crawl(spark, data_dir, str(tmp_path), None, read, "step int", version="1")
+        read_in = [json.loads(line)["step"] for name in "ab" for line in lines(tmp_path / f"rows/source={name}")]
+        return tuples_of(progress, "source", "pages", "pending"), read_in
+
+    assert step(0) == ([("a", 1, 1), ("b", 1, 1)], [0, 0])
+    stored += [stored[0], response("b", "detail", "x", "")]
+    assert step(1) == step(2) == ([("a", 1, 1), ("b", 2, 0)], [0, 1, 1])
+    assert [json.loads(line)["url"] for line in lines(tmp_path / "requests")] == ["https://a.example/x"]
+
+
 def test_a_crawl_in_blocks_also_cuts_fragments_and_stays_on_its_domain(spark, tmp_path):
     stored = [response("a", "index", *page) for page in PRICED_SITE.items()]
     stored.append(response("a", "index", "", "", url="https://b.example/"))
