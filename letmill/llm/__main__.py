@@ -12,6 +12,7 @@ from letmill.llm.decontamination import find_contamination
 from letmill.llm.language_id import identify_languages, train_language_model
 from letmill.llm.line_templates import drop_recurring_lines
 from letmill.llm.manifest import FIELDS, Manifest, build_manifest, verify_documents
+from letmill.llm.manifest_versions import compare_manifests, update_manifest
 from letmill.llm.mixing import MAX_EPOCHS, mix_sources, mixed_texts
 from letmill.llm.periodic_runs import MIN_REPEATS, collapse_periodic_runs
 from letmill.llm.pseudo_likelihood import score_documents, train_masked_model
@@ -48,6 +49,15 @@ def _verified(docs: DataFrame, manifest: str, fields: Sequence[str]) -> DataFram
     return verify_documents(docs, Manifest.read(docs.sparkSession, manifest), fields)
 
 
+def _updated(docs: DataFrame, manifest: str, removed: str | None, fields: Sequence[str], group: str) -> Manifest:
+    spark = docs.sparkSession
+    return update_manifest(Manifest.read(spark, manifest), docs, removed and spark.read.parquet(removed), fields, group)
+
+
+def _changes(docs: DataFrame, manifest: str, fields: Sequence[str], group: str) -> DataFrame:
+    return compare_manifests(Manifest.read(docs.sparkSession, manifest), build_manifest(docs, fields, group))
+
+
 def _mix(docs: DataFrame, weights: Sequence[str], **options: int | None) -> DataFrame:
     pairs = [(source, float(weight)) for source, _, weight in (pair.rpartition("=") for pair in weights)]
     table = docs.sparkSession.createDataFrame(pairs, "source string, weight double")
@@ -85,8 +95,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("shards", assign_shards, "write one folder per shard", shards={"type": int, "required": True})
     command("runs", collapse_periodic_runs, "collapse loops", min_repeats={"type": int, "default": MIN_REPEATS})
     hashed = {"nargs": "+", "default": FIELDS, "help": "the columns that the manifest commits to"}
-    command("manifest", build_manifest, "write a Merkle manifest", fields=hashed, group={"default": "lang"})
-    command("verify", _verified, "check rows against a manifest", manifest={"required": True}, fields=hashed)
+    trees, stored = {"fields": hashed, "group": {"default": "lang"}}, {"required": True}
+    command("manifest", build_manifest, "write a Merkle manifest", **trees)
+    command("verify", _verified, "check rows against a manifest", manifest=stored, fields=hashed)
+    command("changes", _changes, "list what differs from a manifest, lost rows too", manifest=stored, **trees)
+    removed = {"help": "a table with the `doc_id` of the rows to take out first"}
+    command("update", _updated, "write a manifest's next version", manifest=stored, removed=removed, **trees)
     command(
         "mix",
         _mix,
@@ -106,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = operator(build_session().read.parquet(docs), **options)
     if operator is assign_shards:
         write_shards(result, out)
-    elif operator is build_manifest:
+    elif isinstance(result, Manifest):
         result.write(out)
         print(result.root())
     else:

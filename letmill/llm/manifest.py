@@ -84,9 +84,18 @@ def build_manifest(
     Null and empty values hash differently. An entry's `document` has `doc_id` and the columns in `keep`;
     all other columns play no part. An empty table gives a manifest without entries.
     """
+    return manifest_over(leaves_of(docs, fields, group, keep), builder_levels)
+
+
+def leaves_of(docs: DataFrame, fields: Sequence[str], group: str, keep: Sequence[str]) -> DataFrame:
+    """Each row's `document`, `group` and binary `leaf`, which is all that a manifest needs of it."""
     columns = {"document": F.struct("doc_id", *keep), "group": F.col(group), "leaf": F.unhex(leaf_hash(fields))}
-    leaves = docs.select(*columns.values(), F.monotonically_increasing_id()).toDF(*columns, "copy")
-    leaves = store_step(leaves)
+    return docs.select(*columns.values()).toDF(*columns)
+
+
+def manifest_over(leaves: DataFrame, builder_levels: int) -> Manifest:
+    """Order what `leaves_of` gave, and build the trees and their crown."""
+    leaves = store_step(leaves.withColumn("copy", F.monotonically_increasing_id()))
 
     groups = store_step(leaves.groupBy("group").agg(F.count("*").alias("leaves")))
     groups = store_step(with_total_before(groups, [], ["group"], F.lit(1), "tree"))
