@@ -1,4 +1,4 @@
-"""The per-page helper: find raw text in one HTML page. Everything else happens in Spark."""
+"""The helper that finds raw text in HTML pages, one or a batch at a time. Everything else happens in Spark."""
 
 from letmill.markup.locate import select
 from letmill.markup.tree import Element, Page

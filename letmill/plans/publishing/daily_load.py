@@ -7,7 +7,9 @@ after, so a day that a stop left half written is not in the ledger, and the next
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,9 @@ from letmill.operators.crawls import finished_crawls
 from letmill.operators.rows import skew_join
 from letmill.plans.sites.harvest import Harvest
 from letmill.schemas import CRAWL, LISTING, ddl
-from letmill.sources.partitions import read_or_empty, replace_partitions
+from letmill.sources.partitions import overwrite_present, read_or_empty, replace_partitions
 from letmill.sources.tables import read_table
-from letmill.workspace import materialize, output_folder
+from letmill.workspace import output_folder, side_by_side, store_step
 
 _DAY_STATE = ["crawl_day", "responses"]
 _LEDGER = "crawl_day date, responses bigint, listings bigint"
@@ -39,7 +41,7 @@ class DailyLoad:
         responses = read_table(spark, data_dir, "responses")
         stored = responses.groupBy(*CRAWL).agg(F.count_distinct("response_id").alias("responses"))
         crawls = finished_crawls(read_table(spark, data_dir, "crawls")).join(stored, CRAWL)
-        self._crawls = materialize(crawls.withColumn("crawl_day", F.col("started_at").cast("date")))
+        self._crawls = store_step(crawls.withColumn("crawl_day", F.col("started_at").cast("date")))
         self._days = self._crawls.groupBy("crawl_day").agg(F.sum("responses").alias("responses"))
 
     def pending_days(self) -> list[date]:
@@ -47,14 +49,15 @@ class DailyLoad:
         return sorted(row.crawl_day for row in self._pending().collect())
 
     def run(self) -> None:
-        """Load all pending days."""
-        for day in self._extracted_days():
-            self._publish(day)
+        """Load all pending days. A day may fill only one task, so several are written at a time."""
+        days, cores = self._extracted_days(), self._spark.sparkContext.defaultParallelism
+        for first in range(0, len(days), cores):
+            self._publish(days[first : first + cores])
 
     def run_first_day(self) -> None:
         """Stop after the earliest pending day that has listings, as a trial before the full load."""
         for day in self._extracted_days():
-            self._publish(day)
+            self._publish([day])
             if day.listings:
                 return
 
@@ -77,13 +80,20 @@ class DailyLoad:
             entries.write.mode("append").parquet(f"{self._out_dir}/extracted_days")
         return sorted(self._pending().join(self._stored("extracted_days", _LEDGER), _DAY_STATE).collect())
 
-    def _publish(self, day: Row) -> None:
-        values = (f"DATE '{day.crawl_day}'", f"{day.responses}L", f"{day.listings}L")
-        entry = self._spark.range(1, numPartitions=1).selectExpr(*values).toDF(*_DAY_STATE, "listings")
+    def _publish(self, days: Sequence[Row]) -> None:
+        table = f"{self._out_dir}/listings"
+        writes = [partial(overwrite_present, self._rows(day), table, "crawl_day") for day in days if day.listings]
+        side_by_side(self._spark, writes)
+        for day in days:
+            values = (f"DATE '{day.crawl_day}'", f"{day.responses}L", f"{day.listings}L")
+            entry = self._spark.range(1, numPartitions=1).selectExpr(*values).toDF(*_DAY_STATE, "listings")
+            if not day.listings:
+                replace_partitions(self._rows(day), table, "crawl_day", covering=entry)
+            entry.write.mode("append").parquet(f"{self._out_dir}/loaded_days")
+
+    def _rows(self, day: Row) -> DataFrame:
         rows = self._stored(f"extracted/crawl_day={day.crawl_day}", ddl(LISTING))
-        rows, emptied = rows.withColumn("crawl_day", F.lit(day.crawl_day)), None if day.listings else entry
-        replace_partitions(rows, f"{self._out_dir}/listings", "crawl_day", covering=emptied)
-        entry.write.mode("append").parquet(f"{self._out_dir}/loaded_days")
+        return rows.withColumn("crawl_day", F.lit(day.crawl_day))
 
 
 def resume_listing_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ import pytest
 from letmill import workspace
 from letmill.__main__ import build_parser, main
 from letmill.catalog import batch_jobs
+from letmill.plans.sites.harvest import Harvest
+from letmill.sources.tables import read_table
 from tests.support import tuples_of
 
 
@@ -120,3 +122,27 @@ def test_field_parsers_stay_native_and_read_only_their_columns(spark, small_dir,
 
 def test_a_top_list_is_limited_before_the_shuffle(spark, small_dir, capsys):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(spark, small_dir, "cheapest_homes_per_city", capsys))
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plan of every step that is materialized, with the session's own settings."""
+    plans, frame = [], type(spark.range(0))
+
+    def noted(df, checkpoint=frame.checkpoint):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return plans
+
+
+def test_a_list_of_all_crawls_shuffles_no_body(spark, small_dir, stored_plans):
+    with (
+        workspace.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "50k"),
+        workspace.setting(spark, "spark.sql.files.openCostInBytes", "1"),
+    ):
+        harvest = Harvest.of_tables(spark, small_dir, crawls=read_table(spark, small_dir, "crawls"))
+        assert not harvest.listings.isEmpty()
+    assert any("body#" in plan for plan in stored_plans)
+    assert not any(carrying_bodies(plan, "Exchange") for plan in stored_plans)
