@@ -97,7 +97,7 @@ def backfill_rule_changes(
     """
     folder, old = output_folder(spark, out_dir, "backfill_rule_changes"), read_rules(spark, data_dir)
     new = checked(change(list(old)))
-    harvest = Harvest.of_tables(spark, data_dir, rules=old)
-    store_harvest(harvest, folder, _affected_layouts(old, new) if exists(spark, f"{folder}/listings") else ())
-    report = backfill(spark, data_dir, folder, old, new, before=harvest.listings)
+    harvest, affected = Harvest.of_tables(spark, data_dir, rules=old), _affected_layouts(old, new)
+    store_harvest(harvest, folder, affected if exists(spark, f"{folder}/listings") else ())
+    report = backfill(spark, data_dir, folder, old, new, before=harvest.listings_of(affected))
     return report.select(*_KEY, "change", "changed_fields", *shown)

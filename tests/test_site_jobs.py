@@ -261,3 +261,13 @@ def test_a_stopped_rerun_of_a_backfill_reverts_nothing(spark, small_dir, tmp_pat
     with pytest.raises(InterruptedError):
         run()
     assert tuples_of(spark.read.parquet(f"{out}/listings"), "id", "price") == [("1", None)]
+
+
+def test_a_backfill_compares_only_the_old_listings_of_changed_layouts(spark, small_dir, tmp_path, monkeypatch):
+    sources = [source("a", "flat_feed"), source("b", "house_slider")]
+    responses = [flat_feed("a", flat_record(1)), *paged_site("b", ["A"])]
+    data_dir = site_tables(tmp_path, small_dir, sources=sources, responses=responses)
+    monkeypatch.setattr(backfill, "backfill", Mock(wraps=backfill.backfill))
+    report = backfill.backfill_rule_changes(spark, data_dir)
+    assert tuples_of(report, "source", "change") == [("a", "same"), ("b", "same")]
+    assert tuples_of(backfill.backfill.call_args.kwargs["before"], "source") == [("b",)]
