@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from letmill.functions.text import WHITE_SPACE
 from letmill.functions.urls import without_fragment
 from letmill.markup import Page
+from letmill.markup.skim import link_targets
 from letmill.operators.carried_fields import BLOCK_BYTES, CarryingFunction, walk_with_fields
 from letmill.operators.open_links import PROGRESS, crawl_progress, may_follow, missing_pages
 from letmill.operators.page_functions import Link, StoredPage, as_schema, own_names, reached_pages, read_every_page
@@ -40,10 +41,6 @@ MAX_ATTEMPTS = 3
 _ORIGIN = ["response_id", *CRAWL]
 
 
-def _hrefs(body: str) -> list[str]:
-    return [link.attrs["href"] for link in Page(body).by_tag["a"] if "href" in link.attrs]
-
-
 def _heading(body: str) -> str | None:
     heading = next((element for element in Page(body).elements if element.tag in ("h1", "h2")), None)
     return heading and heading.visible_text() or None
@@ -52,7 +49,7 @@ def _heading(body: str) -> str | None:
 def titled_homes(stored: StoredPage) -> Iterator[str | dict[str, str]]:
     """An example page function: follow every link of an index page, and take the heading of a detail page."""
     if stored.kind == "index":
-        yield from _hrefs(stored.body)
+        yield from link_targets(stored.body)
     elif stored.kind == "detail":
         if not (title := _heading(stored.body)):
             raise ValueError("The page has no heading.")
@@ -85,7 +82,7 @@ def traced_homes(stored: StoredPage, fields: dict[str, Any]) -> Iterator[Link |
     if stored.kind == "detail":
         yield fields | {"url": stored.url, "heading": _heading(stored.body)}
     elif stored.kind in ("feed", "index"):
-        links = _feed_links(stored.body) if stored.kind == "feed" else ((href, {}) for href in _hrefs(stored.body))
+        links = _feed_links(stored.body) if stored.kind == "feed" else ((url, {}) for url in link_targets(stored.body))
         for place, (url, known) in enumerate(links, fields.get("place", 0) + 1):
             yield Link(url, **known, found_on=stored.url, place=place)
 
