@@ -9,7 +9,10 @@ import pytest
 from letmill import workspace
 from letmill.__main__ import build_parser, main
 from letmill.catalog import batch_jobs
+from letmill.operators.fields import extract_fields
+from letmill.plans.sites.candidates import DETAIL_COLUMNS
 from letmill.plans.sites.harvest import Harvest
+from letmill.sources.rules import Rule
 from letmill.sources.tables import read_table
 from tests.support import tuples_of
 
@@ -146,3 +149,11 @@ def test_a_list_of_all_crawls_shuffles_no_body(spark, small_dir, stored_plans):
         assert not harvest.listings.isEmpty()
     assert any("body#" in plan for plan in stored_plans)
     assert not any(carrying_bodies(plan, "Exchange") for plan in stored_plans)
+
+
+def test_rules_are_not_copied_into_every_row(spark):
+    pages = spark.range(2).selectExpr("concat('<b>', id + 2, ' kamers') AS body", "'a' AS layout", "'' AS final_url")
+    typed = extract_fields(pages, {"a": [Rule(1, "a", "detail", "rooms", 1, "b", parser="count")]}, DETAIL_COLUMNS)
+    assert tuples_of(typed, "rooms", "title", "unreadable") == [(2, None, []), (3, None, [])]
+    plan = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "formatted")
+    assert not re.search("single_rules#|transform_values", plan)
