@@ -10,6 +10,7 @@ from letmill import workspace
 from letmill.__main__ import build_parser, main
 from letmill.catalog import batch_jobs
 from letmill.operators.fields import extract_fields
+from letmill.operators.stages import Stage, trace_stages
 from letmill.plans.sites.candidates import DETAIL_COLUMNS
 from letmill.plans.sites.harvest import Harvest
 from letmill.sources.rules import Rule
@@ -157,3 +158,12 @@ def test_rules_are_not_copied_into_every_row(spark):
     assert tuples_of(typed, "rooms", "title", "unreadable") == [(2, None, []), (3, None, [])]
     plan = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "formatted")
     assert not re.search("single_rules#|transform_values", plan)
+
+
+def test_stages_shuffle_only_keys_to_find_what_they_dropped(spark):
+    rows = spark.range(20_000).selectExpr("id", "repeat(string(id), 20) AS description")
+    with workspace.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "50k"):
+        _, dropped = trace_stages(rows, [Stage(1, lambda rows: rows.where("id <> 7"))], ["id"])
+        plan = spark._jvm.PythonSQLUtils.explainString(dropped._jdf.queryExecution(), "formatted")
+        assert tuples_of(dropped, "id", "description", "dropped_by") == [(7, "7" * 20, 1)]
+    assert not re.search(r"Exchange\nInput .*description#", plan)
