@@ -67,3 +67,11 @@ def test_rules_are_applied_without_an_object_per_element(spark, python_pass, mon
     rules = {layout: [Rule(1, layout, "detail", "title", 1, tag)] for layout, tag in (("0", "b"), ("1", "i"))}
     items, elements = python_pass(html.extract_items, pages, rules)
     assert items == [([[str(n)]], [["-"]], [])[n % 3] for n in range(3000)] and elements < 300
+
+
+def test_html_in_feeds_is_rendered_without_an_object_per_element(spark, python_pass):
+    columns = "array(array('<b>'), array(concat('a &amp; b<p>', id), '')) AS items", "string(id % 2) AS layout"
+    rules = {"0": [Rule(n, "0", "feed", "title", n, "title", parser=name) for n, name in enumerate(["text", "html"])]}
+    items, elements = python_pass(html.render_html_items, spark.range(0, 2000, 1, 1).selectExpr(*columns), rules)
+    assert items == [[["<b>"], [f"a &amp; b<p>{n}" if n % 2 else f"a & b\n{n}", ""]] for n in range(2000)]
+    assert elements < 200
