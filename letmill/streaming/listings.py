@@ -15,6 +15,7 @@ from letmill.sources.partitions import read_or_empty
 from letmill.sources.rules import read_filter_sets, read_rules
 from letmill.sources.tables import read_arrivals, read_table
 from letmill.streaming.runs import append_batch, append_stream, first_arrivals, run_available
+from letmill.workspace import shuffle_partitions
 
 # Layouts in which one response says all about a listing, and those that need two.
 PAGE_LAYOUTS = [LAYOUTS["span_list"]]
@@ -41,7 +42,8 @@ def update_listings(
     rules, accepted = read_rules(spark, data_dir), _accepted(spark, data_dir, arrivals_dir, files_per_batch)
     pages = candidates.page_candidates(candidates.typed_details(accepted, rules, PAGE_LAYOUTS), PAGE_LAYOUTS)
     records = candidates.wanted_records(accepted, rules, FEED_LAYOUTS, read_filter_sets(spark, data_dir))
-    found = pages.unionByName(candidates.record_candidates(records))
+    # Reading pages and thinning copies each take a Python worker. In separate stages, a core needs one at a time.
+    found = pages.unionByName(candidates.record_candidates(records)).repartition(shuffle_partitions(spark))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         listings, rejects = candidates.split_rejects(batch.persist())

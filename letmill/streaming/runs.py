@@ -21,6 +21,9 @@ from letmill.workspace import setting
 MAX_LATENESS = timedelta(days=3, hours=1)
 MAX_CRAWL_DURATION = timedelta(days=3, hours=1)
 
+# A Python worker holds a few Arrow batches at a time, so this bounds its memory however much arrives at once.
+ARROW_BATCH_BYTES = 1024 * 1024
+
 _log = logging.getLogger(__name__)
 
 
@@ -63,7 +66,10 @@ def run_available(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoint")
     # No output waits for the watermark, so old state can be dropped with the next batch that has rows.
-    with setting(stream.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+    with (
+        setting(stream.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
+        setting(stream.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES)),
+    ):
         query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
     query.awaitTermination()
     count_late_rows()

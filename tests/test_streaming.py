@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from letmill import streaming
 from letmill.operators.requests import FINGERPRINT
 from letmill.plans.crawl.early_stops import page_completion
 from letmill.plans.crawl.fetching import dedupe_requests
+from letmill.sources.tables import read_arrivals
 from letmill.streaming import crawl_log
+from letmill.streaming.runs import run_available
 from letmill.workspace import setting
 from tests.sites import detail_page, flat_feed, flat_record, response, site_tables, source
 from tests.support import assert_same_rows, at, deliver, table_rows, tuples_of
@@ -233,3 +236,14 @@ def test_distinct_requests_equal_the_batch_job_over_many_batches(spark, ordered_
     feed = Feeder(spark, tmp_path, streaming.update_distinct_requests, files_per_batch=1)
     deliver_in_stored_order(feed.arrivals, ordered_dir, "requests", 10)
     assert_same_rows(feed().select(FINGERPRINT), dedupe_requests(spark, ordered_dir).select(FINGERPRINT))
+
+
+def test_python_gets_small_batches_however_much_arrives_at_once(spark, tmp_path):
+    deliver(tmp_path, responses=[response("a", "detail", str(n), "x" * 20_000) for n in range(500)])
+
+    def measure(batches):
+        return (pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]}) for batch in batches)
+
+    sizes, seen = read_arrivals(spark, str(tmp_path), "responses").mapInArrow(measure, "rows long, bytes long"), []
+    run_available(sizes, lambda batch, _: seen.extend(batch.collect()), str(tmp_path / "out"))
+    assert sum(batch.rows for batch in seen) == 500 and max(batch.bytes for batch in seen) < 2_000_000
