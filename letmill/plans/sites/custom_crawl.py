@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 
 from letmill.functions.text import WHITE_SPACE
 from letmill.functions.urls import without_fragment
-from letmill.markup import Page
-from letmill.markup.skim import link_targets
+from letmill.markup.skim import first_heading, link_targets
 from letmill.operators.carried_fields import BLOCK_BYTES, CarryingFunction, walk_with_fields
 from letmill.operators.open_links import PROGRESS, crawl_progress, may_follow, missing_pages
 from letmill.operators.page_functions import Link, StoredPage, as_schema, own_names, reached_pages, read_every_page
@@ -42,8 +41,7 @@ _ORIGIN = ["response_id", *CRAWL]
 
 
 def _heading(body: str) -> str | None:
-    heading = next((element for element in Page(body).elements if element.tag in ("h1", "h2")), None)
-    return heading and heading.visible_text() or None
+    return first_heading(body, ("h1", "h2")) or None
 
 
 def titled_homes(stored: StoredPage) -> Iterator[str | dict[str, str]]:

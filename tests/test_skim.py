@@ -20,3 +20,10 @@ def test_links_are_listed_without_a_tree(monkeypatch):
     monkeypatch.setattr(Page, "__init__", None)
     body = "<a href=/1>1</a><!-- <a href=/no> --><abbr href=/no><A HREF='/2?a&amp;b'><a name=top>"
     assert list(titled_homes(StoredPage(body, "u", "u", "index"))) == ["/1", "/2?a&b"]
+
+
+def test_a_well_nested_heading_is_read_without_a_tree(monkeypatch):
+    monkeypatch.setattr(Page, "__init__", None)
+    body = "<script><h1>no</h1></script><div><H2><span>Laan</span> 1<br>Vel&eacute;</h2><h1>later</h1>"
+    (home,) = titled_homes(StoredPage(body, "u", "v", "detail"))
+    assert home == {"id": "v", "url": "u", "title": "Laan 1\nVelé"}
