@@ -9,6 +9,7 @@ import pytest
 
 from letmill.plans.publishing import exports
 from letmill.sources import home_table, rules
+from letmill.sources.exports import read_json
 from letmill.sources.home_table import HomeTable
 from letmill.sources.response_files import read_response_files
 from tests.support import arrow_table, assert_same_rows, at, table_rows, tuples_of, write_tables
@@ -145,3 +146,18 @@ def test_a_stop_during_an_upsert_changes_nothing(spark, tmp_path, monkeypatch):
         table.upsert(priced(spark, 3, 800))
     table.upsert(priced(spark, 1, 900))
     assert tuples_of(table.read(), "source", "price") == [("0", 900), ("1", 700)]
+
+
+def test_the_folders_of_many_sources_are_listed_by_a_few_tasks(spark, tmp_path):
+    context, rows = spark.sparkContext, spark.sql("SELECT 1 AS id, 'a' AS source")
+    folders = 40 + context.defaultParallelism
+    for number in range(folders):
+        (tmp_path / f"source=s{number}").mkdir()
+        (tmp_path / f"source=s{number}" / "part-0.json").write_text('{"id": 1}')
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    stored = read_json(spark, str(tmp_path), rows.schema)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert stored.count() == folders
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
