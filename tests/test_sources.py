@@ -9,7 +9,7 @@ import pytest
 
 from letmill.plans.publishing import exports
 from letmill.sources import home_table, rules
-from letmill.sources.exports import read_json
+from letmill.sources.exports import read_json, write_json
 from letmill.sources.home_table import HomeTable
 from letmill.sources.response_files import read_response_files
 from tests.support import arrow_table, assert_same_rows, at, table_rows, tuples_of, write_tables
@@ -161,3 +161,11 @@ def test_the_folders_of_many_sources_are_listed_by_a_few_tasks(spark, tmp_path):
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
     assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
+
+
+def test_a_small_source_costs_one_file(spark, tmp_path):
+    for first in (0, 1):
+        rows = spark.range(first, 3).selectExpr(f"{first} AS run", "concat('s', id) AS source")
+        write_json(rows, str(tmp_path))
+    assert [len(list(folder.iterdir())) for folder in tmp_path.glob("source=*")] == [1, 1, 1]
+    assert tuples_of(read_json(spark, str(tmp_path), rows.schema), "source", "run") == [("s0", 0), ("s1", 1), ("s2", 1)]
